@@ -1,15 +1,25 @@
-"""Keep Spark from repeating a costly expression.
+"""Keep Spark from repeating costly work.
 
 To push a filter down, Spark copies the expressions behind the filtered column into it, once per
 mention. That is harmless for arithmetic and ruinous for parsing text.
 """
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def constant(value: list | dict, kind: str) -> Column:
+    """An array or map literal of the Spark type ``kind``.
+
+    ``lit`` makes several calls to the JVM per element. This makes one, and Spark parses the JSON
+    a single time while it optimises the plan.
+    """
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 def computed_once(value: Column) -> Column:
     """``value`` as a column that later filters read instead of recomputing. One per ``select``."""
     return F.explode(F.array(value))

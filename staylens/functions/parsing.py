@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from staylens.functions.evaluation import constant
+
 # The texts that spreadsheet and data-frame exports write in place of a missing value.
 MISSING_MARKERS = (
     "",
@@ -41,7 +43,7 @@ def is_marker(
 ) -> Column:
     """Whether a value of the Spark type ``kind`` only stands for a missing one: NaN or a marker."""
     if kind == "string":
-        return value.isin(*markers)
+        return F.array_contains(constant(list(markers), "array<string>"), value)
     return F.isnan(value) if kind in ("float", "double") else F.lit(False)
 
 

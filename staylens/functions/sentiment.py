@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from staylens.functions.evaluation import let
+from staylens.functions.evaluation import constant, let
 from staylens.schemas import NEGATIVE, NEUTRAL, POSITIVE
 
 # Maps a lower-case word to a struct of its lexicon ``valence`` and its modifier ``kind``, or null.
@@ -155,7 +155,7 @@ def _valence_with_special_cases(spot: _Spot) -> Column:
             factor, F.lit(1.0)
         )
 
-    idioms = F.create_map(*[F.lit(item) for pair in IDIOMS.items() for item in pair])
+    idioms = constant(IDIOMS, "map<string, double>")
     spans = ((0, 2), (0, 1), (-1, 0), (-2, 0), (-2, -1), (-3, -1), (-3, -2))
     value = F.coalesce(*[idioms[spot.phrase(*span)] for span in spans], value)
 

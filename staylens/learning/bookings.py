@@ -1,7 +1,7 @@
-"""Predict whether a night gets booked, and how full a market will be."""
+"""Predict whether a night gets booked."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
@@ -9,29 +9,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.learning.listings import KIND, KIND_FEATURES, PLACE_FEATURES, SIZE
-from staylens.learning.training import fit_and_save, is_held_out, tabular_pipeline
+from staylens.learning.training import Features, fit_and_save, is_held_out, tabular_pipeline
+from staylens.operators.grids import market_day_grid
 from staylens.operators.snapshots import current_listings, current_nights, daily_temperatures
-from staylens.reports.occupancy import daily_occupancy
 from staylens.schemas import NEIGHBOURHOOD
-from staylens.session import checkpoint
+from staylens.session import cached, checkpoint, run_together
 from staylens.study import CITIES, COMPARISON_PERIOD, Period
 
-FORECAST_HISTORY = Period(COMPARISON_PERIOD.first, date(2016, 12, 5))
-
-_NUMBERS = {
+_APPEAL_NUMBERS = {
     **{name: f"log1p({name})" for name in SIZE},
     "price": "ln(amount)",
     "rating": "review_scores_rating - 90",
     "reviews": "log1p(number_of_reviews)",
     "minimum_nights": "log1p(minimum_nights)",
-    "warmth": "fahrenheit - 50",
-}
-_CATEGORIES = {
-    **PLACE_FEATURES,
-    **KIND_FEATURES,
-    "weekday": "weekday(date)",
-    "season": "concat(market, '/', month(date))",
 }
+_APPEAL_CATEGORIES = {**PLACE_FEATURES, **KIND_FEATURES}
+_DEMAND_NUMBERS = {"warmth": "fahrenheit - 50"}
+_DEMAND_CATEGORIES = {"weekday": "weekday(date)", "season": "concat(market, '/', month(date))"}
 
 
 def predict_bookings(
@@ -45,86 +39,62 @@ def predict_bookings(
 ) -> DataFrame:
     """The ``probability`` of being booked for each night of the listings held out from training.
 
-    A logistic regression on the listing, the date and the temperature. Calendar prices are no
-    feature: a booked night seldom shows one, so they would give the answer away.
+    A night's log-odds are the sum of two logistic regressions: the ``appeal`` of its listing, and
+    the ``demand`` on its date and at its temperature relative to the market's average. One trains
+    on and scores a row per listing, the other a row per market and day, so neither iterates over
+    the nights. Calendar prices are no feature: a booked night seldom shows one, so they would give
+    the answer away.
     """
-    appeal = ["price", "review_scores_rating", "number_of_reviews", "minimum_nights"]
-    homes = current_listings(listings, [NEIGHBOURHOOD, *KIND, *SIZE, *appeal], markets)
-    nights = (
-        checkpoint(current_nights(calendar, period))
-        .join(homes, "listing_id")
-        .join(daily_temperatures(weather_reports), ["market", "date"], "left")
-    )
-    held_out = nights.where(is_held_out("listing_id"))
-    training = nights.where(~is_held_out("listing_id"))
-
-    learner = LogisticRegression(regParam=0.01, maxIter=15, probabilityCol="probabilities")
-    model = fit_and_save(
-        tabular_pipeline(_NUMBERS, _CATEGORIES, learner, slots),
-        training.withColumn("label", F.col("booked").cast("double")),
-        model_folder,
-        "model",
+    traits = ["price", "review_scores_rating", "number_of_reviews", "minimum_nights"]
+    homes = checkpoint(current_listings(listings, [NEIGHBOURHOOD, *KIND, *SIZE, *traits], markets))
+    held_out = is_held_out("listing_id")
+    days = market_day_grid(calendar.sparkSession, markets, period).join(
+        daily_temperatures(weather_reports), ["market", "date"], "left"
     )
-    probability = F.lit(None).cast("double")
-    if model is not None:
-        held_out, probability = model.transform(held_out), vector_to_array("probabilities")[1]
-    return held_out.select("listing_id", "date", "booked", probability.alias("probability"))
-
-
-def forecast_occupancy(
-    calendar: DataFrame,
-    listings: DataFrame,
-    markets: Sequence[str] = CITIES,
-    history: Period = FORECAST_HISTORY,
-    horizon_days: int = 28,
-    half_life_days: float = 21.0,
-    damping: float = 0.95,
-) -> DataFrame:
-    """Each market's ``forecast`` occupancy for the days after ``history``, beside the ``actual``.
 
-    The model is a level per weekday plus a common trend, fitted by least squares in which a day's
-    weight halves every ``half_life_days``. The trend fades by ``damping`` with each day ahead,
-    because seasons turn.
-    """
-    future = Period(history.last + timedelta(1), history.last + timedelta(horizon_days))
-    days = checkpoint(
-        daily_occupancy(calendar, listings, markets, Period(history.first, future.last))
-    )
-    fits = _weekday_trends(days.where(history.contains(F.col("date"))), history, half_life_days)
+    def learn(name: str, numbers: Features, categories: Features, counts, subjects) -> DataFrame:
+        learner = LogisticRegression(regParam=0.01, maxIter=15, weightCol="weight")
+        pipeline = tabular_pipeline(numbers, categories, learner, slots)
+        model = fit_and_save(pipeline, checkpoint(_weighted_outcomes(counts)), model_folder, name)
+        if model is None:
+            return subjects.withColumn(name, F.lit(None).cast("double"))
+        return model.transform(subjects).withColumn(name, vector_to_array("rawPrediction")[1])
+
+    with cached(current_nights(calendar.where(~held_out), period)) as nights:
+        by_listing = nights.groupBy("listing_id").agg(*_outcome_counts()).join(homes, "listing_id")
+        by_day = nights.join(homes, "listing_id").groupBy("market", "date").agg(*_outcome_counts())
+        by_day = _at_even_odds(by_day, "market").join(days, ["market", "date"])
+        appeal, demand = run_together(
+            calendar.sparkSession,
+            [
+                partial(learn, "appeal", _APPEAL_NUMBERS, _APPEAL_CATEGORIES, by_listing, homes),
+                partial(learn, "demand", _DEMAND_NUMBERS, _DEMAND_CATEGORIES, by_day, days),
+            ],
+        )
 
-    ahead = F.datediff("date", F.lit(history.last))
-    faded_days = damping * (1 - F.pow(damping, ahead)) / (1 - damping)
-    level = F.coalesce(F.col("levels")[F.weekday("date")], "mean_level")
-    forecast = F.greatest(F.lit(0.0), F.least(F.lit(1.0), level + F.col("slope") * faded_days))
+    probability = 1 / (1 + F.exp(-F.col("appeal") - F.col("demand")))
     return (
-        fits.withColumn("date", F.explode(future.days()))
-        .join(days, ["market", "date"], "left")
-        .select("market", "date", F.col("occupancy").alias("actual"), forecast.alias("forecast"))
+        current_nights(calendar.where(held_out), period)
+        .join(appeal.select("listing_id", "market", "appeal"), "listing_id")
+        .join(F.broadcast(demand.select("market", "date", "demand")), ["market", "date"])
+        .select("listing_id", "date", "booked", probability.alias("probability"))
     )
 
 
-def _weekday_trends(days: DataFrame, history: Period, half_life_days: float) -> DataFrame:
-    """Per market, the ``slope`` per day and each weekday's level as of the last day of history."""
-    day = F.datediff("date", F.lit(history.last))
-    weight = F.pow(2.0, day / half_life_days)
-    same_weekday = Window.partitionBy("market", F.weekday("date"))
+def _outcome_counts() -> list[Column]:
+    return [F.count_if("booked").alias("booked"), F.count_if(~F.col("booked")).alias("free")]
 
-    def centred(value: Column) -> Column:
-        return value - F.sum(weight * value).over(same_weekday) / F.sum(weight).over(same_weekday)
 
-    x, y, in_market = F.col("x"), F.col("y"), Window.partitionBy("market")
-    # The 1 shrinks the slope to zero when no weekday has been seen twice.
-    slope = F.sum(weight * x * y).over(in_market) / (F.sum(weight * x * x).over(in_market) + 1)
-    level = F.sum(weight * (F.col("occupancy") - F.col("slope") * day)) / F.sum(weight)
-    return (
-        days.repartition("market")
-        .withColumns({"x": centred(day), "y": centred(F.col("occupancy"))})
-        .withColumn("slope", slope)
-        .groupBy("market", "slope", F.weekday("date").alias("weekday"))
-        .agg(level.alias("level"))
-        .groupBy("market", "slope")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("weekday", "level"))).alias("levels"),
-            F.avg("level").alias("mean_level"),
-        )
-    )
+def _at_even_odds(counts: DataFrame, group: str) -> DataFrame:
+    """Scale the counts so that booked and free nights weigh the same within each group."""
+    shares = {
+        name: F.try_divide(name, F.sum(name).over(Window.partitionBy(group)))
+        for name in ("booked", "free")
+    }
+    return counts.withColumns(shares)
+
+
+def _weighted_outcomes(counts: DataFrame) -> DataFrame:
+    """Each row twice, as a booked and as a free example that weighs what it was counted."""
+    outcomes = F.stack(F.lit(2), F.lit(1.0), "booked", F.lit(0.0), "free").alias("label", "weight")
+    return counts.select("*", outcomes).where(F.col("weight") > 0)

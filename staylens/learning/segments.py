@@ -1,9 +1,8 @@
 """Group listings into segments of similar size and price."""
 
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from staylens.learning.listings import SIZE
 from staylens.operators.moments import varies
 from staylens.operators.snapshots import current_listings
-from staylens.session import cached, checkpoint, run_together, small_frame
+from staylens.session import checkpoint, small_frame
 from staylens.sources.warehouse import Warehouse
 from staylens.study import CITIES
 
@@ -23,7 +22,7 @@ def segment_listings(
     models: Warehouse,
     markets: Sequence[str] = CITIES,
     segments: int = 6,
-    restarts: int = 3,
+    seed: int = 0,
 ) -> DataFrame:
     """Each fully described listing's ``segment``, by k-means on its standardised size and log price.
 
@@ -40,7 +39,7 @@ def segment_listings(
     )
     scaling = _scaling(homes)
     point = F.array(*[(F.col(name) - mean) / sd if sd else F.lit(0.0) for name, mean, sd in scaling])
-    centres = _centres(homes.groupBy(point.alias("point")).count(), segments, restarts)
+    centres = _centres(homes.groupBy(point.alias("point")).count(), segments, seed)
 
     spark = listings.sparkSession
     models.replace(
@@ -60,23 +59,17 @@ def _scaling(homes: DataFrame) -> list[tuple[str, float, float]]:
     return list(zip(FEATURES, means, stds, strict=True))
 
 
-def _centres(points: DataFrame, segments: int, restarts: int) -> list[list[float]]:
-    """The best of several k-means runs on distinct, counted points, cheapest centre first."""
-    with cached(points.withColumn("features", array_to_vector("point"))) as weighted:
-        centres = [row.point for row in weighted.select("point").take(segments + 1)]
-        if len(centres) > segments:
-            runs = [partial(_k_means, weighted, segments, seed) for seed in range(restarts)]
-            best = min(run_together(points.sparkSession, runs), key=lambda m: m.summary.trainingCost)
-            centres = [centre.tolist() for centre in best.clusterCenters()]
+def _centres(points: DataFrame, segments: int, seed: int) -> list[list[float]]:
+    """K-means on distinct points weighted by their count; the cheapest centre comes first."""
+    points = checkpoint(points)
+    centres = [row.point for row in points.take(segments + 1)]
+    if len(centres) > segments:
+        learner = KMeans(k=segments, weightCol="count", initSteps=3, maxIter=100, tol=5e-3, seed=seed)
+        model = learner.fit(points.withColumn("features", array_to_vector("point")))
+        centres = [centre.tolist() for centre in model.clusterCenters()]
     return sorted(centres, key=lambda centre: centre[::-1])
 
 
-def _k_means(points: DataFrame, segments: int, seed: int) -> KMeansModel:
-    return KMeans(k=segments, weightCol="count", initSteps=3, maxIter=100, tol=2e-3, seed=seed).fit(
-        points
-    )
-
-
 def _nearest(point: Column, centres: Sequence[Sequence[float]]) -> Column:
     def distance(centre: Sequence[float]) -> Column:
         return sum((point[i] - value) ** 2 for i, value in enumerate(centre))

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 logger = logging.getLogger(__name__)
 
+# Feature names with the SQL expressions that compute them.
+Features = Mapping[str, str]
+
 
 def is_held_out(id_column: str) -> Column:
     """Whether a row is kept out of training. Splitting by id is stable and keeps copies together."""
@@ -17,7 +20,7 @@ def is_held_out(id_column: str) -> Column:
 
 
 def tabular_pipeline(
-    numbers: Mapping[str, str], categories: Mapping[str, str], learner: Estimator, slots: int
+    numbers: Features, categories: Features, learner: Estimator, slots: int
 ) -> Pipeline:
     """A linear ``learner`` over features given as SQL, which is saved as part of the model.
 

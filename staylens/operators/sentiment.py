@@ -1,10 +1,9 @@
 """Score a table of texts against a lexicon table and a table of modifier words."""
 
-import json
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staylens.functions.evaluation import constant
 from staylens.functions.sentiment import Lookup, candidate_words, compound_score, sentiment_label
 from staylens.operators.conform import union_sources
 from staylens.operators.joins import lookup_join
@@ -44,20 +43,27 @@ class SentimentScorer:
             union_sources([lexicon, modifiers]).groupBy("token").agg(entry.alias("entry"))
         )
         self._inline_lookup = _inline_lookup(self._vocabulary, inline_words)
+        self._expressions: dict[str, Column] = {}
 
     def score(self, rows: DataFrame, text_column: str = "comments") -> DataFrame:
-        text = F.col(text_column)
         if self._inline_lookup:
-            compound = compound_score(text, self._inline_lookup, self._special_cases)
-            scored = rows.withColumn("compound", compound)
+            scored = rows.withColumn("compound", self._inline_score(text_column))
         else:
-            scored = self._score_by_join(rows, text)
+            scored = self._score_by_join(rows, F.col(text_column))
         return scored.withColumn("sentiments", sentiment_label(F.col("compound")))
 
     def label(self, rows: DataFrame, text_column: str = "comments") -> DataFrame:
         """Add only the label."""
         return self.score(rows, text_column).drop("compound")
 
+    def _inline_score(self, text_column: str) -> Column:
+        """The score of a column. It is a large expression, so a stream's batches share it."""
+        if text_column not in self._expressions:
+            self._expressions[text_column] = compound_score(
+                F.col(text_column), self._inline_lookup, self._special_cases
+            )
+        return self._expressions[text_column]
+
     def _score_by_join(self, rows: DataFrame, text: Column) -> DataFrame:
         """Give each distinct text a map of just its own words' entries, and look words up there."""
         keyed = rows.withColumn("text_key", F.sha2(text, 256))
@@ -81,9 +87,7 @@ def _inline_lookup(vocabulary: DataFrame, max_words: int) -> Lookup | None:
     buckets = [{} for _ in range(_BUCKETS)]
     for token, entry, bucket in words:
         buckets[bucket][token] = entry.asDict()
-    table = F.from_json(
-        F.lit(json.dumps(buckets)), "array<map<string, struct<valence: double, kind: string>>>"
-    )
+    table = constant(buckets, "array<map<string, struct<valence: double, kind: string>>>")
     return lambda word: table[_bucket(word)][word]
 
 

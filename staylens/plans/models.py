@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.learning import bookings, listings, segments, sentiment
+from staylens.learning import bookings, forecast, listings, segments, sentiment
 from staylens.session import output_folder, spread
 from staylens.sources.raw import RawTables
 from staylens.sources.warehouse import ParquetWarehouse
@@ -40,7 +40,7 @@ def learn_booking_probability(
 def forecast_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's daily occupancy forecast four weeks ahead, beside what the calendar shows."""
     raw = RawTables(spark, data_dir)
-    return bookings.forecast_occupancy(raw["calendar_nights"], raw["listings"])
+    return forecast.forecast_occupancy(raw["calendar_nights"], raw["listings"])
 
 
 def learn_sentiment_classifier(

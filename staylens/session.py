@@ -21,6 +21,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Calendars compress to about a byte per row, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
     # Unlike the default encoding, this one has the statistics that let a scan skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every expression triples the time to build a plan.
@@ -31,7 +33,9 @@ _SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. The library also works in any session the caller already has."""
+    """Start a session, or return the running one unchanged. The library works in any session."""
+    if running := SparkSession.getActiveSession():
+        return running
     builder = SparkSession.builder.appName("staylens").config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

@@ -30,7 +30,8 @@ class MergeTable:
       overwrite, readers take them from here and the next merge publishes them again;
     - ``<path>/applied`` holds an empty marker file for each delivery that is in the table.
 
-    One job at a time may write to a table.
+    Set ``tiny_partitions`` for a table of so many small partitions that creating their files,
+    not writing their rows, is the work to share out. One job at a time may write to a table.
     """
 
     spark: SparkSession
@@ -38,6 +39,7 @@ class MergeTable:
     schema: Schema
     keys: Sequence[str]
     partition: Column
+    tiny_partitions: bool = False
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The current rows, of the whole table or of some partitions only."""
@@ -81,10 +83,12 @@ class MergeTable:
         self.merge(rows, lambda stored, new: stored.join(new, keys, "anti").unionByName(new))
 
     def _publish(self, rows: DataFrame, delivery: str, overwrite: str = "dynamic") -> None:
-        # Ranges of the unique keys split a large partition over many tasks and keep files few.
-        tasks = self.spark.sparkContext.defaultParallelism
-        writer = rows.repartitionByRange(tasks, _PART, *self.keys).write
-        writer.option("partitionOverwriteMode", overwrite).parquet(
+        if self.tiny_partitions:
+            arranged = rows.repartition(self.spark.sparkContext.defaultParallelism, _PART)
+        else:
+            # Splits a large partition over many tasks and gives small ones a task together.
+            arranged = rows.hint("rebalance", _PART)
+        arranged.write.option("partitionOverwriteMode", overwrite).parquet(
             f"{self.path}/rows", mode="overwrite", partitionBy=_PART
         )
         filesystem.touch(self.spark, f"{self.path}/applied/{delivery}")

@@ -93,8 +93,11 @@ class DatabaseWarehouse:
         )
 
     def _options(self) -> dict[str, str]:
-        rows = str(self.batch_rows)
-        return {"batchsize": rows, "fetchsize": rows, **self.properties}
+        options = {"batchsize": str(self.batch_rows), "fetchsize": str(self.batch_rows)}
+        if self.url.startswith("jdbc:derby:"):
+            # Derby stores unbounded text as CLOB, which it cannot compare with a value.
+            options["pushDownPredicate"] = "false"
+        return {**options, **self.properties}
 
     def _ask(self, statement: str) -> Row:
         answer = self.spark.read.jdbc(self.url, f"({statement}) answer", properties=self._options())

@@ -1,5 +1,7 @@
 """Helpers that the tests share: building small tables and comparing results."""
 
+import contextlib
+import io
 import math
 import os
 from collections.abc import Iterable, Mapping
@@ -8,10 +10,13 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from staylens.plans.sql import with_shared_terms
 from staylens.schemas import RAW_TABLES, ddl
 from staylens.session import small_frame
+from staylens.sources.raw import RawTables
 
 
 def data_dir(scale: str) -> str:
@@ -31,14 +36,35 @@ def raw_table(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFr
     return small_frame(spark, filled, ddl(schema))
 
 
+def land(tables: RawTables, name: str, rows: Iterable[Mapping]) -> None:
+    """Add one Parquet file of rows to a raw table."""
+    folder = Path(tables.path(name))
+    folder.mkdir(parents=True, exist_ok=True)
+    file = folder / f"part-{len(list(folder.iterdir()))}.parquet"
+    # Spark ignores names that start with a dot, so a running stream sees only the whole file.
+    pq.write_table(raw_table(tables.spark, name, rows).toArrow(), folder / ".landing")
+    (folder / ".landing").rename(file)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+def ask(tables: RawTables, query: str) -> list[tuple]:
+    """Answer a DuckDB query that may use the raw tables and the shared SQL terms."""
+    return duck(tables.folder).sql(with_shared_terms(query)).fetchall()
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a folder's raw tables as views."""
     connection = duckdb.connect()
     connection.sql("SET TimeZone = 'UTC'")
-    for name in RAW_TABLES:
-        path = Path(folder) / f"{name}.parquet"
+    for path in Path(folder).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.sql(f"CREATE VIEW {name} AS FROM '{files}'")
+        connection.sql(f"CREATE VIEW {path.stem} AS FROM '{files}'")
     return connection
 
 
@@ -56,7 +82,9 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(map(tuple, rows), key=key)
 
 
-def assert_rows(result: DataFrame, expected: Iterable[tuple], tolerance: float = 1e-9) -> None:
+def assert_rows(
+    result: DataFrame | pa.Table, expected: Iterable[tuple], tolerance: float = 1e-9
+) -> None:
     """The result has these rows in any order, floats within a relative or absolute tolerance."""
 
     def same(a, b) -> bool:
@@ -72,6 +100,7 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple], tolerance: float =
 
 def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     expected = duck(folder).sql(sql).to_arrow_table()
-    actual = result.limit(0).toArrow().schema
-    assert [(f.name, f.type) for f in actual] == [(f.name, f.type) for f in expected.schema]
-    assert_rows(result, rows_of(expected))
+    actual = result.toArrow()
+    assert actual.schema.names == expected.schema.names, actual.schema
+    assert actual.schema.types == expected.schema.types, actual.schema
+    assert_rows(actual, rows_of(expected))
