@@ -14,16 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylens import plans
 from staylens.jobs.analysis import analyse_listings
+from staylens.jobs.mart_tables import MARTS
 from staylens.jobs.review_lake import build_review_lake
-from staylens.jobs.warehouse import BASE_TABLES, MARTS, query_warehouse, refresh_warehouse
+from staylens.jobs.warehouse import BASE_TABLES, query_warehouse, refresh_warehouse
 from staylens.operators.sentiment import SentimentScorer
 from staylens.schemas import LISTING, MEASURES
 from staylens.session import build_session
 from staylens.sources.city_files import CityFiles
 from staylens.sources.filesystem import MissingInput
-from staylens.sources.lexicon_files import read_lexicon, read_modifiers
-from staylens.sources.warehouse import DatabaseWarehouse, ParquetWarehouse, Warehouse
-from staylens.study import CITIES
+from staylens.sources.lexicon_files import english_modifiers, read_lexicon, read_modifiers
+from staylens.sources.warehouse import (
+    CatalogWarehouse,
+    DatabaseWarehouse,
+    ParquetWarehouse,
+    Warehouse,
+)
+from staylens.study import CITIES, DEFAULT_STUDY, Period, Study
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -55,7 +61,7 @@ def _lake(options: argparse.Namespace) -> None:
     spark = build_session()
     scorer = SentimentScorer(
         read_lexicon(spark, options.lexicon),
-        read_modifiers(spark, options.modifiers),
+        read_modifiers(spark, options.modifiers) if options.modifiers else english_modifiers(spark),
         special_cases=options.special_cases,
     )
     build_review_lake(CityFiles(spark, options.data, options.cities), scorer)
@@ -67,9 +73,11 @@ def _refresh(options: argparse.Namespace) -> None:
     refresh = refresh_warehouse(
         CityFiles(spark, options.data, options.cities, numbered=options.number_rows),
         _warehouse(spark, options),
-        quarantine=ParquetWarehouse(spark, options.quarantine or f"{options.data}/quarantine"),
+        study=Study(options.markets, options.price_markets, options.period, options.weather_period),
         base_tables=options.tables,
-        with_marts=[mart for mart in MARTS if set(mart.inputs) <= set(options.tables)],
+        marts=[mart for mart in MARTS if set(mart.inputs) <= set(options.tables)],
+        quarantine=ParquetWarehouse(spark, options.quarantine or f"{options.data}/quarantine"),
+        progress=options.progress,
     )
     refresh.row_counts().orderBy("table_name").show(truncate=False)
 
@@ -79,7 +87,8 @@ def _analyse(options: argparse.Namespace) -> None:
     spark = build_session()
     required = MEASURES if options.measures_only else tuple(LISTING)
     results = ParquetWarehouse(spark, options.results)
-    for name, table in analyse_listings(_warehouse(spark, options), results, required).tables.items():
+    analysis = analyse_listings(_warehouse(spark, options), results, required)
+    for name, table in analysis.tables.items():
         print(name)
         table.show(options.rows, truncate=False)
 
@@ -104,10 +113,12 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
-    if not options.warehouse.startswith("jdbc:"):
-        return ParquetWarehouse(spark, options.warehouse)
-    properties = json.loads(options.connection.read_text()) if options.connection else {}
-    return DatabaseWarehouse(spark, options.warehouse, properties)
+    if options.warehouse.startswith("catalog:"):
+        return CatalogWarehouse(spark, options.warehouse.removeprefix("catalog:"))
+    if options.warehouse.startswith("jdbc:"):
+        properties = json.loads(options.connection.read_text()) if options.connection else {}
+        return DatabaseWarehouse(spark, options.warehouse, properties)
+    return ParquetWarehouse(spark, options.warehouse)
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
@@ -121,7 +132,7 @@ def _parser() -> argparse.ArgumentParser:
     files, warehouse, printed, saved = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     files.add_argument("data", help="folder with a subfolder of CSV files for each city")
     files.add_argument("--cities", nargs="+", default=CITIES, help="the subfolders to read")
-    warehouse.add_argument("warehouse", help="folder of Parquet tables, or a JDBC URL")
+    warehouse.add_argument("warehouse", help="a folder, catalog:DATABASE or a JDBC URL")
     warehouse.add_argument(
         "--connection", type=Path, help="JSON file of JDBC options, such as user and password"
     )
@@ -139,11 +150,17 @@ def _parser() -> argparse.ArgumentParser:
 
     lake = command("lake", _lake, files)
     lake.add_argument("--lexicon", required=True, help="lines of token, tab, valence; or Parquet")
-    lake.add_argument("--modifiers", required=True, help="lines of token, tab, kind; or Parquet")
+    lake.add_argument("--modifiers", help="lines of token, tab, kind; or Parquet; default English")
     lake.add_argument("--special-cases", action="store_true", help="score idioms and hedges too")
 
     refresh = command("refresh", _refresh, files, warehouse)
     refresh.add_argument("--tables", nargs="+", choices=BASE_TABLES, default=BASE_TABLES)
+    refresh.add_argument("--markets", nargs="+", help="the markets that the marts compare")
+    refresh.add_argument("--price-markets", nargs="+", help="those of the mean price per market")
+    refresh.add_argument("--period", type=Period.parse, help="FIRST/LAST day of the booking marts")
+    refresh.add_argument("--weather-period", type=Period.parse, help="FIRST/LAST day of weather")
+    refresh.set_defaults(**vars(DEFAULT_STUDY))
+    refresh.add_argument("--progress", help="folder in which this refresh notes finished tables")
     refresh.add_argument("--quarantine", help="folder for rejected rows; default DATA/quarantine")
     refresh.add_argument(
         "--number-rows", action="store_true", help="keep each row's place in its file as 'index'"

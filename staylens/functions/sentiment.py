@@ -52,7 +52,7 @@ _CANCELLED_OUT = 1e-9
 
 @dataclass(frozen=True)
 class _Spot:
-    """One token's place in a tokenised text. Offsets count from it; outside the text all is null."""
+    """One token's place in a text. Offsets count from it, and outside the text all is null."""
 
     text: Column
     index: Column
@@ -191,7 +191,7 @@ def _tokens(text: Column, lookup: Lookup) -> Column:
         whole = (bare == piece) | lookup(F.lower(piece))["valence"].isNotNull()
         return F.when(whole, piece).otherwise(bare)
 
-    chosen = let(_pieces(text), lambda pieces: F.zip_with(pieces, F.transform(pieces, _bare), choose))
+    chosen = let(_pieces(text), lambda raw: F.zip_with(raw, F.transform(raw, _bare), choose))
     return F.filter(chosen, lambda token: F.length(token) > 1)
 
 

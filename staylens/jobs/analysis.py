@@ -40,7 +40,7 @@ def analyse_listings(
     }
 
     def store(name: str) -> DataFrame:
-        return results.replace(name, reports[name]())
+        return results.replace(name, reports[name]().hint("rebalance"))
 
     stored = run_together(listings.sparkSession, [partial(store, name) for name in reports])
     return Analysis(models.moments.n, dict(zip(reports, stored, strict=True)))

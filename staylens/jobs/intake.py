@@ -41,7 +41,7 @@ def accept_listing_files(files: DataFrame, folder: str) -> DataFrame:
 
 
 def store_calendar_union(files: DataFrame, folder: str) -> DataFrame:
-    """Store calendar deliveries as one table, ``calendar_union``, with every column any of them has."""
+    """Store calendar deliveries as ``calendar_union``, with every column that any of them has."""
     return _store(deliveries.union_of_files(files, CALENDAR_DELIVERY), f"{folder}/calendar_union")
 
 

@@ -68,7 +68,8 @@ class NeighbourhoodBookings:
             "c_neighborhood": "bigint",
             "last_change": "struct<delivery: string, added: bigint>",
         }
-        self._table = MergeTable(spark, path, schema, self._KEYS, F.col("date"), tiny_partitions=True)
+        day = F.col("date")
+        self._table = MergeTable(spark, path, schema, self._KEYS, day, tiny_partitions=True)
 
     def add(self, delivery: str, calendar: DataFrame, listings: DataFrame) -> None:
         """Count a delivery of conformed calendar rows in, unless one of that name already is."""

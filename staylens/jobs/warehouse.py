@@ -9,76 +9,21 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.parsing import is_malformed_price, is_marker, is_real_date
+from staylens.jobs.mart_tables import MARTS, Mart
 from staylens.operators import conform
-from staylens.reports import marts
 from staylens.schemas import CALENDAR, LABELLED_REVIEW, LISTING
-from staylens.session import run_together
+from staylens.session import run_together, small_frame
+from staylens.sources import filesystem
 from staylens.sources.city_files import CityFiles
 from staylens.sources.csv_files import with_types
 from staylens.sources.warehouse import Warehouse
+from staylens.study import DEFAULT_STUDY, Study
 
 logger = logging.getLogger(__name__)
 
 BASE_TABLES = ("listings", "calendar", "reviews", "weather")
 
 
-@dataclass(frozen=True)
-class Mart:
-    """A stored aggregate: its table name, its query and the base tables the query takes."""
-
-    table: str
-    query: Callable[..., DataFrame]
-    inputs: tuple[str, ...]
-
-    def replace(self, warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> DataFrame:
-        return warehouse.replace(self.table, self.query(*[tables[name] for name in self.inputs]))
-
-
-# The table names are the ones that existing dashboards query.
-PRICE_BY_NEIGHBOURHOOD = Mart(
-    "data_mart_avg_price_neighborhood_state", marts.price_by_neighbourhood, ("listings",)
-)
-PRICE_BY_MARKET = Mart("data_mart_avg_price_city", marts.price_by_market, ("listings",))
-SCORE_BY_ROOM_RATIO = Mart(
-    "data_mart_score_for_bathrooms_bedrooms_ratio", marts.score_by_room_ratio, ("listings",)
-)
-BOOKED_BY_DAY = Mart("data_mart_rising_used_listings_over_time", marts.booked_by_day, ("calendar",))
-BOOKED_BY_NEIGHBOURHOOD = Mart(
-    "data_mart_rising_used_listings_in_neighborhoods_over_time",
-    marts.booked_by_neighbourhood,
-    ("calendar", "listings"),
-)
-BOOKED_BY_PROPERTY_TYPE = Mart(
-    "data_mart_performance_apartments_houses",
-    marts.booked_by_property_type,
-    ("calendar", "listings"),
-)
-BOOKED_BY_WEATHER = Mart(
-    "data_mart_performance_measured_by_weather_in_both_cities",
-    marts.booked_by_weather,
-    ("calendar", "listings", "weather"),
-)
-ASKING_PRICE_BY_DAY = Mart(
-    "data_mart_development_of_avg_price_in_both_cities",
-    marts.asking_price_by_day,
-    ("calendar", "listings"),
-)
-SENTIMENT_BY_DAY = Mart(
-    "data_mart_sentiment_analysis", marts.sentiment_by_day, ("reviews", "listings")
-)
-MARTS = (
-    PRICE_BY_NEIGHBOURHOOD,
-    PRICE_BY_MARKET,
-    SCORE_BY_ROOM_RATIO,
-    BOOKED_BY_DAY,
-    BOOKED_BY_NEIGHBOURHOOD,
-    BOOKED_BY_PROPERTY_TYPE,
-    BOOKED_BY_WEATHER,
-    ASKING_PRICE_BY_DAY,
-    SENTIMENT_BY_DAY,
-)
-
-
 @dataclass(frozen=True)
 class Refresh:
     """The tables a run stored, as read back, and the malformed values it met in each."""
@@ -88,54 +33,63 @@ class Refresh:
 
     def row_counts(self) -> DataFrame:
         """One row per stored table, empty ones too."""
-        names = next(iter(self.tables.values())).sparkSession.range(1, numPartitions=1)
-        tallies = [
-            names.select(F.explode(F.lit(list(self.tables))).alias("table_name")),
-            *(
-                rows.select(F.lit(name).alias("table_name"), F.lit(True).alias("stored"))
-                for name, rows in self.tables.items()
-            ),
-        ]
-        counts = conform.union_sources(tallies).groupBy("table_name")
-        return counts.agg(F.count("stored").alias("row_count"))
+        spark = _session_of(self.tables)
+        zeros = small_frame(spark, [(name, 0) for name in self.tables], "table_name string, n int")
+        ones = (
+            rows.select(F.lit(name).alias("table_name"), F.lit(1).alias("n"))
+            for name, rows in self.tables.items()
+        )
+        tallies = conform.union_sources([zeros, *ones])
+        return tallies.groupBy("table_name").agg(F.sum("n").alias("row_count"))
 
 
 def refresh_warehouse(
     files: CityFiles,
     warehouse: Warehouse,
     *,
-    quarantine: Warehouse | None = None,
+    study: Study = DEFAULT_STUDY,
     base_tables: Sequence[str] = BASE_TABLES,
-    with_marts: Sequence[Mart] = MARTS,
+    marts: Sequence[Mart] = MARTS,
+    quarantine: Warehouse | None = None,
+    progress: str | None = None,
 ) -> Refresh:
     """Replace the base tables from the files, and then the marts from the stored base tables.
 
-    All files are opened and their headers checked before anything is written. Every table is
-    rebuilt whole, so running again after a stop at any point completes the refresh. Weather rows
-    without a real date are left out, and kept in ``quarantine`` if there is one.
+    All files are opened and their headers checked before anything is written. Weather rows without
+    a real date are left out, and kept in ``quarantine`` if there is one.
+
+    Every table is rebuilt whole, so running again after a stop at any point completes the refresh.
+    To spare such a restart the tables that were finished, give each refresh a ``progress`` folder
+    of its own and restart with the same one.
     """
-    spark = files.spark
-    loads = _for_each(spark, base_tables, lambda name: _OPENERS[name](files))
-    stored = _for_each(spark, loads, lambda name: loads[name].store(name, warehouse, quarantine))
+    spark, steps = files.spark, _Steps(files.spark, progress)
+
+    loads = _for_each(spark, steps.unfinished(base_tables), lambda name: _open(name, files, study))
+    tables = steps.run(loads, lambda name: loads[name].store(name, warehouse, quarantine))
     findings = {name: load.findings.get for name, load in loads.items()}
     for name, counts in findings.items():
-        logger.log(logging.WARNING if any(counts.values()) else logging.INFO, "%s: %s", name, counts)
+        level = logging.WARNING if any(counts.values()) else logging.INFO
+        logger.log(level, "%s: %s", name, counts)
 
-    earlier = {name for mart in with_marts for name in mart.inputs} - set(stored)
-    inputs = {**stored, **{name: warehouse.read(name) for name in earlier}}
-    by_table = {mart.table: mart for mart in with_marts}
-    built = _for_each(spark, by_table, lambda name: by_table[name].replace(warehouse, inputs))
-    return Refresh({**stored, **built}, findings)
+    def stored(names: Iterable[str]) -> dict[str, DataFrame]:
+        return {name: tables[name] if name in tables else warehouse.read(name) for name in names}
+
+    by_table = {mart.table: mart for mart in marts}
+    inputs = stored({name for mart in marts for name in mart.inputs})
+    tables |= steps.run(by_table, lambda name: by_table[name].replace(warehouse, inputs, study))
+    return Refresh(stored([*base_tables, *by_table]), findings)
 
 
 def query_tables(tables: Mapping[str, DataFrame], sql: str) -> DataFrame:
     """Run Spark SQL over tables by name. They stay available to the session as temporary views."""
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
-    return next(iter(tables.values())).sparkSession.sql(sql)
+    return _session_of(tables).sql(sql)
 
 
-def query_warehouse(warehouse: Warehouse, sql: str, tables: Sequence[str] = BASE_TABLES) -> DataFrame:
+def query_warehouse(
+    warehouse: Warehouse, sql: str, tables: Sequence[str] = BASE_TABLES
+) -> DataFrame:
     """Run Spark SQL over a warehouse's stored tables."""
     return query_tables({name: warehouse.read(name) for name in tables}, sql)
 
@@ -154,39 +108,45 @@ class _Load:
         return warehouse.replace(name, self.rows)
 
 
-def _open_listings(files: CityFiles) -> _Load:
-    findings = Observation()
-    text = files.text("listings").observe(findings, _malformed_prices())
-    return _Load(conform.conform_listings(with_types(text, LISTING)), findings)
-
-
-def _open_calendar(files: CityFiles) -> _Load:
-    findings = Observation()
-    text = files.text("calendar").observe(findings, _malformed_dates(), _malformed_prices())
-    return _Load(with_types(text, CALENDAR), findings)
+@dataclass(frozen=True)
+class _Steps:
+    """Runs named steps side by side, and notes in ``folder``, if any, which have finished."""
 
+    spark: SparkSession
+    folder: str | None
 
-def _open_reviews(files: CityFiles) -> _Load:
-    findings = Observation()
-    text = files.lake_text().observe(findings, _malformed_dates())
-    return _Load(conform.conform_reviews(with_types(text, LABELLED_REVIEW)), findings)
+    def unfinished(self, names: Iterable[str]) -> list[str]:
+        done = filesystem.matching_names(self.spark, f"{self.folder}/*") if self.folder else ()
+        return [name for name in names if name not in done]
 
+    def run(self, names: Iterable[str], step: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+        def run_and_note(name: str) -> DataFrame:
+            result = step(name)
+            if self.folder:
+                filesystem.touch(self.spark, f"{self.folder}/{name}")
+            return result
 
-def _open_weather(files: CityFiles) -> _Load:
-    findings, undated = Observation(), F.col("report_date").isNull()
-    reports = conform.weather_reports(
-        files.weather("weather_boston"), files.weather("weather_seattle")
-    )
-    counted = reports.observe(findings, F.count_if(undated).alias("malformed_dates"))
-    return _Load(conform.conform_weather(counted), findings, rejected=reports.where(undated))
+        return _for_each(self.spark, self.unfinished(names), run_and_note)
 
 
-_OPENERS = {
-    "listings": _open_listings,
-    "calendar": _open_calendar,
-    "reviews": _open_reviews,
-    "weather": _open_weather,
-}
+def _open(table: str, files: CityFiles, study: Study) -> _Load:
+    findings = Observation()
+    match table:
+        case "listings":
+            text = files.text(table).observe(findings, _malformed_prices())
+            return _Load(with_types(conform.keep_columns(text, LISTING), LISTING), findings)
+        case "calendar":
+            text = files.text(table).observe(findings, _malformed_dates(), _malformed_prices())
+            return _Load(with_types(text, CALENDAR), findings)
+        case "reviews":
+            text = files.lake_text().observe(findings, _malformed_dates())
+            return _Load(conform.conform_reviews(with_types(text, LABELLED_REVIEW)), findings)
+        case "weather":
+            reports, undated = files.weather_reports(), F.col("report_date").isNull()
+            counted = reports.observe(findings, F.count_if(undated).alias("malformed_dates"))
+            rows = conform.conform_weather(counted, study.weather_period)
+            return _Load(rows, findings, rejected=reports.where(undated))
+    raise ValueError(f"{table!r} is none of the base tables {BASE_TABLES}")
 
 
 def _malformed_dates() -> Column:
@@ -198,6 +158,10 @@ def _malformed_prices() -> Column:
     return F.count_if(is_malformed_price(F.col("price"))).alias("malformed_prices")
 
 
+def _session_of(tables: Mapping[str, DataFrame]) -> SparkSession:
+    return next(iter(tables.values())).sparkSession
+
+
 def _for_each(spark: SparkSession, names: Iterable[str], action: Callable[[str], object]) -> dict:
     results = run_together(spark, [partial(action, name) for name in names])
     return dict(zip(names, results, strict=True))

@@ -13,7 +13,7 @@ from staylens.learning.training import Features, fit_and_save, is_held_out, tabu
 from staylens.operators.grids import market_day_grid
 from staylens.operators.snapshots import current_listings, current_nights, daily_temperatures
 from staylens.schemas import NEIGHBOURHOOD
-from staylens.session import cached, checkpoint, run_together
+from staylens.session import cached, materialise, run_together
 from staylens.study import CITIES, COMPARISON_PERIOD, Period
 
 _APPEAL_NUMBERS = {
@@ -46,7 +46,7 @@ def predict_bookings(
     the answer away.
     """
     traits = ["price", "review_scores_rating", "number_of_reviews", "minimum_nights"]
-    homes = checkpoint(current_listings(listings, [NEIGHBOURHOOD, *KIND, *SIZE, *traits], markets))
+    homes = materialise(current_listings(listings, [NEIGHBOURHOOD, *KIND, *SIZE, *traits], markets))
     held_out = is_held_out("listing_id")
     days = market_day_grid(calendar.sparkSession, markets, period).join(
         daily_temperatures(weather_reports), ["market", "date"], "left"
@@ -55,7 +55,7 @@ def predict_bookings(
     def learn(name: str, numbers: Features, categories: Features, counts, subjects) -> DataFrame:
         learner = LogisticRegression(regParam=0.01, maxIter=15, weightCol="weight")
         pipeline = tabular_pipeline(numbers, categories, learner, slots)
-        model = fit_and_save(pipeline, checkpoint(_weighted_outcomes(counts)), model_folder, name)
+        model = fit_and_save(pipeline, materialise(_weighted_outcomes(counts)), model_folder, name)
         if model is None:
             return subjects.withColumn(name, F.lit(None).cast("double"))
         return model.transform(subjects).withColumn(name, vector_to_array("rawPrediction")[1])

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.reports.occupancy import daily_occupancy
-from staylens.session import checkpoint
+from staylens.session import materialise
 from staylens.study import CITIES, COMPARISON_PERIOD, Period
 
 FORECAST_HISTORY = Period(COMPARISON_PERIOD.first, date(2016, 12, 5))
@@ -29,7 +29,7 @@ def forecast_occupancy(
     because seasons turn.
     """
     future = Period(history.last + timedelta(1), history.last + timedelta(horizon_days))
-    days = checkpoint(
+    days = materialise(
         daily_occupancy(calendar, listings, markets, Period(history.first, future.last))
     )
     fits = _weekday_trends(days.where(history.contains(F.col("date"))), history, half_life_days)

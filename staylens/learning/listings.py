@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from staylens.learning.training import fit_and_save, is_held_out, tabular_pipeline
 from staylens.operators.snapshots import current_listings
 from staylens.schemas import NEIGHBOURHOOD
-from staylens.session import checkpoint
+from staylens.session import materialise
 from staylens.study import CITIES
 
 SIZE = ("accommodates", "bathrooms", "bedrooms", "beds")
@@ -29,15 +29,16 @@ _MAX_LOG = 50.0
 def predict_prices(
     listings: DataFrame, model_folder: str, markets: Sequence[str] = CITIES, slots: int = 512
 ) -> DataFrame:
-    """Each priced listing's ``amount`` beside the one ``predicted`` for such a home in its place."""
+    """Each priced listing's ``amount`` beside the one ``predicted`` for such a home there."""
     homes = current_listings(listings, [NEIGHBOURHOOD, *KIND, *SIZE, "price"], markets)
     categories = {**PLACE_FEATURES, **KIND_FEATURES}
-    predicted = _predict(homes.where(F.col("amount") > 0), "amount", categories, slots, model_folder)
+    priced = homes.where(F.col("amount") > 0)
+    predicted = _predict(priced, "amount", categories, slots, model_folder)
     return predicted.select("id", is_held_out("id").alias("held_out"), "amount", "predicted")
 
 
 def impute_square_feet(listings: DataFrame, model_folder: str, slots: int = 256) -> DataFrame:
-    """Every listing's ``known`` and ``predicted`` floor area, and ``filled``, the better of the two."""
+    """Every listing's ``known`` and ``predicted`` floor area; ``filled`` prefers the known one."""
     area = F.col("square_feet")
     homes = current_listings(listings, [*KIND, *SIZE, "square_feet"])
     homes = homes.withColumn("known", F.when(area > 0, area))
@@ -55,10 +56,11 @@ def _predict(
     In logarithms effects multiply and a few huge values pull little. Up to 4,096 features, MLlib
     fits it in a single pass.
     """
-    homes = checkpoint(homes.withColumnRenamed("listing_id", "id"))
+    homes = materialise(homes.withColumnRenamed("listing_id", "id"))
     training = homes.where(~is_held_out("id") & F.col(target).isNotNull())
     pipeline = tabular_pipeline(SIZE_FEATURES, categories, LinearRegression(regParam=0.005), slots)
-    model = fit_and_save(pipeline, training.withColumn("label", F.log(target)), model_folder, "model")
+    labelled = training.withColumn("label", F.log(target))
+    model = fit_and_save(pipeline, labelled, model_folder, "model")
     if model is None:
         return homes.withColumn("predicted", F.lit(None).cast("double"))
     bounded = F.greatest(F.lit(-_MAX_LOG), F.least(F.lit(_MAX_LOG), "prediction"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from staylens.learning.listings import SIZE
 from staylens.operators.moments import varies
 from staylens.operators.snapshots import current_listings
-from staylens.session import checkpoint, small_frame
+from staylens.session import materialise, small_frame
 from staylens.sources.warehouse import Warehouse
 from staylens.study import CITIES
 
@@ -24,12 +24,12 @@ def segment_listings(
     segments: int = 6,
     seed: int = 0,
 ) -> DataFrame:
-    """Each fully described listing's ``segment``, by k-means on its standardised size and log price.
+    """Each fully described listing's ``segment``, by k-means on standardised size and log price.
 
     The tables ``segment_scaling`` and ``segment_centres``, stored in ``models``, are all it takes
     to place further listings.
     """
-    homes = checkpoint(
+    homes = materialise(
         current_listings(listings, [*SIZE, "price"], markets)
         .where(F.col("amount") > 0)
         .select(
@@ -38,7 +38,8 @@ def segment_listings(
         .na.drop()
     )
     scaling = _scaling(homes)
-    point = F.array(*[(F.col(name) - mean) / sd if sd else F.lit(0.0) for name, mean, sd in scaling])
+    scaled = [(F.col(name) - mean) / std if std else F.lit(0.0) for name, mean, std in scaling]
+    point = F.array(*scaled)
     centres = _centres(homes.groupBy(point.alias("point")).count(), segments, seed)
 
     spark = listings.sparkSession
@@ -61,10 +62,12 @@ def _scaling(homes: DataFrame) -> list[tuple[str, float, float]]:
 
 def _centres(points: DataFrame, segments: int, seed: int) -> list[list[float]]:
     """K-means on distinct points weighted by their count; the cheapest centre comes first."""
-    points = checkpoint(points)
+    points = materialise(points)
     centres = [row.point for row in points.take(segments + 1)]
     if len(centres) > segments:
-        learner = KMeans(k=segments, weightCol="count", initSteps=3, maxIter=100, tol=5e-3, seed=seed)
+        learner = KMeans(
+            k=segments, weightCol="count", initSteps=3, maxIter=100, tol=5e-3, seed=seed
+        )
         model = learner.fit(points.withColumn("features", array_to_vector("point")))
         centres = [centre.tolist() for centre in model.clusterCenters()]
     return sorted(centres, key=lambda centre: centre[::-1])

@@ -15,7 +15,7 @@ _MAX_VALENCE = 4
 
 # Words, emoticons and emoji, and every two neighbours of them, which is what catches "not clean".
 _TERMS = r"""
-    SELECT *, concat(tokens, transform(tokens, (token, i) -> concat_ws(' ', get(tokens, i - 1), token)))
+    SELECT *, tokens || transform(tokens, (token, i) -> concat_ws(' ', get(tokens, i - 1), token))
         AS terms
     FROM (
         SELECT *, regexp_extract_all(

@@ -15,7 +15,7 @@ Features = Mapping[str, str]
 
 
 def is_held_out(id_column: str) -> Column:
-    """Whether a row is kept out of training. Splitting by id is stable and keeps copies together."""
+    """Whether a row is kept out of training. A split by id is stable and keeps copies together."""
     return F.col(id_column) % 5 == 0
 
 

@@ -43,7 +43,7 @@ def keep_real_dates(frame: DataFrame, period: Period | None = None) -> DataFrame
 
 def conform_listings(listings: DataFrame) -> DataFrame:
     """The 19 warehouse columns. Nothing but missing markers is cleaned; the price stays text."""
-    return missing_to_null(_keep(listings, LISTING), LISTING)
+    return missing_to_null(keep_columns(listings, LISTING), LISTING)
 
 
 def conform_calendar(calendar: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def conform_calendar(calendar: DataFrame) -> DataFrame:
 def conform_reviews(lake: DataFrame) -> DataFrame:
     """The labelled reviews without their texts."""
     columns = [name for name in LABELLED_REVIEW if name != "comments"]
-    return missing_to_null(_keep(lake, columns), columns)
+    return missing_to_null(keep_columns(lake, columns), columns)
 
 
 def weather_reports(boston: DataFrame, seattle: DataFrame) -> DataFrame:
@@ -83,8 +83,9 @@ def conform_weather(reports: DataFrame, period: Period = WEATHER_PERIOD) -> Data
     celsius = fahrenheit_to_celsius(F.col("fahrenheit"))
     dated = reports.where(period.contains(F.col("report_date")))
     converted = dated.withColumns({"date": F.col("report_date"), "avg_temp_in_celsius": celsius})
-    return _keep(converted, ["date", "avg_temp_in_celsius", "city"])
+    return keep_columns(converted, ["date", "avg_temp_in_celsius", "city"])
 
 
-def _keep(frame: DataFrame, columns: Iterable[str]) -> DataFrame:
+def keep_columns(frame: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Just these columns in this order, after the row's place in its file if it has one."""
     return frame.select(*([POSITION] if POSITION in frame.columns else []), *columns)

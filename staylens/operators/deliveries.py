@@ -133,7 +133,7 @@ def inferred_column_types(files: DataFrame) -> DataFrame:
     inferred = F.when(widest == 1, "bigint").when(widest == 2, "double").otherwise("string")
     return (
         raw_records(files)
-        .select("file_id", "entity", "header", F.when(fits_header(), F.col("fields")).alias("fields"))
+        .withColumn("fields", F.when(fits_header(), F.col("fields")))
         .select("*", F.posexplode("header").alias("position", "column_name"))
         .withColumn("value", null_if_missing(F.get("fields", "position")))
         .groupBy("file_id", "entity", "position", "column_name")
@@ -142,7 +142,7 @@ def inferred_column_types(files: DataFrame) -> DataFrame:
 
 
 def faulty_records(files: DataFrame) -> DataFrame:
-    """The records that would break a load, with their fields and the first ``reason`` that applies."""
+    """The records that would break a load, with their fields and the first ``reason`` why."""
     surplus = F.size("fields") - F.size("header")
     reason = F.when(surplus > 0, "too_many_fields").when(surplus < 0, "too_few_fields")
     for i, (parse, fault) in enumerate(_CHECKED_COLUMNS.values()):
@@ -151,6 +151,7 @@ def faulty_records(files: DataFrame) -> DataFrame:
     return (
         raw_records(files, _CHECKED_COLUMNS)
         .where(F.col("row_index").isNotNull())
-        .select("file_id", "entity", "row_index", reason.alias("reason"), "header", "fields")
+        .withColumn("reason", computed_once(reason))
         .where(F.col("reason").isNotNull())
+        .select("file_id", "entity", "row_index", "reason", "header", "fields")
     )

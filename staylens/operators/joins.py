@@ -49,7 +49,7 @@ def lookup_join(facts: DataFrame, dimension: DataFrame, key: str, how: str = "in
 
 
 def hot_keys(frame: DataFrame, key: str, limit: int = 2_000) -> list:
-    """The keys that hold more than ``1 / limit`` of the rows, by one pass of a fixed-size sketch."""
+    """The keys with more than ``1 / limit`` of the rows, by one pass of a fixed-size sketch."""
     top = F.call_function("approx_top_k", F.col(key), F.lit(limit), F.lit(16 * limit))
     sketch = frame.agg(top.alias("top"), F.count("*").alias("rows")).first()
     return [

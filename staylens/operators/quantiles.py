@@ -8,10 +8,10 @@ narrows them down, and only the few buckets left are put in order.
 import sys
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from staylens.session import checkpoint
+from staylens.session import materialise
 
 # Buckets per doubling of the value in each histogram. A double has 11 exponent bits and 52 more,
 # so no step orders more than a few million rows in one task, however the values are spread.
@@ -24,24 +24,30 @@ def exact_quantiles(
     value: str,
     probabilities: Mapping[str, float],
     weight: str | None = None,
+    interpolate: bool = True,
 ) -> DataFrame:
     """One row per group with values: its ``keys``, their number ``n`` and each named quantile.
 
     The quantile at ``p`` is the value at the 0-based position ``p * (n - 1)``, interpolated
-    linearly. Null values are skipped and a null key is a group like any other. ``weight`` names a
-    column that says how many values a row stands for.
+    linearly; without ``interpolate`` it is the least value that a share ``p`` does not exceed.
+    Null values are skipped and a null key is a group like any other. ``weight`` names a column
+    that says how many values a row stands for.
     """
-    counts = checkpoint(
+    counts = materialise(
         frame.where(F.col(value).isNotNull())
         .groupBy(F.struct(*keys).alias("group"), F.col(value).cast("double").alias("value"))
         .agg(F.sum(weight or F.lit(1)).alias("rows"))
     )
-    positions = {name: (F.col("n") - 1) * p for name, p in probabilities.items()}
+    n = F.col("n")
+    positions = {
+        name: (n - 1) * p if interpolate else F.greatest(F.ceil(n * p) - 1, F.lit(0))
+        for name, p in probabilities.items()
+    }
     ranks = [bound(position) for position in positions.values() for bound in (F.floor, F.ceil)]
-    is_wanted = F.array_contains(F.array(*map(_holds, ranks)), True)
+    is_wanted = F.exists(F.array(*ranks), _holds)
     buckets = [*map(_bucket, _RESOLUTIONS), F.col("value")]
 
-    in_group = Window.partitionBy("group")
+    in_group, in_parent = Window.partitionBy("group"), Window.partitionBy("group", "parent")
     wanted = (
         counts.groupBy("group", buckets[0].alias("bucket"))
         .agg(F.sum("rows").alias("rows"))
@@ -55,17 +61,17 @@ def exact_quantiles(
             .join(parents, ["group", "parent"])
             .groupBy("group", "parent", "n", "below", fine.alias("bucket"))
             .agg(F.sum("rows").alias("rows"))
-            .withColumn("below", F.col("below") + _rows_before(Window.partitionBy("group", "parent")))
+            .withColumn("below", F.col("below") + _rows_before(in_parent))
             .where(is_wanted)
         )
 
-    def interpolate(position: Column) -> Column:
+    def value_at(position: Column) -> Column:
         low, high = (
             F.max(F.when(_holds(bound(position)), F.col("bucket"))) for bound in (F.floor, F.ceil)
         )
         return low + (position - F.floor(position)) * (high - low)
 
-    quantiles = [interpolate(position).alias(name) for name, position in positions.items()]
+    quantiles = [value_at(position).alias(name) for name, position in positions.items()]
     return wanted.groupBy("group", "n").agg(*quantiles).select("group.*", "n", *probabilities)
 
 
@@ -76,9 +82,10 @@ def _bucket(resolution: int) -> Column:
     return F.coalesce(F.signum("value").cast("bigint") * steps, F.lit(0))
 
 
-def _rows_before(partition) -> Column:
+def _rows_before(partition: WindowSpec) -> Column:
     return F.sum("rows").over(partition.orderBy("bucket")) - F.col("rows")
 
 
 def _holds(rank: Column) -> Column:
+    """Whether a bucket of ``rows`` values, with ``below`` smaller ones, has this 0-based rank."""
     return (F.col("below") <= rank) & (rank < F.col("below") + F.col("rows"))

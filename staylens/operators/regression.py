@@ -17,21 +17,26 @@ from staylens.schemas import named
 
 INTERCEPT = "intercept"
 
-# A column counts as explained by others if less than this share of its variance is left.
-_EXPLAINED = 1e-12
+# A column counts as explained by others if less than this share of its variance is left. Rounding
+# in the sums of a very large table stays well below it.
+_EXPLAINED = 1e-10
 
 
 @dataclass(frozen=True)
 class LinearFit:
-    """A least-squares fit. Predictors that were left out have no entry in its mappings."""
+    """A least-squares fit, with its residual and its centred total sum of squares.
+
+    Predictors that were left out have no entry in the mappings. A variance factor times the
+    residual variance is the variance of that term's estimate.
+    """
 
     target: str
     predictors: tuple[str, ...]
     n: int
     estimates: Mapping[str, float]
     variance_factors: Mapping[str, float]
-    residual_squares: float | None
-    total_squares: float | None
+    rss: float | None
+    tss: float | None
 
     @property
     def terms(self) -> tuple[str, ...]:
@@ -47,12 +52,12 @@ class LinearFit:
 
     @property
     def r2(self) -> float | None:
-        return 1 - self.residual_squares / self.total_squares if self.total_squares else None
+        return 1 - self.rss / self.tss if self.tss else None
 
     def std_error(self, term: str) -> float | None:
         if term not in self.estimates or not self.df_residual:
             return None
-        return (self.variance_factors[term] * self.residual_squares / self.df_residual) ** 0.5
+        return (self.variance_factors[term] * self.rss / self.df_residual) ** 0.5
 
     def residual(self) -> Column:
         """A row's observed minus its fitted value."""
@@ -90,8 +95,8 @@ def fit_least_squares(summary: Moments, target: str) -> LinearFit:
         summary.n,
         estimates=dict(zip(terms, map(float, estimates), strict=True)),
         variance_factors=dict(zip(terms, map(float, factors), strict=True)),
-        residual_squares=left if left > _EXPLAINED * total and summary.n > len(terms) else 0.0,
-        total_squares=total,
+        rss=left if left > _EXPLAINED * total and summary.n > len(terms) else 0.0,
+        tss=total,
     )
 
 

@@ -37,7 +37,8 @@ class SentimentScorer:
         special_cases: bool = False,
         inline_words: int = INLINE_WORDS,
     ) -> None:
-        entry = F.struct(F.max_by("valence", "line_no").alias("valence"), F.max("kind").alias("kind"))
+        valence, kind = F.max_by("valence", "line_no"), F.max("kind")
+        entry = F.struct(valence.alias("valence"), kind.alias("kind"))
         self._special_cases = special_cases
         self._vocabulary = (
             union_sources([lexicon, modifiers]).groupBy("token").agg(entry.alias("entry"))

@@ -77,11 +77,15 @@ def booked_rows(calendar: DataFrame, period: Period | None = None) -> DataFrame:
     return keep_real_dates(calendar.where(F.col("available") == BOOKED), period)
 
 
+def free_rows(calendar: DataFrame) -> DataFrame:
+    """Every scraped row, repeats included, that says a real day is free."""
+    return keep_real_dates(calendar.where(F.col("available") == FREE))
+
+
 def asking_prices(calendar: DataFrame) -> DataFrame:
-    """The ``amount`` of every scraped row, repeats included, that offers a real day for a price."""
-    offers = keep_real_dates(calendar.where(F.col("available") == FREE))
+    """The ``amount`` of each of the ``free_rows`` that has one."""
     amount = computed_once(parse_money(F.col("price"))).alias("amount")
-    return offers.select(*NIGHT, amount).where(F.col("amount").isNotNull())
+    return free_rows(calendar).select(*NIGHT, amount).where(F.col("amount").isNotNull())
 
 
 def daily_temperatures(reports: DataFrame) -> DataFrame:

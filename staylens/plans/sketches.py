@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.reports import sketches
+from staylens.reports import pricing, sketches
 from staylens.session import spread
 from staylens.sources.raw import RawTables
 
@@ -22,7 +22,7 @@ def approx_booked_listings_rolling(spark: SparkSession, data_dir: str) -> DataFr
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of asking prices per city and month, which the mean hides."""
     raw = RawTables(spark, data_dir)
-    return sketches.asking_price_quantiles(raw["calendar_nights"], raw["listings"])
+    return pricing.asking_price_quantiles(raw["calendar_nights"], raw["listings"])
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:

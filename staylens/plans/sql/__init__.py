@@ -12,7 +12,8 @@ _SHARED = "_shared"
 def names() -> list[str]:
     """The plans that have a statement."""
     files = (file.name for file in resources.files(__name__).iterdir())
-    return sorted({name.removesuffix(".sql") for name in files if name.endswith(".sql")} - {_SHARED})
+    stems = {name.removesuffix(".sql") for name in files if name.endswith(".sql")}
+    return sorted(stems - {_SHARED})
 
 
 def statement(name: str) -> str:

@@ -58,7 +58,9 @@ observations AS (
 ),
 night_states AS (
     SELECT listing_id, date, available = 'f' AS booked FROM observations
-    QUALIFY row_number() OVER (PARTITION BY listing_id, date ORDER BY scraped_at DESC, available) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY listing_id, date ORDER BY scraped_at DESC, available
+    ) = 1
 ),
 period_nights AS (
     SELECT * FROM night_states WHERE date BETWEEN '2016-09-06' AND '2017-01-02'

@@ -8,7 +8,8 @@ reported AS (
     GROUP BY ALL
 )
 SELECT city, date,
-       CASE reports WHEN 0 THEN 'missing' WHEN 1 THEN 'no_temperature' ELSE 'repeated' END AS problem,
+       CASE reports WHEN 0 THEN 'missing' WHEN 1 THEN 'no_temperature' ELSE 'repeated' END
+           AS problem,
        reports,
        (SELECT count(*) FROM calendar_rows
         WHERE date = r.date AND available = 'f'

@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, date - 1 IS DISTINCT FROM lag(date) OVER (PARTITION BY listing_id ORDER BY date) AS opens
+    SELECT *,
+           date - 1 IS DISTINCT FROM lag(date) OVER (PARTITION BY listing_id ORDER BY date) AS opens
     FROM night_states WHERE booked
 )
 SELECT listing_id, min(date) AS first_night, max(date) AS last_night, count(*) AS nights

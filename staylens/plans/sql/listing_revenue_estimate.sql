@@ -1,6 +1,8 @@
 WITH known AS (
     SELECT listing_id, date, amount FROM observations WHERE amount IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY listing_id, date ORDER BY scraped_at DESC, amount DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY listing_id, date ORDER BY scraped_at DESC, amount DESC
+    ) = 1
 ),
 valued AS (
     SELECT n.listing_id, booked, coalesce(earlier.amount, later.amount) AS value

@@ -96,7 +96,7 @@ def rising_neighbourhoods(
     markets: Sequence[str] = CITIES,
     period: Period = COMPARISON_PERIOD,
 ) -> DataFrame:
-    """The least-squares trend of each neighbourhood's daily occupancy, every day weighing the same."""
+    """The least-squares trend of each neighbourhood's daily occupancy, all days weighing alike."""
     slope = F.regr_slope("occupancy", F.datediff("date", F.lit(period.first)))
     return (
         daily_occupancy(calendar, listings, markets, period, by=[NEIGHBOURHOOD])
@@ -203,11 +203,13 @@ def listing_revenue_estimate(calendar: DataFrame) -> DataFrame:
         .groupBy(*NIGHT)
         .agg(booked_at_last_scrape().alias("booked"), last_price.alias("amount"))
     )
-    carried = F.last(amount, ignorenulls=True).over(Window.partitionBy("listing_id").orderBy("date"))
+    up_to_night = Window.partitionBy("listing_id").orderBy("date")
+    carried = F.last(amount, ignorenulls=True).over(up_to_night)
     # Nights with no price to carry all lie before the listing's first priced night.
     early = F.count_if(F.col("booked") & amount.isNull())
     first_price = F.min_by(amount, F.when(amount.isNotNull(), F.col("date")))
-    revenue = F.zeroifnull(F.sum(F.when(F.col("booked"), amount))) + F.zeroifnull(early * first_price)
+    valued = F.sum(F.when(F.col("booked"), amount))
+    revenue = F.zeroifnull(valued) + F.zeroifnull(early * first_price)
     return (
         nights.withColumn("amount", carried)
         .groupBy("listing_id")

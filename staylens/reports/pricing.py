@@ -8,15 +8,16 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from staylens.functions.evaluation import computed_once
 from staylens.functions.measures import month_of
 from staylens.functions.parsing import null_if_missing, parse_money
 from staylens.operators.changes import state_versions
 from staylens.operators.conform import missing_to_null
 from staylens.operators.joins import lookup_join
 from staylens.operators.quantiles import exact_quantiles
-from staylens.operators.snapshots import asking_prices, current_listings
+from staylens.operators.snapshots import asking_prices, current_listings, free_rows
 from staylens.schemas import NEIGHBOURHOOD
-from staylens.session import cached, checkpoint, small_frame
+from staylens.session import cached, materialise, small_frame
 from staylens.study import CITIES
 
 INDEX_BASE_MONTH = date(2016, 10, 1)
@@ -28,7 +29,7 @@ _WEEKEND_NIGHTS = (4, 5)
 def price_rollup(
     listings: DataFrame, levels: Sequence[str] = ("market", NEIGHBOURHOOD, "property_type")
 ) -> DataFrame:
-    """Listed prices with a subtotal at every ``depth``, which tells a subtotal from a null value."""
+    """Listed prices with subtotals. ``depth`` tells a subtotal from a group of null values."""
     totals = (
         missing_to_null(listings, levels)
         .withColumn("amount", parse_money(F.col("price")))
@@ -86,7 +87,7 @@ def price_outliers(
     quartiles = exact_quantiles(current, peers, "amount", {"q1": 0.25, "q3": 0.75})
     key = F.to_json(F.struct(*peers)).alias("peers")
     compared = lookup_join(
-        current.select("*", key), checkpoint(quartiles.select(key, "q1", "q3")), "peers"
+        current.select("*", key), materialise(quartiles.select(key, "q1", "q3")), "peers"
     )
     amount, q1, q3 = F.col("amount"), F.col("q1"), F.col("q3")
     margin = reach * (q3 - q1)
@@ -107,6 +108,33 @@ def listing_price_history(listings: DataFrame) -> DataFrame:
     return versions.select("id", "version", "state.*", "valid_from", "valid_to")
 
 
+def asking_price_quantiles(
+    calendar: DataFrame,
+    listings: DataFrame,
+    markets: Sequence[str] = CITIES,
+    percents: Sequence[int] = (10, 25, 50, 75, 90, 99),
+) -> DataFrame:
+    """Percentiles of the asking prices per market and month, each a price that was really asked.
+
+    Hosts ask the same few prices night after night. Counting rows per price text shrinks the
+    calendar before it is joined or parsed, which makes this cheaper than a sketch, and exact.
+    """
+    histogram = (
+        free_rows(calendar)
+        .groupBy("listing_id", month_of("date").alias("month"), "price")
+        .agg(F.count("*").alias("offers"))
+        .join(current_listings(listings, markets=markets), "listing_id")
+        .withColumn("amount", computed_once(parse_money(F.col("price"))))
+    )
+    wanted = {f"p{percent}": percent / 100 for percent in percents}
+    quantiles = exact_quantiles(
+        histogram, ["market", "month"], "amount", wanted, weight="offers", interpolate=False
+    )
+    long = quantiles.unpivot(["market", "month", "n"], list(wanted), "name", "price")
+    percent = F.substr("name", F.lit(2)).cast("int").alias("percent")
+    return long.select("market", "month", percent, "n", "price")
+
+
 def weekend_price_premium(
     calendar: DataFrame, listings: DataFrame, markets: Sequence[str] = CITIES
 ) -> DataFrame:
@@ -142,7 +170,10 @@ def like_for_like_price_index(
         .groupBy("listing_id", month_of("date").alias("month"))
         .agg(F.log(F.avg("amount")).alias("value"))
         .groupBy("listing_id")
-        .agg(F.collect_list(F.struct("month", "value")).alias("cells"), F.avg("value").alias("mean"))
+        .agg(
+            F.collect_list(F.struct("month", "value")).alias("cells"),
+            F.avg("value").alias("mean"),
+        )
         .join(current_listings(listings, markets=markets), "listing_id")
     )
     # Listings that are on offer in the same months enter the equations alike.
@@ -156,7 +187,7 @@ def like_for_like_price_index(
     with cached(patterns):
         months = [row.month for row in patterns.select("month").distinct().collect()]
         share = F.col("listings") / F.size("months")
-        overlaps = [F.sum(share * F.array_contains("months", month).cast("int")) for month in months]
+        overlaps = [F.sum(share * F.array_contains("months", m).cast("int")) for m in months]
         equations = patterns.groupBy("market", "month").agg(
             F.sum("listings").alias("listings"),
             F.sum("excess").alias("excess"),

@@ -79,7 +79,7 @@ def weather_coverage_gaps(
     markets: Sequence[str] = CITIES,
     period: Period = WEATHER_PERIOD,
 ) -> DataFrame:
-    """City-days with no, several or an empty weather report, and the booked rows that it affects."""
+    """City-days with no, several or an empty weather report, and the booked rows affected."""
     members = listings.where(F.col("market").isin(*markets)).select("id", "market").distinct()
     booked = sum_over_pairs(
         booked_rows(calendar, period), members, ["date"], {"booked_rows": F.lit(1)}
@@ -98,7 +98,11 @@ def weather_coverage_gaps(
         .join(booked, ["market", "date"], "left")
         .na.fill(0)
         .select(
-            F.col("market").alias("city"), "date", problem.alias("problem"), "reports", "booked_rows"
+            F.col("market").alias("city"),
+            "date",
+            problem.alias("problem"),
+            "reports",
+            "booked_rows",
         )
         .where(F.col("problem").isNotNull())
     )

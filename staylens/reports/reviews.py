@@ -17,7 +17,7 @@ _COUNTS = ("reviews", "positive", "negative")
 
 
 def label_counts(reviews: DataFrame, *by: Column) -> DataFrame:
-    """Reviews, and the positive and negative ones, per listing: what is left to join to listings."""
+    """All, positive and negative reviews per listing: what is left to join to listings."""
     return reviews.groupBy("listing_id", *by).agg(
         F.count("*").alias("reviews"),
         F.count_if(F.col("sentiments") == POSITIVE).alias("positive"),
@@ -87,7 +87,8 @@ def top_complaint_words(
     top: int = 20,
 ) -> DataFrame:
     """The negative lexicon words that occur in the most negative reviews of each market."""
-    complaints = reviews.where(F.col("sentiments") == NEGATIVE).select("listing_id", "id", "comments")
+    negative = reviews.where(F.col("sentiments") == NEGATIVE)
+    complaints = negative.select("listing_id", "id", "comments")
     negative_words = lexicon_valences(lexicon).where(F.col("valence") < 0)
     counts = (
         lookup_join(complaints, current_listings(listings, markets=markets), "listing_id")
@@ -103,7 +104,7 @@ def top_complaint_words(
 def top_listings_by_score(
     listings: DataFrame, markets: Sequence[str] = CITIES, top: int = 10
 ) -> DataFrame:
-    """Each neighbourhood's best listings by rating times number of reviews; ties go to the lower id."""
+    """Each neighbourhood's best listings by rating times reviews; ties go to the lower id."""
     factors = ["review_scores_rating", "number_of_reviews"]
     scored = current_listings(listings, [NEIGHBOURHOOD, *factors], markets).select(
         "market",

@@ -7,11 +7,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions.measures import month_of
 from staylens.functions.text import letter_runs
 from staylens.operators.grids import market_day_grid
 from staylens.operators.joins import lookup_join
-from staylens.operators.snapshots import asking_prices, booked_rows, current_listings
+from staylens.operators.snapshots import booked_rows, current_listings
 from staylens.study import CITIES, COMPARISON_PERIOD, Period
 
 # HyperLogLog with 2**14 registers has a standard error of 0.8% and takes 8 KB.
@@ -59,25 +58,6 @@ def rolling_booked_listings(
     return grid.join(windows, ["market", "date"], "left").na.fill({"listings": 0})
 
 
-def asking_price_quantiles(
-    calendar: DataFrame,
-    listings: DataFrame,
-    markets: Sequence[str] = CITIES,
-    percents: Sequence[int] = (10, 25, 50, 75, 90, 99),
-    accuracy: int = 1_000,
-) -> DataFrame:
-    """Percentiles of asking prices per market and month, off by at most ``n / accuracy`` ranks."""
-    prices = F.percentile_approx("amount", [percent / 100 for percent in percents], accuracy)
-    by_percent = F.map_from_arrays(F.lit(list(percents)), "prices")
-    return (
-        _in_markets(asking_prices(calendar), listings, markets)
-        .groupBy("market", month_of("date").alias("month"))
-        .agg(F.count("*").alias("n"), prices.alias("prices"))
-        .select("market", "month", "n", F.explode(by_percent).alias("percent", "price"))
-        .select("market", "month", "percent", "n", "price")
-    )
-
-
 def frequent_words(reviews: DataFrame, lexicon: DataFrame, share: float = 0.005) -> DataFrame:
     """The words that make up at least ``share`` of a city's words, and if the lexicon has them.
 

@@ -77,8 +77,8 @@ class Regressions:
         """Each model's residual standard error, R squared and overall F test."""
         models = self._table(
             [
-                (m.target, m.n, m.df_model, m.df_residual, m.r2, m.residual_squares, m.total_squares)
-                for m in self.fits
+                (fit.target, fit.n, fit.df_model, fit.df_residual, fit.r2, fit.rss, fit.tss)
+                for fit in self.fits
             ],
             "target string, n bigint, df_model bigint, df_residual bigint,"
             " r2 double, rss double, tss double",
@@ -108,7 +108,7 @@ class Regressions:
         return self._for_every_target(summary).select("target", *denoised)
 
     def approximate_residual_summary(self, accuracy: int = 1_000) -> DataFrame:
-        """Exact extremes and sketched quartiles, off by at most ``n / accuracy`` ranks, in one pass."""
+        """In one pass, exact extremes and quartiles off by at most ``n / accuracy`` ranks."""
         quartiles = F.percentile_approx("residual", [0.25, 0.5, 0.75], accuracy)
         summary = (
             self._residuals()

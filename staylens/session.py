@@ -23,9 +23,11 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Calendars compress to about a byte per row, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    # A task that writes to a few partitions keeps their files open instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Unlike the default encoding, this one has the statistics that let a scan skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording the Python call site of every expression triples the time to build a plan.
+    # Recording the Python call site of every expression slows down building large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -65,12 +67,14 @@ def output_folder(spark: SparkSession, target: str | None = None) -> str:
     return target or f"{shared_folder(spark)}/staylens-{uuid.uuid4().hex}"
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into the shared folder, where it outlives any executor."""
-    spark = frame.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return frame.checkpoint()
+def materialise(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once into a table in the shared folder, where it outlives any executor.
+
+    Unlike a checkpoint, the table is columnar and Spark knows its true size when it plans a join.
+    """
+    path = output_folder(frame.sparkSession)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 @contextlib.contextmanager
@@ -83,13 +87,16 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(frame: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has few splits, ahead of CPU-heavy work on text.
 
-    A large input already has enough splits and is returned as it is, without a shuffle.
+    A large scan has enough splits already, and a plan with a shuffle is sized adaptively. Both
+    are returned as they are.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    if frame._jdf.queryExecution().executedPlan().nodeName() == "AdaptiveSparkPlan":
+        return frame
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores) if 2 * frame.rdd.getNumPartitions() <= cores else frame
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

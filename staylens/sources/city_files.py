@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.operators.conform import union_sources
+from staylens.operators.conform import union_sources, weather_reports
 from staylens.schemas import CALENDAR, LABELLED_REVIEW, LISTING, POSITION, RAW_TABLES, REVIEW, named
 from staylens.sources.csv_files import read_csv, read_csv_text
 from staylens.study import CITIES
@@ -60,10 +60,15 @@ class CityFiles:
         )
 
     def lake_text(self) -> DataFrame:
+        """The lake file as text."""
         path = f"{self.root}/{LAKE_FILE}"
         return read_csv_text(self.spark, path, required=LABELLED_REVIEW, numbered=self.numbered)
 
-    def weather(self, table: str) -> DataFrame:
+    def weather_reports(self) -> DataFrame:
+        """Both cities' weather exports as one table."""
+        return weather_reports(self._weather("weather_boston"), self._weather("weather_seattle"))
+
+    def _weather(self, table: str) -> DataFrame:
         """One weather export, under the column names of the raw table it corresponds to."""
         file, headers = WEATHER_FILES[table]
         schema = {header: RAW_TABLES[table][name] for name, header in headers.items()}

@@ -26,7 +26,7 @@ def has_multiline_records(lines: DataFrame) -> bool:
 
 
 def numbered_records(lines: DataFrame) -> DataFrame:
-    """Each ``record`` of ``read_lines`` with its ``file`` and its ``number``, the header being 0."""
+    """Each ``record`` of ``read_lines`` with its ``file`` and ``number``; the header's is 0."""
     in_split = Window.partitionBy("file", "split").orderBy("order")
     blank = F.col("line").isin("", "\r")
     # The id comes straight from the scan, so a retried task gives its lines the same order again.
@@ -47,7 +47,8 @@ def numbered_records(lines: DataFrame) -> DataFrame:
     )
     # A stray quote would shift every later record, so it stops the read instead.
     stray = F.format_string("stray quote in record %d of %s", "number", "file")
-    checked = F.when(is_one_record(F.col("record")), F.col("record")).otherwise(F.raise_error(stray))
+    record = F.col("record")
+    checked = F.when(is_one_record(record), record).otherwise(F.raise_error(stray))
     return records.withColumn("record", checked)
 
 

@@ -22,7 +22,9 @@ def require_complete(spark: SparkSession, path: str) -> None:
     if not exists(spark, path):
         raise MissingInput(f"{path} does not exist")
     system, location = _locate(spark, path)
-    if system.getFileStatus(location).isDirectory() and exists(spark, f"{path}/_temporary"):
+    if not system.getFileStatus(location).isDirectory() or exists(spark, f"{path}/_SUCCESS"):
+        return
+    if exists(spark, f"{path}/_temporary"):
         raise MissingInput(f"{path} is incomplete; run the job that writes it again")
 
 

@@ -3,6 +3,37 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.functions.sentiment import BOOSTER, DAMPENER, NEGATION
+from staylens.session import small_frame
+
+# The English degree words and negations that are published with the scoring rules.
+ENGLISH_MODIFIERS = {
+    BOOSTER: """
+        absolutely amazingly awfully completely considerably decidedly deeply effing enormously
+        entirely especially exceptionally extremely fabulously flippin flipping frickin fricking
+        friggin frigging fucking fully greatly hella highly hugely incredibly intensely majorly
+        more most particularly purely quite really remarkably so substantially thoroughly totally
+        tremendously uber unbelievably unusually utterly very
+    """,
+    DAMPENER: """
+        almost barely hardly kind-of kinda kindof less little marginally occasionally partly
+        scarcely slightly somewhat sort-of sorta sortof
+    """,
+    NEGATION: """
+        ain't aint aren't arent can't cannot cant couldn't couldnt daren't darent despite didn't
+        didnt doesn't doesnt don't dont hadn't hadnt hasn't hasnt haven't havent isn't isnt
+        mightn't mightnt mustn't mustnt needn't neednt neither never none nope nor not nothing
+        nowhere oughtn't oughtnt rarely seldom shan't shant shouldn't shouldnt uh-uh uhuh wasn't
+        wasnt weren't werent without won't wont wouldn't wouldnt
+    """,
+}
+
+
+def english_modifiers(spark: SparkSession) -> DataFrame:
+    """``token`` and ``kind`` for callers who have a lexicon but no modifier list of their own."""
+    rows = [(token, kind) for kind, tokens in ENGLISH_MODIFIERS.items() for token in tokens.split()]
+    return small_frame(spark, rows, "token string, kind string")
+
 
 def read_lexicon(spark: SparkSession, path: str) -> DataFrame:
     """``line_no``, ``token`` and ``valence`` from Parquet, or from lines of token, tab, valence.

@@ -1,4 +1,4 @@
-"""Named tables that are replaced whole, in a Parquet folder or a relational database."""
+"""Named tables that are replaced whole, in a folder, in Spark's catalog or in a database."""
 
 import logging
 import re
@@ -48,6 +48,22 @@ class ParquetWarehouse:
         return self.spark.read.parquet(self.path(name))
 
 
+@dataclass(frozen=True)
+class CatalogWarehouse:
+    """Tables in an existing ``database`` of the session's catalog, in its default table format."""
+
+    spark: SparkSession
+    database: str
+
+    def replace(self, name: str, frame: DataFrame) -> DataFrame:
+        table = f"{self.database}.{_checked(name)}"
+        _empty_text_to_null(frame).write.saveAsTable(table, mode="overwrite")
+        return self.read(name)
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.table(f"{self.database}.{_checked(name)}")
+
+
 @dataclass(frozen=True)
 class DatabaseWarehouse:
     """Tables in the database at a JDBC ``url``, moved over at most ``connections`` at a time.

@@ -33,7 +33,7 @@ def review_lake(reviews: DataFrame, scorer: SentimentScorer, folder: str) -> Str
 
 
 def calendar_files(files: DataFrame, folder: str) -> StreamJob:
-    """Load arriving calendar files into ``calendar`` and ``quarantine``; the result is the ``ledger``.
+    """Load arriving calendar files into ``calendar`` and ``quarantine``, and keep a ``ledger``.
 
     Each batch overwrites a partition of its own in all three, so a replay doubles nothing. The
     ledger is written last, and a file that an earlier batch entered there is not loaded again.

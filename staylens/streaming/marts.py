@@ -27,7 +27,9 @@ from staylens.streaming.job import StreamJob, add_up_batches
 from staylens.study import CITIES, COMPARISON_PERIOD, Period
 
 
-def booked_by_day(calendar: DataFrame, folder: str, period: Period = COMPARISON_PERIOD) -> StreamJob:
+def booked_by_day(
+    calendar: DataFrame, folder: str, period: Period = COMPARISON_PERIOD
+) -> StreamJob:
     """Booked rows per day, and when the day was last scraped. The state is one row per day."""
     schema = {"date": "date", "amount_of_listings": "bigint", "last_scraped_at": "timestamp"}
     table = MergeTable(calendar.sparkSession, f"{folder}/mart", schema, ["date"], month_of("date"))

@@ -1,5 +1,6 @@
 """The markets and date ranges that are compared unless a caller names others."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -18,6 +19,12 @@ class Period:
         if self.first > self.last:
             raise ValueError(f"period ends on {self.last}, before it starts on {self.first}")
 
+    @classmethod
+    def parse(cls, text: str) -> "Period":
+        """Read an ISO interval such as ``2016-09-06/2017-01-02``."""
+        first, last = text.split("/")
+        return cls(date.fromisoformat(first), date.fromisoformat(last))
+
     def contains(self, day: Column) -> Column:
         return day.between(self.first, self.last)
 
@@ -36,3 +43,16 @@ COMPARISON_PERIOD = Period(date(2016, 9, 6), date(2017, 1, 2))
 
 # The days for which the warehouse keeps weather reports.
 WEATHER_PERIOD = Period(date(2016, 1, 1), date(2018, 1, 1))
+
+
+@dataclass(frozen=True)
+class Study:
+    """All that a warehouse refresh needs to know about what is being compared."""
+
+    markets: Sequence[str] = CITIES
+    price_markets: Sequence[str] = PRICE_MARKETS
+    period: Period = COMPARISON_PERIOD
+    weather_period: Period = WEATHER_PERIOD
+
+
+DEFAULT_STUDY = Study()

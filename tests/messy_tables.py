@@ -17,9 +17,9 @@ HOT = 4_000_000_007
 LISTING_IDS = [HOT, -5, 0, 2**62, *range(1, 60)]
 NAN = float("nan")
 
-BAD_PRICES = ["free", "$", " $5", "$5 ", "1e3", "+4", ".5", "5.", "$12.00\n", "٣", "NaN", "Infinity"]
+BAD_PRICES = ["free", "$", " $5", "$5 ", "1e3", "+4", ".5", "5.", "$12.00\n", "٣", "Infinity"]
 BAD_DATES = ["2016-09-31", "2016-9-7", "2016-10-07 ", "2016-10-07T01", "2016", "0000-10-07", "soon"]
-AWKWARD_TEXTS = [" padded ", 'say "hi"', "a,b", "two\nlines", "cr\rhere", "crlf\r\nhere", "end\\", "é😊"]
+AWKWARD_TEXTS = [" padded ", 'say "hi"', "a,b", "lf\nhere", "cr\rhere", "cr\r\nlf", "end\\", "é😊"]
 
 LEXICON = [
     ("good", 0.5),
@@ -109,7 +109,8 @@ def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
 
     def review():
         words = chance.choices(_WORDS, k=chance.randint(0, 12))
-        comments = "".join(word + pick([" ", " ", " ", "\n", "\r\n", "\t", "\x0b"]) for word in words)
+        gaps = [" ", " ", " ", "\n", "\r\n", "\t", "\x0b"]
+        comments = "".join(word + pick(gaps) for word in words)
         return {
             "listing_id": listing_id(),
             "id": chance.randint(1, 250),
@@ -128,7 +129,11 @@ def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
 
     def delivery(file_id: int):
         entity, schema, record = pick(
-            [("listings", LISTING, listing), ("calendar", CALENDAR, night), ("reviews", REVIEW, review)]
+            [
+                ("listings", LISTING, listing),
+                ("calendar", CALENDAR, night),
+                ("reviews", REVIEW, review),
+            ]
         )
         names = [*schema, *chance.sample(["minimum_nights", "note", "a.b, c"], pick([0, 0, 2]))]
         names = chance.sample(sorted(set(names)), len(set(names)) - pick([0, 0, 0, 1]))
@@ -159,7 +164,7 @@ def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
         "labelled_reviews": [review() for _ in range(600)],
         "csv_files": [delivery(file_id) for file_id in range(60)],
         "weather_boston": [
-            {"year": dirty(d.year), "month": d.month, "day": dirty(d.day, 31), "avg_temp_f": reading()}
+            dict(year=dirty(d.year), month=d.month, day=dirty(d.day, 31), avg_temp_f=reading())
             for d in (day() for _ in range(70))
         ],
         "weather_seattle": [

@@ -90,7 +90,11 @@ def test_part_files_with_different_headers_are_refused(file, tmp_path, read_text
 def test_declared_types_are_matched_by_name(spark, file):
     path = file("note,size,day,id\nNA,1e3,2016-02-29,7.0\n x,NaN,2016-02-30,7.5\nn/a,wide,,8\n")
     table = read_csv(spark, path, {"id": "bigint", "day": "date", "size": "double"})
-    expected = [(None, 1000.0, date(2016, 2, 29), 7), (" x", None, None, None), (None, None, None, 8)]
+    expected = [
+        (None, 1000.0, date(2016, 2, 29), 7),
+        (" x", None, None, None),
+        (None, None, None, 8),
+    ]
     assert_rows(table, expected)
 
 

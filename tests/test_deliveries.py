@@ -9,7 +9,7 @@ from tests.support import assert_rows, plan_of, raw_table
 
 
 def files_of(spark, *contents):
-    rows = [{"file_id": i, "entity": "calendar", "content": text} for i, text in enumerate(contents)]
+    rows = [{"file_id": i, "content": text} for i, text in enumerate(contents)]
     return raw_table(spark, "csv_files", rows)
 
 

@@ -18,7 +18,8 @@ def evaluate(request, spark, settings):
 
     def apply(function, kinds: str, rows: list) -> list:
         schema = ", ".join(f"c{i} {kind}" for i, kind in enumerate(kinds.split()))
-        frame = small_frame(spark, [row if isinstance(row, tuple) else (row,) for row in rows], schema)
+        tuples = [row if isinstance(row, tuple) else (row,) for row in rows]
+        frame = small_frame(spark, tuples, schema)
         return [value for (value,) in frame.select(function(*map(F.col, frame.columns))).collect()]
 
     return apply
@@ -50,7 +51,8 @@ def test_only_exact_existing_days_are_dates(evaluate):
 
 def test_dates_from_parts(evaluate):
     parts = [(2016, 2, 29), (2017, 2, 29), (2016, 13, 1), (2016, None, 1), (None, 1, 1), (-5, 1, 1)]
-    assert evaluate(parsing.date_from_parts, "int int int", parts) == [date(2016, 2, 29)] + [None] * 5
+    expected = [date(2016, 2, 29)] + [None] * 5
+    assert evaluate(parsing.date_from_parts, "int int int", parts) == expected
 
 
 def test_markers_are_matched_exactly(evaluate):
@@ -72,7 +74,8 @@ def test_room_ratio_never_truncates_or_fails(evaluate):
 
 
 def test_ties_round_to_even(evaluate):
-    assert evaluate(measures.round_half_even, "double", [0.125, 0.375, -0.126]) == [0.12, 0.38, -0.13]
+    rounded = evaluate(measures.round_half_even, "double", [0.125, 0.375, -0.126])
+    assert rounded == [0.12, 0.38, -0.13]
 
 
 def test_scrape_days_are_utc_days(evaluate):

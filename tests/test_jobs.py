@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from staylens import cli
+from staylens.jobs import mart_tables
 from staylens.jobs import warehouse as job
 from staylens.jobs.intake import split_calendar
 from staylens.jobs.review_lake import build_review_lake, read_review_lake
@@ -15,7 +16,7 @@ from staylens.schemas import LISTING
 from staylens.session import small_frame
 from staylens.sources.city_files import CityFiles
 from staylens.sources.filesystem import MissingInput
-from staylens.sources.warehouse import DatabaseWarehouse, ParquetWarehouse
+from staylens.sources.warehouse import CatalogWarehouse, DatabaseWarehouse, ParquetWarehouse
 from tests.messy_tables import AWKWARD_TEXTS
 from tests.support import assert_rows, rows_of
 
@@ -24,7 +25,7 @@ DAY, NEXT_DAY = date(2016, 10, 1), date(2016, 10, 2)
 FILES = {
     "Boston/listings.csv": (
         f"description,{','.join(LISTING)}\n"
-        '"Two\nlines",1,"$1,000.00",Harbor,Boston,MA,Boston,US,House,Entire,4,1,2,2,Bed,900,1,9,10,90\n'
+        '"Two\nlines",1,"$1,000.00",Harbor,,MA,Boston,US,House,Entire,4,1,2,2,Bed,900,1,9,10,90\n'
         ",2,free,NA,Boston,MA,Boston,US,,Private,2,2.0,4,1,Bed,,1,9,5,80\n"
     ),
     "Seattle/listings.csv": (
@@ -49,27 +50,29 @@ FILES = {
         "dirty\rand noisy,web,,9,2016-10-01,12,3\n"
     ),
     "Boston/Boston weather_clean.csv": (
-        "Year,Month,Day,High Temp (F),Avg Temp (F)\n2016,10,1,70,50\n2017,2,30,1,1\n2015,12,31,1,1\n"
+        "Year,Month,Day,High Temp (F),Avg Temp (F)\n"
+        "2016,10,1,70,50\n2017,2,30,1,1\n2015,12,31,1,1\n"
     ),
     "Seattle/seattleWeather_1948-2017.csv": (
-        '"DATE","PRCP","TMAX","TMIN"\n"2016-10-01",0,60,NA\n"2018-01-01",0,78,58\n"2018-01-02",0,1,1\n'
+        '"DATE","PRCP","TMAX","TMIN"\n'
+        '"2016-10-01",0,60,NA\n"2018-01-01",0,78,58\n"2018-01-02",0,1,1\n'
     ),
 }
 
 EXPECTED_MARTS = {
-    job.PRICE_BY_NEIGHBOURHOOD: [
+    mart_tables.PRICE_BY_NEIGHBOURHOOD: [
         (1000.0, "Harbor", "Boston"),
         (None, None, "Boston"),
         (50.0, "Harbor", "Seattle"),
     ],
-    job.PRICE_BY_MARKET: [(1000.0, "Boston"), (50.0, "Seattle"), (70.0, "San Francisco")],
-    job.SCORE_BY_ROOM_RATIO: [(0.5, 650.0)],
-    job.BOOKED_BY_DAY: [(5, DAY)],
-    job.BOOKED_BY_NEIGHBOURHOOD: [("Harbor", DAY, 3), ("Harbor", None, 1)],
-    job.BOOKED_BY_PROPERTY_TYPE: [("House", DAY, 3), (None, DAY, 1)],
-    job.BOOKED_BY_WEATHER: [(DAY, "Boston", 3, 10.0), (DAY, "Seattle", 1, None)],
-    job.ASKING_PRICE_BY_DAY: [(NEXT_DAY, 1100.0, "Boston"), (NEXT_DAY, None, "Seattle")],
-    job.SENTIMENT_BY_DAY: [
+    mart_tables.PRICE_BY_MARKET: [(1000.0, "Boston"), (50.0, "Seattle"), (70.0, "San Francisco")],
+    mart_tables.SCORE_BY_ROOM_RATIO: [(0.5, 650.0)],
+    mart_tables.BOOKED_BY_DAY: [(5, DAY)],
+    mart_tables.BOOKED_BY_NEIGHBOURHOOD: [("Harbor", DAY, 3), ("Harbor", None, 1)],
+    mart_tables.BOOKED_BY_PROPERTY_TYPE: [("House", DAY, 3), (None, DAY, 1)],
+    mart_tables.BOOKED_BY_WEATHER: [(DAY, "Boston", 3, 10.0), (DAY, "Seattle", 1, None)],
+    mart_tables.ASKING_PRICE_BY_DAY: [(NEXT_DAY, 1100.0, "Boston"), (NEXT_DAY, None, "Seattle")],
+    mart_tables.SENTIMENT_BY_DAY: [
         (DAY, "positive", 1, "Boston"),
         (None, "neutral", 1, "Boston"),
         (DAY, "negative", 1, "Seattle"),
@@ -107,13 +110,19 @@ def database(spark, tmp_path) -> DatabaseWarehouse:
     return DatabaseWarehouse(spark, f"jdbc:derby:memory:{tmp_path.name};create=true", connections=2)
 
 
-@pytest.fixture(params=["folder", "database"])
+@pytest.fixture
+def catalog(spark, tmp_path) -> CatalogWarehouse:
+    spark.sql(f"CREATE DATABASE {tmp_path.name}")
+    return CatalogWarehouse(spark, tmp_path.name)
+
+
+@pytest.fixture(params=["folder", "catalog", "database"])
 def warehouse(request):
     return request.getfixturevalue(request.param)
 
 
 def assert_marts(warehouse) -> None:
-    assert set(EXPECTED_MARTS) == set(job.MARTS)
+    assert set(EXPECTED_MARTS) == set(mart_tables.MARTS)
     for mart, rows in EXPECTED_MARTS.items():
         assert_rows(warehouse.read(mart.table), rows)
 
@@ -139,7 +148,7 @@ def test_a_refresh_builds_thirteen_tables_and_reports_what_is_malformed(files, w
     counts |= {mart.table: len(rows) for mart, rows in EXPECTED_MARTS.items()}
     assert_rows(refresh.row_counts(), counts.items())
     assert warehouse.read("listings").dtypes == list(LISTING.items())
-    assert warehouse.read("calendar").columns == ["listing_id", "date", "available", "price", "note"]
+    assert warehouse.read("calendar").columns == [*CALENDAR, "note"]
     assert refresh.findings == {
         "listings": {"malformed_prices": 1},
         "calendar": {"malformed_dates": 1, "malformed_prices": 1},
@@ -149,23 +158,29 @@ def test_a_refresh_builds_thirteen_tables_and_reports_what_is_malformed(files, w
     assert_rows(quarantine.read("rejected_weather").select("year", "month", "day"), [(2017, 2, 30)])
 
 
-@pytest.mark.parametrize("fatal_table", ["weather", job.BOOKED_BY_DAY.table])
-def test_a_restart_after_a_stop_completes_the_refresh(files, folder, monkeypatch, fatal_table):
+@pytest.mark.parametrize("fatal_table", ["weather", mart_tables.BOOKED_BY_DAY.table])
+def test_a_restart_after_a_stop_completes_the_refresh(
+    files, folder, monkeypatch, tmp_path, fatal_table
+):
     folder.replace(fatal_table, files.spark.range(3))
-    replace = ParquetWarehouse.replace
+    replace, progress = ParquetWarehouse.replace, f"{tmp_path}/progress"
 
     def stop_halfway(self, name, frame):
         if name == fatal_table:
+            Path(self.path(name), "_SUCCESS").unlink()
             Path(self.path(name), "_temporary").mkdir()
             raise InterruptedError
         return replace(self, name, frame)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(ParquetWarehouse, "replace", stop_halfway)
-        job.refresh_warehouse(files, folder)
+        job.refresh_warehouse(files, folder, progress=progress)
     with pytest.raises(MissingInput, match="incomplete"):
         folder.read(fatal_table)
-    job.refresh_warehouse(files, folder)
+
+    finished = set(folder.read("calendar").inputFiles())
+    assert len(job.refresh_warehouse(files, folder, progress=progress).tables) == 13
+    assert set(folder.read("calendar").inputFiles()) == finished
     assert_marts(folder)
 
 
@@ -185,16 +200,21 @@ def test_nothing_is_written_if_a_column_is_absent(files, folder):
 
 def test_row_numbers_restart_in_each_file_and_predate_the_filter(files, folder):
     numbered = CityFiles(files.spark, files.root, numbered=True)
-    job.refresh_warehouse(numbered, folder, base_tables=["listings", "weather"], with_marts=[])
+    job.refresh_warehouse(numbered, folder, base_tables=["listings", "weather"], marts=[])
     assert folder.read("listings").columns == ["index", *LISTING]
     assert_rows(folder.read("listings").select("index", "id"), [(0, 1), (1, 2), (0, 3), (1, 4)])
-    weather = [(0, DAY, 10.0, "Boston"), (0, DAY, None, "Seattle"), (1, date(2018, 1, 1), 20.0, "Seattle")]
+    weather = [
+        (0, DAY, 10.0, "Boston"),
+        (0, DAY, None, "Seattle"),
+        (1, date(2018, 1, 1), 20.0, "Seattle"),
+    ]
     assert_rows(folder.read("weather"), weather)
 
 
 def test_replacing_leaves_nothing_of_the_old_table(spark, warehouse):
     warehouse.replace("things", spark.range(50))
-    rows = [(2**62 + i, 0.1 + i, text) for i, text in enumerate([*AWKWARD_TEXTS, "N/A", "x" * 40_000])]
+    texts = [*AWKWARD_TEXTS, "N/A", "x" * 40_000]
+    rows = [(2**62 + i, 0.1 + i, text) for i, text in enumerate(texts)]
     frame = small_frame(spark, [*rows, (None, None, "")], "n bigint, x double, s string")
     warehouse.replace("things", frame)
     assert_rows(warehouse.read("things"), [*rows, (None, None, None)])
@@ -227,25 +247,27 @@ def test_good_and_quarantined_calendar_rows_add_up_to_the_input(messy, tmp_path)
 
 
 def test_the_command_line_runs_the_jobs_back_to_back(exports, folder, messy, tmp_path, capsys):
-    lists = ["--lexicon", messy.path("sentiment_lexicon")]
-    lists += ["--modifiers", messy.path("sentiment_modifiers")]
     assert cli.main(["refresh", exports.root, folder.root]) == 1
     assert "does not exist" in capsys.readouterr().err
 
-    assert cli.main(["lake", exports.root, *lists]) == 0
+    assert cli.main(["lake", exports.root, "--lexicon", messy.path("sentiment_lexicon")]) == 0
     assert cli.main(["refresh", exports.root, folder.root]) == 0
+    assert_marts(folder)
     assert cli.main(["analyse", folder.root, f"{tmp_path}/results"]) == 0
     assert "analysis_coefficients" in capsys.readouterr().out
-    statement = "SELECT market, count(*) n FROM reviews JOIN listings l ON l.id = listing_id GROUP BY 1"
+    statement = """SELECT market, count(*) AS n
+                   FROM reviews JOIN listings l ON l.id = listing_id GROUP BY market"""
     assert cli.main(["sql", folder.root, statement, "--output", f"{tmp_path}/answer"]) == 0
     assert_rows(exports.spark.read.parquet(f"{tmp_path}/answer"), [("Boston", 2), ("Seattle", 1)])
 
 
-def test_the_command_line_loads_one_table_into_a_database(exports, database, tmp_path):
+def test_the_command_line_loads_some_tables_for_another_study(exports, database, tmp_path):
     (tmp_path / "connection.json").write_text(json.dumps({"batchsize": "2"}))
-    options = ["--tables", "listings", "--connection", f"{tmp_path}/connection.json"]
+    options = ["--tables", "listings", "calendar", "--connection", f"{tmp_path}/connection.json"]
+    options += ["--price-markets", "Seattle", "--period", "2016-10-02/2016-10-31"]
     assert cli.main(["refresh", exports.root, database.url, *options]) == 0
-    assert_rows(database.read(job.PRICE_BY_MARKET.table), EXPECTED_MARTS[job.PRICE_BY_MARKET])
+    assert_rows(database.read(mart_tables.PRICE_BY_MARKET.table), [(50.0, "Seattle")])
+    assert_rows(database.read(mart_tables.BOOKED_BY_DAY.table), [])
 
 
 def test_the_command_line_lists_and_runs_plans(sample, tmp_path, capsys):
@@ -253,4 +275,4 @@ def test_the_command_line_lists_and_runs_plans(sample, tmp_path, capsys):
     assert "booked_streaks" in capsys.readouterr().out
     assert cli.main(["run", "mart_price_by_market", sample.folder, "--target", str(tmp_path)]) == 0
     assert "Seattle" in capsys.readouterr().out
-    assert (tmp_path / job.PRICE_BY_MARKET.table).is_dir()
+    assert (tmp_path / mart_tables.PRICE_BY_MARKET.table).is_dir()

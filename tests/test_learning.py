@@ -36,7 +36,8 @@ def test_prices_beat_the_median(medium, tmp_path):
 
 def test_prices_cover_odd_listings_and_ignore_held_out_ones(messy, tmp_path):
     predicted = listings.predict_prices(messy["listings"], str(tmp_path))
-    expected = ask(messy, "SELECT listing_id, listing_id % 5 = 0, amount FROM city_listings WHERE amount > 0")
+    query = "SELECT listing_id, listing_id % 5 = 0, amount FROM city_listings WHERE amount > 0"
+    expected = ask(messy, query)
     assert_rows(predicted.where("predicted BETWEEN 1e-9 AND 1e9").drop("predicted"), expected)
     leaked = altered(messy["listings"], "id % 5 = 0 AND price = '$100.00'", "price", "$9,999.00")
     again = listings.predict_prices(leaked, str(tmp_path))
@@ -46,7 +47,8 @@ def test_prices_cover_odd_listings_and_ignore_held_out_ones(messy, tmp_path):
 def test_floor_areas_beat_the_median(medium):
     known = run(plans.impute_square_feet, medium).dropna()
     unseen, median = known[known.id % 5 == 0], known[known.id % 5 != 0].known.median()
-    assert (unseen.predicted - unseen.known).abs().mean() < 0.6 * (median - unseen.known).abs().mean()
+    error = (unseen.predicted - unseen.known).abs().mean()
+    assert error < 0.6 * (median - unseen.known).abs().mean()
 
 
 def test_every_listing_gets_a_floor_area(messy):
@@ -99,16 +101,19 @@ def test_booking_probabilities_cover_each_night_once_and_ignore_its_truth(messy,
         return bookings.predict_bookings(calendar, messy["listings"], weather, str(tmp_path))
 
     nights = predict(messy["calendar_nights"])
-    query = """SELECT listing_id, date, booked FROM period_nights JOIN city_listings USING (listing_id)
+    query = """SELECT listing_id, date, booked
+               FROM period_nights JOIN city_listings USING (listing_id)
                WHERE listing_id % 5 = 0"""
     assert_rows(nights.where("probability BETWEEN 0 AND 1").drop("probability"), ask(messy, query))
-    leaked = altered(messy["calendar_nights"], "listing_id % 5 = 0 AND available = 't'", "available", "f")
+    held_out_and_free = "listing_id % 5 = 0 AND available = 't'"
+    leaked = altered(messy["calendar_nights"], held_out_and_free, "available", "f")
     assert_rows(predict(leaked).drop("booked"), rows_of(nights.drop("booked")), tolerance=1e-6)
 
 
 def test_the_forecast_beats_the_past_mean(medium):
     days = run(plans.forecast_occupancy, medium)
-    query = """SELECT market, avg(booked::INT) FROM period_nights JOIN city_listings USING (listing_id)
+    query = """SELECT market, avg(booked::INT)
+               FROM period_nights JOIN city_listings USING (listing_id)
                WHERE date <= '2016-12-05' GROUP BY market"""
     past_mean = days.market.map(dict(ask(medium, query)))
     assert len(days) == 56

@@ -20,7 +20,8 @@ from tests.support import assert_matches_sql, assert_rows, at, raw_table, rows_o
 
 @pytest.fixture
 def totals(spark, tmp_path) -> MergeTable:
-    return MergeTable(spark, str(tmp_path), {"key": "int", "n": "bigint"}, ["key"], F.col("key") % 3)
+    schema = {"key": "int", "n": "bigint"}
+    return MergeTable(spark, str(tmp_path), schema, ["key"], F.col("key") % 3)
 
 
 def add(table: MergeTable, delivery: str, rows: list[tuple]) -> None:
@@ -94,7 +95,7 @@ def test_a_delivery_name_cannot_be_a_path(totals):
         (CurrentCalendar, "calendar_nights", "upsert_calendar"),
     ],
 )
-def test_swapped_and_replayed_deliveries_give_the_same_table(messy, tmp_path, table_type, source, plan):
+def test_swapped_and_replayed_deliveries_change_nothing(messy, tmp_path, table_type, source, plan):
     table, late = table_type(messy.spark, str(tmp_path)), F.col("scraped_at") >= at("2016-12-01")
     for delivery in (late, ~late, late):
         table.merge(messy[source].where(delivery))

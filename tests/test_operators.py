@@ -32,9 +32,10 @@ def test_exact_quantiles_of_awkward_distributions(spark):
     }
     rows = [(name, float(value)) for name, values in groups.items() for value in values]
     frame = small_frame(spark, [*rows, ("single", None), ("void", None)], "g string, x double")
-    result = {row[0]: row[1:] for row in exact_quantiles(frame, ["g"], "x", PROBABILITIES).collect()}
+    quantiles = exact_quantiles(frame, ["g"], "x", PROBABILITIES)
+    result, wanted = {row[0]: row[1:] for row in quantiles.collect()}, list(PROBABILITIES.values())
     assert result == {
-        name: pytest.approx((len(x), *np.quantile(x, list(PROBABILITIES.values()))), rel=1e-15, abs=0)
+        name: pytest.approx((len(x), *np.quantile(x, wanted)), rel=1e-15, abs=0)
         for name, x in groups.items()
     }
 
@@ -77,7 +78,8 @@ def test_changes_count_for_the_day_they_were_seen_on(spark, scrapes):
 
 
 def test_a_trillion_pairs_are_counted_without_being_made(spark):
-    facts = spark.range(1_000_000).select(F.lit(1).alias("listing_id"), (F.col("id") % 2).alias("day"))
+    day = (F.col("id") % 2).alias("day")
+    facts = spark.range(1_000_000).select(F.lit(1).alias("listing_id"), day)
     listings = spark.range(1_000_000).select(F.lit(1).alias("id"), F.lit("Boston").alias("market"))
     totals = sum_over_pairs(facts, listings, ["day"], {"pairs": F.lit(1)})
     assert_rows(totals, [(0, "Boston", 5 * 10**11), (1, "Boston", 5 * 10**11)])
@@ -98,7 +100,7 @@ def test_hot_keys_are_found(skewed):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_lookup_join_keeps_hot_keys_spread_out(spark, skewed, no_broadcast, settings, how):
     settings("spark.sql.adaptive.enabled", "false")
-    dimension = spark.range(-1, 15_000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("x"))
+    dimension = spark.range(-1, 15_000).selectExpr("id AS key", "2 * id AS x")
     joined = lookup_join(skewed, dimension, "key", how)
     assert_rows(joined, rows_of(skewed.join(dimension, "key", how)))
     task_sizes = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from staylens import session
-from staylens.plans import occupancy, pricing, quality, reviews, sketches
+from staylens.plans import occupancy, pricing, quality, reviews
 from tests.support import plan_of
 
 
@@ -53,11 +53,11 @@ def test_nights_are_reduced_by_hashing_before_the_shuffle(sample):
 
 
 def test_top_listings_are_cut_before_the_shuffle(sample):
-    assert re.search(r"10, Partial", plan_of(reviews.top_listings_by_score(sample.spark, sample.folder)))
+    assert "10, Partial" in plan_of(reviews.top_listings_by_score(sample.spark, sample.folder))
 
 
 def test_prices_are_parsed_once_although_they_are_filtered(sample):
-    text = plan_of(sketches.approx_price_quantiles(sample.spark, sample.folder))
+    text = plan_of(pricing.weekend_price_premium(sample.spark, sample.folder))
     assert sum("replace(price" in step for step in text.split("\n\n")) == 1
 
 

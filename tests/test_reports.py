@@ -1,5 +1,6 @@
 """Reports that have no SQL statement: estimates, the price index and the column profile."""
 
+import math
 from collections import defaultdict
 from datetime import date, timedelta
 
@@ -32,7 +33,8 @@ def test_distinct_guests(source):
         source,
         """SELECT market, year(date), count(*), count(DISTINCT reviewer_id)
            FROM reviews JOIN city_listings USING (listing_id)
-           WHERE date IS NOT NULL AND reviewer_id IS NOT NULL GROUP BY market, ROLLUP (year(date))""",
+           WHERE date IS NOT NULL AND reviewer_id IS NOT NULL
+           GROUP BY market, ROLLUP (year(date))""",
     )
     rows = sketches.approx_distinct_reviewers(source.spark, source.folder).collect()
     assert {row[:3]: row[3] for row in rows} == {row[:3]: roughly(row[3]) for row in exact}
@@ -45,7 +47,9 @@ def test_rolling_booked_listings(source):
     for market, day, listing in ask(source, query):
         booked[market, day].add(listing)
     expected = {
-        (market, day): roughly(len({x for n in range(28) for x in booked[market, day - timedelta(n)]}))
+        (market, day): roughly(
+            len({home for back in range(28) for home in booked[market, day - timedelta(back)]})
+        )
         for market in ("Boston", "Seattle")
         for day in (date(2016, 9, 6) + timedelta(n) for n in range(119))
     }
@@ -77,7 +81,8 @@ def test_frequent_words(source):
                   FROM reviews)
             GROUP BY source_city, word""",
     )
-    found = {r[:2]: r[2:] for r in sketches.approx_frequent_words(source.spark, source.folder).collect()}
+    rows = sketches.approx_frequent_words(source.spark, source.folder).collect()
+    found = {row[:2]: row[2:] for row in rows}
     for city, word, count, total, known in exact:
         if count >= 0.005 * total or (city, word) in found:
             assert count >= 0.004 * total
@@ -99,14 +104,15 @@ def test_the_price_index_is_the_two_way_least_squares_fit(tables):
         dummies = [[float(level in cell) for level in levels] for cell in zip(ids, months)]
         effect = dict(zip(levels, np.linalg.lstsq(dummies, values)[0]))
         expected += [
-            (market, month, months.count(month), float(100 * np.exp(effect[month] - effect[OCTOBER])))
+            (market, month, months.count(month), 100 * math.exp(effect[month] - effect[OCTOBER]))
             for month in set(months)
         ]
     assert_rows(pricing.like_for_like_price_index(tables.spark, tables.folder), expected)
 
 
 def test_only_months_chained_to_the_base_month_have_an_index(spark):
-    prices = [(1, 10, 100), (1, 11, 110), (2, 11, 50), (2, 12, 100), (3, 8, 9), (3, 9, 7), (4, 11, 5)]
+    chained = [(1, 10, 100), (1, 11, 110), (2, 11, 50), (2, 12, 100)]
+    prices = [*chained, (3, 8, 9), (3, 9, 7), (4, 11, 5)]
     offers = [
         {"listing_id": i, "date": f"2016-{month:02}-15", "available": "t", "price": f"${amount}"}
         for i, month, amount in prices
@@ -126,5 +132,6 @@ def test_column_profile(tables):
         for name, values in tables[table].toArrow().to_pydict().items():
             filled = [value for value in values if value is not None]
             markers = sum(value != value or value in MISSING_MARKERS for value in filled)
-            expected.append((table, name, RAW_TABLES[table][name], len(values), len(filled), markers))
+            kind = RAW_TABLES[table][name]
+            expected.append((table, name, kind, len(values), len(filled), markers))
     assert_rows(quality.profile_columns(tables.spark, tables.folder), expected)

@@ -13,7 +13,7 @@ from staylens.session import small_frame
 from staylens.sources.lexicon_files import read_lexicon, read_modifiers
 from tests.support import assert_rows, plan_of, rows_of
 
-LEXICON = "good\t1.0\t0.5\t[1, 2]\nbad\t-2.5\r\nkind\t1.6\nbomb\t-2.2\n:)\t1.5\nMeh\t-1\n\ngood\t2.0\n"
+LEXICON = "good\t1\t0.5\t[1, 2]\nbad\t-2.5\r\nkind\t1.6\nbomb\t-2.2\n:)\t1.5\nMeh\t-1\n\ngood\t2\n"
 MODIFIERS = "very\tbooster\nso\tbooster\nslightly\tdampener\nnot\tnegation\nnever\tnegation\n"
 
 # Each text with its sum before that is squeezed into -1..1.

@@ -180,13 +180,15 @@ def test_markets_are_fitted_alone_and_keep_rows_with_other_gaps(filled):
             terms, x, y = design(measures_of(filled, f"market = '{market}'"), target)
             estimates = least_squares(x, y)
             r2 = float(1 - np.var(y - x @ estimates) / np.var(y))
-            expected += [(market, target, t, len(y), e, r2) for t, e in zip(terms, estimates.tolist())]
+            for term, estimate in zip(terms, estimates.tolist()):
+                expected.append((market, target, term, len(y), estimate, r2))
     assert_rows(plans.regression_by_market(filled.spark, filled.folder), expected)
 
 
 def test_robust_regression_reaches_the_least_huber_loss(filled):
     terms, x, y = design(measures_of(filled), "number_of_reviews")
-    rows = {r.term: r for r in plans.robust_review_regression(filled.spark, filled.folder).collect()}
+    result = plans.robust_review_regression(filled.spark, filled.folder)
+    rows = {row.term: row for row in result.collect()}
     achieved = huber_loss(y - x @ [rows[term].estimate for term in terms])
     assert (rows["intercept"].n, rows["intercept"].loss) == (len(y), pytest.approx(achieved))
     assert achieved == pytest.approx(least_huber_loss(x, y), rel=1e-5)
@@ -201,4 +203,5 @@ def test_robust_regression_at_the_extremes(spark, noise):
     frame = small_frame(spark, rows, "a double, b double, twice double, y double")
     fit = fit_huber(frame, "y", ["a", "b", "twice"], threshold=10)
     assert fit.estimates["twice"] == 0
-    assert fit.loss == pytest.approx(least_huber_loss(np.c_[np.ones(200), x], y), rel=1e-5, abs=1e-9)
+    least = least_huber_loss(np.c_[np.ones(200), x], y)
+    assert fit.loss == pytest.approx(least, rel=1e-5, abs=1e-9)

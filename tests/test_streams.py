@@ -62,7 +62,8 @@ def test_waves_and_a_replayed_batch_give_the_batch_result(name, landing, tmp_pat
 
 
 def test_the_ledger_accounts_for_every_file(tables):
-    assert_rows(streams.stream_calendar_files(tables.spark, tables.folder), expected_loads(tables)[0])
+    ledger, _ = expected_loads(tables)
+    assert_rows(streams.stream_calendar_files(tables.spark, tables.folder), ledger)
 
 
 def test_no_file_is_loaded_twice_after_a_replay_or_a_redelivery(landing, messy, tmp_path):
