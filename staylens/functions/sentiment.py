@@ -104,7 +104,7 @@ def compound_score(text: Column, lookup: Lookup, special_cases: bool = False) ->
         stressed = raw + F.when(F.abs(raw) > _CANCELLED_OUT, F.signum(raw) * _stress(text))
         return let(F.coalesce(stressed, F.lit(0.0)), lambda s: s / F.sqrt(s * s + SQUEEZE))
 
-    return F.round(let(let(_parse(text, lookup), total), squeeze), 4)
+    return F.round(let(_with_parsed(text, lookup, total), squeeze), 4)
 
 
 def sentiment_label(compound: Column, threshold: float = LABEL_THRESHOLD) -> Column:
@@ -164,8 +164,11 @@ def _valence_with_special_cases(spot: _Spot) -> Column:
     return F.when(spot.phrase(0, 1).isin(*HEDGES), 0.0).otherwise(value * least)
 
 
-def _parse(text: Column, lookup: Lookup) -> Column:
-    """A struct of the text's tokens, their lower-case forms and entries, and two facts about it."""
+def _with_parsed(text: Column, lookup: Lookup, body: Callable[[Column], Column]) -> Column:
+    """Hand ``body`` a struct of the tokens, their lower-case forms and entries, and two facts.
+
+    Returning the struct instead would have Spark copy all of its arrays.
+    """
 
     def describe(tokens: Column, words: Column) -> Column:
         first_but = let(F.array_position(words, "but"), lambda at: F.when(at > 0, at - 1))
@@ -179,7 +182,7 @@ def _parse(text: Column, lookup: Lookup) -> Column:
 
     def with_words(tokens: Column) -> Column:
         words = F.transform(tokens, lambda token: F.lower(token))
-        return let(words, lambda lowered: describe(tokens, lowered))
+        return let(words, lambda lowered: let(describe(tokens, lowered), body))
 
     return let(_tokens(text, lookup), with_words)
 

@@ -9,23 +9,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.learning.listings import KIND, KIND_FEATURES, PLACE_FEATURES, SIZE
-from staylens.learning.training import Features, fit_and_save, is_held_out, tabular_pipeline
+from staylens.learning.training import fit_and_save, is_held_out, tabular_pipeline
 from staylens.operators.grids import market_day_grid
-from staylens.operators.snapshots import current_listings, current_nights, daily_temperatures
+from staylens.operators.snapshots import (
+    current_listings,
+    current_weeks,
+    daily_temperatures,
+    nights_of,
+)
 from staylens.schemas import NEIGHBOURHOOD
 from staylens.session import cached, materialise, run_together
 from staylens.study import CITIES, COMPARISON_PERIOD, Period
 
-_APPEAL_NUMBERS = {
-    **{name: f"log1p({name})" for name in SIZE},
-    "price": "ln(amount)",
-    "rating": "review_scores_rating - 90",
-    "reviews": "log1p(number_of_reviews)",
-    "minimum_nights": "log1p(minimum_nights)",
+_NUMBERS = {
+    "appeal": {
+        **{name: f"log1p({name})" for name in SIZE},
+        "price": "ln(amount)",
+        "rating": "review_scores_rating - 90",
+        "reviews": "log1p(number_of_reviews)",
+        "minimum_nights": "log1p(minimum_nights)",
+    },
+    "demand": {"warmth": "fahrenheit - 50"},
+}
+_CATEGORIES = {
+    "appeal": {**PLACE_FEATURES, **KIND_FEATURES},
+    "demand": {"weekday": "weekday(date)", "season": "concat(market, '/', month(date))"},
 }
-_APPEAL_CATEGORIES = {**PLACE_FEATURES, **KIND_FEATURES}
-_DEMAND_NUMBERS = {"warmth": "fahrenheit - 50"}
-_DEMAND_CATEGORIES = {"weekday": "weekday(date)", "season": "concat(market, '/', month(date))"}
 
 
 def predict_bookings(
@@ -52,35 +61,44 @@ def predict_bookings(
         daily_temperatures(weather_reports), ["market", "date"], "left"
     )
 
-    def learn(name: str, numbers: Features, categories: Features, counts, subjects) -> DataFrame:
-        learner = LogisticRegression(regParam=0.01, maxIter=15, weightCol="weight")
-        pipeline = tabular_pipeline(numbers, categories, learner, slots)
-        model = fit_and_save(pipeline, materialise(_weighted_outcomes(counts)), model_folder, name)
-        if model is None:
-            return subjects.withColumn(name, F.lit(None).cast("double"))
-        return model.transform(subjects).withColumn(name, vector_to_array("rawPrediction")[1])
-
-    with cached(current_nights(calendar.where(~held_out), period)) as nights:
+    with cached(current_weeks(calendar.where(~held_out), period)) as weeks:
+        nights = nights_of(weeks.join(homes.select("listing_id", "market"), "listing_id"))
         by_listing = nights.groupBy("listing_id").agg(*_outcome_counts()).join(homes, "listing_id")
-        by_day = nights.join(homes, "listing_id").groupBy("market", "date").agg(*_outcome_counts())
+        by_day = nights.groupBy("market", "date").agg(*_outcome_counts())
         by_day = _at_even_odds(by_day, "market").join(days, ["market", "date"])
         appeal, demand = run_together(
             calendar.sparkSession,
             [
-                partial(learn, "appeal", _APPEAL_NUMBERS, _APPEAL_CATEGORIES, by_listing, homes),
-                partial(learn, "demand", _DEMAND_NUMBERS, _DEMAND_CATEGORIES, by_day, days),
+                partial(_with_log_odds, "appeal", by_listing, homes, model_folder, slots),
+                partial(_with_log_odds, "demand", by_day, days, model_folder, slots),
             ],
         )
 
+    unseen = current_weeks(calendar.where(held_out), period).join(
+        appeal.select("listing_id", "market", "appeal"), "listing_id"
+    )
+    # One row per market and day of the period, so its size follows from the arguments alone.
+    demand = F.broadcast(demand.select("market", "date", "demand"))
     probability = 1 / (1 + F.exp(-F.col("appeal") - F.col("demand")))
     return (
-        current_nights(calendar.where(held_out), period)
-        .join(appeal.select("listing_id", "market", "appeal"), "listing_id")
-        .join(F.broadcast(demand.select("market", "date", "demand")), ["market", "date"])
+        nights_of(unseen)
+        .join(demand, ["market", "date"])
         .select("listing_id", "date", "booked", probability.alias("probability"))
     )
 
 
+def _with_log_odds(
+    name: str, counts: DataFrame, subjects: DataFrame, model_folder: str, slots: int
+) -> DataFrame:
+    """Train the model ``name`` on outcome counts, and add its log-odds to ``subjects``."""
+    learner = LogisticRegression(regParam=0.01, maxIter=15, weightCol="weight")
+    pipeline = tabular_pipeline(_NUMBERS[name], _CATEGORIES[name], learner, slots)
+    model = fit_and_save(pipeline, materialise(_weighted_outcomes(counts)), model_folder, name)
+    if model is None:
+        return subjects.withColumn(name, F.lit(None).cast("double"))
+    return model.transform(subjects).withColumn(name, vector_to_array("rawPrediction")[1])
+
+
 def _outcome_counts() -> list[Column]:
     return [F.count_if("booked").alias("booked"), F.count_if(~F.col("booked")).alias("free")]
 

@@ -9,32 +9,34 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staylens.operators.weeks import pack_weeks, unpack_weeks
 
-def sum_over_pairs(
-    facts: DataFrame, listings: DataFrame, by: Sequence[str], sums: Mapping[str, Column]
+
+def daily_totals(
+    facts: DataFrame, listings: DataFrame, sums: Mapping[str, Column], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Totals over the inner join of facts and listings, without producing the joined rows.
+    """Totals per ``date`` over the inner join of facts and listings, without making its rows.
 
-    ``listings`` holds ``id`` and the attributes to group by; ``by`` names the fact columns to
+    ``listings`` holds ``id`` and the attributes to group by, ``by`` names further fact columns to
     group by, and ``sums`` the fact values to add up. An id may repeat on both sides, and every
     pair counts. Facts are summed per listing and listings counted per id before they meet, so
-    ``m`` facts and ``n`` listing rows cost one multiplication rather than ``m * n`` rows, and a
-    listing brings at most one row per group of ``by`` to the join.
+    ``m`` facts and ``n`` listing rows cost one multiplication rather than ``m * n`` rows.
     """
     attributes = [name for name in listings.columns if name != "id"]
-    weights = listings.groupBy(F.col("id").alias("listing_id"), *attributes).agg(
-        F.count("*").alias("copies")
-    )
-    per_listing = facts.groupBy("listing_id", *by).agg(
-        *[F.sum(value).alias(name) for name, value in sums.items()]
-    )
+    weeks = pack_weeks(facts, F.sum, sums, by).join(count_copies(listings), "listing_id")
     return (
-        per_listing.join(weights, "listing_id")
-        .groupBy(*by, *attributes)
+        unpack_weeks(weeks, sums)
+        .groupBy("date", *by, *attributes)
         .agg(*[F.sum(F.col(name) * F.col("copies")).alias(name) for name in sums])
     )
 
 
+def count_copies(listings: DataFrame) -> DataFrame:
+    """Each distinct row once, with its ``id`` as ``listing_id`` and its number of ``copies``."""
+    keyed = listings.withColumnRenamed("id", "listing_id")
+    return keyed.groupBy(*keyed.columns).agg(F.count("*").alias("copies"))
+
+
 def lookup_join(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Inner or left join to a dimension with one row per key, for facts that must stay single rows.
 

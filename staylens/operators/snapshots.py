@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from staylens.functions.evaluation import computed_once
 from staylens.functions.parsing import parse_money
 from staylens.operators.conform import keep_real_dates, missing_to_null
+from staylens.operators.weeks import pack_weeks, unpack_weeks
 from staylens.schemas import BOOKED, FREE
 from staylens.study import Period
 
@@ -61,15 +62,14 @@ def is_booked(stamp: Column) -> Column:
     return stamp.bitwiseAND(1) == 1
 
 
-def booked_at_last_scrape() -> Column:
-    """Aggregate over a night's ``observations``: whether any of its latest ones says booked."""
-    return is_booked(F.max(scrape_stamp()))
+def current_weeks(calendar: DataFrame, period: Period | None = None) -> DataFrame:
+    """Each night's latest ``scrape_stamp``, packed by week. Join these, then take ``nights_of``."""
+    return pack_weeks(observations(calendar, period), F.max, {"stamp": scrape_stamp()})
 
 
-def current_nights(calendar: DataFrame, period: Period | None = None) -> DataFrame:
-    """One row per ``listing_id`` and ``date``, with whether the night is ``booked``."""
-    nights = observations(calendar, period).groupBy(*NIGHT)
-    return nights.agg(booked_at_last_scrape().alias("booked"))
+def nights_of(weeks: DataFrame) -> DataFrame:
+    """One row per listing and ``date``, ``booked`` if any of its latest scraped rows says so."""
+    return unpack_weeks(weeks, ["stamp"]).withColumn("booked", is_booked(F.col("stamp")))
 
 
 def booked_rows(calendar: DataFrame, period: Period | None = None) -> DataFrame:

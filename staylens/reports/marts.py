@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.measures import review_score, room_ratio
 from staylens.functions.parsing import parse_money
-from staylens.operators.joins import sum_over_pairs
+from staylens.operators.joins import daily_totals
 from staylens.schemas import BOOKED, FREE, NEIGHBOURHOOD
 from staylens.study import CITIES, COMPARISON_PERIOD, PRICE_MARKETS, Period
 
@@ -62,7 +62,7 @@ def booked_by_day(calendar: DataFrame, period: Period = COMPARISON_PERIOD) -> Da
 def booked_by_neighbourhood(calendar: DataFrame, listings: DataFrame) -> DataFrame:
     """Booked nights per day and neighbourhood group, over all dates and markets."""
     placed = listings.select("id", NEIGHBOURHOOD).where(F.col(NEIGHBOURHOOD).isNotNull())
-    totals = sum_over_pairs(_booked(calendar), placed, ["date"], {"c_neighborhood": F.lit(1)})
+    totals = daily_totals(_booked(calendar), placed, {"c_neighborhood": F.lit(1)})
     return totals.select(NEIGHBOURHOOD, "date", "c_neighborhood")
 
 
@@ -70,12 +70,8 @@ def booked_by_property_type(
     calendar: DataFrame, listings: DataFrame, period: Period = COMPARISON_PERIOD
 ) -> DataFrame:
     """Booked nights per day and property type, in all markets; no type is a group too."""
-    totals = sum_over_pairs(
-        _booked(calendar, period),
-        listings.select("id", "property_type"),
-        ["date"],
-        {"amount_of_listings": F.lit(1)},
-    )
+    typed = listings.select("id", "property_type")
+    totals = daily_totals(_booked(calendar, period), typed, {"amount_of_listings": F.lit(1)})
     return totals.select("property_type", "date", "amount_of_listings")
 
 
@@ -87,12 +83,8 @@ def booked_by_weather(
     A city-day without a report is absent, two equal reports double its count, and two different
     temperatures give two rows. Weather is joined last, when one row per city-day is left.
     """
-    days = sum_over_pairs(
-        _booked(calendar, period),
-        listings.select("id", F.col("market").alias("city")),
-        ["date"],
-        {"nights": F.lit(1)},
-    )
+    cities = listings.select("id", F.col("market").alias("city"))
+    days = daily_totals(_booked(calendar, period), cities, {"nights": F.lit(1)})
     return (
         days.join(weather.where(period.contains(F.col("date"))), ["date", "city"])
         .groupBy(F.col("date").alias("date_calendar"), "city", "avg_temp_in_celsius")
@@ -109,7 +101,7 @@ def asking_price_totals(
         "listing_id", "date", parse_money(F.col("price")).alias("amount")
     )
     sums = {"dollars": F.col("amount"), "priced_pairs": F.col("amount").isNotNull().cast("int")}
-    return sum_over_pairs(offers, _cities(listings, markets), ["date"], sums)
+    return daily_totals(offers, _cities(listings, markets), sums)
 
 
 def asking_price_by_day(
@@ -124,9 +116,7 @@ def sentiment_by_day(
     reviews: DataFrame, listings: DataFrame, markets: Sequence[str] = CITIES
 ) -> DataFrame:
     """Reviews per day, label and city. Dashboards know the city's column as ``amount``."""
-    totals = sum_over_pairs(
-        reviews, _cities(listings, markets), ["date", "sentiments"], {"count": F.lit(1)}
-    )
+    totals = daily_totals(reviews, _cities(listings, markets), {"count": F.lit(1)}, ["sentiments"])
     return totals.select("date", "sentiments", "count", F.col("city").alias("amount"))
 
 

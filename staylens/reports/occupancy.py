@@ -9,19 +9,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.functions.measures import fahrenheit_to_celsius, month_of
+from staylens.functions.measures import fahrenheit_to_celsius, month_of, utc_day
 from staylens.functions.parsing import parse_money
 from staylens.operators.changes import daily_changes
 from staylens.operators.grids import market_day_grid
 from staylens.operators.moments import pearson, varies
 from staylens.operators.snapshots import (
     NIGHT,
-    booked_at_last_scrape,
     current_listings,
-    current_nights,
+    current_weeks,
     daily_temperatures,
+    is_booked,
+    nights_of,
     observations,
+    scrape_stamp,
 )
+from staylens.operators.weeks import pack_weeks, unpack_weeks
 from staylens.schemas import BOOKED, NEIGHBOURHOOD
 from staylens.study import CITIES, COMPARISON_PERIOD, Period
 
@@ -44,9 +47,9 @@ def daily_occupancy(
     by: Sequence[str] = (),
 ) -> DataFrame:
     """Nights, booked nights and occupancy per market, further listing columns ``by`` and date."""
+    homes = current_listings(listings, by, markets)
     return (
-        current_nights(calendar, period)
-        .join(current_listings(listings, by, markets), "listing_id")
+        nights_of(current_weeks(calendar, period).join(homes, "listing_id"))
         .groupBy("market", *by, "date")
         .agg(*night_counts())
         .select("*", occupancy())
@@ -58,7 +61,7 @@ def occupancy_by_market_month(
 ) -> DataFrame:
     """Listings on offer, nights and the booked share per market and month."""
     return (
-        current_nights(calendar)
+        nights_of(current_weeks(calendar))
         .groupBy("listing_id", month_of("date").alias("month"))
         .agg(*night_counts())
         .join(current_listings(listings, markets=markets), "listing_id")
@@ -118,7 +121,7 @@ def neighbourhood_investment_ranking(
     revenue = F.sum(F.col("amount") * F.col("booked_nights"))
     best_first = Window.partitionBy("market").orderBy(F.desc("revenue_per_night"))
     return (
-        current_nights(calendar, period)
+        nights_of(current_weeks(calendar, period))
         .groupBy("listing_id")
         .agg(*night_counts())
         .join(priced.na.drop(subset=[NEIGHBOURHOOD, "amount"]), "listing_id")
@@ -176,7 +179,7 @@ def booked_streaks(calendar: DataFrame) -> DataFrame:
     # Along a run, the date and its place among the booked nights rise in step.
     place = F.row_number().over(Window.partitionBy("listing_id").orderBy("date"))
     return (
-        current_nights(calendar)
+        nights_of(current_weeks(calendar).repartition("listing_id"))
         .where("booked")
         .withColumn("streak", F.unix_date("date") - place)
         .groupBy("listing_id", "streak")
@@ -201,7 +204,7 @@ def listing_revenue_estimate(calendar: DataFrame) -> DataFrame:
         observations(calendar)
         .withColumn("amount", parse_money(F.col("price")))
         .groupBy(*NIGHT)
-        .agg(booked_at_last_scrape().alias("booked"), last_price.alias("amount"))
+        .agg(is_booked(F.max(scrape_stamp())).alias("booked"), last_price.alias("amount"))
     )
     up_to_night = Window.partitionBy("listing_id").orderBy("date")
     carried = F.last(amount, ignorenulls=True).over(up_to_night)
@@ -225,16 +228,15 @@ def booking_lead_times(
     calendar: DataFrame, listings: DataFrame, markets: Sequence[str] = CITIES
 ) -> DataFrame:
     """Bookings and cancellations per market, by the whole weeks from seeing them to the night."""
-    scrapes = (
-        observations(calendar)
-        .groupBy(*NIGHT, "scraped_at")
-        .agg(F.bool_or(F.col("available") == BOOKED).cast("int").alias("state"))
-    )
+    state = {"state": (F.col("available") == BOOKED).cast("int")}
+    weeks = pack_weeks(observations(calendar), F.max, state, by=["scraped_at"])
+    # This is the shuffle that comparing a day's scrapes needs, made while the rows are packed.
+    scrapes = unpack_weeks(weeks.repartition("listing_id", "week", utc_day("scraped_at")), state)
     lead_weeks = F.floor(F.datediff("date", "scrape_day") / 7).cast("int")
     # Bookings and cancellations alternate, so a day's two ends tell how its changes divide.
     bookings = F.shiftright(F.col("changes") + F.col("closing") - F.col("opening"), 1)
     return (
-        daily_changes(scrapes, NIGHT)
+        daily_changes(scrapes, [*NIGHT, "week"])
         .where(F.col("changes") > 0)
         .groupBy("listing_id", lead_weeks.alias("lead_weeks"))
         .agg(F.sum(bookings).alias("bookings"), F.sum("changes").alias("changes"))
@@ -258,7 +260,7 @@ def occupancy_after_reviews(calendar: DataFrame, reviews: DataFrame, days: int =
         .groupBy(*NIGHT, "sentiments")
         .agg(F.count("*").alias("reviews"))
     )
-    timeline = current_nights(calendar).unionByName(reviewed, allowMissingColumns=True)
+    timeline = nights_of(current_weeks(calendar)).unionByName(reviewed, allowMissingColumns=True)
     by_day = Window.partitionBy("listing_id").orderBy("day")
 
     def following(count: Column) -> Column:

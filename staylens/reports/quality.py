@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from staylens.functions.parsing import is_malformed_price, is_real_date, parse_money
 from staylens.operators.conform import union_sources
 from staylens.operators.grids import market_day_grid
-from staylens.operators.joins import lookup_join, sum_over_pairs
-from staylens.operators.snapshots import NIGHT, booked_rows
+from staylens.operators.joins import count_copies, daily_totals, lookup_join
+from staylens.operators.snapshots import booked_rows
+from staylens.operators.weeks import pack_weeks, unpack_weeks
 from staylens.schemas import BOOKED, FREE
 from staylens.study import CITIES, COMPARISON_PERIOD, WEATHER_PERIOD, Period
 
@@ -81,9 +82,7 @@ def weather_coverage_gaps(
 ) -> DataFrame:
     """City-days with no, several or an empty weather report, and the booked rows affected."""
     members = listings.where(F.col("market").isin(*markets)).select("id", "market").distinct()
-    booked = sum_over_pairs(
-        booked_rows(calendar, period), members, ["date"], {"booked_rows": F.lit(1)}
-    )
+    booked = daily_totals(booked_rows(calendar, period), members, {"booked_rows": F.lit(1)})
     reported = weather_reports.groupBy(
         F.col("city").alias("market"), F.col("report_date").alias("date")
     ).agg(F.count("*").alias("reports"), F.count("fahrenheit").alias("readings"))
@@ -112,13 +111,12 @@ def reconcile_booking_marts(
     calendar: DataFrame, listings: DataFrame, period: Period = COMPARISON_PERIOD
 ) -> DataFrame:
     """Per day, how joining to listings changes the booked rows: orphans go, repeated ids add."""
-    copies = listings.groupBy(F.col("id").alias("listing_id")).agg(F.count("*").alias("copies"))
+    booked = booked_rows(calendar.where(F.col("listing_id").isNotNull()), period)
+    weeks = pack_weeks(booked, F.sum, {"rows": F.lit(1)})
+    matched = weeks.join(count_copies(listings.select("id")), "listing_id", "left")
     rows, matches = F.col("rows"), F.zeroifnull("copies")
     return (
-        booked_rows(calendar.where(F.col("listing_id").isNotNull()), period)
-        .groupBy(*NIGHT)
-        .agg(F.count("*").alias("rows"))
-        .join(copies, "listing_id", "left")
+        unpack_weeks(matched, ["rows"])
         .groupBy("date")
         .agg(
             F.sum(rows).alias("booked_rows"),

@@ -11,6 +11,7 @@ from staylens.functions.text import letter_runs
 from staylens.operators.grids import market_day_grid
 from staylens.operators.joins import lookup_join
 from staylens.operators.snapshots import booked_rows, current_listings
+from staylens.operators.weeks import pack_weeks, unpack_weeks
 from staylens.study import CITIES, COMPARISON_PERIOD, Period
 
 # HyperLogLog with 2**14 registers has a standard error of 0.8% and takes 8 KB.
@@ -25,7 +26,7 @@ def distinct_guests(
         "listing_id", F.year("date").alias("year"), "reviewer_id"
     )
     return (
-        _in_markets(visits, listings, markets)
+        lookup_join(visits, current_listings(listings, markets=markets), "listing_id")
         .groupBy("market", "year")
         .agg(F.count("*").alias("rows"), _distinct_sketch("reviewer_id"))
         .groupingSets([["market", "year"], ["market"]], "market", "year")
@@ -42,12 +43,14 @@ def rolling_booked_listings(
 ) -> DataFrame:
     """About how many listings had a booked night in the ``days`` days up to each day.
 
-    Each row enters one daily sketch. It is the sketches that are repeated for every window.
+    Each night enters one daily sketch. It is the sketches that are repeated for every window.
     """
     reach = Period(period.first - timedelta(days - 1), period.last)
     served_days = F.sequence("date", F.date_add("date", days - 1))
+    weeks = pack_weeks(booked_rows(calendar, reach), F.max, {"booked": F.lit(True)})
+    homes = current_listings(listings, markets=markets)
     windows = (
-        _in_markets(booked_rows(calendar, reach), listings, markets)
+        unpack_weeks(weeks.join(homes, "listing_id"), ["booked"])
         .groupBy("market", "date")
         .agg(_distinct_sketch("listing_id"))
         .withColumn("date", F.explode(served_days))
@@ -82,10 +85,6 @@ def frequent_words(reviews: DataFrame, lexicon: DataFrame, share: float = 0.005)
     )
 
 
-def _in_markets(facts: DataFrame, listings: DataFrame, markets: Sequence[str]) -> DataFrame:
-    return lookup_join(facts, current_listings(listings, markets=markets), "listing_id")
-
-
 def _distinct_sketch(column: str) -> Column:
     return F.hll_sketch_agg(column, _REGISTER_BITS).alias("sketch")
 

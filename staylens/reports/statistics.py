@@ -4,7 +4,7 @@ import itertools
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.measures import round_half_even
@@ -144,8 +144,11 @@ class Regressions:
 
     def preview(self, order: Sequence[str], rows: int = 6) -> DataFrame:
         """The ``id`` and measures of the first complete rows, numbered by ``position``."""
-        position = F.row_number().over(Window.orderBy(*order)).alias("position")
-        return self.rows.orderBy(*order).limit(rows).select(position, "id", *self.measures)
+        shown = F.struct("id", *self.measures).alias("shown")
+        in_order = F.sort_array(F.collect_list(F.struct(*order, shown)))["shown"]
+        first = self.rows.orderBy(*order).limit(rows).agg(in_order.alias("rows"))
+        numbered = first.select(F.posexplode("rows").alias("place", "row"))
+        return numbered.select((F.col("place") + 1).alias("position"), "row.*")
 
     def _residuals(self) -> DataFrame:
         per_target = [

@@ -25,6 +25,8 @@ _SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # A task that writes to a few partitions keeps their files open instead of sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # A refresh generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Unlike the default encoding, this one has the statistics that let a scan skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every expression slows down building large plans.

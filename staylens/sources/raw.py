@@ -36,4 +36,5 @@ class RawTables:
         reader = self.spark.readStream.schema(ddl(RAW_TABLES[name]))
         # A file stream refuses the plain path of a single file but accepts a glob that matches it.
         glob = f"{self.folder}/{{{name}.parquet}}"
-        return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(glob)
+        # By default a file is ignored if it is dated a week before the newest one seen.
+        return reader.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d").parquet(glob)

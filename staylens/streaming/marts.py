@@ -18,6 +18,7 @@ from staylens.operators.snapshots import (
     observations,
     scrape_stamp,
 )
+from staylens.operators.weeks import pack_weeks, unpack_weeks
 from staylens.reports.marts import asking_price_totals
 from staylens.reports.occupancy import night_counts, occupancy
 from staylens.reports.reviews import label_counts
@@ -159,7 +160,8 @@ def current_occupancy(calendar: DataFrame, folder: str) -> StreamJob:
     days = MergeTable(spark, f"{folder}/days", day_schema, ["date"], month)
 
     def latest(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return stored.unionByName(batch).groupBy(*NIGHT).agg(F.max("stamp").alias("stamp"))
+        stamps = {"stamp": F.col("stamp")}
+        return unpack_weeks(pack_weeks(stored.unionByName(batch), F.max, stamps), stamps)
 
     def store(batch: DataFrame, _: int) -> None:
         with cached(batch):

@@ -1,3 +1,5 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import SparkSession
 
@@ -16,11 +18,11 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[8]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -58,6 +60,30 @@ def tables(request) -> RawTables:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def side_by_side():
+    """Do the work of a test that is parametrised by ``name`` for several names at once.
+
+    On small tables Spark spends its time planning, on one core. So the first case to ask does the
+    work for all selected cases that differ only in their name, and each then gets its own outcome.
+    """
+    outcomes = {}
+
+    def others(item) -> dict:
+        return {key: value for key, value in item.callspec.params.items() if key != "name"}
+
+    def outcome(request, work):
+        test = request.node
+        if test.nodeid not in outcomes:
+            with ThreadPoolExecutor(max_workers=5) as pool:
+                for item in request.session.items:
+                    if item.function is test.function and others(item) == others(test):
+                        outcomes[item.nodeid] = pool.submit(work, item.callspec.params["name"])
+        return outcomes[test.nodeid].result()
+
+    return outcome
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

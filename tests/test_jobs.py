@@ -12,7 +12,7 @@ from staylens.jobs import mart_tables
 from staylens.jobs import warehouse as job
 from staylens.jobs.intake import split_calendar
 from staylens.jobs.review_lake import build_review_lake, read_review_lake
-from staylens.schemas import LISTING
+from staylens.schemas import CALENDAR, LISTING
 from staylens.session import small_frame
 from staylens.sources.city_files import CityFiles
 from staylens.sources.filesystem import MissingInput

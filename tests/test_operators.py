@@ -3,7 +3,7 @@
 import itertools
 import random
 from collections import Counter
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from staylens.operators.changes import daily_changes, state_versions
 from staylens.operators.conform import complete_cases, union_sources
-from staylens.operators.joins import hot_keys, lookup_join, sum_over_pairs
+from staylens.operators.joins import daily_totals, hot_keys, lookup_join
 from staylens.operators.quantiles import exact_quantiles
+from staylens.operators.weeks import pack_weeks, unpack_weeks
 from staylens.session import small_frame
 from tests.support import assert_rows, at, rows_of
 
@@ -77,12 +78,26 @@ def test_changes_count_for_the_day_they_were_seen_on(spark, scrapes):
     assert_rows(days, [(*day, changes) for day, changes in seen.items()])
 
 
+def test_packing_weeks_gives_what_grouping_by_day_gives(spark):
+    chance = random.Random(4)
+    days = [None, *(date(1969, 12, 20) + timedelta(n) for n in range(25))]
+    rows = [
+        (chance.choice([1, 2, None]), chance.choice(days), chance.choice([None, 1, 5]))
+        for _ in range(150)
+    ]
+    frame = small_frame(spark, rows, "listing_id int, date date, x int")
+    sums = {"x": F.col("x"), "n": F.lit(1)}
+    unpacked = unpack_weeks(pack_weeks(frame, F.sum, sums), sums)
+    plain = frame.groupBy("listing_id", "date").agg(F.sum("x"), F.count("*"))
+    assert_rows(unpacked.select("listing_id", "date", *sums), rows_of(plain))
+
+
 def test_a_trillion_pairs_are_counted_without_being_made(spark):
-    day = (F.col("id") % 2).alias("day")
+    day = F.when(F.col("id") % 2 == 0, date(2016, 10, 1)).alias("date")
     facts = spark.range(1_000_000).select(F.lit(1).alias("listing_id"), day)
     listings = spark.range(1_000_000).select(F.lit(1).alias("id"), F.lit("Boston").alias("market"))
-    totals = sum_over_pairs(facts, listings, ["day"], {"pairs": F.lit(1)})
-    assert_rows(totals, [(0, "Boston", 5 * 10**11), (1, "Boston", 5 * 10**11)])
+    totals = daily_totals(facts, listings, {"pairs": F.lit(1)})
+    assert_rows(totals, [(date(2016, 10, 1), "Boston", 5 * 10**11), (None, "Boston", 5 * 10**11)])
 
 
 @pytest.fixture

@@ -1,5 +1,7 @@
 """Every plan that SQL can state returns what its plain DuckDB statement returns."""
 
+from functools import partial
+
 import pytest
 
 from staylens.cli import available_plans
@@ -9,16 +11,20 @@ from tests.support import assert_matches_sql
 PLANS = available_plans()
 
 
-@pytest.mark.parametrize("name", sql.names())
-def test_plan_matches_its_statement(name, tables):
+def compare(tables, name: str) -> None:
     assert_matches_sql(PLANS[name](tables.spark, tables.folder), tables.folder, sql.statement(name))
 
 
+@pytest.mark.parametrize("name", sql.names())
+def test_plan_matches_its_statement(name, tables, request, side_by_side):
+    side_by_side(request, partial(compare, tables))
+
+
 @pytest.mark.parametrize(
     "name", ["mart_booked_by_weather", "price_outliers", "top_complaint_words", "validate_calendar"]
 )
 def test_result_is_the_same_when_nothing_can_be_broadcast(name, messy, no_broadcast):
-    assert_matches_sql(PLANS[name](messy.spark, messy.folder), messy.folder, sql.statement(name))
+    compare(messy, name)
 
 
 def test_room_ratios_come_highest_first(sample):

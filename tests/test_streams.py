@@ -1,5 +1,6 @@
 """Streams end up with the batch result, whatever the arrival order, the batches and the stops."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -16,19 +17,26 @@ ROWS = messy_tables()
 STATIC = ("listings", "sentiment_lexicon", "sentiment_modifiers")
 
 
-@pytest.fixture
-def landing(spark, tmp_path) -> RawTables:
-    tables = RawTables(spark, f"{tmp_path}/landing")
+def with_static_tables(spark, folder: Path) -> RawTables:
+    tables = RawTables(spark, f"{folder}/landing")
     for name in STATIC:
         land(tables, name, ROWS[name])
     return tables
 
 
+@pytest.fixture
+def landing(spark, tmp_path) -> RawTables:
+    return with_static_tables(spark, tmp_path)
+
+
 def run_in_waves(plan, landing: RawTables, target: Path):
-    """Deliver a third of the rows at a time, with a crash after the second third was stored."""
+    """Deliver the rows in thirds. A crash follows the second, and the last has old file dates."""
     for wave in range(3):
         for name in ROWS.keys() - STATIC:
             land(landing, name, ROWS[name][wave::3])
+        if wave == 2:
+            for file in Path(landing.folder).rglob("part-2.parquet"):
+                os.utime(file, (1, 1))
         result = plan(landing.spark, landing.folder, str(target))
         if wave == 1:
             forget_last_commit(target)
@@ -56,9 +64,15 @@ def expected_loads(tables: RawTables):
 
 
 @pytest.mark.parametrize("name", [name for name in sql.names() if name.startswith("stream_")])
-def test_waves_and_a_replayed_batch_give_the_batch_result(name, landing, tmp_path):
-    result = run_in_waves(getattr(streams, name), landing, tmp_path / "target")
-    assert_matches_sql(result, landing.folder, sql.statement(name))
+def test_waves_and_a_replayed_batch_give_the_batch_result(
+    name, spark, tmp_path, request, side_by_side
+):
+    def compare(plan: str) -> None:
+        tables = with_static_tables(spark, tmp_path / plan)
+        result = run_in_waves(getattr(streams, plan), tables, tmp_path / plan / "target")
+        assert_matches_sql(result, tables.folder, sql.statement(plan))
+
+    side_by_side(request, compare)
 
 
 def test_the_ledger_accounts_for_every_file(tables):
