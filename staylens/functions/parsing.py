@@ -37,7 +37,7 @@ _DECIMAL = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 
 
 def is_marker(
-    value: Column, kind: str = "string", markers: Sequence[str] = MISSING_MARKERS
+    value: Column, kind: str = "string", markers: Sequence[str | Column] = MISSING_MARKERS
 ) -> Column:
     """Whether a value of the Spark type ``kind`` only stands for a missing one: NaN or a marker."""
     if kind == "string":
@@ -46,7 +46,7 @@ def is_marker(
 
 
 def null_if_missing(
-    value: Column, kind: str = "string", markers: Sequence[str] = MISSING_MARKERS
+    value: Column, kind: str = "string", markers: Sequence[str | Column] = MISSING_MARKERS
 ) -> Column:
     """The value, or null in place of NaN and the missing markers."""
     if kind not in ("string", "float", "double"):

@@ -162,6 +162,6 @@ def _session_of(tables: Mapping[str, DataFrame]) -> SparkSession:
     return next(iter(tables.values())).sparkSession
 
 
-def _for_each(spark: SparkSession, names: Iterable[str], action: Callable[[str], object]) -> dict:
+def _for_each(spark: SparkSession, names: Sequence[str], action: Callable[[str], object]) -> dict:
     results = run_together(spark, [partial(action, name) for name in names])
     return dict(zip(names, results, strict=True))

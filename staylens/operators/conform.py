@@ -1,13 +1,19 @@
 """Bring raw rows into the shape of the four warehouse tables."""
 
 import functools
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.measures import fahrenheit_to_celsius, midpoint
-from staylens.functions.parsing import date_from_parts, is_real_date, null_if_missing, parse_date
+from staylens.functions.parsing import (
+    MISSING_MARKERS,
+    date_from_parts,
+    is_real_date,
+    null_if_missing,
+    parse_date,
+)
 from staylens.schemas import LABELLED_REVIEW, LISTING, POSITION, named
 from staylens.study import WEATHER_PERIOD, Period
 
@@ -19,10 +25,16 @@ def union_sources(frames: Iterable[DataFrame]) -> DataFrame:
     )
 
 
-def missing_to_null(frame: DataFrame, columns: Iterable[str]) -> DataFrame:
+def missing_to_null(
+    frame: DataFrame, columns: Collection[str], markers: Sequence[str] = MISSING_MARKERS
+) -> DataFrame:
     """Turn NaN and the missing markers in ``columns`` into real nulls."""
-    kinds = dict(frame.dtypes)
-    return frame.withColumns({name: null_if_missing(named(name), kinds[name]) for name in columns})
+    kinds = {name: kind for name, kind in frame.dtypes if name in columns}
+    # Every literal costs several calls to the JVM, so the columns share one list of them.
+    literals = [F.lit(marker) for marker in markers] if "string" in kinds.values() else []
+    return frame.withColumns(
+        {name: null_if_missing(named(name), kind, literals) for name, kind in kinds.items()}
+    )
 
 
 def complete_cases(frame: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -4,7 +4,7 @@ Parsing is a projection, so it needs no shuffle however many files there are. A
 ``row_index``, its 0-based place among the data records of its file.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +36,7 @@ def header() -> Column:
     return F.coalesce(split_fields(first_record("content")), F.array())
 
 
-def raw_records(files: DataFrame, columns: Iterable[str] = ()) -> DataFrame:
+def raw_records(files: DataFrame, columns: Collection[str] = ()) -> DataFrame:
     """Every record with its file's columns, the ``header``, its ``row_index`` and its ``fields``.
 
     ``picked`` holds the texts of ``columns`` in that order, null where the header or the record
@@ -89,7 +89,7 @@ def typed_records(files: DataFrame, schema: Schema) -> DataFrame:
     return records.select("file_id", "row_index", *typed_fields(schema))
 
 
-def with_absent_columns(files: DataFrame, required: Iterable[str]) -> DataFrame:
+def with_absent_columns(files: DataFrame, required: Collection[str]) -> DataFrame:
     """Add ``absent_columns``, those of ``required`` that a file's header lacks."""
     return files.withColumn("absent_columns", F.array_except(F.lit(list(required)), header()))
 

@@ -1,7 +1,7 @@
 """Means, cross-products and correlations of numeric columns, from one distributed pass."""
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +14,10 @@ from staylens.session import small_frame
 
 @dataclass(frozen=True)
 class Moments:
-    """All that least squares and correlation need to know of a table, whatever its row count."""
+    """All that least squares and correlation need to know of a table, whatever its row count.
+
+    ``scatter`` holds the sums of the products of two columns' deviations from their means.
+    """
 
     columns: tuple[str, ...]
     n: int
@@ -32,15 +35,17 @@ class Moments:
 
 def moments(frame: DataFrame, columns: Sequence[str]) -> Moments:
     """The moments of ``columns``, which must hold no null or NaN."""
-    return _from_row(frame.agg(*_aggregates(columns)).first(), columns)
+    origin = _typical_values(frame, columns)
+    return _from_row(frame.agg(*_aggregates(origin)).first(), origin)
 
 
 def moments_by(
     frame: DataFrame, columns: Sequence[str], key: str, values: Sequence[str]
 ) -> dict[str, Moments]:
     """The moments for each of the given values of ``key`` that has rows."""
-    groups = frame.where(F.col(key).isin(*values)).groupBy(key).agg(*_aggregates(columns))
-    return {row[key]: _from_row(row, columns) for row in groups.collect()}
+    origin = _typical_values(frame, columns)
+    groups = frame.where(F.col(key).isin(*values)).groupBy(key).agg(*_aggregates(origin))
+    return {row[key]: _from_row(row, origin) for row in groups.collect()}
 
 
 def pearson(x: Column | str, y: Column | str) -> Column:
@@ -81,21 +86,32 @@ def symmetric_matrix(upper: Sequence[float], size: int) -> np.ndarray:
     return matrix + np.triu(matrix, 1).T
 
 
-def _aggregates(columns: Sequence[str]) -> list[Column]:
-    values = [named(name) for name in columns]
-    pairs = itertools.combinations_with_replacement(values, 2)
+def _typical_values(frame: DataFrame, columns: Sequence[str]) -> dict[str, float]:
+    """A point near the data to measure from. Any point gives the same moments in exact arithmetic.
+
+    Sums of raw products would lose their precision to a large mean. Spark's own covariance avoids
+    that, but needs so many buffers for a whole matrix that it falls out of code generation.
+    """
+    first_rows = frame.select(*map(named, columns)).take(101) or [[0] * len(columns)]
+    return dict(zip(columns, np.median(np.array(first_rows, float), axis=0).tolist(), strict=True))
+
+
+def _aggregates(origin: Mapping[str, float]) -> list[Column]:
+    offsets = [named(name) - value for name, value in origin.items()]
+    products = [a * b for a, b in itertools.combinations_with_replacement(offsets, 2)]
     return [
         F.count("*").alias("n"),
-        F.array(*map(F.avg, values)).alias("means"),
-        F.array(*map(varies, values)).alias("varies"),
-        F.array(*itertools.starmap(F.covar_pop, pairs)).alias("covariances"),
+        F.array(*map(F.sum, offsets)).alias("sums"),
+        F.array(*map(F.sum, products)).alias("products"),
+        F.array(*map(varies, offsets)).alias("varies"),
     ]
 
 
-def _from_row(row: Row, columns: Sequence[str]) -> Moments:
-    size = len(columns)
-    if row["n"] == 0:
-        return Moments(tuple(columns), 0, np.zeros(size), np.zeros((size, size)))
-    scatter = symmetric_matrix(row["covariances"], size) * row["n"]
+def _from_row(row: Row, origin: Mapping[str, float]) -> Moments:
+    n, size = row["n"], len(origin)
+    if n == 0:
+        return Moments(tuple(origin), 0, np.zeros(size), np.zeros((size, size)))
+    sums = np.array(row["sums"])
+    scatter = symmetric_matrix(row["products"], size) - np.outer(sums, sums) / n
     scatter *= np.outer(row["varies"], row["varies"])
-    return Moments(tuple(columns), row["n"], np.array(row["means"]), scatter)
+    return Moments(tuple(origin), n, list(origin.values()) + sums / n, scatter)

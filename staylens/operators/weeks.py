@@ -6,7 +6,7 @@ of a calendar report. A listing has one row per calendar week at most, however o
 scraped, so the weeks can be joined or partitioned by listing without skew.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +42,7 @@ def pack_weeks(
     return slotted.groupBy("listing_id", "week", *by).agg(*arrays)
 
 
-def unpack_weeks(weeks: DataFrame, values: Iterable[str]) -> DataFrame:
+def unpack_weeks(weeks: DataFrame, values: Collection[str]) -> DataFrame:
     """One row per ``date`` on which any of the packed ``values`` is not null."""
     slot = F.col("slot")
     day = {"date": F.date_from_unix_date(F.col("week") + slot)}

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.csv_text import split_fields
 from staylens.functions.parsing import MISSING_MARKERS, null_if_missing, parse_date
+from staylens.operators.conform import missing_to_null
 from staylens.schemas import POSITION, Schema, ddl, named
 from staylens.sources import csv_records, filesystem
 from staylens.sources.filesystem import MissingInput
@@ -70,9 +71,8 @@ def with_types(
 ) -> DataFrame:
     """Give text columns their declared types. Markers and unreadable values become null."""
     texts = [name for name, kind in text.dtypes if kind == "string"]
-    return text.withColumns(
-        {name: _convert(named(name), schema.get(name, "string"), markers) for name in texts}
-    )
+    typed = {name: _convert(named(name), kind) for name, kind in schema.items() if kind != "string"}
+    return missing_to_null(text, texts, markers).withColumns(typed)
 
 
 def infer_types(text: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> Schema:
@@ -88,7 +88,7 @@ def infer_types(text: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> Sc
         )
 
     texts = [name for name, kind in text.dtypes if kind == "string"]
-    kinds = text.agg(*[narrowest(null_if_missing(named(name), markers=markers)) for name in texts])
+    kinds = missing_to_null(text, texts, markers).agg(*[narrowest(named(name)) for name in texts])
     return dict(zip(texts, kinds.first(), strict=True))
 
 
@@ -130,13 +130,10 @@ def _split_into_columns(records: DataFrame, header: list[str]) -> DataFrame:
     )
 
 
-def _convert(text: Column, kind: str, markers: Sequence[str]) -> Column:
-    value = null_if_missing(text, markers=markers)
-    if kind == "string":
-        return value
+def _convert(text: Column, kind: str) -> Column:
     if kind == "date":
         return parse_date(text)
     if kind in ("int", "bigint"):
         # Data-frame exports write a whole-number column that has gaps as 1.0, 2.0 and so on.
-        value = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(value)
-    return null_if_missing(value.try_cast(kind), kind)
+        text = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
+    return null_if_missing(text.try_cast(kind), kind)
