@@ -108,8 +108,8 @@ def _run(options: argparse.Namespace) -> None:
 
 def _list(_: argparse.Namespace) -> None:
     """Name the ready-made queries."""
-    for name, plan in available_plans().items():
-        print(f"{name:34}{inspect.getdoc(plan).splitlines()[0]}")
+    about = {name: inspect.getdoc(plan).splitlines()[0] for name, plan in available_plans().items()}
+    sys.stdout.write("".join(f"{name:34}{summary}\n" for name, summary in about.items()))
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:

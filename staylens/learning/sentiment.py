@@ -3,7 +3,7 @@
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, SQLTransformer, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.text import words
@@ -74,7 +74,7 @@ def lexicon_additions(
     praised, blamed = training.agg(F.count_if(is_positive), F.count_if(is_negative)).first()
     positive_rate = (praised + 1) / (praised + blamed + 2)
 
-    def lift(label: str, rate: float):
+    def lift(label: str, rate: float) -> Column:
         return F.log(F.count_if(label) / rate + prior_reviews)
 
     shift = lift("positive", positive_rate) - lift("negative", 1 - positive_rate)

@@ -1,7 +1,7 @@
 """How fully listings are booked, counting each night once however often it was scraped.
 
 All functions take the raw calendar and listings. Scrapes are reduced to nights first, after which
-a listing has one row per calendar day at most, so joins and windows by listing cannot be skewed.
+a listing's rows are bounded by the calendar, so joins and windows by listing cannot be skewed.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from staylens.functions.measures import fahrenheit_to_celsius, month_of, utc_day
 from staylens.functions.parsing import parse_money
 from staylens.operators.changes import daily_changes
+from staylens.operators.conform import union_sources
 from staylens.operators.grids import market_day_grid
 from staylens.operators.moments import pearson, varies
 from staylens.operators.snapshots import (
@@ -255,12 +256,12 @@ def occupancy_after_reviews(calendar: DataFrame, reviews: DataFrame, days: int =
     Reviews are never paired with nights. They are counted per listing and day and sorted in among
     the listing's nights, where the difference of two running totals gives each its nights.
     """
-    reviewed = (
-        reviews.na.drop(subset=list(NIGHT))
-        .groupBy(*NIGHT, "sentiments")
-        .agg(F.count("*").alias("reviews"))
+    placed = reviews.na.drop(subset=list(NIGHT))
+    reviewed = pack_weeks(placed, F.sum, {"reviews": F.lit(1)}, by=["sentiments"])
+    weeks = union_sources([current_weeks(calendar), reviewed]).repartition("listing_id")
+    timeline = unpack_weeks(weeks, ["stamp", "reviews"]).withColumns(
+        {"day": F.unix_date("date"), "booked": is_booked(F.col("stamp"))}
     )
-    timeline = nights_of(current_weeks(calendar)).unionByName(reviewed, allowMissingColumns=True)
     by_day = Window.partitionBy("listing_id").orderBy("day")
 
     def following(count: Column) -> Column:
@@ -269,8 +270,7 @@ def occupancy_after_reviews(calendar: DataFrame, reviews: DataFrame, days: int =
 
     weight = F.col("reviews")
     return (
-        timeline.withColumn("day", F.unix_date("date"))
-        .select(
+        timeline.select(
             "sentiments",
             "reviews",
             following(F.count("booked")).alias("nights"),

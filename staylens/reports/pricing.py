@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from staylens.functions.evaluation import computed_once
@@ -65,7 +65,7 @@ def compare_markets_by_segment(listings: DataFrame, markets: tuple[str, str] = C
     current = current_listings(listings, [*segment, "price"], markets)
     medians = exact_quantiles(current, ["market", *segment], "amount", {"median": 0.5})
 
-    def of(market: str, column: str):
+    def of(market: str, column: str) -> Column:
         return F.max(F.when(F.col("market") == market, F.col(column)))
 
     return medians.groupBy(*segment).agg(
@@ -164,26 +164,45 @@ def like_for_like_price_index(
     listing's own mean removes the listing effects in Spark, which leaves one equation per month to
     solve locally. A month that no chain of shared listings links to the base month has no index.
     """
-    by_listing = (
+    homes = current_listings(listings, markets=markets)
+    months, equations = _month_equations(_offer_patterns(calendar, homes))
+    rows = []
+    for market in markets:
+        own = {months.index(row.month): row for row in equations if row.market == market}
+        effects = _month_effects(own, base_month)
+        rows += [
+            (market, row.month, row.listings, 100 * math.exp(effects[i]) if i in effects else None)
+            for i, row in own.items()
+        ]
+    schema = "market string, month date, listings bigint, price_index double"
+    return small_frame(calendar.sparkSession, rows, schema)
+
+
+def _offer_patterns(calendar: DataFrame, homes: DataFrame) -> DataFrame:
+    """Pool the listings that are on offer in the same ``months``; they enter the equations alike.
+
+    Per ``month``, ``excess`` adds up how far their log prices lie above their own means.
+    """
+    cells = (
         asking_prices(calendar)
         .where(F.col("amount") > 0)
         .groupBy("listing_id", month_of("date").alias("month"))
         .agg(F.log(F.avg("amount")).alias("value"))
-        .groupBy("listing_id")
-        .agg(
-            F.collect_list(F.struct("month", "value")).alias("cells"),
-            F.avg("value").alias("mean"),
-        )
-        .join(current_listings(listings, markets=markets), "listing_id")
     )
-    # Listings that are on offer in the same months enter the equations alike.
-    patterns = (
-        by_listing.select(
-            "market", "mean", F.sort_array("cells.month").alias("months"), F.inline("cells")
-        )
+    # A listing has one cell per calendar month at most, so its list stays short.
+    by_listing = cells.groupBy("listing_id").agg(
+        F.collect_list(F.struct("month", "value")).alias("cells"), F.avg("value").alias("mean")
+    )
+    return (
+        by_listing.join(homes, "listing_id")
+        .select("market", "mean", F.sort_array("cells.month").alias("months"), F.inline("cells"))
         .groupBy("market", "months", "month")
         .agg(F.count("*").alias("listings"), F.sum(F.col("value") - F.col("mean")).alias("excess"))
     )
+
+
+def _month_equations(patterns: DataFrame) -> tuple[list[date], list[Row]]:
+    """All months, and one normal equation per market and month with its overlap with each."""
     with cached(patterns):
         months = [row.month for row in patterns.select("month").distinct().collect()]
         share = F.col("listings") / F.size("months")
@@ -193,23 +212,13 @@ def like_for_like_price_index(
             F.sum("excess").alias("excess"),
             F.array(*overlaps).alias("overlaps"),
         )
-        equations = equations.collect()
-
-    rows = []
-    for market in markets:
-        own = {months.index(row.month): row for row in equations if row.market == market}
-        effects = _month_effects(own, base_month)
-        rows += [
-            (market, row.month, row.listings, 100 * math.exp(effects[i]) if i in effects else None)
-            for i, row in own.items()
-        ]
-    schema = "market string, month date, listings bigint, price_index double"
-    return small_frame(calendar.sparkSession, rows, schema)
+        return months, equations.collect()
 
 
 def _month_effects(equations: dict[int, Row], base_month: date) -> dict[int, float]:
     """Solve for the months linked to the base month. Months are places in the ``overlaps``."""
     linked = [i for i, row in equations.items() if row.month == base_month]
+    # A breadth-first search: the list grows while it is being walked.
     for i in linked:
         linked += [j for j in equations if equations[i].overlaps[j] > 0 and j not in linked]
     free = linked[1:]

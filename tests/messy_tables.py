@@ -44,7 +44,7 @@ MODIFIERS = [
 ]
 _WORDS = (
     "good GOOD Good! great (great) bad BAD dirty, noisy fine truly very VERY slightly not isn't NOT"
-    " but BUT, room the a I :) :D :)) ... ?? ??? !!! meh SCHÖN 12 хорошо good bad"
+    " but BUT, room the a I :) :D :)) ... ?? ??? !!! meh SCHÖN 12 хорошо good\xa0bad"
 ).split(" ")
 
 

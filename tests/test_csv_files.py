@@ -12,7 +12,9 @@ from staylens.sources.filesystem import MissingInput
 from tests.messy_tables import AWKWARD_TEXTS
 from tests.support import assert_rows, plan_of
 
-TEXTS = [*AWKWARD_TEXTS, '"', '""', '\\"', "#x", "\t", " ", "\n", "\n\nx\n", '"\n"', "x\r", "a b"]
+QUOTES = ['"', '""', '\\"', '"\n"']
+BREAKS = ["\t", " ", "\n", "\n\nx\n", "x\r", "a b"]
+TEXTS = [*AWKWARD_TEXTS, *QUOTES, *BREAKS, "#x"]
 
 
 @pytest.fixture
@@ -49,7 +51,7 @@ def test_a_bare_cr_does_not_end_a_record(file, read_text):
 
 
 def test_crlf_files_keep_the_line_breaks_inside_quotes(file, read_text):
-    table = read_text(file('﻿a,b\r\n1,"x\r\ny"\r\n\r\n2,"p\nq"\r\n3,z'))
+    table = read_text(file('\ufeffa,b\r\n1,"x\r\ny"\r\n\r\n2,"p\nq"\r\n3,z'))
     assert table.columns == ["a", "b"]
     assert_rows(table, [("1", "x\r\ny"), ("2", "p\nq"), ("3", "z")])
 

@@ -110,6 +110,26 @@ def test_booking_probabilities_cover_each_night_once_and_ignore_its_truth(messy,
     assert_rows(predict(leaked).drop("booked"), rows_of(nights.drop("booked")), tolerance=1e-6)
 
 
+@pytest.mark.parametrize(("flag", "probability"), [("t", 0.0), ("f", 1.0)])
+def test_nights_that_are_all_alike_give_a_certain_prediction(empty, tmp_path, flag, probability):
+    nights = [{"listing_id": i, "date": "2016-10-05", "available": flag} for i in (1, 5)]
+    predicted = bookings.predict_bookings(
+        raw_table(empty.spark, "calendar_nights", nights),
+        raw_table(empty.spark, "listings", [{"id": i, "market": "Boston"} for i in (1, 5)]),
+        empty.weather_reports(),
+        str(tmp_path),
+    )
+    assert_rows(predicted.select("listing_id", "probability"), [(5, probability)])
+
+
+def test_one_training_listing_prices_even_an_absurd_home(spark, tmp_path):
+    absurd = {"accommodates": 2**62, "bathrooms": -7.0, "beds": 1e300, "room_type": "Cave"}
+    homes = [{"id": 1}, {"id": 5, **absurd}]
+    table = raw_table(spark, "listings", [{**h, "market": "Boston", "price": "$80"} for h in homes])
+    predicted = listings.predict_prices(table, str(tmp_path))
+    assert_rows(predicted.select("id", "predicted"), [(1, 80.0), (5, 80.0)])
+
+
 def test_the_forecast_beats_the_past_mean(medium):
     days = run(plans.forecast_occupancy, medium)
     query = """SELECT market, avg(booked::INT)

@@ -26,7 +26,7 @@ BASIC_CASES = {
     "meh": 0,
     "ok :)": 1.5,
     "ok :))": 0,
-    "good bad": 0,
+    "good\xa0bad": 0,
     "good\x0bbad": -0.5,
     "very good": 2.293,
     "very bad": -2.793,
