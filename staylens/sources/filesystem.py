@@ -50,3 +50,19 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file and any folders above it."""
     system, location = _locate(spark, path)
     system.createNewFile(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, which means the same to programs other than Spark."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create one small file and any folders above it."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
