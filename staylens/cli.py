@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylens import plans
 from staylens.jobs.analysis import analyse_listings
+from staylens.jobs.delivered_files import load_delivered_files
+from staylens.jobs.inferred_load import TYPES_TABLE, load_with_inferred_types
 from staylens.jobs.mart_tables import MARTS
 from staylens.jobs.review_lake import build_review_lake
 from staylens.jobs.warehouse import BASE_TABLES, query_warehouse, refresh_warehouse
@@ -64,7 +66,8 @@ def _lake(options: argparse.Namespace) -> None:
         read_modifiers(spark, options.modifiers) if options.modifiers else english_modifiers(spark),
         special_cases=options.special_cases,
     )
-    build_review_lake(CityFiles(spark, options.data, options.cities), scorer)
+    files = CityFiles(spark, options.data, options.cities)
+    build_review_lake(files, scorer, _quarantine(spark, options))
 
 
 def _refresh(options: argparse.Namespace) -> None:
@@ -76,12 +79,27 @@ def _refresh(options: argparse.Namespace) -> None:
         study=Study(options.markets, options.price_markets, options.period, options.weather_period),
         base_tables=options.tables,
         marts=[mart for mart in MARTS if set(mart.inputs) <= set(options.tables)],
-        quarantine=ParquetWarehouse(spark, options.quarantine or f"{options.data}/quarantine"),
+        quarantine=_quarantine(spark, options),
         progress=options.progress,
     )
     refresh.row_counts().orderBy("table_name").show(truncate=False)
 
 
+def _infer(options: argparse.Namespace) -> None:
+    """Load listings, calendar and weather with inferred types and each record's place."""
+    spark = build_session()
+    files = CityFiles(spark, options.data, options.cities)
+    load_with_inferred_types(files, _warehouse(spark, options))[TYPES_TABLE].show(truncate=False)
+
+
+def _intake(options: argparse.Namespace) -> None:
+    """Load a folder of delivered CSV files and report what became of every record."""
+    spark = build_session()
+    findings = load_delivered_files(spark, options.deliveries, ParquetWarehouse(spark, options.target))
+    totals = findings.groupBy("entity", "finding").sum("row_count")
+    totals.orderBy("entity", "finding").show(truncate=False)
+
+
 def _analyse(options: argparse.Namespace) -> None:
     """Fit the regressions and correlate the measures of the stored listings."""
     spark = build_session()
@@ -121,6 +139,10 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return ParquetWarehouse(spark, options.warehouse)
 
 
+def _quarantine(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    return ParquetWarehouse(spark, options.quarantine or f"{options.data}/quarantine")
+
+
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
@@ -161,11 +183,18 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--weather-period", type=Period.parse, help="FIRST/LAST day of weather")
     refresh.set_defaults(**vars(DEFAULT_STUDY))
     refresh.add_argument("--progress", help="folder in which this refresh notes finished tables")
-    refresh.add_argument("--quarantine", help="folder for rejected rows; default DATA/quarantine")
+    for job in (lake, refresh):
+        job.add_argument("--quarantine", help="folder for rejected rows; default DATA/quarantine")
     refresh.add_argument(
         "--number-rows", action="store_true", help="keep each row's place in its file as 'index'"
     )
 
+    command("infer", _infer, files, warehouse)
+
+    intake = command("intake", _intake)
+    intake.add_argument("deliveries", help="folder of ENTITY/CITY/FILE_ID.csv")
+    intake.add_argument("target", help="folder for the tables, the quarantine and the findings")
+
     analyse = command("analyse", _analyse, warehouse, printed)
     analyse.add_argument("results", help="folder for the result tables")
     analyse.add_argument(

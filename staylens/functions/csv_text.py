@@ -24,11 +24,6 @@ def first_record(content: Column | str) -> Column:
     return F.regexp_substr(content, F.lit(_RECORD))
 
 
-def is_one_record(text: Column) -> Column:
-    """Whether all line breaks in the text lie inside quoted fields."""
-    return text.rlike(rf"\A{_RECORD}\z")
-
-
 def split_fields(record: Column) -> Column:
     """The fields of a record, with their quoting removed and otherwise unchanged."""
     raw = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"((?:{_QUOTED})?+[^,]*+),"), 1)

@@ -34,6 +34,8 @@ MISSING_MARKERS = (
 
 _INTEGER = r"\A-?[0-9]+\z"
 _DECIMAL = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
+_SCIENTIFIC = r"\A-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
+_NUMBER = r"(?i)\A *[+-]?(?:(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:e[+-]?[0-9]+)?|inf|infinity) *\z"
 
 
 def is_marker(
@@ -64,6 +66,16 @@ def parse_decimal(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
+def parse_scientific(text: Column) -> Column:
+    """A plain decimal, which may have an exponent."""
+    return F.when(text.rlike(_SCIENTIFIC), text.try_cast("double"))
+
+
+def parse_number(text: Column) -> Column:
+    """Any usual spelling of a number. Spark's cast alone would also take ``1D`` and ``0x1p3``."""
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+
+
 def strip_chars(text: Column, chars: str) -> Column:
     """The text without any of ``chars``. For a few characters this beats ``translate``."""
     for char in chars:

@@ -7,50 +7,58 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from staylens.jobs.findings import CheckedText
 from staylens.operators.sentiment import SentimentScorer
 from staylens.schemas import LABELLED_REVIEW, POSITION, REVIEW, named
 from staylens.session import spread
 from staylens.sources.city_files import LAKE_FILE, CityFiles
-from staylens.sources.csv_files import with_types, write_csv
+from staylens.sources.csv_files import read_csv, write_csv
+from staylens.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class LakeReport:
-    """What went into the lake: the number of rows, and each column's type and non-null count."""
+    """The lake's row count, each column's type and non-null count, and what could not be read."""
 
     path: str
     rows: int
     columns: Mapping[str, tuple[str, int]]
+    findings: Mapping[str, int]
 
 
-def build_review_lake(files: CityFiles, scorer: SentimentScorer) -> LakeReport:
+def build_review_lake(
+    files: CityFiles, scorer: SentimentScorer, quarantine: Warehouse | None = None
+) -> LakeReport:
     """Replace the lake file by all reviews, with all their columns and a ``sentiments`` label.
 
     Nothing is filtered or de-duplicated, and a missing comment is an empty, neutral one. Reading,
-    counting, scoring and writing are one pass.
+    counting, scoring and writing are one pass. Records with too many fields are counted and left
+    out; a ``quarantine`` keeps them as ``overlong_raw_reviews``.
     """
-    reviews = _with_comments(with_types(files.text("reviews"), REVIEW))
-    if files.numbered:
-        reviews = reviews.drop(POSITION)
+    text = CheckedText(spread(files.text("reviews")), REVIEW)
+    reviews = _with_comments(text.rows.drop(POSITION) if files.numbered else text.rows)
     counts = Observation()
-    counted = spread(reviews).observe(
+    counted = reviews.observe(
         counts,
         F.count("*").alias("rows"),
         F.array(*[F.count(named(name)) for name in reviews.columns]).alias("non_null"),
     )
     path = write_csv(scorer.label(counted), files.root, LAKE_FILE)
+    if quarantine is not None:
+        quarantine.replace("overlong_raw_reviews", text.overlong_records())
 
-    columns = zip(reviews.dtypes, counts.get["non_null"], strict=True)
-    report = LakeReport(path, counts.get["rows"], {name: (kind, n) for (name, kind), n in columns})
-    logger.info("%s", report)
+    filled = zip(reviews.dtypes, counts.get["non_null"], strict=True)
+    columns = {name: (kind, n) for (name, kind), n in filled}
+    report = LakeReport(path, counts.get["rows"], columns, text.findings())
+    logger.log(logging.WARNING if any(report.findings.values()) else logging.INFO, "%s", report)
     return report
 
 
 def read_review_lake(files: CityFiles) -> DataFrame:
     """The labelled reviews as the lake job saved them."""
-    return _with_comments(with_types(files.lake_text(), LABELLED_REVIEW))
+    return _with_comments(read_csv(files.spark, f"{files.root}/{LAKE_FILE}", LABELLED_REVIEW))
 
 
 def _with_comments(reviews: DataFrame) -> DataFrame:

@@ -1,21 +1,21 @@
 """The warehouse job: from the CSV exports to four base tables, and from those to nine marts."""
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.functions.parsing import is_malformed_price, is_marker, is_real_date
+from staylens.jobs.findings import CheckedText
 from staylens.jobs.mart_tables import MARTS, Mart
 from staylens.operators import conform
-from staylens.schemas import CALENDAR, LABELLED_REVIEW, LISTING
+from staylens.schemas import CALENDAR, LABELLED_REVIEW, LISTING, RAW_TABLES
 from staylens.session import run_together, small_frame
 from staylens.sources import filesystem
-from staylens.sources.city_files import CityFiles
-from staylens.sources.csv_files import with_types
+from staylens.sources.city_files import WEATHER_FILES, CityFiles
 from staylens.sources.warehouse import Warehouse
 from staylens.study import DEFAULT_STUDY, Study
 
@@ -23,10 +23,12 @@ logger = logging.getLogger(__name__)
 
 BASE_TABLES = ("listings", "calendar", "reviews", "weather")
 
+_COMPLETE = ".complete"
+
 
 @dataclass(frozen=True)
 class Refresh:
-    """The tables a run stored, as read back, and the malformed values it met in each."""
+    """The tables a run stored, as read back, and the broken records and values it met in each."""
 
     tables: Mapping[str, DataFrame]
     findings: Mapping[str, Mapping[str, int]]
@@ -55,18 +57,19 @@ def refresh_warehouse(
 ) -> Refresh:
     """Replace the base tables from the files, and then the marts from the stored base tables.
 
-    All files are opened and their headers checked before anything is written. Weather rows without
-    a real date are left out, and kept in ``quarantine`` if there is one.
+    All files are opened and their headers checked before anything is written. Records with too
+    many fields and weather rows without a real date are counted and left out. If there is a
+    ``quarantine``, it keeps them as ``overlong_<table>`` and ``rejected_weather``.
 
     Every table is rebuilt whole, so running again after a stop at any point completes the refresh.
-    To spare such a restart the tables that were finished, give each refresh a ``progress`` folder
-    of its own and restart with the same one.
+    With a ``progress`` folder, such a restart skips the tables that were finished. A refresh that
+    follows a complete one starts afresh.
     """
-    spark, steps = files.spark, _Steps(files.spark, progress)
+    spark, steps = files.spark, _Steps.resumed(files.spark, progress)
 
     loads = _for_each(spark, steps.unfinished(base_tables), lambda name: _open(name, files, study))
     tables = steps.run(loads, lambda name: loads[name].store(name, warehouse, quarantine))
-    findings = {name: load.findings.get for name, load in loads.items()}
+    findings = {name: load.findings() for name, load in loads.items()}
     for name, counts in findings.items():
         level = logging.WARNING if any(counts.values()) else logging.INFO
         logger.log(level, "%s: %s", name, counts)
@@ -77,6 +80,7 @@ def refresh_warehouse(
     by_table = {mart.table: mart for mart in marts}
     inputs = stored({name for mart in marts for name in mart.inputs})
     tables |= steps.run(by_table, lambda name: by_table[name].replace(warehouse, inputs, study))
+    steps.complete()
     return Refresh(stored([*base_tables, *by_table]), findings)
 
 
@@ -99,13 +103,24 @@ class _Load:
     """A base table ready to be stored. Its findings are counted while it is written."""
 
     rows: DataFrame
-    findings: Observation
+    sources: Sequence[CheckedText]
     rejected: DataFrame | None = None
+    rejections: Observation | None = None
 
     def store(self, name: str, warehouse: Warehouse, quarantine: Warehouse | None) -> DataFrame:
-        if quarantine is not None and self.rejected is not None:
-            quarantine.replace(f"rejected_{name}", self.rejected)
-        return warehouse.replace(name, self.rows)
+        stored = warehouse.replace(name, self.rows)
+        if quarantine is not None:
+            overlong = conform.union_sources(text.overlong_records() for text in self.sources)
+            quarantine.replace(f"overlong_{name}", overlong)
+            if self.rejected is not None:
+                quarantine.replace(f"rejected_{name}", self.rejected)
+        return stored
+
+    def findings(self) -> dict[str, int]:
+        total = Counter(self.rejections.get if self.rejections else {})
+        for text in self.sources:
+            total.update(text.findings())
+        return dict(total)
 
 
 @dataclass(frozen=True)
@@ -115,6 +130,19 @@ class _Steps:
     spark: SparkSession
     folder: str | None
 
+    @classmethod
+    def resumed(cls, spark: SparkSession, progress: str | None) -> "_Steps":
+        """The steps of the first run under ``progress`` that is not complete."""
+        if not progress:
+            return cls(spark, None)
+        finished = filesystem.matching_names(spark, f"{progress}/[0-9]*{_COMPLETE}")
+        last = max((int(name.removesuffix(_COMPLETE)) for name in finished), default=0)
+        return cls(spark, f"{progress}/{last + 1}")
+
+    def complete(self) -> None:
+        if self.folder:
+            filesystem.touch(self.spark, f"{self.folder}{_COMPLETE}")
+
     def unfinished(self, names: Iterable[str]) -> list[str]:
         done = filesystem.matching_names(self.spark, f"{self.folder}/*") if self.folder else ()
         return [name for name in names if name not in done]
@@ -130,34 +158,27 @@ class _Steps:
 
 
 def _open(table: str, files: CityFiles, study: Study) -> _Load:
-    findings = Observation()
     match table:
         case "listings":
-            text = files.text(table).observe(findings, _malformed_prices())
-            return _Load(with_types(conform.keep_columns(text, LISTING), LISTING), findings)
+            text = CheckedText(files.text(table), LISTING)
+            return _Load(conform.keep_columns(text.rows, LISTING), [text])
         case "calendar":
-            text = files.text(table).observe(findings, _malformed_dates(), _malformed_prices())
-            return _Load(with_types(text, CALENDAR), findings)
+            text = CheckedText(files.text(table), CALENDAR)
+            return _Load(text.rows, [text])
         case "reviews":
-            text = files.lake_text().observe(findings, _malformed_dates())
-            return _Load(conform.conform_reviews(with_types(text, LABELLED_REVIEW)), findings)
+            text = CheckedText(files.lake_text(), LABELLED_REVIEW)
+            return _Load(conform.conform_reviews(text.rows), [text])
         case "weather":
-            reports, undated = files.weather_reports(), F.col("report_date").isNull()
-            counted = reports.observe(findings, F.count_if(undated).alias("malformed_dates"))
+            opened = _for_each(files.spark, list(WEATHER_FILES), files.weather_text)
+            texts = [CheckedText(text, RAW_TABLES[name]) for name, text in opened.items()]
+            reports = conform.weather_reports(*[text.rows for text in texts])
+            undated, rejections = F.col("report_date").isNull(), Observation()
+            counted = reports.observe(rejections, F.count_if(undated).alias("malformed_dates"))
             rows = conform.conform_weather(counted, study.weather_period)
-            return _Load(rows, findings, rejected=reports.where(undated))
+            return _Load(rows, texts, reports.where(undated), rejections)
     raise ValueError(f"{table!r} is none of the base tables {BASE_TABLES}")
 
 
-def _malformed_dates() -> Column:
-    text = F.col("date")
-    return F.count_if(~is_real_date(text) & ~is_marker(text)).alias("malformed_dates")
-
-
-def _malformed_prices() -> Column:
-    return F.count_if(is_malformed_price(F.col("price"))).alias("malformed_prices")
-
-
 def _session_of(tables: Mapping[str, DataFrame]) -> SparkSession:
     return next(iter(tables.values())).sparkSession
 

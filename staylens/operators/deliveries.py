@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.csv_text import first_record, split_fields, split_records
-from staylens.functions.evaluation import computed_once
+from staylens.functions.evaluation import computed_once, constant
 from staylens.functions.parsing import (
     null_if_missing,
     parse_as,
@@ -21,6 +21,8 @@ from staylens.functions.parsing import (
 )
 from staylens.schemas import Schema
 
+RECORD_ORIGIN = ("file_id", "row_index", "source_city")
+
 # The columns that must be readable if they are filled, with the reason given when one is not.
 _CHECKED_COLUMNS = {
     "id": (parse_integer, "bad_id"),
@@ -43,11 +45,10 @@ def raw_records(files: DataFrame, columns: Collection[str] = ()) -> DataFrame:
     lacks one. A file without records gives one row whose ``row_index`` is null.
     """
     of_file = [name for name in files.columns if name != "content"]
-    places = F.array(*[F.array_position("header", name).cast("int") - 1 for name in columns])
     records = F.col("records")
     return (
         files.select(*of_file, header().alias("header"), split_records("content").alias("records"))
-        .withColumn("places", places.cast("array<int>"))
+        .withColumn("places", places_in_header(columns))
         .select(
             *of_file,
             "header",
@@ -55,18 +56,22 @@ def raw_records(files: DataFrame, columns: Collection[str] = ()) -> DataFrame:
             F.posexplode_outer(F.slice(records, 2, F.size(records))).alias("row_index", "record"),
         )
         .withColumn("fields", computed_once(split_fields(F.col("record"))))
-        .select(
-            *of_file,
-            "header",
-            F.col("row_index").cast("bigint"),
-            "fields",
-            F.array(*[F.get("fields", F.col("places")[i]) for i, _ in enumerate(columns)])
-            .cast("array<string>")
-            .alias("picked"),
-        )
+        .select(*of_file, "header", F.col("row_index").cast("bigint"), "fields", picked(columns))
     )
 
 
+def places_in_header(columns: Collection[str]) -> Column:
+    """Where the ``header`` has each of the columns, or -1."""
+    names = constant(list(columns), "array<string>")
+    return F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
+
+
+def picked(columns: Collection[str]) -> Column:
+    """The ``fields`` at the ``places`` of the columns."""
+    texts = ", ".join(f"get(fields, places[{i}])" for i, _ in enumerate(columns))
+    return F.expr(f"array({texts})").cast("array<string>").alias("picked")
+
+
 def fits_header() -> Column:
     """Whether a row of ``raw_records`` is a record with no more fields than its header."""
     return F.col("row_index").isNotNull() & (F.size("fields") <= F.size("header"))
@@ -94,31 +99,36 @@ def with_absent_columns(files: DataFrame, required: Collection[str]) -> DataFram
     return files.withColumn("absent_columns", F.array_except(F.lit(list(required)), header()))
 
 
-def union_of_files(files: DataFrame, schema: Schema, max_columns: int = 500) -> DataFrame:
+def union_of_files(files: DataFrame, schema: Schema) -> DataFrame:
     """Like ``typed_records``, plus a text column for every other name that any header has.
 
-    Should there be more than ``max_columns`` such names, the rarer ones are kept in the map
-    ``other_fields``. So are names that a table cannot tell apart from another of its columns.
+    Names that a table cannot tell apart from another of its columns are kept in the map
+    ``other_fields``.
     """
-    own = ["file_id", "row_index", "source_city"]
-    names = files.select(F.explode(header()).alias("name")).groupBy("name").count()
-    widened = dict(schema)
-    for row in names.orderBy(F.desc("count"), "name").take(len(schema) + max_columns):
-        taken = {name.lower() for name in ("", "other_fields", *own, *widened)}
-        if row.name.lower() not in taken and len(widened) < len(schema) + max_columns:
-            widened[row.name] = "string"
-
-    others = F.array_except("header", F.lit(list(widened)))
-    texts = F.transform(
-        others,
-        lambda name: null_if_missing(
-            F.get("fields", F.array_position("header", name).cast("int") - 1)
-        ),
-    )
+    widened = union_schema(files.select(header().alias("header")), schema)
     records = raw_records(files, widened).where(fits_header())
-    return records.select(
-        *own, *typed_fields(widened), F.map_from_arrays(others, texts).alias("other_fields")
-    )
+    return records.select(*RECORD_ORIGIN, *typed_fields(widened), other_fields(widened))
+
+
+def union_schema(headers: DataFrame, schema: Schema) -> Schema:
+    """``schema``, followed in the order of their names by the other columns of any ``header``."""
+    widened = dict(schema)
+    taken = {name.lower() for name in ("", "other_fields", *RECORD_ORIGIN, *schema)}
+    for (name,) in sorted(headers.select(F.explode("header")).distinct().collect()):
+        if name.lower() not in taken:
+            taken.add(name.lower())
+            widened[name] = "string"
+    return widened
+
+
+def other_fields(schema: Schema) -> Column:
+    """A map of the record's fields whose names are not in ``schema``."""
+
+    def text_of(name: Column) -> Column:
+        return null_if_missing(F.get("fields", F.array_position("header", name).cast("int") - 1))
+
+    others = F.array_except("header", constant(list(schema), "array<string>"))
+    return F.map_from_arrays(others, F.transform(others, text_of)).alias("other_fields")
 
 
 def inferred_column_types(files: DataFrame) -> DataFrame:

@@ -2,11 +2,20 @@
 
 import contextlib
 import functools
+import io
+import re
 import tempfile
+import threading
 import uuid
+import weakref
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from importlib import resources
+from importlib.resources.abc import Traversable
+from itertools import accumulate
 from typing import TypeVar
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -14,8 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from staylens.sources import filesystem
+
 T = TypeVar("T")
 
+_MAX_CONCURRENT_ACTIONS = 16
+_SMALL_BYTES_PER_CORE = 8 << 20
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_shipped, _shipping = weakref.WeakSet(), threading.Lock()
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -90,15 +106,52 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has few splits, ahead of CPU-heavy work on text.
+    """Give every core a share of a small input, ahead of CPU-heavy work on text.
 
-    A large scan has enough splits already, and a plan with a shuffle is sized adaptively. Both
-    are returned as they are.
+    A large scan has enough splits already and is returned as it is.
     """
-    if frame._jdf.queryExecution().executedPlan().nodeName() == "AdaptiveSparkPlan":
-        return frame
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if 2 * frame.rdd.getNumPartitions() <= cores else frame
+    if frame.inputFiles():
+        is_small = reads_at_most(frame, cores * _SMALL_BYTES_PER_CORE)
+    else:
+        is_small = 2 * frame.rdd.getNumPartitions() <= cores
+    return frame.repartition(cores) if is_small else frame
+
+
+def reads_at_most(frame: DataFrame, limit: int) -> bool:
+    """Whether the files behind ``frame`` hold no more than ``limit`` bytes."""
+    sizes = (filesystem.total_bytes(frame.sparkSession, unquote(uri)) for uri in frame.inputFiles())
+    return all(total <= limit for total in accumulate(sizes, initial=0))
+
+
+def setting_bytes(spark: SparkSession, key: str) -> int:
+    """The value of a setting such as ``10m``."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(key).strip().lower()).groups()
+    return int(number) << 10 * "bkmgtp".index(unit)
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the library importable on executors, and keep Arrow batches of long texts small."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, str(8 << 20))
+    with _shipping:
+        if spark.sparkContext in _shipped:
+            return
+        content, path = io.BytesIO(), f"{output_folder(spark)}.zip"
+        with zipfile.ZipFile(content, "w") as archive:
+            for name, module in _modules(resources.files(__package__), __package__):
+                archive.writestr(name, module.read_bytes())
+        filesystem.write_bytes(spark, path, content.getvalue())
+        spark.sparkContext.addPyFile(filesystem.qualified(spark, path))
+        _shipped.add(spark.sparkContext)
+
+
+def _modules(folder: Traversable, prefix: str) -> Iterator[tuple[str, Traversable]]:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            yield from _modules(entry, f"{prefix}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            yield f"{prefix}/{entry.name}", entry
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -110,6 +163,6 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once, so that one's idle cores serve the others."""
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

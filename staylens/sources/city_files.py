@@ -8,14 +8,16 @@
     <root>/transformed_reviews.csv        written by the lake job, read by the warehouse job
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.operators.conform import union_sources, weather_reports
-from staylens.schemas import CALENDAR, LABELLED_REVIEW, LISTING, POSITION, RAW_TABLES, REVIEW, named
-from staylens.sources.csv_files import read_csv, read_csv_text
+from staylens.operators.conform import union_sources
+from staylens.schemas import CALENDAR, LABELLED_REVIEW, LISTING, POSITION, REVIEW, named
+from staylens.session import run_together
+from staylens.sources.csv_files import OVERLONG, read_csv_text
 from staylens.study import CITIES
 
 ENTITIES = {"listings": LISTING, "calendar": CALENDAR, "reviews": REVIEW}
@@ -39,7 +41,8 @@ WEATHER_FILES = {
 class CityFiles:
     """Readers for one such folder. Each raises ``MissingInput`` before it returns a DataFrame.
 
-    With ``numbered``, every row also gets its 0-based place in its own file as ``index``.
+    They return text, and mark records with too many fields in the column ``OVERLONG``. With
+    ``numbered``, every row also gets its 0-based place in its own file as ``index``.
     """
 
     spark: SparkSession
@@ -47,31 +50,27 @@ class CityFiles:
     cities: Sequence[str] = CITIES
     numbered: bool = False
 
+    def path(self, city: str, entity: str) -> str:
+        return f"{self.root}/{city}/{entity}.csv"
+
     def text(self, entity: str) -> DataFrame:
-        """All cities' files of one entity as text, each read by its own header."""
-        return union_sources(
-            read_csv_text(
-                self.spark,
-                f"{self.root}/{city}/{entity}.csv",
-                required=ENTITIES[entity],
-                numbered=self.numbered,
-            )
-            for city in self.cities
-        )
+        """All cities' files of one entity, each read by its own header."""
+        paths = [self.path(city, entity) for city in self.cities]
+        reads = [partial(self._text, path, ENTITIES[entity]) for path in paths]
+        return union_sources(run_together(self.spark, reads))
 
     def lake_text(self) -> DataFrame:
-        """The lake file as text."""
-        path = f"{self.root}/{LAKE_FILE}"
-        return read_csv_text(self.spark, path, required=LABELLED_REVIEW, numbered=self.numbered)
-
-    def weather_reports(self) -> DataFrame:
-        """Both cities' weather exports as one table."""
-        return weather_reports(self._weather("weather_boston"), self._weather("weather_seattle"))
+        """The lake file."""
+        return self._text(f"{self.root}/{LAKE_FILE}", LABELLED_REVIEW)
 
-    def _weather(self, table: str) -> DataFrame:
+    def weather_text(self, table: str) -> DataFrame:
         """One weather export, under the column names of the raw table it corresponds to."""
         file, headers = WEATHER_FILES[table]
-        schema = {header: RAW_TABLES[table][name] for name, header in headers.items()}
-        rows = read_csv(self.spark, f"{self.root}/{file}", schema, numbered=self.numbered)
+        rows = self._text(f"{self.root}/{file}", headers.values())
         renamed = [named(header).alias(name) for name, header in headers.items()]
-        return rows.select(*([POSITION] if self.numbered else []), *renamed)
+        return rows.select(*([POSITION] if self.numbered else []), *renamed, OVERLONG)
+
+    def _text(self, path: str, required: Collection[str]) -> DataFrame:
+        return read_csv_text(
+            self.spark, path, required=list(required), numbered=self.numbered, keep_overlong=True
+        )

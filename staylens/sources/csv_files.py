@@ -1,25 +1,35 @@
 """CSV files with a header, read by column name and written so that any text survives.
 
 Spark's defaults damage such files silently: a backslash escapes quotes, blanks are trimmed on
-writing, and both a declared schema and a second file are matched by position. A path may be one
-file or a folder of files with the same header.
+writing, and both a declared schema and a second file are matched by position. Its reader also
+takes one kind of line end per file, drops surplus fields, and cannot split a file whose fields span
+lines. A path may be one file or a folder of parts with the same header.
 """
 
-import csv
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.csv_text import split_fields
-from staylens.functions.parsing import MISSING_MARKERS, null_if_missing, parse_date
+from staylens.functions.evaluation import computed_once
+from staylens.functions.parsing import (
+    MISSING_MARKERS,
+    is_marker,
+    parse_date,
+    parse_integer,
+    parse_number,
+    parse_scientific,
+)
 from staylens.operators.conform import missing_to_null
-from staylens.schemas import POSITION, Schema, ddl, named
-from staylens.sources import csv_records, filesystem
+from staylens.schemas import POSITION, Schema, named
+from staylens.session import small_frame
+from staylens.sources import filesystem
+from staylens.sources.csv_records import read_records
 from staylens.sources.filesystem import MissingInput
 
-# Up to this size a file is one task's work. A larger one is cut into splits.
-SINGLE_TASK_BYTES = 256 << 20
+# The ``file``, ``index`` and ``fields`` of a record with more fields than its header; else null.
+OVERLONG = "_overlong_record"
 
 
 def read_csv(
@@ -44,25 +54,37 @@ def read_csv_text(
     *,
     required: Sequence[str] | Schema = (),
     numbered: bool = False,
-    single_task_bytes: int = SINGLE_TASK_BYTES,
+    keep_overlong: bool = False,
 ) -> DataFrame:
-    """Every column of a file as text. Raises ``MissingInput`` at once, before any row is read.
+    """Every column of a file as text. Raises ``MissingInput`` before it returns.
 
-    ``numbered`` puts each record's 0-based place in its file in front, at the cost of shuffling.
+    ``numbered`` puts each record's 0-based place in front; in a folder it runs on through the
+    parts. Absent trailing fields are null. A record with more fields than the header stops the
+    read, unless ``keep_overlong`` asks for it to be marked in the column ``OVERLONG``.
     """
     filesystem.require_complete(spark, path)
-    lines = csv_records.read_lines(spark, path)
-    header, line_end = _header(lines, path)
+    records = read_records(spark, path, in_sequence=numbered)
+    if (first := records.any_header()) is None:
+        raise MissingInput(f"{path} has no header")
+    record, fields = F.col("record"), F.col("fields")
+    (header,) = small_frame(spark, [(first,)], "record string").select(split_fields(record)).first()
     if absent := [name for name in required if name not in header]:
         raise MissingInput(f"{path} lacks the columns {absent}")
 
-    large = filesystem.largest_file_bytes(spark, path) > single_task_bytes
-    if numbered or (large and csv_records.has_multiline_records(lines)):
-        rows = _split_into_columns(csv_records.numbered_records(lines), header)
-        return rows if numbered else rows.drop(POSITION)
-    reader = spark.read.schema(ddl(dict.fromkeys(header, "string")))
-    return reader.csv(
-        path, header=True, enforceSchema=False, escape='"', lineSep=line_end, multiLine=not large
+    other_header = F.raise_error(F.format_string("%s has another header", "file"))
+    is_data = F.when(F.col("index") < 0, F.when(fields != F.lit(header), other_header))
+    is_overlong = F.size(fields) > len(header)
+    columns = [F.get(fields, place).alias(name) for place, name in enumerate(header)]
+    if keep_overlong:
+        columns.append(F.when(is_overlong, F.struct("file", "index", fields)).alias(OVERLONG))
+    else:
+        surplus = F.format_string("record %d of %s has too many fields", "index", "file")
+        is_data = is_data.when(is_overlong, F.raise_error(surplus))
+    return (
+        records.all()
+        .withColumn("fields", computed_once(split_fields(record)))
+        .where(is_data.otherwise(True))
+        .select(*([F.col("index").alias(POSITION)] if numbered else []), *columns)
     )
 
 
@@ -75,17 +97,28 @@ def with_types(
     return missing_to_null(text, texts, markers).withColumns(typed)
 
 
+def unreadable_numbers(schema: Schema) -> Column:
+    """How many of a text row's numbers are given but will not survive ``with_types``."""
+    faults = [
+        (~is_marker(named(name)) & _convert(named(name), kind).isNull()).eqNullSafe(True)
+        for name, kind in schema.items()
+        if kind not in ("string", "date")
+    ]
+    return sum((fault.cast("int") for fault in faults), F.lit(0))
+
+
 def infer_types(text: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> Schema:
     """For each text column, the first of bigint, double and string that fits all its values."""
 
     def narrowest(value: Column) -> Column:
-        values = F.count(value)
-        return (
-            F.when(values == 0, "string")
-            .when(F.count(value.try_cast("bigint")) == values, "bigint")
-            .when(F.count(value.try_cast("double")) == values, "double")
-            .otherwise("string")
+        width = (
+            F.when(value.isNull(), 0)
+            .when(parse_integer(value).isNotNull(), 1)
+            .when(parse_scientific(value).isNotNull(), 2)
+            .otherwise(3)
         )
+        widest = F.max(width)
+        return F.when(widest == 1, "bigint").when(widest == 2, "double").otherwise("string")
 
     texts = [name for name, kind in text.dtypes if kind == "string"]
     kinds = missing_to_null(text, texts, markers).agg(*[narrowest(named(name)) for name in texts])
@@ -108,32 +141,12 @@ def write_csv(frame: DataFrame, folder: str, name: str) -> str:
     return path
 
 
-def _header(lines: DataFrame, path: str) -> tuple[list[str], str]:
-    """The column names, and the line end that the header shows the file to use."""
-    first = lines.select("line").where(~F.col("line").isin("", "\r")).first()
-    if first is None:
-        raise MissingInput(f"{path} has no header")
-    return next(csv.reader([first.line])), "\r\n" if first.line.endswith("\r") else "\n"
-
-
-def _split_into_columns(records: DataFrame, header: list[str]) -> DataFrame:
-    fields = F.col("fields")
-    other_header = F.raise_error(F.format_string("%s has another header", "file"))
-    is_data = F.when(F.col("number") > 0, True).when(fields != F.lit(header), other_header)
-    return (
-        records.withColumn("fields", split_fields(F.col("record")))
-        .where(is_data)
-        .select(
-            (F.col("number") - 1).alias(POSITION),
-            *[F.get(fields, place).alias(name) for place, name in enumerate(header)],
-        )
-    )
-
-
 def _convert(text: Column, kind: str) -> Column:
     if kind == "date":
         return parse_date(text)
+    if kind in ("float", "double"):
+        return parse_number(text).cast(kind)
     if kind in ("int", "bigint"):
         # Data-frame exports write a whole-number column that has gaps as 1.0, 2.0 and so on.
         text = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
-    return null_if_missing(text.try_cast(kind), kind)
+    return text.try_cast(kind)

@@ -1,77 +1,222 @@
-"""Read one large CSV file with many tasks although its quoted fields span lines.
+"""Cut CSV files of any size into numbered records, with a task per split and one grammar.
 
-Spark's multi-line reader gives a whole file to a single task, because a task that starts in the
-middle cannot tell whether it stands inside quotes. The number of quotes before it tells: an odd
-number means inside. So each split counts its own, a running total over the splits gives every
-split its starting state, and the lines are then grouped into numbered records.
+LF or CRLF outside quotes ends a record, and blank lines are none. A quote opens a quoted field only
+at the start of a field; elsewhere it is text, as is a bare CR.
+
+A task that starts in the middle of a file cannot tell whether it stands inside quotes. So each
+split that another follows is first summarised for both cases, and a running fold of the summaries
+gives every split its true starting state. Records are then assembled where their lines were read.
+Only the few that cross a split boundary are shuffled.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import bisect
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from itertools import groupby
+from operator import attrgetter
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.functions.csv_text import is_one_record
+from staylens.session import prepare_workers, setting_bytes
+from staylens.sources import filesystem
 
+_QUOTED_TEXT = r'(?:[^"]|"")*'
+_CLOSING = r'"(?:[^",][^,]*)?'
+_OPENS = rf'(?:(?:"{_QUOTED_TEXT}{_CLOSING}|[^",][^,]*)?,)*"{_QUOTED_TEXT}'
+# Whether a line ends inside quotes if it starts outside them, and if it starts inside.
+_ENDS_INSIDE = (rf"\A{_OPENS}\z", rf"\A{_QUOTED_TEXT}(?:{_CLOSING},{_OPENS})?\z")
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The ``line``s of a file or folder. Only LF ends a line, so a bare CR stays in its place."""
-    return spark.read.text(path, lineSep="\n").select(
-        F.col("value").alias("line"),
-        F.col("_metadata.file_name").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-    )
+_MIN_PARTITIONS = "spark.sql.files.minPartitionNum"
+_SUMMARY = "file string, split long, next_split long, inside array<boolean>, records array<long>"
+_RECORDS = "file string, split long, index long, record string"
 
 
-def has_multiline_records(lines: DataFrame) -> bool:
-    return not lines.where(_quote_parity() == 1).isEmpty()
+@dataclass(frozen=True)
+class CsvRecords:
+    """Rows of ``file, index, record``. ``index`` counts data records from 0; a header has -1."""
 
+    within_splits: DataFrame
+    across_splits: DataFrame | None
 
-def numbered_records(lines: DataFrame) -> DataFrame:
-    """Each ``record`` of ``read_lines`` with its ``file`` and ``number``; the header's is 0."""
-    in_split = Window.partitionBy("file", "split").orderBy("order")
-    blank = F.col("line").isin("", "\r")
-    # The id comes straight from the scan, so a retried task gives its lines the same order again.
-    marked = lines.withColumns(
-        {"order": F.monotonically_increasing_id(), "odd": _quote_parity(), "blank": blank}
-    )
-    marked = marked.withColumn("flipped", (F.sum("odd").over(in_split) - F.col("odd")) % 2 == 1)
-
-    outside_quotes = F.col("flipped") == F.col("starts_inside")
-    number = F.col("records_before") + F.count_if(outside_quotes).over(in_split) - 1
-    parts = F.sort_array(F.collect_list(F.struct("split", "order", "line"))).getField("line")
-    records = (
-        marked.join(_starting_states(marked), ["file", "split"])
-        .where(~(outside_quotes & F.col("blank")))
-        .withColumn("number", number)
-        .groupBy("file", "number")
-        .agg(F.regexp_replace(F.array_join(parts, "\n"), r"\r\z", "").alias("record"))
-    )
-    # A stray quote would shift every later record, so it stops the read instead.
-    stray = F.format_string("stray quote in record %d of %s", "number", "file")
-    record = F.col("record")
-    checked = F.when(is_one_record(record), record).otherwise(F.raise_error(stray))
-    return records.withColumn("record", checked)
-
-
-def _starting_states(marked: DataFrame) -> DataFrame:
-    """Per split, whether it starts inside quotes and how many records start before it."""
-    flipped, filled = F.col("flipped"), ~F.col("blank")
-    splits = marked.groupBy("file", "split").agg(
-        F.sum("odd").alias("odd_lines"),
-        F.count_if(filled & flipped).alias("starts_if_inside"),
-        F.count_if(filled & ~flipped).alias("starts_if_outside"),
-    )
-    in_file = Window.partitionBy("file").orderBy("split")
+    def all(self) -> DataFrame:
+        if self.across_splits is None:
+            return self.within_splits
+        return self.within_splits.unionByName(self.across_splits)
 
-    def total_before(value: Column) -> Column:
-        return F.sum(value).over(in_file) - value
+    def any_header(self) -> str | None:
+        """The header of one of the files, found without reading them to their ends."""
+        for part in (self.within_splits, self.across_splits):
+            if part is not None and (header := part.where(F.col("index") < 0).first()):
+                return header.record
+        return None
 
-    starts = F.when(F.col("starts_inside"), F.col("starts_if_inside")).otherwise(
-        F.col("starts_if_outside")
-    )
-    return splits.withColumn("starts_inside", total_before(F.col("odd_lines")) % 2 == 1).select(
-        "file", "split", "starts_inside", total_before(starts).alias("records_before")
-    )
+
+class _State(NamedTuple):
+    """Where a reader stands in a file: inside quotes or not, and how many records have begun."""
+
+    inside: bool = False
+    records: int = 0
 
 
-def _quote_parity() -> Column:
-    return (F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))) % 2
+def read_records(spark: SparkSession, path: str, in_sequence: bool = False) -> CsvRecords:
+    """The records of a file, or of all files in and below a folder.
+
+    ``index`` restarts in each file. With ``in_sequence`` the files are the parts of one table, and
+    it runs on through them in the order of their names.
+    """
+    prepare_workers(spark)
+    scan = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    size, start = F.col("_metadata.file_size"), F.col("_metadata.file_block_start")
+    end = start + F.col("_metadata.file_block_length")
+    lines = scan.select(
+        F.col("value").cast("binary").alias("line"),
+        F.col("_metadata.file_path").alias("file"),
+        start.alias("split"),
+        F.when(end < size, end).alias("next_split"),
+    )
+    summaries = []
+    if not scan.where(size > _pinned_split_bytes(spark, path)).isEmpty() or in_sequence:
+        followed = lines if in_sequence else lines.where(F.col("next_split").isNotNull())
+        # A summary per split is no more than Spark itself keeps to schedule the scan.
+        summaries = followed.mapInArrow(_summarise, _SUMMARY).collect()
+    starts = _Starts(summaries, in_sequence)
+    shared = spark.sparkContext.broadcast(starts)
+
+    def assembled(crossing: bool) -> DataFrame:
+        return lines.mapInArrow(lambda rows: _assemble(rows, shared.value, crossing), _RECORDS)
+
+    joined = None
+    if starts.cut_records:
+        parts = F.sort_array(F.collect_list(F.struct("split", "record"))).getField("record")
+        record = F.array_join(parts, "\n").alias("record")
+        joined = assembled(crossing=True).groupBy("file", "index").agg(record)
+    return CsvRecords(assembled(crossing=False).drop("split"), joined)
+
+
+def _pinned_split_bytes(spark: SparkSession, path: str) -> int:
+    """A size up to which Spark leaves the files whole.
+
+    By default that follows the number of live cores. It is pinned here, so that all scans of the
+    files have the same splits although executors come and go.
+    """
+    tasks = spark.conf.get(_MIN_PARTITIONS, None) or spark.sparkContext.defaultParallelism
+    spark.conf.set(_MIN_PARTITIONS, tasks)
+    share = filesystem.total_bytes(spark, path) // (2 * int(tasks))
+    smallest = max(setting_bytes(spark, "spark.sql.files.openCostInBytes"), share)
+    return min(setting_bytes(spark, "spark.sql.files.maxPartitionBytes"), smallest)
+
+
+class _Lines:
+    """Consecutive lines of one split, and what each does to the state of being inside quotes."""
+
+    def __init__(self, rows: pa.RecordBatch):
+        self.place = tuple(rows[name][0].as_py() for name in ("file", "split", "next_split"))
+        self.text = rows["line"].cast(pa.binary())
+        self._filled = ~_flags(pc.is_in(self.text, pa.array([b"", b"\r"])))
+        self._after = np.array([[False], [True]]).repeat(len(rows), axis=1)
+        quoted = np.flatnonzero(_flags(pc.match_substring(self.text, '"')))
+        for after, pattern in zip(self._after, _ENDS_INSIDE, strict=True):
+            after[quoted] = _flags(pc.match_substring_regex(self.text.take(quoted), pattern))
+
+    def follow(self, state: _State) -> tuple[np.ndarray, np.ndarray, _State]:
+        """Which lines begin a record, which continue one, and the state after the last line."""
+        if_outside, if_inside = self._after
+        # A line keeps the state, flips it, or sets it whatever it was.
+        flipped = np.logical_xor.accumulate(np.append(False, if_outside & ~if_inside))
+        sets = np.append(True, if_outside == if_inside)
+        last_set = np.maximum.accumulate(np.where(sets, np.arange(len(sets)), 0))
+        inside = (np.append(state.inside, if_outside) ^ flipped)[last_set] ^ flipped
+        begins = self._filled & ~inside[:-1]
+        return begins, inside[:-1], _State(bool(inside[-1]), state.records + int(begins.sum()))
+
+
+def _flags(column: pa.Array) -> np.ndarray:
+    return column.to_numpy(zero_copy_only=False)
+
+
+def _by_split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator[_Lines]]]:
+    """The ``file, split, next_split`` and the lines of each split that a task reads."""
+
+    def runs() -> Iterator[_Lines]:
+        for batch in filter(len, batches):
+            moved = [pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("file", "split")]
+            edges = [0, *np.flatnonzero(_flags(pc.or_(*moved))) + 1, len(batch)]
+            yield from (_Lines(batch[start:end]) for start, end in zip(edges, edges[1:]))
+
+    return groupby(runs(), attrgetter("place"))
+
+
+def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per split, the state at its end if it starts outside quotes and if it starts inside."""
+    for (file, split, next_split), runs in _by_split(batches):
+        states = [_State(inside=False), _State(inside=True)]
+        for lines in runs:
+            states = [lines.follow(state)[2] for state in states]
+        inside, records = zip(*states, strict=True)
+        place = {"file": [file], "split": [split], "next_split": pa.array([next_split], pa.int64())}
+        yield pa.record_batch({**place, "inside": [inside], "records": [records]})
+
+
+class _Starts:
+    """The state at the start of every split, folded from the summaries of those before it."""
+
+    def __init__(self, summaries: list[Row], in_sequence: bool):
+        self.cut_records, self._files, earlier = False, {}, 0
+        for file, splits in groupby(sorted(summaries), attrgetter("file")):
+            state, states = _State(), {0: _State()}
+            for split in splits:
+                began = split.records[state.inside]
+                state = _State(split.inside[state.inside], state.records + began)
+                if split.next_split:
+                    states[split.next_split] = state
+                    self.cut_records |= state.inside
+            self._files[file] = states, earlier
+            earlier += max(state.records - 1, 0) if in_sequence else 0
+
+    def of(self, file: str, split: int, next_split: int | None) -> tuple[_State, int]:
+        """The split's first state, and the number of data records in the parts before its file."""
+        states, earlier = self._files.get(file, ({0: _State()}, 0))
+        if next_split and next_split not in states:
+            raise RuntimeError(f"{file} or the size of its splits changed while it was being read")
+        # A split that lies wholly within one line has no summary and leaves the state as it was.
+        known = list(states)
+        return states[known[bisect.bisect(known, split) - 1]], earlier
+
+
+def _assemble(
+    batches: Iterator[pa.RecordBatch], starts: _Starts, crossing: bool
+) -> Iterator[pa.RecordBatch]:
+    """Each split's whole records, or with ``crossing`` its parts of those that it shares."""
+    for (file, split, next_split), runs in _by_split(batches):
+        opening, earlier = starts.of(file, split, next_split)
+        for numbers, records, is_open in _records(runs, opening):
+            is_shared = (numbers < opening.records) | (is_open and next_split is not None)
+            wanted = np.flatnonzero(is_shared == crossing)
+            index = np.where(numbers > 0, numbers + earlier, 0)[wanted] - 1
+            place = pa.repeat(file, len(wanted)), pa.repeat(split, len(wanted))
+            columns = [*place, index, records.take(wanted).view(pa.string())]
+            yield pa.record_batch(columns, ["file", "split", "index", "record"])
+
+
+def _records(runs: Iterator[_Lines], state: _State) -> Iterator[tuple[np.ndarray, pa.Array, bool]]:
+    """Batches of a split's records with their numbers. The last may still be open at its end."""
+    held = pa.array([], pa.binary())
+    for lines in runs:
+        first = state.records - state.inside
+        begins, continues, state = lines.follow(state)
+        kept = np.flatnonzero(begins | continues)
+        text = pa.concat_arrays([held, lines.text.take(kept)])
+        edges = np.flatnonzero(begins[kept]) + len(held)
+        edges = np.concatenate([[0] * int(continues[0]), edges, [len(text)]]).astype(np.int32)
+        records = pc.binary_join(pa.ListArray.from_arrays(edges, text), b"\n")
+        closed = len(records) - state.inside
+        records, held = records[:closed], records[closed:]
+        records = pc.if_else(pc.ends_with(records, "\r"), pc.binary_slice(records, 0, -1), records)
+        yield np.arange(first, first + closed), records, False
+    if len(held):
+        yield np.array([state.records - 1]), held, True

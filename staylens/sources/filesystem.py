@@ -40,10 +40,10 @@ def matching_names(spark: SparkSession, glob: str) -> list[str]:
     return [status.getPath().getName() for status in system.globStatus(location) or ()]
 
 
-def largest_file_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of the largest file directly inside a folder."""
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in and below a folder."""
     system, location = _locate(spark, path)
-    return max((status.getLen() for status in system.listStatus(location)), default=0)
+    return system.getContentSummary(location).getLength()
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -7,11 +7,14 @@ from datetime import date
 import pytest
 
 from staylens.session import small_frame
-from staylens.sources.csv_files import read_csv, read_csv_text, write_csv
+from staylens.sources.csv_files import OVERLONG, read_csv, read_csv_text, write_csv
+from staylens.sources.csv_records import read_records
 from staylens.sources.filesystem import MissingInput
 from tests.messy_tables import AWKWARD_TEXTS
 from tests.support import assert_rows, plan_of
 
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+
 QUOTES = ['"', '""', '\\"', '"\n"']
 BREAKS = ["\t", " ", "\n", "\n\nx\n", "x\r", "a b"]
 TEXTS = [*AWKWARD_TEXTS, *QUOTES, *BREAKS, "#x"]
@@ -27,11 +30,31 @@ def file(tmp_path):
     return write
 
 
-@pytest.fixture(params=[1 << 30, 0], ids=["one task", "many tasks"])
+@pytest.fixture(params=["1g", "512"], ids=["whole", "split"])
 def read_text(request, spark, settings):
     """Read as a small file is read, and as one so large that it has to be split."""
-    settings("spark.sql.files.maxPartitionBytes", "512")
-    return lambda path: read_csv_text(spark, path, single_task_bytes=request.param)
+    settings(SPLIT_BYTES, request.param)
+    return lambda path, **options: read_csv_text(spark, path, **options)
+
+
+def parse_by_character(content: str) -> list[list[str]]:
+    """An independent reader of the same grammar."""
+    records, fields, state, line_start = [], [""], "start", 0
+    for place, sign in enumerate(content + "\n"):
+        if state == "quoted":
+            state = "closed" if sign == '"' else state
+            fields[-1] += sign.strip('"')
+        elif sign == '"' and state != "bare":
+            fields[-1] += '"' * (state == "closed")
+            state = "quoted"
+        elif sign == ",":
+            fields, state = [*fields, ""], "start"
+        elif sign == "\n":
+            records += [fields] * (content[line_start:place] not in ("", "\r"))
+            fields, state, line_start = [""], "start", place + 1
+        elif content[place : place + 2] not in ("\r\n", "\r"):
+            fields[-1], state = fields[-1] + sign, "bare"
+    return records
 
 
 def test_any_text_survives_a_round_trip(spark, tmp_path, read_text):
@@ -58,7 +81,7 @@ def test_crlf_files_keep_the_line_breaks_inside_quotes(file, read_text):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_records_are_numbered_across_splits(spark, tmp_path, settings, line_end):
-    settings("spark.sql.files.maxPartitionBytes", "300")
+    settings(SPLIT_BYTES, "300")
     chance = random.Random(3)
     values = [chance.choice([*TEXTS, "spans,\nsplits\n" * 60]) for _ in range(150)]
     with open(tmp_path / "big.csv", "w", newline="", encoding="utf-8") as out:
@@ -69,17 +92,70 @@ def test_records_are_numbered_across_splits(spark, tmp_path, settings, line_end)
 
 
 def test_a_large_file_of_single_lines_is_split_without_a_shuffle(spark, file, settings):
-    settings("spark.sql.files.maxPartitionBytes", "256")
-    path = file("a,b\n" + '1,"$1,250.00"\n' * 200)
-    table = read_csv_text(spark, path, single_task_bytes=256)
+    settings(SPLIT_BYTES, "256")
+    table = read_csv_text(spark, file("a,b\n" + '1,"$1,250.00"\n' * 200), numbered=True)
     assert "Exchange" not in plan_of(table)
     assert table.rdd.getNumPartitions() > 5
-    assert_rows(table, [("1", "$1,250.00")] * 200)
-
-
-def test_a_stray_quote_stops_a_split_read_instead_of_merging_records(spark, file):
-    with pytest.raises(Exception, match="stray quote in record 1"):
-        read_csv_text(spark, file('a,b\n1,5" tv\n2,x\n3,7" tv\n'), numbered=True).collect()
+    assert_rows(table, [(index, "1", "$1,250.00") for index in range(200)])
+
+
+def test_only_records_that_cross_a_split_are_shuffled(spark, file, settings):
+    settings(SPLIT_BYTES, "2000")
+    records = read_records(spark, file("a,b\n" + '1,"x\ny\nz!"\n' * 1500))
+    assert "Exchange" not in plan_of(records.within_splits)
+    assert 0 < records.across_splits.count() < records.within_splits.rdd.getNumPartitions()
+    assert records.all().count() == 1501
+
+
+@pytest.mark.parametrize("split_bytes", ["1g", "6"])
+def test_mixed_line_ends_and_inner_quotes_lose_no_record(spark, file, settings, tmp_path, split_bytes):
+    settings(SPLIT_BYTES, split_bytes)
+    parts = {
+        'a,b\n1,5" tv\n2,x\n3,y\n': [("1", '5" tv'), ("2", "x"), ("3", "y")],
+        'a,b\r\n1,x\r\n2,y\n3,z\n4,"p\nq"\n': [("1", "x"), ("2", "y"), ("3", "z"), ("4", "p\nq")],
+        "a,b\r\n1,x\n2,y\n3,z\n": [("1", "x"), ("2", "y"), ("3", "z")],
+        'a,b\n1,$5.00\r\n2,"p\nq"\r\n': [("1", "$5.00"), ("2", "p\nq")],
+        "a,b\n1,x\n  \n2,y\n": [("1", "x"), ("  ", None), ("2", "y")],
+    }
+    for number, content in enumerate(parts):
+        file(content, f"parts/{number}.csv")
+    rows = [row for part in parts.values() for row in part]
+    assert_rows(read_csv_text(spark, f"{tmp_path}/parts"), rows)
+    numbered = read_csv_text(spark, f"{tmp_path}/parts", numbered=True)
+    assert_rows(numbered, [(index, *row) for index, row in enumerate(rows)])
+
+
+@pytest.mark.parametrize(("split_bytes", "batch_rows"), [("1g", "9999"), ("1500", "3"), ("170", "1")])
+def test_generated_files_read_alike_at_every_split_size(spark, file, settings, split_bytes, batch_rows):
+    settings(SPLIT_BYTES, split_bytes)
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    chance = random.Random(5)
+
+    def field() -> str:
+        quoted = chance.choices(['""', ",", "\n", "\r\n", "\r", "x", "é"], k=chance.choice([0, 2, 9]))
+        return chance.choice(["", " ", 'a"b', '5""', "c\rd", *[f'"{"".join(quoted)}"'] * 4])
+
+    ends = ["\n", "\r\n", "\n\n", "\r\n\r\n\n"]
+    records = [f"{field()},{field()},{field()}{chance.choice(ends)}" for _ in range(200)]
+    records[50] = '"' + "y" * 600 + "\n" * 400 + '",,\n'
+    content = "\na,b,c\r\n" + "".join(records) + "no,line,end"
+    expected = [(index, *row) for index, row in enumerate(parse_by_character(content)[1:])]
+    assert len(expected) == 201
+    assert_rows(read_csv_text(spark, file(content), numbered=True), expected)
+
+
+def test_a_record_with_too_many_fields_is_never_cut_silently(file, read_text):
+    path = file("a,b\n1,$1,250.00\n2,x\n")
+    with pytest.raises(Exception, match="record 0 of .* has too many fields"):
+        read_text(path).select("a").collect()
+    marked = read_text(path, keep_overlong=True).select("a", f"{OVERLONG}.fields")
+    assert_rows(marked, [("1", ["1", "$1", "250.00"]), ("2", None)])
+
+
+def test_text_that_only_spark_would_take_for_a_number_stays_text(spark, file):
+    path = file("flat,size\n1D,1e3\n2F,-2\n12d,0.5\n")
+    assert_rows(read_csv(spark, path), [("1D", 1000.0), ("2F", -2.0), ("12d", 0.5)])
+    assert_rows(read_csv(spark, path, {"flat": "double"}).select("flat"), [(None,)] * 3)
 
 
 def test_part_files_with_different_headers_are_refused(file, tmp_path, read_text):

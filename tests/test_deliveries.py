@@ -109,9 +109,9 @@ def test_odd_files(spark):
 
 
 def test_a_union_loses_no_column_to_name_clashes_or_its_width(spark):
-    files = files_of(spark, "a,A,file_id,common,rare\n1,2,3,4,5\n", "common\n6\n")
-    union = union_of_files(files, {"a": "bigint"}, max_columns=1).orderBy("file_id")
-    assert [(row.a, row.common, row.other_fields) for row in union.collect()] == [
-        (1, "4", {"A": "2", "file_id": "3", "rare": "5"}),
-        (None, "6", {}),
-    ]
+    wide = [f"extra{n:03}" for n in range(600)]
+    files = files_of(spark, "a,A,file_id\n1,2,3\n", f"{','.join(wide)}\n{','.join(wide).upper()}")
+    first, second = union_of_files(files, {"a": "bigint"}).orderBy("file_id").collect()
+    assert (first.a, first.extra599, first.other_fields) == (1, None, {"A": "2", "file_id": "3"})
+    assert [second[name] for name in wide] == [name.upper() for name in wide]
+    assert second.other_fields == {}
