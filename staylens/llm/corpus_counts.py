@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.arrays import bounds_of, owners_of, run_starts, value_counts
-from staylens.llm.runtime import Columns, arrow_schema, map_chunks, prepare, stored
+from staylens.llm.runtime import Columns, arrow_schema, map_chunks, stored
+from staylens.session import prepare_workers
 
 MIN_BLOCK_BYTES = 6 << 20
 
@@ -88,7 +89,7 @@ class CorpusCounter:
         self, docs: DataFrame, start: Callable[[pa.Table], Block], schema: str
     ) -> DataFrame:
         """The rows with which every block of ``docs`` finishes once it has its counts."""
-        prepare(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         requests, answers, results = map(arrow_schema, (_REQUESTS, _ANSWERS, schema))
 
         def ask(rows: pa.Table) -> pa.Table:

@@ -5,6 +5,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -19,11 +20,16 @@ def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     return reader.load(folder).select("path", "length")
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with its file system in front and nothing escaped, as ``list_files`` gives it."""
+    return unquote(filesystem.qualified(spark, path))
+
+
 def new_folder(spark: SparkSession, folder: str) -> str:
-    """Create a folder and return its URI. One that already holds something is refused."""
+    """Create a folder and return its full path. One that already holds something is refused."""
     if filesystem.has_entries(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
-    uri = filesystem.qualified(spark, folder)
+    uri = full_path(spark, folder)
     system, path = _locate(uri)
     system.create_dir(path)
     return uri
@@ -46,4 +52,4 @@ def create_file(uri: str) -> Iterator[pa.NativeFile]:
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(uri, safe="/:@")))

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylens.llm.arrays import bounds_of, from_binary, owners_of, row_sums, value_counts
-from staylens.llm.runtime import Columns, chunks, map_chunks, prepare, valid_text
+from staylens.llm.runtime import Columns, chunks, map_chunks, valid_text
 from staylens.llm.words import AT_NON_LETTERS, BLANK
-from staylens.session import small_frame
+from staylens.session import prepare_workers, small_frame
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
@@ -77,7 +77,7 @@ class LanguageIdentifier:
         return docs.filter(~self._nearest(docs.sparkSession)["rejected"])
 
     def _nearest(self, spark: SparkSession) -> Column:
-        prepare(spark)
+        prepare_workers(spark)
         model = spark.sparkContext.broadcast(self)
 
         @F.arrow_udf("lang_pred string, score double, rejected boolean, band int")

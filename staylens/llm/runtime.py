@@ -1,55 +1,23 @@
 """Running NumPy and Arrow code on executors, in batches of bounded size."""
 
-import io
-import weakref
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from importlib import resources
-from importlib.resources.abc import Traversable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from staylens.session import materialise, output_folder
-from staylens.sources import filesystem
+from staylens.session import materialise, prepare_workers
 
 CHUNK_BYTES = 1 << 20
 CHUNK_ROWS = 4096
 
 Columns = dict[str, object]
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_shipped = weakref.WeakSet()
-
-
-def prepare(spark: SparkSession) -> None:
-    """Make the library importable on executors, and keep Arrow batches of long texts small."""
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, str(8 << 20))
-    if spark.sparkContext in _shipped:
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for name, module in _modules(resources.files("staylens"), "staylens"):
-            archive.writestr(name, module.read_bytes())
-    path = f"{output_folder(spark)}.zip"
-    filesystem.write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(filesystem.qualified(spark, path))
-    _shipped.add(spark.sparkContext)
-
-
-def _modules(folder: Traversable, prefix: str) -> Iterator[tuple[str, Traversable]]:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            yield from _modules(entry, f"{prefix}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            yield f"{prefix}/{entry.name}", entry
 
 
 def stored(frame: DataFrame) -> DataFrame:
@@ -93,7 +61,7 @@ def map_chunks(
     column: str = "text",
 ) -> DataFrame:
     """Apply ``work`` to every chunk of rows. It returns the columns of ``schema`` by name."""
-    prepare(frame.sparkSession)
+    prepare_workers(frame.sparkSession)
     target = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from staylens.llm.arrays import value_counts
 from staylens.llm.bloom import broadcast_filter
 from staylens.llm.identifiers import HINT, Span, canonical, find_identifiers, is_card
-from staylens.llm.runtime import Columns, map_chunks, prepare, stored, valid_text
+from staylens.llm.runtime import Columns, map_chunks, stored, valid_text
 from staylens.llm.words import AT_PUNCTUATION, Words
+from staylens.session import prepare_workers
 
 TERM = "term"
 REMOVED = "[REMOVED]"
@@ -64,7 +65,7 @@ def _sanitised(
     docs: DataFrame, window_words: int = 8, max_disclosure: float = 0.9, min_contexts: int = 2
 ) -> DataFrame:
     """``row, text, spans``. Only rows that may hold an identifier are stored and shuffled."""
-    prepare(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("boolean")
     def has_hint(texts: pa.Array) -> pa.Array:

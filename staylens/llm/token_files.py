@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from staylens.llm import tokenizer
 from staylens.llm.files import create_file, list_files, new_folder, open_file
-from staylens.llm.runtime import arrow_schema, chunks, prepare, stored, valid_text
+from staylens.llm.runtime import arrow_schema, chunks, stored, valid_text
+from staylens.session import prepare_workers
 
 _ORDER = "file string, document long, doc_id long"
 _BLOCKS = "file string, first long, found long, last_end long, file_end long, ends array<long>"
@@ -45,7 +46,7 @@ def write_token_files(
     ordinary text, so a text cannot end its own document.
     """
     spark = docs.sparkSession
-    prepare(spark)
+    prepare_workers(spark)
     target, order = new_folder(spark, folder), arrow_schema(_ORDER)
     load = tokenizer.shared_tokenizer(spark, tokenizer_path, specials_as_text=True)
 
@@ -112,7 +113,7 @@ def count_tokens(
 def _search_blocks(files: DataFrame, layout: TokenFormat, block_tokens: int) -> DataFrame:
     """For each block in which documents end, the places in its file where they do."""
     spark, schema = files.sparkSession, arrow_schema(_BLOCKS)
-    prepare(spark)
+    prepare_workers(spark)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in chain.from_iterable(batch.to_pylist() for batch in batches):

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from staylens.llm.runtime import arrow_schema, prepare
+from staylens.llm.runtime import arrow_schema
+from staylens.session import prepare_workers
 
 Metric = Literal["inner_product", "euclidean"]
 
@@ -44,7 +45,7 @@ class ApproximationFile:
         """
         if not 1 <= cell_bits <= 8:
             raise ValueError("a cell number takes from 1 to 8 bits")
-        prepare(vectors.sparkSession)
+        prepare_workers(vectors.sparkSession)
         integral = isinstance(vectors.schema["embedding"].dataType.elementType, IntegralType)
         element_type, schema = "long" if integral else "double", arrow_schema(_BLOCKS)
 

@@ -24,8 +24,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm.files import create_file, list_files, new_folder, open_file
-from staylens.llm.runtime import arrow_schema, prepare, stored
+from staylens.llm.files import create_file, full_path, list_files, new_folder, open_file
+from staylens.llm.runtime import arrow_schema, stored
 from staylens.llm.warc_format import (
     RECORD_END,
     DamagedArchive,
@@ -34,7 +34,7 @@ from staylens.llm.warc_format import (
     read_block,
     read_header,
 )
-from staylens.sources import filesystem
+from staylens.session import prepare_workers
 
 INDEX_SUFFIX = ".idx"
 
@@ -65,7 +65,7 @@ def write_archives(
     The folder must be new or empty. Returns ``archive, records, bytes, error`` for each file.
     """
     spark, schema = pages.sparkSession, arrow_schema(_REPORT)
-    prepare(spark)
+    prepare_workers(spark)
     target = new_folder(spark, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -108,7 +108,7 @@ def normalise_archives(
     record. Returns ``archive, records, bytes, error`` for each archive. A damaged one keeps the
     whole records before the damage, and ``error`` says what was wrong; otherwise it is null.
     """
-    prepare(spark)
+    prepare_workers(spark)
     folder, schema = new_folder(spark, target), arrow_schema(_REPORT)
 
     def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,9 +135,9 @@ def read_records(
     order by one task.
     """
     spark = index.sparkSession
-    prepare(spark)
+    prepare_workers(spark)
     ddl = f"{_RECORDS}, payload binary" if with_payload else _RECORDS
-    uri, schema = filesystem.qualified(spark, folder), arrow_schema(ddl)
+    uri, schema = full_path(spark, folder), arrow_schema(ddl)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records, held = [], 0
