@@ -76,10 +76,13 @@ def score_documents(
         fitted = _fit(views, small_frame(spark, examples, _EXAMPLES), settings.max_features)
         return {key: fitted.get(key, _UNTRAINED) for key in product(range(len(targets)), VIEWS)}
 
+    # One of each group of copies is enough, or a large group would fill a whole quota.
+    unlabelled = views.select("doc_id", F.xxhash64("content").alias("copy")).join(known, "doc_id", "anti")
+    pool = stored(unlabelled.groupBy("copy").agg(F.min("doc_id").alias("doc_id")).drop("copy"))
     classifiers, labelled = fit(), len(examples)
     for _ in range(settings.rounds):
         taken = small_frame(spark, examples[labelled:], _EXAMPLES)
-        passed = _pseudo_labels(_log_odds(views, classifiers), known, taken, quotas, settings)
+        passed = _pseudo_labels(_log_odds(views, classifiers), pool, taken, quotas, settings)
         if not passed:
             break
         examples += passed
@@ -148,7 +151,7 @@ def _log_odds(views: DataFrame, classifiers: Classifiers) -> DataFrame:
 
 
 def _pseudo_labels(
-    odds: DataFrame, known: DataFrame, taken: DataFrame, quotas: DataFrame, settings: CoTraining
+    odds: DataFrame, pool: DataFrame, taken: DataFrame, quotas: DataFrame, settings: CoTraining
 ) -> list[tuple]:
     """As examples for the other view, the unlabelled documents that each view is surest of."""
     lessons = [
@@ -159,16 +162,12 @@ def _pseudo_labels(
         F.abs("log_odds").desc(), F.xxhash64("doc_id")
     )
     chosen = (
-        odds.filter(F.col("doc_id").isNotNull())
-        .join(known, "doc_id", "left_anti")
+        odds.join(pool, "doc_id", "left_semi")
         .select("doc_id", F.inline(F.array(*lessons)))
         .select("doc_id", "view", F.posexplode("odds").alias("target", "log_odds"))
         .filter(_probability(F.abs("log_odds")) >= settings.confidence)
         .join(F.broadcast(taken), ["doc_id", "target", "view"], "left_anti")
         .withColumn("label", (F.col("log_odds") > 0).cast("int"))
-        # Copies score alike. One of them is enough, or a large group would fill the whole quota.
-        .groupBy("target", "view", "label", "log_odds")
-        .agg(F.min("doc_id").alias("doc_id"))
         .withColumn("place", F.row_number().over(surest_first))
         .filter(F.col("place") <= settings.exchanged)
         .join(F.broadcast(quotas), ["target", "label"])
