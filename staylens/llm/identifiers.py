@@ -8,7 +8,7 @@ from typing import NamedTuple
 KINDS = ("email", "ip", "card", "phone")
 
 # Every identifier matches this, so texts that do not can be passed over in bulk.
-HINT = r"@[A-Za-z0-9-]|[0-9][ ().-]*[0-9][ ().-]*[0-9]"
+HINT = r"@[A-Za-z0-9-]+\.[A-Za-z0-9-]|[0-9](?:\.[0-9]+){3}|[0-9](?:[ ().-]*[0-9]){9}"
 
 _MAILBOX_SIGNS = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")

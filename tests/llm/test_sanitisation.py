@@ -8,13 +8,14 @@ import time
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from staylens.llm.identifiers import KINDS, find_identifiers
+from staylens.llm.identifiers import HINT, KINDS, find_identifiers
 from staylens.llm.queries import personal_data
 from staylens.llm.sanitisation import find_personal_data, sanitise
 from tests.llm.corpus import CLASHING, documents, prose, sample_rows, with_odd_rows
 from tests.support import assert_rows, data_dir
 
 CARD = "4111111111111111"
+PARTS = [*"a@@..+- (é1", "x@y.z", "256", "0001", "1.2.3", "+1 555 010", CARD]
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -39,10 +40,12 @@ def plain_matches(text: str) -> list[tuple]:
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
-@given(st.lists(st.sampled_from([*"a@@..+- (é1", "x@y.z", "256", "0001", "1.2.3", "+1 555 010", CARD])))
+@given(st.lists(st.sampled_from(PARTS)))
 @settings(deadline=None, database=None, max_examples=500)
 def test_identifiers_are_the_valid_matches_of_the_plain_patterns(parts):
-    assert find_identifiers("".join(parts)) == plain_matches("".join(parts))
+    text = "".join(parts)
+    assert find_identifiers(text) == plain_matches(text)
+    assert re.search(HINT, text) or not plain_matches(text)
 
 
 def test_long_runs_take_linear_time():
