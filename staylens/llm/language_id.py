@@ -23,6 +23,7 @@ _SHORTEST_JUDGED_BAND = 6
 _MIN_TEXTS_PER_BAND = 10
 _RARE_SHARE = 0.05
 _CLUSTERING_STEPS = 8
+_DRAWS = 1 << 52
 
 
 @dataclass(frozen=True)
@@ -118,13 +119,14 @@ def fit_language_identifier(
     and below ``share_of_mean`` of it. Texts of fewer than 32 trigrams are too short to judge: they
     are rejected only if they have nothing in common with any centroid.
     """
-    texts = labelled.select(F.col("lang").cast("string"), _text_with_letters().alias("text")).dropna()
-    sizes = dict(texts.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
-    if len(sizes) > MAX_LANGUAGES:
+    texts = labelled.select(F.col("lang").cast("string"), _text_with_letters().alias("text"))
+    texts = texts.dropna().withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(_DRAWS)) / _DRAWS)
+    census = texts.groupBy("lang").agg(F.count("*"), F.min("draw")).take(MAX_LANGUAGES + 1)
+    if len(census) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
-    languages = tuple(sorted(sizes))
-    idf = _inverse_document_frequencies(texts, sum(sizes.values()))
-    found = _centroids(_sample(texts, sizes, sample_per_language), idf, centroids_per_language)
+    languages = tuple(sorted(row.lang for row in census))
+    idf = _inverse_document_frequencies(texts, sum(size for _, size, _ in census))
+    found = _centroids(_sample(texts, census, sample_per_language), idf, centroids_per_language)
     model = LanguageIdentifier(
         languages,
         idf,
@@ -174,16 +176,14 @@ def _inverse_document_frequencies(texts: DataFrame, total: int) -> np.ndarray:
     return (1 - np.log((shares + _RARE_SHARE) / (1 + _RARE_SHARE))).astype(np.float32)
 
 
-def _sample(texts: DataFrame, sizes: dict[str, int], wanted: int) -> DataFrame:
+def _sample(texts: DataFrame, census: list[tuple[str, int, float]], wanted: int) -> DataFrame:
     """At most ``wanted`` distinct texts per language, thinned out before any is shuffled."""
-    rates = [(name, (2 * wanted + 100) / size) for name, size in sizes.items()]
-    rates = small_frame(texts.sparkSession, rates, "lang string, rate double")
-    drawn = texts.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(1 << 52)) / (1 << 52))
     # Counting from the lowest draw gives a sample even to a language of few, much copied texts.
-    limits = drawn.groupBy("lang").agg(F.min("draw").alias("lowest")).join(F.broadcast(rates), "lang")
+    limits = [(name, lowest + (2 * wanted + 100) / size) for name, size, lowest in census]
+    limits = small_frame(texts.sparkSession, limits, "lang string, highest double")
     return (
-        drawn.join(F.broadcast(limits), "lang")
-        .filter("draw <= lowest + rate")
+        texts.join(F.broadcast(limits), "lang")
+        .filter("draw <= highest")
         .select("lang", "draw", "text")
         .distinct()
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
