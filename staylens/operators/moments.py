@@ -1,13 +1,14 @@
-"""Means, cross-products and correlations of numeric columns, from one distributed pass."""
+"""Means, cross-products and correlations of numeric columns, from two distributed passes."""
 
 import itertools
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from staylens.functions.evaluation import constant
 from staylens.schemas import named
 from staylens.session import small_frame
 
@@ -35,17 +36,20 @@ class Moments:
 
 def moments(frame: DataFrame, columns: Sequence[str]) -> Moments:
     """The moments of ``columns``, which must hold no null or NaN."""
-    origin = _typical_values(frame, columns)
-    return _from_row(frame.agg(*_aggregates(origin)).first(), origin)
+    (means,) = frame.agg(_means(columns)).first()
+    sums = frame.agg(*_aggregates(columns, constant(means, "array<double>"))).first()
+    return _from_row(sums, columns, means)
 
 
 def moments_by(
     frame: DataFrame, columns: Sequence[str], key: str, values: Sequence[str]
 ) -> dict[str, Moments]:
     """The moments for each of the given values of ``key`` that has rows."""
-    origin = _typical_values(frame, columns)
-    groups = frame.where(F.col(key).isin(*values)).groupBy(key).agg(*_aggregates(origin))
-    return {row[key]: _from_row(row, origin) for row in groups.collect()}
+    groups = frame.where(F.col(key).isin(*values)).groupBy(key)
+    means = dict(groups.agg(_means(columns)).collect())
+    own = constant(means, "map<string, array<double>>")[F.col(key)]
+    sums = groups.agg(*_aggregates(columns, own)).collect()
+    return {row[key]: _from_row(row, columns, means[row[key]]) for row in sums}
 
 
 def pearson(x: Column | str, y: Column | str) -> Column:
@@ -86,18 +90,17 @@ def symmetric_matrix(upper: Sequence[float], size: int) -> np.ndarray:
     return matrix + np.triu(matrix, 1).T
 
 
-def _typical_values(frame: DataFrame, columns: Sequence[str]) -> dict[str, float]:
-    """A point near the data to measure from. Any point gives the same moments in exact arithmetic.
+def _means(columns: Sequence[str]) -> Column:
+    return F.array(*[F.avg(named(name).cast("double")) for name in columns])
+
+
+def _aggregates(columns: Sequence[str], means: Column) -> list[Column]:
+    """Sums of the deviations from the means, and of their products.
 
     Sums of raw products would lose their precision to a large mean. Spark's own covariance avoids
     that, but needs so many buffers for a whole matrix that it falls out of code generation.
     """
-    first_rows = frame.select(*map(named, columns)).take(101) or [[0] * len(columns)]
-    return dict(zip(columns, np.median(np.array(first_rows, float), axis=0).tolist(), strict=True))
-
-
-def _aggregates(origin: Mapping[str, float]) -> list[Column]:
-    offsets = [named(name) - value for name, value in origin.items()]
+    offsets = [named(name) - means[i] for i, name in enumerate(columns)]
     products = [a * b for a, b in itertools.combinations_with_replacement(offsets, 2)]
     return [
         F.count("*").alias("n"),
@@ -107,11 +110,12 @@ def _aggregates(origin: Mapping[str, float]) -> list[Column]:
     ]
 
 
-def _from_row(row: Row, origin: Mapping[str, float]) -> Moments:
-    n, size = row["n"], len(origin)
+def _from_row(row: Row, columns: Sequence[str], means: Sequence[float]) -> Moments:
+    """The sums of the deviations correct what rounding left in the means."""
+    n, size = row["n"], len(columns)
     if n == 0:
-        return Moments(tuple(origin), 0, np.zeros(size), np.zeros((size, size)))
+        return Moments(tuple(columns), 0, np.zeros(size), np.zeros((size, size)))
     sums = np.array(row["sums"])
     scatter = symmetric_matrix(row["products"], size) - np.outer(sums, sums) / n
     scatter *= np.outer(row["varies"], row["varies"])
-    return Moments(tuple(origin), n, list(origin.values()) + sums / n, scatter)
+    return Moments(tuple(columns), n, means + sums / n, scatter)

@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 
+from staylens.operators.moments import moments_by
 from staylens.operators.regression import fit_huber
 from staylens.plans import statistics as plans
 from staylens.reports.statistics import TARGETS, Regressions
@@ -151,9 +152,21 @@ def test_the_analysis_job_agrees_with_numpy_and_stores_every_part(filled, tmp_pa
         expected += [("r2", target, target, float(1 - np.var(y - x @ estimates) / np.var(y)))]
     assert_rows(plans.analyse_listings(filled.spark, filled.folder, str(tmp_path)), expected)
 
-    sizes = {"coefficients": 18, "fit": 2, "residuals": 2, "preview": 6, "correlations": 81}
-    for part, size in sizes.items():
-        assert filled.spark.read.parquet(f"{tmp_path}/analysis/analysis_{part}").count() == size
+    def stored(part: str):
+        return filled.spark.read.parquet(f"{tmp_path}/analysis/analysis_{part}")
+
+    def of(kind: str) -> list[tuple]:
+        return [row[1:] for row in expected if row[0] == kind]
+
+    assert_rows(stored("coefficients").select("target", "term", "estimate"), of("estimate"))
+    assert_rows(stored("fit").select("target", "r2"), [row[1:] for row in of("r2")])
+    assert_rows(stored("correlations"), of("correlation"), tolerance=0.005)
+    fives = [np.quantile(residuals_of(filled, t), np.linspace(0, 1, 5)).tolist() for t in TARGETS]
+    assert_rows(stored("residuals"), [(target, *five) for target, five in zip(TARGETS, fives)])
+    first = f"""SELECT {", ".join(MEASURES)} FROM listing_rows
+                WHERE COLUMNS(* EXCLUDE (amount)) IS NOT NULL
+                ORDER BY id, {", ".join(MEASURES)} LIMIT 6"""
+    assert_rows(stored("preview").select(*MEASURES), ask(filled, first))
 
 
 def test_exact_residual_summary(filled):
@@ -185,6 +198,17 @@ def test_markets_are_fitted_alone_and_keep_rows_with_other_gaps(filled):
     assert_rows(plans.regression_by_market(filled.spark, filled.folder), expected)
 
 
+@pytest.mark.parametrize("step", [1, -1], ids=["outliers last", "outliers first"])
+def test_one_market_cannot_disturb_the_moments_of_another(spark, step):
+    near = np.random.default_rng(0).integers(1, 30, (2000, 2))
+    far = near[:60] + [2**31 - 31, 0]
+    rows = [("near", *row) for row in near.tolist()] + [("far", *row) for row in far.tolist()]
+    frame = small_frame(spark, rows[::step], "market string, x bigint, y bigint")
+    found = moments_by(frame, ["x", "y"], "market", ["near", "far"])
+    for market, own in (("near", near), ("far", near[:60])):
+        assert found[market].scatter == pytest.approx(np.cov(own.T) * (len(own) - 1), rel=1e-9)
+
+
 def test_robust_regression_reaches_the_least_huber_loss(filled):
     terms, x, y = design(measures_of(filled), "number_of_reviews")
     result = plans.robust_review_regression(filled.spark, filled.folder)
