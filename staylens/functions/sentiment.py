@@ -6,8 +6,9 @@ capitals and degree words before it push it away from zero or towards it, negati
 a "but" shifts weight to what follows. The sum is stressed by punctuation and squeezed into -1..1.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -88,9 +89,14 @@ class _Spot:
         return F.when(self.index < but, BEFORE_BUT).when(self.index > but, AFTER_BUT).otherwise(1.0)
 
 
-def compound_score(text: Column, lookup: Lookup, special_cases: bool = False) -> Column:
-    """The text's sentiment from -1 to 1, rounded to four places; 0 for null or empty text."""
-    rule = _valence_with_special_cases if special_cases else _valence
+def compound_score(
+    text: Column, lookup: Lookup, idioms: Mapping[str, float] | None = None
+) -> Column:
+    """The text's sentiment from -1 to 1, rounded to four places; 0 for null or empty text.
+
+    With ``idioms`` the special cases apply, and without them the basic rules alone.
+    """
+    rule = _valence if idioms is None else partial(_valence_with_special_cases, idioms=idioms)
 
     def total(parsed: Column) -> Column:
         def weigh(entry: Column, index: Column) -> Column:
@@ -129,7 +135,7 @@ def _valence(spot: _Spot) -> Column:
     return value
 
 
-def _valence_with_special_cases(spot: _Spot) -> Column:
+def _valence_with_special_cases(spot: _Spot, idioms: Mapping[str, float]) -> Column:
     """The full rule set, in which each of the three earlier words acts in turn.
 
     Beyond the basic rules: a degree word in capitals is stronger, any "n't" negates, "never so"
@@ -155,9 +161,9 @@ def _valence_with_special_cases(spot: _Spot) -> Column:
             factor, F.lit(1.0)
         )
 
-    idioms = constant(IDIOMS, "map<string, double>")
+    valences = constant(dict(idioms), "map<string, double>")
     spans = ((0, 2), (0, 1), (-1, 0), (-2, 0), (-2, -1), (-3, -1), (-3, -2))
-    value = F.coalesce(*[idioms[spot.phrase(*span)] for span in spans], value)
+    value = F.coalesce(*[valences[spot.phrase(*span)] for span in spans], value)
 
     softened = F.coalesce(spot.word(-2).isin("at", "very"), F.lit(False))
     least = F.when((spot.word(-1) == "least") & ~softened, NEGATION_FACTOR).otherwise(1.0)

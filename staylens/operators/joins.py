@@ -1,7 +1,7 @@
 """Joins from facts to listings that stay balanced when one listing holds a third of the facts.
 
-Listings grow with the data, so none of these joins forces them to be broadcast. Spark does that
-by itself while they are under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles beyond it.
+Listings grow with the data, so they are broadcast only while they are under
+``spark.sql.autoBroadcastJoinThreshold`` and are shuffled beyond it.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.operators.weeks import pack_weeks, unpack_weeks
+from staylens.session import reads_at_most, setting_bytes
 
 
 def daily_totals(
@@ -44,7 +45,7 @@ def lookup_join(facts: DataFrame, dimension: DataFrame, key: str, how: str = "in
     and meet a broadcast of just those keys' rows. Only the evenly spread rest is shuffled.
     """
     if _fits_broadcast(dimension):
-        return facts.join(dimension, key, how)
+        return facts.join(F.broadcast(dimension), key, how)
     is_hot = F.col(key).isin(hot_keys(facts, key)) | F.col(key).isNull()
     hot = facts.where(is_hot).join(F.broadcast(dimension.where(is_hot)), key, how)
     return hot.unionByName(facts.where(~is_hot).join(dimension, key, how))
@@ -62,6 +63,6 @@ def hot_keys(frame: DataFrame, key: str, limit: int = 2_000) -> list:
 
 
 def _fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's own size estimate is within the session's broadcast threshold."""
-    threshold = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    """Whether all files behind the frame are within the session's broadcast threshold."""
+    threshold = setting_bytes(frame.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    return reads_at_most(frame, threshold)

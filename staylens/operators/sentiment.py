@@ -1,13 +1,23 @@
 """Score a table of texts against a lexicon table and a table of modifier words."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.evaluation import constant
-from staylens.functions.sentiment import Lookup, candidate_words, compound_score, sentiment_label
+from staylens.functions.sentiment import (
+    IDIOMS,
+    Lookup,
+    candidate_words,
+    compound_score,
+    sentiment_label,
+)
 from staylens.operators.conform import union_sources
 from staylens.operators.joins import lookup_join
 from staylens.operators.snapshots import latest_by
+from staylens.schemas import named
+from staylens.session import materialise
 
 # A vocabulary up to this size, a few megabytes, travels to the executors inside the query plan.
 INLINE_WORDS = 50_000
@@ -21,12 +31,21 @@ def lexicon_valences(lexicon: DataFrame) -> DataFrame:
     return latest_by(lexicon, "token", order="line_no").select("token", "valence")
 
 
+def idiom_valences(idioms: DataFrame, limit: int = 10_000) -> dict[str, float]:
+    """A table of ``phrase, valence`` as the mapping that a scorer takes."""
+    phrases = idioms.select("phrase", "valence").take(limit + 1)
+    if len(phrases) > limit:
+        raise ValueError(f"more than {limit} idioms")
+    return dict(phrases)
+
+
 class SentimentScorer:
     """Adds the ``compound`` score and its label ``sentiments`` to rows of text.
 
     With a vocabulary of ordinary size, scoring is a projection: the texts are never shuffled and
     no key can be hot. A vocabulary beyond ``inline_words`` is joined to the texts' words instead,
-    with the same result.
+    with the same result. ``idioms`` maps set phrases to their valence and counts only with
+    ``special_cases``.
     """
 
     def __init__(
@@ -35,11 +54,12 @@ class SentimentScorer:
         modifiers: DataFrame,
         *,
         special_cases: bool = False,
+        idioms: Mapping[str, float] = IDIOMS,
         inline_words: int = INLINE_WORDS,
     ) -> None:
         valence, kind = F.max_by("valence", "line_no"), F.max("kind")
         entry = F.struct(valence.alias("valence"), kind.alias("kind"))
-        self._special_cases = special_cases
+        self._idioms = idioms if special_cases else None
         self._vocabulary = (
             union_sources([lexicon, modifiers]).groupBy("token").agg(entry.alias("entry"))
         )
@@ -50,7 +70,7 @@ class SentimentScorer:
         if self._inline_lookup:
             scored = rows.withColumn("compound", self._inline_score(text_column))
         else:
-            scored = self._score_by_join(rows, F.col(text_column))
+            scored = self._score_by_join(rows, text_column)
         return scored.withColumn("sentiments", sentiment_label(F.col("compound")))
 
     def label(self, rows: DataFrame, text_column: str = "comments") -> DataFrame:
@@ -61,23 +81,29 @@ class SentimentScorer:
         """The score of a column. It is a large expression, so a stream's batches share it."""
         if text_column not in self._expressions:
             self._expressions[text_column] = compound_score(
-                F.col(text_column), self._inline_lookup, self._special_cases
+                named(text_column), self._inline_lookup, self._idioms
             )
         return self._expressions[text_column]
 
-    def _score_by_join(self, rows: DataFrame, text: Column) -> DataFrame:
-        """Give each distinct text a map of just its own words' entries, and look words up there."""
-        keyed = rows.withColumn("text_key", F.sha2(text, 256))
-        entries = (
+    def _score_by_join(self, rows: DataFrame, text_column: str) -> DataFrame:
+        """Give each distinct text a map of just its own words' entries, and look words up there.
+
+        The rows are stored once, wrapped so that none of their names can clash with those here.
+        """
+        text_key = F.sha2(named(text_column), 256).alias("text_key")
+        keyed = materialise(rows.select(F.struct("*").alias("row"), text_key))
+        text = F.col("row")[text_column]
+        entries = materialise(
             keyed.select("text_key", F.explode(candidate_words(text)).alias("token"))
             .distinct()
             .join(self._vocabulary, "token")
             .groupBy("text_key")
-            .agg(F.map_from_entries(F.collect_list(F.struct("token", "entry"))).alias("text_words"))
+            .agg(F.map_from_entries(F.collect_list(F.struct("token", "entry"))).alias("words"))
         )
-        compound = compound_score(text, lambda word: F.col("text_words")[word], self._special_cases)
+        compound = compound_score(text, lambda word: F.col("words")[word], self._idioms)
         joined = lookup_join(keyed, entries, "text_key", "left")
-        return joined.select(*rows.columns, compound.alias("compound"))
+        kept = [F.col("row")[name].alias(name) for name in rows.columns if name != "compound"]
+        return joined.select(*kept, compound.alias("compound"))
 
 
 def _inline_lookup(vocabulary: DataFrame, max_words: int) -> Lookup | None:

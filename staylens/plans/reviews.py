@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staylens.operators.sentiment import SentimentScorer, idiom_valences
 from staylens.reports import reviews
 from staylens.session import spread
 from staylens.sources.raw import RawTables
@@ -17,6 +18,16 @@ def score_sentiment_special_cases(spark: SparkSession, data_dir: str) -> DataFra
     return _scores(RawTables(spark, data_dir), special_cases=True)
 
 
+def score_colloquial_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loosely written reviews under the full rules, with the set phrases of an idiom table."""
+    raw = RawTables(spark, data_dir)
+    word_lists = raw["sentiment_lexicon"], raw["sentiment_modifiers"]
+    idioms = idiom_valences(raw["sentiment_idioms"])
+    texts = spread(raw["colloquial_reviews"].select("id", "scraped_at", "comments"))
+    scored = SentimentScorer(*word_lists, special_cases=True, idioms=idioms).score(texts)
+    return scored.drop("comments")
+
+
 def evaluate_sentiment_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lexicon scorer's labels against the readers' labels."""
     raw = RawTables(spark, data_dir)

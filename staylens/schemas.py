@@ -70,6 +70,7 @@ RAW_TABLES: Mapping[str, Schema] = {
     "listings": {**LISTING, "name": "string", "description": "string", **SCRAPE},
     "calendar_nights": {**CALENDAR, "date": "string", **SCRAPE},
     "reviews": {**REVIEW, **SCRAPE},
+    "colloquial_reviews": {**REVIEW, **SCRAPE},
     "labelled_reviews": LABELLED_REVIEW,
     "csv_files": {
         "file_id": "bigint",
@@ -81,6 +82,7 @@ RAW_TABLES: Mapping[str, Schema] = {
     "weather_seattle": {"date": "string", "tmax": "double", "tmin": "double"},
     "sentiment_lexicon": {"line_no": "bigint", "token": "string", "valence": "double"},
     "sentiment_modifiers": {"token": "string", "kind": "string"},
+    "sentiment_idioms": {"phrase": "string", "valence": "double"},
 }
 
 

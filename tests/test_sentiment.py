@@ -7,8 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from staylens.functions.sentiment import sentiment_label
-from staylens.operators.sentiment import SentimentScorer
-from staylens.plans.reviews import score_review_sentiment, score_sentiment_special_cases
+from staylens.operators.sentiment import SentimentScorer, idiom_valences
+from staylens.plans.reviews import (
+    score_colloquial_reviews,
+    score_review_sentiment,
+    score_sentiment_special_cases,
+)
 from staylens.session import small_frame
 from staylens.sources.lexicon_files import read_lexicon, read_modifiers
 from tests.support import assert_rows, plan_of, rows_of
@@ -64,7 +68,15 @@ SPECIAL_CASES = {
     "kind of host": 0,
     "kind of good": 2 - 0.293 * 0.95,
     "sort of bad": -2.5 + 0.293 * 0.95,
+    "just enough good": 2 - 0.293 * 0.95,
+    "very least good": 2 + 0.293 * 0.95,
     "it was the bomb": 3,
+    "the shit good": 3,
+    "bad ass": 1.5,
+    "yeah right good": -2,
+    "cut the mustard bad": 2,
+    "kiss of death good": -1.5,
+    "hand to mouth good": -2,
     "it was no bomb": -2.2,
 }
 
@@ -125,6 +137,23 @@ def test_a_vocabulary_too_large_to_inline_gives_the_same_scores(messy, no_broadc
     assert_rows(joined, rows_of(messy.scorer(special_cases).score(reviews)))
 
 
+@pytest.mark.parametrize("inline_words", [3, 999])
+def test_any_column_name_survives_at_any_lexicon_size(spark, word_lists, inline_words):
+    extras = dict.fromkeys(["src.channel", "text_key", "row", "a`b"], F.lit("web"))
+    rows = texts(spark, ["good"]).withColumns(extras)
+    labelled = SentimentScorer(*word_lists, inline_words=inline_words).label(rows)
+    assert labelled.columns == [*rows.columns, "sentiments"]
+    assert_rows(labelled, [("good", *["web"] * 4, "positive")])
+
+
+def test_idioms_can_come_from_a_table(spark, word_lists, sample):
+    idioms = small_frame(spark, [("good grief", -3.0)], "phrase string, valence double")
+    scorer = SentimentScorer(*word_lists, special_cases=True, idioms=idiom_valences(idioms))
+    assert_scores(spark, scorer, {"good grief": -3, "it was the bomb": -2.2})
+    scores = score_colloquial_reviews(spark, sample.folder).where("abs(compound) <= 1")
+    assert scores.count() == sample["colloquial_reviews"].count()
+
+
 def test_special_cases_score_every_review_and_change_few_labels(sample):
     basic = rows_of(score_review_sentiment(sample.spark, sample.folder).drop("compound"))
     full = rows_of(score_sentiment_special_cases(sample.spark, sample.folder).drop("compound"))
