@@ -1,41 +1,40 @@
 """Tables that take in one delivery at a time instead of being rebuilt.
 
-Deliveries may come in any order and more than once, and a stop during a merge loses nothing.
+Deliveries may come in any order and more than once, and a stop during a merge loses nothing. A
+merge writes only its own rows. Call ``log.compact()`` now and then to keep reads cheap.
 """
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.functions.measures import month_of
 from staylens.functions.parsing import parse_money
 from staylens.operators.conform import missing_to_null
-from staylens.operators.snapshots import NIGHT, latest_by, observations
+from staylens.operators.snapshots import NIGHT, is_booked, latest_by, observations, scrape_stamp
 from staylens.reports import marts
 from staylens.schemas import BOOKED, FREE, LISTING, NEIGHBOURHOOD
-from staylens.session import cached
-from staylens.sources.merge_table import MergeTable
+from staylens.sources.delivery_log import DeliveryLog
 
 
 class CurrentListings:
-    """One row per listing id, from its latest scrape. ``buckets`` is fixed for a table's life."""
+    """One row per listing id, from its latest scrape."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 8) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         schema = {**LISTING, "scraped_at": "timestamp"}
-        self._table = MergeTable(spark, path, schema, ["id"], F.pmod(F.xxhash64("id"), buckets))
+        self.log = DeliveryLog(spark, path, schema, partial(latest_by, key="id"))
 
     def merge(self, listings: DataFrame) -> None:
         """Insert new ids, and overwrite a known id only by a later scrape, nulls included."""
-        delivery = missing_to_null(listings.select(*self._table.schema), LISTING)
-        self._table.merge(delivery, lambda stored, new: latest_by(stored.unionByName(new), "id"))
+        latest = latest_by(listings.select(*self.log.schema), "id")
+        self.log.append(missing_to_null(latest, LISTING))
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self.log.read()
 
 
 class CurrentCalendar:
-    """One row per listing and night, partitioned by the night's month."""
+    """One row per listing and night."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = {
@@ -45,55 +44,72 @@ class CurrentCalendar:
             "amount": "double",
             "scraped_at": "timestamp",
         }
-        self._table = MergeTable(spark, path, schema, NIGHT, month_of("date"))
+        self.log = DeliveryLog(spark, path, schema, _winning_rows)
 
     def merge(self, calendar: DataFrame) -> None:
         """The latest scrape wins; of rows scraped together a booked one, then the dearest."""
         priced = observations(calendar).withColumn("amount", parse_money(F.col("price")))
-        self._table.merge(priced.select(*self._table.schema), _winning_rows)
+        self.log.append(_winning_rows(priced))
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self.log.read()
 
 
 class NeighbourhoodBookings:
-    """The mart of booked nights per neighbourhood and day, partitioned by day."""
+    """The mart of booked nights per neighbourhood and day."""
 
-    _KEYS: Sequence[str] = (NEIGHBOURHOOD, "date")
+    _KEYS = (NEIGHBOURHOOD, "date")
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = {
             NEIGHBOURHOOD: "string",
             "date": "date",
             "c_neighborhood": "bigint",
-            "last_change": "struct<delivery: string, added: bigint>",
+            "delivery": "string",
+            "added": "bigint",
         }
-        day = F.col("date")
-        self._table = MergeTable(spark, path, schema, self._KEYS, day, tiny_partitions=True)
+        self.log = DeliveryLog(spark, path, schema, self._newest)
 
     def add(self, delivery: str, calendar: DataFrame, listings: DataFrame) -> None:
-        """Count a delivery of conformed calendar rows in, unless one of that name already is."""
-        change = F.struct(F.lit(delivery).alias("delivery"), F.col("c_neighborhood").alias("added"))
-        counts = marts.booked_by_neighbourhood(calendar, listings).withColumn("change", change)
-        with cached(counts):
-            self._table.merge(counts, self._add_up, delivery)
+        """Count a delivery of conformed calendar rows in, unless one of that name already is.
+
+        Only the neighbourhood-days that it adds to are written again.
+        """
+        added = marts.booked_by_neighbourhood(calendar, listings).toDF(*self._KEYS, "added")
+        total = F.zeroifnull(F.max("c_neighborhood")) + F.sum("added")
+        changed = (
+            self.log.unresolved()
+            .drop("added")
+            .unionByName(added, allowMissingColumns=True)
+            .groupBy(*self._KEYS)
+            .agg(total.alias("c_neighborhood"), F.sum("added").alias("added"))
+            .where(F.col("added").isNotNull())
+        )
+        self.log.append(changed.withColumn("delivery", F.lit(delivery)), delivery)
 
     def read(self, delivery: str) -> DataFrame:
         """The mart, with what the most recent delivery, named here, ``added`` to each row."""
-        change = F.col("last_change")
-        added = F.when(change["delivery"] == delivery, change["added"]).otherwise(0)
-        return self._table.read().select(*self._KEYS, "c_neighborhood", added.alias("added"))
-
-    def _add_up(self, stored: DataFrame, counts: DataFrame) -> DataFrame:
-        both = stored.unionByName(counts, allowMissingColumns=True)
-        return both.groupBy(*self._KEYS).agg(
-            F.sum("c_neighborhood").alias("c_neighborhood"),
-            F.coalesce(F.max("change"), F.max("last_change")).alias("last_change"),
+        added = F.when(F.col("delivery") == delivery, F.col("added")).otherwise(0)
+        return self.log.read().select(*self._KEYS, "c_neighborhood", added.alias("added"))
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        """Counts only grow, so a row's newest version is its largest."""
+        newest = F.max(F.struct("c_neighborhood", "delivery", "added")).alias("newest")
+        return versions.groupBy(*self._KEYS).agg(newest).select(*self._KEYS, "newest.*")
+
+
+def _winning_rows(rows: DataFrame) -> DataFrame:
+    """Two hash aggregates. One over a struct of stamp and amount would sort every row."""
+    stamp = F.col("stamp")
+    return (
+        rows.groupBy(*NIGHT, scrape_stamp().alias("stamp"))
+        .agg(F.max("amount").alias("amount"))
+        .groupBy(*NIGHT)
+        .agg(F.max(stamp).alias("stamp"), F.max_by("amount", stamp).alias("amount"))
+        .select(
+            *NIGHT,
+            F.when(is_booked(stamp), BOOKED).otherwise(FREE).alias("available"),
+            "amount",
+            F.timestamp_micros(F.shiftright(stamp, 1)).alias("scraped_at"),
         )
-
-
-def _winning_rows(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    rank = F.struct("scraped_at", (F.col("available") == BOOKED).alias("booked"), "amount")
-    winners = stored.unionByName(delivered).groupBy(*NIGHT).agg(F.max(rank).alias("winner"))
-    available = F.when(F.col("winner.booked"), BOOKED).otherwise(FREE).alias("available")
-    return winners.select(*NIGHT, available, "winner.amount", "winner.scraped_at")
+    )

@@ -18,6 +18,13 @@ _PART = "part"
 _STAGED_MARKER = "_DELIVERY-"
 
 
+def checked_delivery(name: str | None) -> str:
+    """The name of a delivery, or a new one if it has none."""
+    if name is not None and not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name):
+        raise ValueError(f"a delivery name must be usable as a file name: {name!r}")
+    return name or uuid.uuid4().hex
+
+
 @dataclass(frozen=True)
 class MergeTable:
     """A table with one row per ``keys``, partitioned by an expression over those keys.
@@ -30,8 +37,8 @@ class MergeTable:
       overwrite, readers take them from here and the next merge publishes them again;
     - ``<path>/applied`` holds an empty marker file for each delivery that is in the table.
 
-    Set ``tiny_partitions`` for a table of so many small partitions that creating their files,
-    not writing their rows, is the work to share out. One job at a time may write to a table.
+    That suits a mart, whose partitions stay small. A table that grows with the data belongs in a
+    ``DeliveryLog``. One job at a time may write to a table.
     """
 
     spark: SparkSession
@@ -39,7 +46,6 @@ class MergeTable:
     schema: Schema
     keys: Sequence[str]
     partition: Column
-    tiny_partitions: bool = False
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The current rows, of the whole table or of some partitions only."""
@@ -61,13 +67,11 @@ class MergeTable:
         A named ``delivery`` is applied at most once, which makes it safe to replay a merge that
         adds up counts. A merge that picks a winner per key needs no name.
         """
-        if delivery is not None and not re.fullmatch(r"[A-Za-z0-9][\w.-]*", delivery):
-            raise ValueError(f"a delivery name must be usable as a file name: {delivery!r}")
+        delivery = checked_delivery(delivery)
         if interrupted := self._interrupted_delivery():
             self._publish(self._scan("staged"), interrupted)
-        if delivery and self._is_applied(delivery):
+        if self._is_applied(delivery):
             return
-        delivery = delivery or uuid.uuid4().hex
         if self._is_new():
             # Nothing can be lost yet, and a static overwrite clears what a failed attempt left.
             self._publish(self._with_part(combine(self.read(), changes)), delivery, "static")
@@ -83,12 +87,8 @@ class MergeTable:
         self.merge(rows, lambda stored, new: stored.join(new, keys, "anti").unionByName(new))
 
     def _publish(self, rows: DataFrame, delivery: str, overwrite: str = "dynamic") -> None:
-        if self.tiny_partitions:
-            arranged = rows.repartition(self.spark.sparkContext.defaultParallelism, _PART)
-        else:
-            # Splits a large partition over many tasks and gives small ones a task together.
-            arranged = rows.hint("rebalance", _PART)
-        arranged.write.option("partitionOverwriteMode", overwrite).parquet(
+        # Splits a large partition over many tasks and gives small ones a task together.
+        rows.hint("rebalance", _PART).write.option("partitionOverwriteMode", overwrite).parquet(
             f"{self.path}/rows", mode="overwrite", partitionBy=_PART
         )
         filesystem.touch(self.spark, f"{self.path}/applied/{delivery}")

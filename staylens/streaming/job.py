@@ -48,13 +48,17 @@ def add_up_batches(
     hot listing before a join and is planned adaptively. A batch that is replayed after a stop has
     the same number, and the table skips it.
     """
-    sums = [F.sum(name).alias(name) for name in table.schema if name not in table.keys]
+    return stream.writeStream.foreachBatch(
+        lambda batch, number: add_totals(table, totals_of(batch), number)
+    )
+
 
-    def add_up(stored: DataFrame, totals: DataFrame) -> DataFrame:
-        return stored.unionByName(totals).groupBy(*table.keys).agg(*sums)
+def add_totals(table: MergeTable, totals: DataFrame, batch_number: int) -> None:
+    """Add one batch's totals to the table's, unless they are in it already."""
+    sums = [F.sum(name).alias(name) for name in table.schema if name not in table.keys]
 
-    def store(batch: DataFrame, number: int) -> None:
-        with cached(totals_of(batch)) as totals:
-            table.merge(totals, add_up, delivery=f"batch-{number}")
+    def add_up(stored: DataFrame, added: DataFrame) -> DataFrame:
+        return stored.unionByName(added).groupBy(*table.keys).agg(*sums)
 
-    return stream.writeStream.foreachBatch(store)
+    with cached(totals):
+        table.merge(totals, add_up, delivery=f"batch-{batch_number}")

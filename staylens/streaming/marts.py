@@ -18,13 +18,13 @@ from staylens.operators.snapshots import (
     observations,
     scrape_stamp,
 )
-from staylens.operators.weeks import pack_weeks, unpack_weeks
 from staylens.reports.marts import asking_price_totals
-from staylens.reports.occupancy import night_counts, occupancy
+from staylens.reports.occupancy import occupancy
 from staylens.reports.reviews import label_counts
 from staylens.session import cached
+from staylens.sources.delivery_log import DeliveryLog
 from staylens.sources.merge_table import MergeTable
-from staylens.streaming.job import StreamJob, add_up_batches
+from staylens.streaming.job import StreamJob, add_totals, add_up_batches
 from staylens.study import CITIES, COMPARISON_PERIOD, Period
 
 
@@ -147,29 +147,43 @@ def sentiment_windows(
     return StreamJob(writer, folder, lambda: table.read().select("*", share))
 
 
-def current_occupancy(calendar: DataFrame, folder: str) -> StreamJob:
+def current_occupancy(calendar: DataFrame, folder: str, compact_after: int = 360) -> StreamJob:
     """Nights and booked nights per day, where a newer scrape overrides what an older one said.
 
-    Each night's latest state is a row of the table ``nights``. After merging a batch into it, the
-    months it touched are counted again into ``days``. Both steps are safe to repeat.
+    A batch appends to ``nights`` just those of which it has newer word, each with the state it
+    replaces, and adds the differences to ``days``. Both steps carry the batch's name, so a replay
+    counts nothing twice. ``nights`` is compacted once in ``compact_after`` batches.
     """
-    spark, month = calendar.sparkSession, month_of("date")
-    night_schema = {"listing_id": "bigint", "date": "date", "stamp": "bigint"}
-    day_schema = {"date": "date", "nights": "bigint", "booked_nights": "bigint"}
-    nights = MergeTable(spark, f"{folder}/nights", night_schema, NIGHT, month)
-    days = MergeTable(spark, f"{folder}/days", day_schema, ["date"], month)
+    spark, stamp, before = calendar.sparkSession, F.col("stamp"), F.col("before")
+
+    def latest(states: DataFrame) -> DataFrame:
+        newest = [F.max(name).alias(name) for name in ("stamp", "before")]
+        return states.groupBy(*NIGHT).agg(*newest)
 
-    def latest(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        stamps = {"stamp": F.col("stamp")}
-        return unpack_weeks(pack_weeks(stored.unionByName(batch), F.max, stamps), stamps)
+    night_schema = {"listing_id": "bigint", "date": "date", "stamp": "bigint", "before": "bigint"}
+    day_schema = {"date": "date", "nights": "bigint", "booked_nights": "bigint"}
+    nights = DeliveryLog(spark, f"{folder}/nights", night_schema, latest)
+    days = MergeTable(spark, f"{folder}/days", day_schema, ["date"], F.year("date"))
 
-    def store(batch: DataFrame, _: int) -> None:
+    def store(batch: DataFrame, number: int) -> None:
         with cached(batch):
-            nights.merge(batch, latest)
-            touched = nights.read(nights.partitions_of(batch))
-        states = touched.withColumn("booked", is_booked(F.col("stamp")))
-        with cached(states.groupBy("date").agg(*night_counts())) as counts:
-            days.upsert(counts)
+            first, last = batch.agg(F.min("date"), F.max("date")).first()
+            known = (
+                nights.unresolved()
+                .where(F.col("date").between(first, last))
+                .join(batch.select("listing_id").distinct(), "listing_id", "semi")
+                .select(*NIGHT, stamp.alias("before"))
+            )
+            newer = latest(union_sources([batch, known])).where(before.isNull() | (stamp > before))
+            changed = nights.append(newer, f"batch-{number}")
+        booked, was_booked = (is_booked(state).cast("int") for state in (stamp, before))
+        differences = changed.groupBy("date").agg(
+            F.count_if(before.isNull()).alias("nights"),
+            F.sum(booked - F.zeroifnull(was_booked)).alias("booked_nights"),
+        )
+        add_totals(days, differences, number)
+        if nights.deliveries_to_compact() >= compact_after:
+            nights.compact()
 
     stamped = observations(calendar).select(*NIGHT, scrape_stamp().alias("stamp"))
     writer = stamped.writeStream.foreachBatch(store)

@@ -14,8 +14,9 @@ from staylens.plans import sql
 from staylens.schemas import NEIGHBOURHOOD
 from staylens.session import small_frame
 from staylens.sources import filesystem
+from staylens.sources.delivery_log import DeliveryLog
 from staylens.sources.merge_table import MergeTable
-from tests.support import assert_matches_sql, assert_rows, at, raw_table, rows_of
+from tests.support import assert_matches_sql, assert_rows, at, plan_of, raw_table, rows_of
 
 
 @pytest.fixture
@@ -102,6 +103,45 @@ def test_swapped_and_replayed_deliveries_change_nothing(messy, tmp_path, table_t
     assert_matches_sql(table.read(), messy.folder, sql.statement(plan))
 
 
+@pytest.mark.parametrize(
+    ("table_type", "source"), [(CurrentListings, "listings"), (CurrentCalendar, "calendar_nights")]
+)
+def test_a_small_delivery_writes_little_and_compacting_changes_no_row(
+    sample, tmp_path, table_type, source
+):
+    table = table_type(sample.spark, str(tmp_path))
+    table.merge(sample[source])
+    before = {file: file.stat().st_mtime_ns for file in data_files(tmp_path)}
+    table.merge(sample[source].limit(9).withColumn("scraped_at", F.lit(at("2018-01-01"))))
+    assert before == {file: file.stat().st_mtime_ns for file in before}
+    written = sample.spark.read.parquet(*map(str, data_files(tmp_path) - before.keys()))
+    assert 0 < written.count() <= 9
+    assert_rows(table.read().where(F.col("scraped_at") == at("2018-01-01")), rows_of(written))
+
+    rows = rows_of(table.read())
+    assert len(table.log.compact()) == 2 and table.log.compact() == []
+    assert "Exchange" not in plan_of(table.read())
+    assert_rows(table.read(), rows)
+
+
+def test_a_stop_during_an_append_or_a_compaction_changes_nothing(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    log = DeliveryLog(spark, str(tmp_path), {"id": "bigint"}, lambda rows: rows.distinct())
+    log.append(spark.range(2), "a")
+    log.append(spark.range(1, 3), "b")
+    for step in (lambda: log.append(spark.range(50), "c"), log.compact):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(filesystem, "touch", stop)
+            step()
+        assert_rows(log.read(), zip(range(3)))
+    log.append(spark.range(4), "c")
+    log.compact()
+    assert_rows(log.append(spark.range(99), "a"), zip(range(2)))
+    assert_rows(log.read(), zip(range(4)))
+
+
 def test_a_mart_update_rewrites_only_the_days_it_touches(spark, tmp_path):
     def nights(*days):
         rows = [{"listing_id": 1, "date": day, "available": "f"} for day in days]
@@ -114,7 +154,8 @@ def test_a_mart_update_rewrites_only_the_days_it_touches(spark, tmp_path):
     for _ in range(2):
         mart.add("second", nights("2016-10-02", "2016-10-03", None), homes)
 
-    assert {file.parent.name for file in before & data_files(tmp_path)} == {"part=2016-10-01"}
+    written = spark.read.parquet(*map(str, data_files(tmp_path) - before))
+    assert_rows(written.select("date"), [(date(2016, 10, 2),), (date(2016, 10, 3),), (None,)])
     counts = [(date(2016, 10, 1), 1, 0), (date(2016, 10, 2), 2, 1), (date(2016, 10, 3), 1, 1)]
     assert_rows(mart.read("second"), [("Hill", *row) for row in [*counts, (None, 2, 1)]])
 

@@ -11,7 +11,7 @@ from staylens.sources.raw import RawTables
 from staylens.streaming import marts
 from tests.delivered_csv import deliveries_in
 from tests.messy_tables import messy_tables
-from tests.support import assert_matches_sql, assert_rows, land
+from tests.support import assert_matches_sql, assert_rows, at, land
 
 ROWS = messy_tables()
 STATIC = ("listings", "sentiment_lexicon", "sentiment_modifiers")
@@ -103,3 +103,22 @@ def test_a_running_job_picks_up_files_as_they_land(landing, tmp_path):
     finally:
         query.stop()
     assert_matches_sql(job.result(), landing.folder, sql.statement("stream_booked_by_day"))
+
+
+def test_a_batch_stores_only_the_nights_that_it_changes(landing, tmp_path):
+    def scrape(day: str, flags: dict[int, str]) -> list[dict]:
+        night = {"date": "2016-10-01", "scraped_at": at(day)}
+        return [night | {"listing_id": i, "available": flag} for i, flag in flags.items()]
+
+    def catch_up(rows: list[dict]):
+        land(landing, "calendar_nights", rows)
+        stream = landing.stream("calendar_nights")
+        job = marts.current_occupancy(stream, f"{tmp_path}/target", compact_after=1)
+        return job.catch_up().select("nights", "booked_nights")
+
+    assert_rows(catch_up(scrape("2016-09-10", dict.fromkeys(range(500), "f"))), [(500, 500)])
+    later = scrape("2016-09-11", {1: "t", 900: "t"}) + scrape("2016-09-01", {2: "t"})
+    assert_rows(catch_up(later), [(501, 499)])
+    (written,) = (tmp_path / "target/nights/rows").glob("*.batch-1")
+    assert_rows(landing.spark.read.parquet(str(written)).select("listing_id"), [(1,), (900,)])
+    assert_rows(catch_up(later + scrape("2016-09-12", {900: "f"})), [(501, 500)])
