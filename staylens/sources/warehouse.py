@@ -4,6 +4,7 @@ import logging
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -14,6 +15,10 @@ from staylens.sources import filesystem
 
 logger = logging.getLogger(__name__)
 
+# Fibonacci hashing with numbers so small that no database's integers overflow.
+_HASH_PRIME, _HASH_FACTOR = 28_657, 17_711
+_HASHED_COLUMNS = 4
+
 
 class Warehouse(Protocol):
     """Where jobs keep their tables.
@@ -95,18 +100,22 @@ class DatabaseWarehouse:
         raise RuntimeError(f"could not load exactly {expected} rows into {name}")
 
     def read(self, name: str) -> DataFrame:
-        """The whole table, fetched in parallel ranges of its first integer column."""
+        """The whole table, fetched in parallel shares by a hash of its integer columns.
+
+        Unlike ranges of an id, the shares stay even when ids are clustered, far off or null.
+        """
         table = self.spark.read.jdbc(self.url, _checked(name), properties=self._options())
-        column = next((column for column, kind in table.dtypes if kind in ("bigint", "int")), None)
-        if column is None:
-            return table
-        quoted = '"' + column.replace('"', '""') + '"'
-        low, high = self._ask(f"SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {name}")
-        if low is None:
+        integers = [column for column, kind in table.dtypes if kind in ("bigint", "int")]
+        if not integers:
             return table
-        return self.spark.read.jdbc(
-            self.url, name, column, low, high, self.connections, properties=self._options()
-        )
+        hashed = "0"
+        for column in integers[:_HASHED_COLUMNS]:
+            quoted = '"' + column.replace('"', '""') + '"'
+            residue = f"ABS(MOD(COALESCE({quoted}, 0), {_HASH_PRIME}))"
+            hashed = f"MOD(({hashed} + {residue}) * {_HASH_FACTOR}, {_HASH_PRIME})"
+        edges = [_HASH_PRIME * share // self.connections for share in range(self.connections + 1)]
+        shares = [f"{hashed} BETWEEN {low} AND {high - 1}" for low, high in pairwise(edges)]
+        return self.spark.read.jdbc(self.url, name, predicates=shares, properties=self._options())
 
     def _options(self) -> dict[str, str]:
         options = {"batchsize": str(self.batch_rows), "fetchsize": str(self.batch_rows)}

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from staylens import cli
 from staylens.jobs import mart_tables
@@ -149,11 +150,12 @@ def test_a_refresh_builds_thirteen_tables_and_reports_what_is_malformed(files, w
     assert_rows(refresh.row_counts(), counts.items())
     assert warehouse.read("listings").dtypes == list(LISTING.items())
     assert warehouse.read("calendar").columns == [*CALENDAR, "note"]
+    intact = {"too_many_fields": 0, "unreadable_numbers": 0}
     assert refresh.findings == {
-        "listings": {"malformed_prices": 1},
-        "calendar": {"malformed_dates": 1, "malformed_prices": 1},
-        "reviews": {"malformed_dates": 0},
-        "weather": {"malformed_dates": 1},
+        "listings": intact | {"malformed_prices": 1},
+        "calendar": intact | {"malformed_dates": 1, "malformed_prices": 1},
+        "reviews": intact | {"malformed_dates": 0},
+        "weather": intact | {"malformed_dates": 1},
     }
     assert_rows(quarantine.read("rejected_weather").select("year", "month", "day"), [(2017, 2, 30)])
 
@@ -184,6 +186,76 @@ def test_a_restart_after_a_stop_completes_the_refresh(
     assert_marts(folder)
 
 
+def test_a_later_refresh_loads_new_rows_and_quarantines_broken_ones(exports, folder, tmp_path):
+    quarantine = ParquetWarehouse(exports.spark, f"{tmp_path}/quarantine")
+    options = {"base_tables": ["calendar"], "marts": [], "progress": f"{tmp_path}/progress"}
+    assert job.refresh_warehouse(exports, folder, **options).tables["calendar"].count() == 9
+
+    more = "1,2016-10-03,t,$1,250.00\n1D,2016-10-03,f,\n2,2016-10-03,f,\n"
+    write_files(Path(exports.root), {"Boston/calendar.csv": FILES["Boston/calendar.csv"] + more})
+    refresh = job.refresh_warehouse(exports, folder, quarantine=quarantine, **options)
+    assert refresh.tables["calendar"].count() == 11
+    findings = refresh.findings["calendar"]
+    assert (findings["too_many_fields"], findings["unreadable_numbers"]) == (1, 1)
+    (kept,) = quarantine.read("overlong_calendar").collect()
+    assert kept.file.endswith("Boston/calendar.csv") and kept["index"] == 7
+    assert json.loads(kept.fields) == ["1", "2016-10-03", "t", "$1", "250.00"]
+
+
+def test_a_load_without_schemas_infers_each_file_and_widens_the_table(exports, folder):
+    assert cli.main(["infer", exports.root, folder.root]) == 0
+    types = folder.read("inferred_types").where("table_name != 'listings'").select("inferred_types")
+    expected = [
+        "bigint,string,string,string",
+        "string,string,string,string,bigint",
+        "bigint,bigint,bigint,bigint,bigint",
+        "string,bigint,bigint,bigint",
+    ]
+    assert_rows(types, zip(expected))
+    for name in ("listings", "calendar", "weather"):
+        assert folder.read(name).columns[0] == "index"
+    listings = folder.read("listings").select("index", "id", "bathrooms")
+    assert_rows(listings, [(0, 1, 1.0), (1, 2, 2.0), (0, 3, 1.0), (1, 4, 1.0)])
+    weather = folder.read("weather").select("index", "avg_temp_in_celsius", "source_city")
+    assert_rows(weather, [(0, 10.0, "Boston"), (0, None, "Seattle"), (1, 20.0, "Seattle")])
+
+
+def test_delivered_files_are_accounted_for_and_a_rerun_reflects_those_present(folder, tmp_path):
+    delivered = {
+        "listings/Boston/1.csv": "id,price\n1,$5\n2,$6\n",
+        "calendar/San Juan+/2.csv": (
+            'date,listing_id,price,tv\r\n2016-10-01,x,ask,5" one\n,7\r\n,,,,\n'
+        ),
+        "calendar/Boston/3.csv": "",
+    }
+    write_files(tmp_path / "in", delivered)
+    assert cli.main(["intake", f"{tmp_path}/in", folder.root]) == 0
+    expected = [
+        (1, "refused", None, 2),
+        (1, "loaded", None, 0),
+        (2, "loaded", None, 2),
+        (2, "padded", None, 1),
+        (2, "too_many_fields", None, 1),
+        *[(2, "unreadable", column, 1) for column in ("listing_id", "price")],
+        *[(2, "missing", column, 1) for column in ("date", "price")],
+        *[(2, "missing", column, 2) for column in ("available", "minimum_nights")],
+        (3, "loaded", None, 0),
+    ]
+    assert_rows(folder.read("load_findings").drop("entity"), expected)
+    columns = "row_index", "source_city", "listing_id", "tv"
+    loaded = folder.read("delivered_calendar").select(*columns)
+    assert_rows(loaded, [(0, "San Juan+", None, '5" one'), (1, "San Juan+", 7, None)])
+    columns = "file_id", "row_index", "reason", "fields"
+    rejected = folder.read("quarantined_calendar").select(*columns)
+    assert_rows(rejected, [(2, 2, "too_many_fields", [""] * 5)])
+
+    (tmp_path / "in/calendar/San Juan+/2.csv").unlink()
+    assert cli.main(["intake", f"{tmp_path}/in", folder.root]) == 0
+    remaining = [row for row in expected if row[0] != 2]
+    assert_rows(folder.read("load_findings").drop("entity"), remaining)
+    assert folder.read("delivered_calendar").count() == 0
+
+
 def test_nothing_is_written_without_the_lake_file(exports, folder):
     with pytest.raises(MissingInput, match="transformed_reviews"):
         job.refresh_warehouse(exports, folder)
@@ -220,6 +292,15 @@ def test_replacing_leaves_nothing_of_the_old_table(spark, warehouse):
     assert_rows(warehouse.read("things"), [*rows, (None, None, None)])
 
 
+def test_a_database_is_read_in_even_shares_whatever_its_ids(spark, database):
+    ids = [*range(0, 8000, 8), 4_400_000_017, -(2**63), *[None] * 40]
+    shared = DatabaseWarehouse(spark, database.url, connections=8)
+    stored = shared.replace("things", small_frame(spark, zip(ids), "id bigint"))
+    assert_rows(stored, zip(ids))
+    sizes = stored.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+    assert max(size for _, size in sizes) < 2 * len(ids) / 8
+
+
 def test_rows_that_a_retried_task_inserted_twice_are_loaded_again(spark, database, monkeypatch):
     write, calls = DataFrameWriter.jdbc, []
 
