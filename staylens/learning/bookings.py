@@ -52,7 +52,7 @@ def predict_bookings(
     the ``demand`` on its date and at its temperature relative to the market's average. One trains
     on and scores a row per listing, the other a row per market and day, so neither iterates over
     the nights. Calendar prices are no feature: a booked night seldom shows one, so they would give
-    the answer away.
+    the answer away. Without a night to train on, the odds are even and the probability is 0.5.
     """
     traits = ["price", "review_scores_rating", "number_of_reviews", "minimum_nights"]
     homes = materialise(current_listings(listings, [NEIGHBOURHOOD, *KIND, *SIZE, *traits], markets))
@@ -95,7 +95,7 @@ def _with_log_odds(
     pipeline = tabular_pipeline(_NUMBERS[name], _CATEGORIES[name], learner, slots)
     model = fit_and_save(pipeline, materialise(_weighted_outcomes(counts)), model_folder, name)
     if model is None:
-        return subjects.withColumn(name, F.lit(None).cast("double"))
+        return subjects.withColumn(name, F.lit(0.0))
     return model.transform(subjects).withColumn(name, vector_to_array("rawPrediction")[1])
 
 

@@ -22,6 +22,9 @@ SIZE_FEATURES = {
 KIND_FEATURES = {name: name for name in KIND}
 PLACE_FEATURES = {"market": "market", "place": f"concat(market, '/', {NEIGHBOURHOOD})"}
 
+# What is predicted when no listing is left to learn from: dollars per night, and square feet.
+FALLBACKS = {"amount": 100.0, "known": 700.0}
+
 # Keeps exp() finite and positive for a listing with absurd attributes.
 _MAX_LOG = 50.0
 
@@ -62,6 +65,6 @@ def _predict(
     labelled = training.withColumn("label", F.log(target))
     model = fit_and_save(pipeline, labelled, model_folder, "model")
     if model is None:
-        return homes.withColumn("predicted", F.lit(None).cast("double"))
+        return homes.withColumn("predicted", F.lit(FALLBACKS[target]))
     bounded = F.greatest(F.lit(-_MAX_LOG), F.least(F.lit(_MAX_LOG), "prediction"))
     return model.transform(homes).withColumn("predicted", F.exp(bounded))

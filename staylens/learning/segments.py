@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.learning.listings import SIZE
+from staylens.learning.training import report_step_limit
 from staylens.operators.moments import varies
 from staylens.operators.snapshots import current_listings
 from staylens.session import materialise, small_frame
@@ -69,6 +70,7 @@ def _centres(points: DataFrame, segments: int, seed: int) -> list[list[float]]:
             k=segments, weightCol="count", initSteps=3, maxIter=100, tol=5e-3, seed=seed
         )
         model = learner.fit(points.withColumn("features", array_to_vector("point")))
+        report_step_limit("k-means", model.summary.numIter, learner.getMaxIter())
         centres = [centre.tolist() for centre in model.clusterCenters()]
     return sorted(centres, key=lambda centre: centre[::-1])
 

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Mapping
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,10 +50,19 @@ def fit_and_save(
     """Fit, save as ``name`` in ``folder``, and return the model as loaded back from there.
 
     Predicting with the loaded model proves that what was saved is what serves. Without training
-    rows there is no model, and callers predict null.
+    rows there is no model, and callers fall back on a constant.
     """
     if training.isEmpty():
         logger.warning("no rows to train %s on", name)
         return None
-    pipeline.fit(training).write().overwrite().save(f"{folder}/{name}")
+    model = pipeline.fit(training)
+    if isinstance(learned := model.stages[-1], LogisticRegressionModel):
+        report_step_limit(name, learned.summary.totalIterations, learned.getMaxIter())
+    model.write().overwrite().save(f"{folder}/{name}")
     return PipelineModel.load(f"{folder}/{name}")
+
+
+def report_step_limit(name: str, steps: int, limit: int) -> None:
+    """Warn if a fit was ended by its limit rather than by converging."""
+    if steps >= limit:
+        logger.warning("%s stopped at its limit of %d iterations", name, limit)

@@ -122,6 +122,23 @@ def test_nights_that_are_all_alike_give_a_certain_prediction(empty, tmp_path, fl
     assert_rows(predicted.select("listing_id", "probability"), [(5, probability)])
 
 
+def test_wholly_held_out_listings_get_the_fallback_price_and_area(spark, tmp_path):
+    table = raw_table(spark, "listings", [{"id": 5, "market": "Boston", "price": "$80"}])
+    assert_rows(listings.predict_prices(table, str(tmp_path)), [(5, True, 80.0, 100.0)])
+    assert_rows(listings.impute_square_feet(table, str(tmp_path)), [(5, None, 700.0, 700.0)])
+
+
+def test_wholly_held_out_nights_get_even_odds(empty, tmp_path):
+    night = {"listing_id": 5, "date": "2016-10-05", "available": "f"}
+    predicted = bookings.predict_bookings(
+        raw_table(empty.spark, "calendar_nights", [night]),
+        raw_table(empty.spark, "listings", [{"id": 5, "market": "Boston"}]),
+        empty.weather_reports(),
+        str(tmp_path),
+    )
+    assert_rows(predicted.select("listing_id", "probability"), [(5, 0.5)])
+
+
 def test_one_training_listing_prices_even_an_absurd_home(spark, tmp_path):
     absurd = {"accommodates": 2**62, "bathrooms": -7.0, "beds": 1e300, "room_type": "Cave"}
     homes = [{"id": 1}, {"id": 5, **absurd}]
