@@ -199,13 +199,17 @@ def listing_revenue_estimate(calendar: DataFrame) -> DataFrame:
     A booked night seldom shows a price. It is valued at the last price any scrape showed for it,
     else at that of the nearest earlier night, else at that of the nearest later one.
     """
-    amount = F.col("amount")
-    last_price = F.max(F.when(amount.isNotNull(), F.struct("scraped_at", "amount")))["amount"]
+    amount, scraped = F.col("amount"), F.shiftright("stamp", 1)
+    last_price = F.max(F.when(amount.isNotNull(), F.struct(scraped, "amount")))["amount"]
     nights = (
         observations(calendar)
+        .groupBy(*NIGHT, "price")
+        .agg(F.max(scrape_stamp()).alias("stamp"))
+        # Only what is left of the scrapes is sorted, and the window below needs that order anyway.
+        .repartition("listing_id")
         .withColumn("amount", parse_money(F.col("price")))
         .groupBy(*NIGHT)
-        .agg(is_booked(F.max(scrape_stamp())).alias("booked"), last_price.alias("amount"))
+        .agg(is_booked(F.max("stamp")).alias("booked"), last_price.alias("amount"))
     )
     up_to_night = Window.partitionBy("listing_id").orderBy("date")
     carried = F.last(amount, ignorenulls=True).over(up_to_night)

@@ -12,6 +12,7 @@ from staylens.operators.joins import count_copies, daily_totals, lookup_join
 from staylens.operators.snapshots import booked_rows
 from staylens.operators.weeks import pack_weeks, unpack_weeks
 from staylens.schemas import BOOKED, FREE
+from staylens.session import materialise
 from staylens.study import CITIES, COMPARISON_PERIOD, WEATHER_PERIOD, Period
 
 
@@ -32,16 +33,21 @@ def price_readings(frame: DataFrame) -> DataFrame:
 
 
 def calendar_with_faults(calendar: DataFrame, listings: DataFrame) -> DataFrame:
-    """Every calendar row, unchanged, with the first rule it breaks as ``reason``, or with null."""
-    known = listings.select(F.col("id").alias("listing_id"), F.lit(True).alias("known")).distinct()
+    """Every calendar row, unchanged, with the first rule it breaks as ``reason``, or with null.
+
+    The rows meet only the few unknown ids, which are found first from a scan of that one column.
+    """
+    known = listings.select(F.col("id").alias("listing_id")).distinct()
+    orphans = calendar.select("listing_id").distinct().join(known, "listing_id", "anti")
+    orphans = materialise(orphans.withColumn("is_orphan", F.lit(True)))
     reason = (
         F.when(F.col("listing_id").isNull(), "no_listing_id")
         .when(~is_real_date(F.col("date")), "bad_date")
         .when(F.col("available").isNull() | ~F.col("available").isin(FREE, BOOKED), "bad_flag")
         .when(is_malformed_price(F.col("price")), "bad_price")
-        .when(F.col("known").isNull(), "unknown_listing")
+        .when(F.col("is_orphan"), "unknown_listing")
     )
-    matched = lookup_join(calendar, known, "listing_id", "left")
+    matched = lookup_join(calendar, orphans, "listing_id", "left")
     return matched.select(*calendar.columns, reason.alias("reason"))
 
 

@@ -6,7 +6,11 @@ from types import SimpleNamespace
 import pytest
 
 from staylens import session
+from staylens.jobs import mart_tables
+from staylens.operators import conform
 from staylens.plans import occupancy, pricing, quality, reviews
+from staylens.reports.quality import calendar_with_faults
+from staylens.sources.warehouse import ParquetWarehouse
 from tests.support import plan_of
 
 
@@ -39,6 +43,59 @@ def test_calendar_reports_scan_once_and_force_no_broadcast(plan, sample, no_broa
     assert re.search(r"PushedFilters: .*available", scan_of(text, "calendar_nights"))
 
 
+@pytest.fixture(scope="module")
+def base_tables(sample, tmp_path_factory):
+    warehouse = ParquetWarehouse(sample.spark, str(tmp_path_factory.mktemp("base")))
+    tables = {
+        "listings": conform.conform_listings(sample["listings"]),
+        "calendar": conform.conform_calendar(sample["calendar_nights"]),
+        "reviews": conform.conform_reviews(sample["labelled_reviews"]),
+        "weather": conform.conform_weather(sample.weather_reports()),
+    }
+    return {name: warehouse.replace(name, rows) for name, rows in tables.items()}
+
+
+NIGHTS, PLACE = "listing_id date available", "neighbourhood_group_cleansed"
+IN_MARKETS, IN_PERIOD = r"In\(market", r"GreaterThanOrEqual\(date,2016-09-06"
+BOOKED_IN_PERIOD = rf"EqualTo\(available,f.*{IN_PERIOD}"
+
+# For each mart, the columns of each of its scans with the filter that must reach that scan.
+MART_SCANS = {
+    mart_tables.PRICE_BY_NEIGHBOURHOOD: {f"price {PLACE} market": IN_MARKETS},
+    mart_tables.PRICE_BY_MARKET: {"price market": IN_MARKETS},
+    mart_tables.SCORE_BY_ROOM_RATIO: {
+        "bathrooms bedrooms number_of_reviews review_scores_rating": ""
+    },
+    mart_tables.BOOKED_BY_DAY: {NIGHTS: BOOKED_IN_PERIOD},
+    mart_tables.BOOKED_BY_NEIGHBOURHOOD: {NIGHTS: "available,f", f"id {PLACE}": PLACE},
+    mart_tables.BOOKED_BY_PROPERTY_TYPE: {NIGHTS: BOOKED_IN_PERIOD, "id property_type": ""},
+    mart_tables.BOOKED_BY_WEATHER: {
+        NIGHTS: BOOKED_IN_PERIOD,
+        "id market": "",
+        "date avg_temp_in_celsius city": IN_PERIOD,
+    },
+    mart_tables.ASKING_PRICE_BY_DAY: {f"{NIGHTS} price": "available,t", "id market": IN_MARKETS},
+    mart_tables.SENTIMENT_BY_DAY: {"listing_id date sentiments": "", "id market": IN_MARKETS},
+}
+
+
+@pytest.mark.parametrize("mart", mart_tables.MARTS, ids=lambda mart: mart.query.__name__)
+def test_marts_prune_their_scans_and_push_their_filters_down(mart, base_tables, no_broadcast):
+    text = plan_of(mart.query(*[base_tables[name] for name in mart.inputs]))
+    assert not re.search("Broadcast|Cartesian|Python|SortAggregate", text)
+    scans = [step for step in text.split("\n\n") if "ReadSchema" in step]
+    read = {" ".join(re.findall(r"(\w+):\w", scan.split("ReadSchema")[1])): scan for scan in scans}
+    assert len(scans) == len(read) and read.keys() == MART_SCANS[mart].keys()
+    for columns, pushed in MART_SCANS[mart].items():
+        assert not pushed or re.search(f"PushedFilters: .*{pushed}", read[columns])
+
+
+def test_validating_the_calendar_shuffles_none_of_its_rows(sample, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "4k")
+    text = plan_of(calendar_with_faults(sample["calendar_nights"], sample["listings"]))
+    assert "hashpartitioning" not in text and scan_of(text, "calendar_nights")
+
+
 def test_the_period_reaches_the_scan_and_unused_columns_stay_unread(sample):
     text = plan_of(quality.reconcile_booking_marts(sample.spark, sample.folder))
     calendar = scan_of(text, "calendar_nights")
