@@ -21,6 +21,7 @@ _FEATURES = 1 << _FEATURE_BITS
 _BANDS = _FEATURE_BITS + 2
 _SHORTEST_JUDGED_BAND = 6
 _MIN_TEXTS_PER_BAND = 10
+_LEAST_SHARE_OF_MEAN = 0.2
 _RARE_SHARE = 0.05
 _CLUSTERING_STEPS = 8
 _DRAWS = 1 << 52
@@ -116,8 +117,8 @@ def fit_language_identifier(
     from spherical k-means on at most ``sample_per_language`` distinct texts of each language,
     chosen by their hash. Document frequencies and floors come from all rows. A floor lies both
     ``deviations`` standard deviations below the mean cosine of texts of that language and length,
-    and below ``share_of_mean`` of it. Texts of fewer than 32 trigrams are too short to judge: they
-    are rejected only if they have nothing in common with any centroid.
+    and below ``share_of_mean`` of it, but not below a fifth of it. Texts of fewer than 32 trigrams
+    are too short to judge: they are rejected only if they share nothing with any centroid.
     """
     texts = labelled.select(F.col("lang").cast("string"), _text_with_letters().alias("text"))
     texts = texts.dropna().withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(_DRAWS)) / _DRAWS)
@@ -223,20 +224,20 @@ def _spherical_k_means(vectors: _Vectors, count: int) -> np.ndarray:
 def _floors(
     model: LanguageIdentifier, texts: DataFrame, deviations: float, share_of_mean: float
 ) -> np.ndarray:
-    """A band with too few texts takes the floor of the next shorter one that has enough."""
+    """A band with too few texts takes the floor of a shorter one, or else that of all languages."""
     mean = F.avg("score")
+    floor = F.least(mean - deviations * F.stddev_pop("score"), mean * share_of_mean)
     measured = (
         texts.select(model._nearest(texts.sparkSession).alias("found"))
         .select("found.*")
-        .groupBy("lang_pred", "band")
-        .agg(
-            F.least(mean - deviations * F.stddev_pop("score"), mean * share_of_mean).alias("floor"),
-            F.count("*").alias("texts"),
-        )
+        .groupingSets([["lang_pred", "band"], ["band"]], "lang_pred", "band")
+        .agg(F.greatest(floor, mean * _LEAST_SHARE_OF_MEAN), F.count("*"))
         .collect()
     )
     floors = model.floors.copy()
-    for language, band, floor, count in sorted(measured):
+    pooled_first = sorted(measured, key=lambda row: (row.lang_pred is not None, row.band))
+    for language, band, floor, count in pooled_first:
         if band >= _SHORTEST_JUDGED_BAND and count >= _MIN_TEXTS_PER_BAND:
-            floors[model.languages.index(language), band:] = max(floor, 0)
+            rows = slice(None) if language is None else model.languages.index(language)
+            floors[rows, band:] = floor
     return floors
