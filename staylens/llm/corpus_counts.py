@@ -98,7 +98,8 @@ class CorpusCounter:
         def answer(asked: pa.Table) -> pa.Table:
             ids, totals, bounds = _add_up(asked)
             packed = _pack(np.split(totals[ids], bounds[1:-1]))
-            return pa.table([asked["block"], asked["kind"], asked["bucket"], packed], schema=answers)
+            addresses = asked.select(["block", "kind", "bucket"]).columns
+            return pa.table([*addresses, packed], schema=answers)
 
         def finish(rows: pa.Table, answered: pa.Table) -> pa.Table:
             block = start(rows)
@@ -107,7 +108,8 @@ class CorpusCounter:
         dealt = docs.withColumn("block", F.pmod(F.hash("doc_id", "text"), F.lit(self.blocks)))
         asked = dealt.groupBy("block").applyInArrow(ask, _REQUESTS)
         answered = asked.groupBy("kind", "bucket").applyInArrow(answer, _ANSWERS)
-        return dealt.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(finish, schema)
+        blocks = dealt.groupBy("block").cogroup(answered.groupBy("block"))
+        return blocks.applyInArrow(finish, schema)
 
     def vocabulary(self, docs: DataFrame, keys_of: Callable[[pa.Array], Keys]) -> tuple[int, int]:
         """How many distinct keys the texts have, and how many occurrences of them."""
@@ -120,7 +122,8 @@ class CorpusCounter:
             return pa.table({"keys": [np.count_nonzero(totals)], "occurrences": [totals.sum()]})
 
         asked = map_chunks(docs.select("text"), ask, _REQUESTS, 2 * self.block_bytes)
-        buckets = stored(asked.groupBy("bucket").applyInArrow(measure, "keys long, occurrences long"))
+        schema = "keys long, occurrences long"
+        buckets = stored(asked.groupBy("bucket").applyInArrow(measure, schema))
         keys, occurrences = buckets.agg(F.sum("keys"), F.sum("occurrences")).first()
         return keys or 0, occurrences or 0
 
@@ -163,7 +166,7 @@ def _number(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _add_up(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For one bucket: the id of every requested key, the total per id, and each request's bounds."""
+    """For one bucket: the id of every requested key, the total per id, and the requests' bounds."""
     firsts = asked["first"].to_numpy().view(np.uint64).reshape(-1, 1)
     runs = [np.cumsum(np.concatenate(run)) for run in zip(firsts, _unpack(asked["gaps"]))]
     ids, _ = _number(np.concatenate(runs))

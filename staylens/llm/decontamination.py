@@ -98,7 +98,7 @@ def _item_windows(benchmark: DataFrame, window_words: int, shingle_words: int) -
             "item_id": chunk["item_id"].take(items),
             "words": [words.passage(*span).decode().split(" ") for span in spans],
             "shingles": [
-                ngram_hashes(words.hashes[first:stop], min(shingle_words, stop - first)).view(np.int64)
+                ngram_hashes(words.hashes[first:stop], min(shingle_words, stop - first)).view("i8")
                 for first, stop in spans
             ],
         }

@@ -33,7 +33,8 @@ def find_identifiers(text: str) -> list[Span]:
     spans = list(_emails(text))
     checks = ("ip", _IP, _is_ip), ("card", _CARD, is_card), ("phone", _PHONE, _is_phone)
     for kind, pattern, is_valid in checks:
-        spans += [Span(kind, *match.span()) for match in pattern.finditer(text) if is_valid(match[0])]
+        valid = (match for match in pattern.finditer(text) if is_valid(match[0]))
+        spans += [Span(kind, *match.span()) for match in valid]
     return sorted(spans, key=lambda span: span.start)
 
 

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staylens.functions.evaluation import computed_once
 from staylens.llm.arrays import bounds_of, row_sums, run_starts, to_lists
 from staylens.llm.components import connected_components
 from staylens.llm.corpus_counts import CorpusCounter, Counts, Keys
@@ -27,6 +28,7 @@ _SIGNATURE_WORDS = 16
 _FINGERPRINT = ["size", "sum_a", "sum_b"]
 _SETS = "doc_id long, size long, sum_a long, sum_b long, prefix array<long>, suffix array<long>"
 _PAIR = ["left_id", "right_id"]
+_BOTH_WAYS = (_PAIR, _PAIR[::-1])
 
 
 @dataclass(frozen=True)
@@ -92,7 +94,8 @@ class JaccardJoin:
 
         A group of near copies has quadratically many. ``components`` does not need them all.
         """
-        return self._verified(self._pairs_across(self.sets.withColumn("group", F.col("id"))))
+        candidates = self._pairs_across(self.sets.withColumn("group", F.col("id")))
+        return self._verified(candidates, self.sets)
 
     def link_counts(self) -> DataFrame:
         """``members`` with ``n_links``, the number of other documents that each is similar to."""
@@ -115,9 +118,9 @@ class JaccardJoin:
         the groups so found only: a link inside a group could not change a component.
         """
         tried = stored(self._pairs_with_centres())
-        groups = connected_components(stored(self._verified(tried))).toDF("id", "group")
-        grouped = self.sets.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
-        grouped = stored(grouped)
+        groups = connected_components(stored(self._verified(tried, self.sets))).toDF("id", "group")
+        grouped = self.sets.join(groups, "id", "left")
+        grouped = stored(grouped.withColumn("group", F.coalesce("group", "id")))
         untried = self._pairs_across(grouped).join(tried, _PAIR, "left_anti")
         bridges = self._verified(untried, grouped, "group")
         merged = connected_components(stored(bridges)).toDF("group", "component")
@@ -160,7 +163,8 @@ class JaccardJoin:
             *[F.max_by(name, centrality).alias(name) for name in ("id", "size", "rest")],
             F.count("*").alias("holders"),
         )
-        joined = postings.alias("a").join(stored(centres.filter("holders > 1")).alias("b"), "shingle")
+        centres = stored(centres.filter("holders > 1"))
+        joined = postings.alias("a").join(centres.alias("b"), "shingle")
         return _distinct_pairs(joined.filter(self._within_bounds()))
 
     def _pairs_across(self, sets: DataFrame) -> DataFrame:
@@ -191,20 +195,20 @@ class JaccardJoin:
 
         outsiders = tiled(signed.filter("group != largest_group"), "tile_row", "tile_column")
         everyone = tiled(signed, "tile_column", "tile_row")
-        once = (F.col("b.group") == F.col("b.largest_group")) | (F.col("a.group") < F.col("b.group"))
-        joined = outsiders.alias("a").join(everyone.alias("b"), ["shingle", "tile_row", "tile_column"])
+        once = F.expr("b.group = b.largest_group OR a.group < b.group")
+        same_tile = ["shingle", "tile_row", "tile_column"]
+        joined = outsiders.alias("a").join(everyone.alias("b"), same_tile)
         return _distinct_pairs(joined.filter(once & self._within_bounds() & self._suffixes_agree()))
 
-    def _verified(self, pairs: DataFrame, sets: DataFrame | None = None, name: str = "id") -> DataFrame:
+    def _verified(self, pairs: DataFrame, sets: DataFrame, name: str = "id") -> DataFrame:
         """The pairs that are similar, each end called by the column ``name`` of its set."""
-        sets = (self.sets if sets is None else sets).withColumn("shared", F.concat("prefix", "suffix"))
+        sets = sets.withColumn("shared", F.concat("prefix", "suffix"))
         sets = sets.select("id", "size", "shared", F.col(name).alias("name"))
         overlap = F.size(F.array_intersect("a.shared", "b.shared"))
         return (
             pairs.join(sets.alias("a"), F.col("left_id") == F.col("a.id"))
             .join(sets.alias("b"), F.col("right_id") == F.col("b.id"))
-            # A generator keeps the optimiser from copying the intersection into the filter.
-            .withColumn("overlap", F.explode(F.array(overlap)))
+            .withColumn("overlap", computed_once(overlap))
             .filter(self._reaches(F.col("overlap")))
             .select(
                 F.col("a.name").alias("left_id"),
@@ -214,9 +218,6 @@ class JaccardJoin:
         )
 
 
-_BOTH_WAYS = (_PAIR, _PAIR[::-1])
-
-
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """Keep, with all its columns, the document with the smallest ``doc_id`` of each component.
 
@@ -226,19 +227,21 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     found = JaccardJoin.of(docs, **options).components().filter("n_shingles > 0")
     verdicts = stored(
         found.groupBy("doc_id")
-        .agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays"), F.count("*").alias("rows"))
+        .agg(F.expr("bool_or(doc_id = component_id) AS stays"), F.count("*").alias("rows"))
         .filter("doc_id IS NOT NULL AND (NOT stays OR rows > 1)")
     )
     kept = docs.join(verdicts.select("doc_id"), "doc_id", "left_anti")
     repeated = verdicts.filter("stays").select("doc_id")
     if repeated.count():
-        kept = kept.union(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
+        copies = docs.join(repeated, "doc_id", "left_semi")
+        kept = kept.union(copies.dropDuplicates(["doc_id", "text"]))
     return kept.select(docs["*"])
 
 
 def _distinct_pairs(joined: DataFrame) -> DataFrame:
     ids = F.col("a.id"), F.col("b.id")
-    return joined.filter(ids[0] != ids[1]).select(F.least(*ids), F.greatest(*ids)).toDF(*_PAIR).distinct()
+    pairs = joined.filter(ids[0] != ids[1]).select(F.least(*ids), F.greatest(*ids))
+    return pairs.toDF(*_PAIR).distinct()
 
 
 def _with_signatures(postings: DataFrame, sets: DataFrame) -> DataFrame:
@@ -305,7 +308,7 @@ class _ShingleSets:
         ids, _, totals = next(counts)
         holders, sizes = totals[ids], np.diff(self.bounds)
         scrambled = mix(self.shingles)
-        sums = [row_sums(hashes, self.bounds).view(np.int64) for hashes in (scrambled, mix(scrambled))]
+        sums = [row_sums(each, self.bounds).view(np.int64) for each in (scrambled, mix(scrambled))]
         needed = -(-sizes * self.threshold.numerator // self.threshold.denominator)
         shared = row_sums(holders > 1, self.bounds, np.int64)
         prefixes, suffixes, seen = [None] * len(sizes), [None] * len(sizes), set()

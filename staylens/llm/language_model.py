@@ -127,7 +127,7 @@ class _ScoredBlock:
     def _automaton(
         self, words: Counts, probabilities: np.ndarray, longer: Iterator[Counts]
     ) -> BackoffAutomaton:
-        """Make a state of each n-gram below the full order, and an arc of each one seen in training.
+        """Make a state of each n-gram below the full order, and an arc of each seen in training.
 
         An n-gram's arc leaves the state of its context. Its state fails to that of its suffix.
         """
@@ -140,7 +140,7 @@ class _ScoredBlock:
             """Add the n-grams of one width and return the number of their first state."""
             first, states = sum(map(len, failures)), suffixes
             if width < order:
-                states, kept = np.arange(first, first + len(totals), dtype=np.int32), reserve(totals)
+                states, kept = first + np.arange(len(totals), dtype=np.int32), reserve(totals)
                 failures.append(suffixes)
                 failure_weights.append(np.log10(kept / (totals + kept)))
             seen = (totals > 0) | (width == 1)
@@ -166,4 +166,5 @@ class _ScoredBlock:
             ids[valid] = ngrams.ids
         keys, weights, targets = map(np.concatenate, (keys, weights, targets))
         failures, failure_weights = map(np.concatenate, (failures, failure_weights))
-        return BackoffAutomaton(pd.Index(keys), weights, targets, failures, failure_weights, order - 1)
+        arcs = pd.Index(keys)
+        return BackoffAutomaton(arcs, weights, targets, failures, failure_weights, order - 1)

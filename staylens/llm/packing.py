@@ -48,7 +48,8 @@ def pack_documents(
     spark = docs.sparkSession
     pieces = stored(_cut_pieces(docs, tokenizer_path, end_id, capacity, with_ids))
     histogram = dict(pieces.groupBy("length").count().collect())
-    slots = small_frame(spark, _slots(plan_sequences(histogram, capacity, groups, small_share)), _SLOTS)
+    runs = plan_sequences(histogram, capacity, groups, small_share)
+    slots = small_frame(spark, _slots(runs), _SLOTS)
     return (
         _ranked_within_length(pieces, histogram)
         .join(F.broadcast(slots), "length")
@@ -102,7 +103,10 @@ def _cut_pieces(
 
 def _ranked_within_length(pieces: DataFrame, histogram: dict[int, int]) -> DataFrame:
     """Number the pieces of each length from 0, in shards of the square root of their count."""
-    shards = [(length, -(-n // max(math.isqrt(n), _MIN_SHARD_ROWS))) for length, n in histogram.items()]
+    shards = [
+        (length, math.ceil(count / max(math.isqrt(count), _MIN_SHARD_ROWS)))
+        for length, count in histogram.items()
+    ]
     shards = small_frame(pieces.sparkSession, shards, "length long, shards long")
     sharded = pieces.join(F.broadcast(shards), "length").withColumn(
         "shard", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.col("shards"))

@@ -32,7 +32,8 @@ def plan_sequences(
     histogram: Mapping[int, int], capacity: int, groups: int, small_share: float
 ) -> list[Run]:
     """Sequences that hold exactly the pieces of ``histogram``, which maps lengths to counts."""
-    large = {length: n for length, n in histogram.items() if small_share * capacity < length < capacity}
+    small = small_share * capacity
+    large = {length: n for length, n in histogram.items() if small < length < capacity}
     actual = _group_linearly(large, groups)
     sizes = np.array(sorted(actual, reverse=True), np.int64)
     demand = np.array([sum(count for _, count in actual[size]) for size in sizes], float)

@@ -77,7 +77,8 @@ def score_documents(
         return {key: fitted.get(key, _UNTRAINED) for key in product(range(len(targets)), VIEWS)}
 
     # One of each group of copies is enough, or a large group would fill a whole quota.
-    unlabelled = views.select("doc_id", F.xxhash64("content").alias("copy")).join(known, "doc_id", "anti")
+    unlabelled = views.select("doc_id", F.xxhash64("content").alias("copy"))
+    unlabelled = unlabelled.join(known, "doc_id", "left_anti")
     pool = stored(unlabelled.groupBy("copy").agg(F.min("doc_id").alias("doc_id")).drop("copy"))
     classifiers, labelled = fit(), len(examples)
     for _ in range(settings.rounds):
@@ -173,7 +174,7 @@ def _pseudo_labels(
         .join(F.broadcast(quotas), ["target", "label"])
         .filter("place <= quota")
     )
-    return list(map(tuple, chosen.select("doc_id", "target", "view", "label", F.lit(False)).collect()))
+    return [(*row, False) for row in chosen.select("doc_id", "target", "view", "label").collect()]
 
 
 def _combination(

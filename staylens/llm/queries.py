@@ -93,7 +93,7 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's group of copies and near copies, by five-word shingles at 0.75."""
     found = JaccardJoin.of(read_table(spark, sf_dir, "documents")).components()
-    return found.select("doc_id", "n_shingles", "component_id", "class_id")
+    return found.select("doc_id", "n_shingles", "component_id")
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

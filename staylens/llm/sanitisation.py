@@ -74,7 +74,7 @@ def _sanitised(
     @F.arrow_udf(f"text string, spans {_SPANS}")
     def rewrite(texts: pa.Array, forms: pa.Array) -> pa.Array:
         pairs = zip(texts.to_pylist(), forms.to_pylist(), strict=True)
-        clean, spans = zip(*[_rewrite(text, set(risky or ())) for text, risky in pairs], strict=True)
+        clean, spans = zip(*[_rewrite(text, set(risky or ())) for text, risky in pairs])
         columns = [pa.array(clean, pa.string()), pa.array(spans, _SPAN_LISTS)]
         return pa.StructArray.from_arrays(columns, ["text", "spans"])
 

@@ -21,7 +21,9 @@ from staylens.session import prepare_workers
 
 Metric = Literal["inner_product", "euclidean"]
 
-_BLOCKS = "block int, width int, ids binary, vectors binary, edges binary, cells binary, norms binary"
+_BLOCKS = (
+    "block int, width int, ids binary, vectors binary, edges binary, cells binary, norms binary"
+)
 _QUERIES_PER_SCAN = 64
 _ROUNDING_MARGIN = 1e-9
 
@@ -36,7 +38,9 @@ class ApproximationFile:
     element_type: Literal["long", "double"]
 
     @classmethod
-    def of(cls, vectors: DataFrame, cell_bits: int = 6, block_rows: int = 8192) -> "ApproximationFile":
+    def of(
+        cls, vectors: DataFrame, cell_bits: int = 6, block_rows: int = 8192
+    ) -> "ApproximationFile":
         """Index every usable row of ``vec_id, embedding``.
 
         A row is not usable if its id or vector is null, if a component is null or not finite, or
@@ -132,7 +136,8 @@ class _Block:
             return np.frombuffer(block[name][0].as_py(), dtype)
 
         self.width = block["width"][0].as_py()
-        self.query_ids, self.queries = asked["vec_id"].to_numpy(), _matrix(asked["embedding"], self.width)
+        self.query_ids = asked["vec_id"].to_numpy()
+        self.queries = _matrix(asked["embedding"], self.width)
         self.ids, self.norms = array("ids", np.int64), array("norms", float)
         self.vectors = array("vectors", self.queries.dtype).reshape(-1, self.width)
         edges = array("edges", float).reshape(-1, self.width)
@@ -147,7 +152,8 @@ class _Block:
         for first in range(0, len(self.queries), _QUERIES_PER_SCAN):
             part = slice(first, first + _QUERIES_PER_SCAN)
             bounds = self._bounds(self.queries[part], metric)
-            for query_id, query, lower, upper in zip(self.query_ids[part], self.queries[part], *bounds):
+            asked = zip(self.query_ids[part], self.queries[part], *bounds, strict=True)
+            for query_id, query, lower, upper in asked:
                 allowed = self.ids != query_id if skip_own else np.ones(len(self.ids), bool)
                 if np.count_nonzero(allowed) > k:
                     allowed &= lower <= np.partition(upper[allowed], k - 1)[k - 1]
@@ -167,7 +173,7 @@ class _Block:
     def _refine(
         self, query: np.ndarray, rows: np.ndarray, lower: np.ndarray, k: int, metric: Metric
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Read the rows by their lower bound, in growing steps, until the best ``k`` are certain."""
+        """Read rows by their lower bound, in growing steps, until the best ``k`` are certain."""
         rows = rows[np.argsort(lower[rows])]
         distances = self._distances(query, rows[:k], metric)
         while (read := len(distances)) < len(rows):

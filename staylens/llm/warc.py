@@ -40,7 +40,9 @@ INDEX_SUFFIX = ".idx"
 
 _GZIP_FRAME = 16 + zlib.MAX_WBITS
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_INDEX = "archive string, offset long, length long, record_type string, record_id string, url string"
+_INDEX = (
+    "archive string, offset long, length long, record_type string, record_id string, url string"
+)
 _REPORT = "archive string, records long, bytes long, error string"
 _RECORDS = (
     "archive string, offset long, record_type string, record_id string, url string, page_id long, "
@@ -120,7 +122,8 @@ def normalise_archives(
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """``archive, offset, length, record_type, record_id, url`` of a normalised folder's records."""
-    return spark.read.schema(_INDEX).json(folder, pathGlobFilter=f"*{INDEX_SUFFIX}", mode="FAILFAST")
+    reader = spark.read.schema(_INDEX)
+    return reader.json(folder, pathGlobFilter=f"*{INDEX_SUFFIX}", mode="FAILFAST")
 
 
 def read_records(

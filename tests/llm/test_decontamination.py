@@ -1,14 +1,14 @@
 """The prefix-filtered join against comparing every window with every stretch of text."""
 
-import hashlib
 import random
 from collections import defaultdict
 
 from staylens.llm.decontamination import drop_contaminated, find_contamination
 from staylens.llm.queries import benchmark_contamination
+from staylens.llm.sql import BENCHMARK_CONTAMINATION
 from staylens.session import small_frame
-from tests.llm.corpus import documents, prose, sample_rows, windows_of, with_odd_rows, words_of
-from tests.support import assert_rows, data_dir
+from tests.llm.corpus import documents, prose, windows_of, with_odd_rows, words_of
+from tests.support import assert_matches_sql, assert_rows, data_dir
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -53,7 +53,8 @@ def test_a_containment_threshold_finds_edited_passages(spark):
         return len(shingles & set(windows_of(stretch, width))) >= 0.6 * len(shingles)
 
     chance = random.Random(5)
-    items = [(n, prose(chance, chance.choice([6, 10, 13]), 3)) for n in range(6)] + [(9, "two words")]
+    items = [(n, prose(chance, chance.choice([6, 10, 13]), 3)) for n in range(6)]
+    items.append((9, "two words"))
     rows = with_odd_rows([prose(chance, chance.randrange(40), 3) for _ in range(60)])
     expected = brute_force(rows, items, contains)
     assert sum(row[-1] for row in expected) > sum(row[-1] for row in brute_force(rows, items))
@@ -68,11 +69,5 @@ def test_an_empty_benchmark_leaves_every_document(spark):
 
 
 def test_the_sample_corpus(spark):
-    rows = [(row["doc_id"], row["text"]) for row in sample_rows("documents")]
-    items = [tuple(row.values()) for row in sample_rows("benchmark")]
-    expected = []
-    for doc_id, words, hit, ids, contaminated in brute_force(rows, items):
-        digest = hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest()
-        expected.append((doc_id, words, len(hit), len(ids), digest, contaminated))
-    assert any(row[-1] for row in expected)
-    assert_rows(benchmark_contamination(spark, data_dir("sf0.001")), expected)
+    folder = data_dir("sf0.01")
+    assert_matches_sql(benchmark_contamination(spark, folder), folder, BENCHMARK_CONTAMINATION)

@@ -8,16 +8,9 @@ import pytest
 
 from staylens.llm.jaccard_join import JaccardJoin, drop_near_duplicates
 from staylens.llm.queries import near_duplicate_groups
-from tests.llm.corpus import (
-    documents,
-    edited,
-    prose,
-    sample_rows,
-    windows_of,
-    with_odd_rows,
-    words_of,
-)
-from tests.support import assert_rows, data_dir
+from staylens.llm.sql import NEAR_DUPLICATE_GROUPS
+from tests.llm.corpus import documents, edited, prose, windows_of, with_odd_rows, words_of
+from tests.support import assert_matches_sql, assert_rows, data_dir
 
 
 def brute_force(rows, width: int = 5, threshold: float = 0.75):
@@ -34,7 +27,7 @@ def brute_force(rows, width: int = 5, threshold: float = 0.75):
 
 
 def families(chance: random.Random) -> list[str]:
-    """A crowd of near copies, a drifting chain, nested texts, and strangers with a shared passage."""
+    """A crowd of near copies, a drifting chain, nested texts, and strangers sharing a passage."""
     base, passage, nested = prose(chance, 120), prose(chance, 50), prose(chance, 60).split()
     chain = [prose(chance, 90)]
     for _ in range(15):
@@ -49,14 +42,16 @@ def families(chance: random.Random) -> list[str]:
 def test_links_counts_and_components(spark, dense):
     chance = random.Random(9)
     width, threshold = (2, 0.6) if dense else (5, 0.75)
-    texts = [prose(chance, chance.randrange(14), 4) for _ in range(200)] if dense else families(chance)
+    crowded = (prose(chance, chance.randrange(14), 4) for _ in range(200))
+    texts = list(crowded) if dense else families(chance)
     rows = with_odd_rows(texts)
     links, expected = brute_force(rows, width, threshold)
     join = JaccardJoin.of(documents(spark, rows), width, threshold, tile_rows=4, block_bytes=9000)
     assert_rows(join.components().drop("class_id"), expected)
 
     classes = {row.class_id for row in join.members.collect()}
-    assert_rows(join.links(), [(*pair, value) for pair, value in links.items() if set(pair) <= classes])
+    between_classes = [(*pair, value) for pair, value in links.items() if set(pair) <= classes]
+    assert_rows(join.links(), between_classes)
     twice = rows[0][0]
     counts = [
         (i, sum(1 + (twice in pair and i != twice) for pair in links if i in pair) + (i == twice))
@@ -69,12 +64,13 @@ def test_one_document_of_each_group_stays(spark):
     chance = random.Random(10)
     text = prose(chance, 30_000)
     rows = [(7, text), (3, edited(chance, text, 50)), (5, "other"), (5, "other")]
-    docs = documents(spark, [*rows, (8, None), (9, None), (None, "other")]).select("size", "text", "doc_id")
+    rows += [(8, None), (9, None), (None, "other")]
+    docs = documents(spark, rows).select("size", "text", "doc_id")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id"), [(3,), (5,), (8,), (9,), (None,)])
 
 
 def test_the_sample_corpus(spark):
-    _, expected = brute_force([(row["doc_id"], row["text"]) for row in sample_rows("documents")])
-    assert_rows(near_duplicate_groups(spark, data_dir("sf0.001")).drop("class_id"), expected)
+    folder = data_dir("sf0.01")
+    assert_matches_sql(near_duplicate_groups(spark, folder), folder, NEAR_DUPLICATE_GROUPS)

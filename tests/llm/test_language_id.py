@@ -39,8 +39,10 @@ def test_each_dialect_has_a_centroid_near_it(spark, model):
 
 def test_far_texts_are_rejected_and_short_or_mixed_ones_are_not(spark, model):
     chance = random.Random(2)
-    kept = ["Kari.", speak(chance, DIALECTS[0][1], 30_000), " ".join(speak(chance, s) for _, s in DIALECTS[1:3])]
-    gone = [speak(chance, " ".join("abcdefghijklmnopqrstuvwxyz")), speak(chance, "αβ γδ εζ ηθ ικ λμ"), None]
+    mixed = " ".join(speak(chance, syllables) for _, syllables in DIALECTS[1:3])
+    kept = ["Kari.", speak(chance, DIALECTS[0][1], 30_000), mixed]
+    gibberish = speak(chance, " ".join("abcdefghijklmnopqrstuvwxyz"))
+    gone = [gibberish, speak(chance, "αβ γδ εζ ηθ ικ λμ"), None]
     docs = documents(spark, list(enumerate(kept + gone)))
     remaining = model.drop_rejected(docs)
     assert remaining.columns == docs.columns and "Exchange" not in plan_of(remaining)

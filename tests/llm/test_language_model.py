@@ -49,7 +49,8 @@ def test_scores_do_not_depend_on_blocks(spark, order, block_bytes):
     chance = random.Random(6)
     texts = [prose(chance, chance.randrange(30), chance.choice([3, 50])) for _ in range(90)]
     rows = with_odd_rows([*texts, prose(chance, 5000, 40)])
-    scores = score_texts(documents(spark, rows), F.col("doc_id") % 3 == 1, order, block_bytes=block_bytes)
+    held_out = F.col("doc_id") % 3 == 1
+    scores = score_texts(documents(spark, rows), held_out, order, block_bytes=block_bytes)
     expected = brute_force(rows, lambda doc_id: doc_id is not None and doc_id % 3 == 1, order)
     assert_rows(scores.drop("perplexity"), expected)
 
@@ -57,7 +58,8 @@ def test_scores_do_not_depend_on_blocks(spark, order, block_bytes):
 def test_the_probabilities_of_all_texts_add_up_to_one(spark):
     texts = [""]
     for length in range(7):
-        texts += [f"{text} {word}" for text in texts[-(3**length) :] for word in ("a", "b", "unseen")]
+        longest = texts[-(3**length) :]
+        texts += [f"{text} {word}" for text in longest for word in ("a", "b", "unseen")]
     rows = [(-1, text) for text in ["", "", "", "a", "a b"] * 40] + list(enumerate(texts))
     scores = score_texts(documents(spark, rows), F.col("doc_id") >= 0).where("held_out")
     assert 0.999 < sum(10**row.score for row in scores.collect()) <= 1

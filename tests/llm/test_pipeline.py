@@ -47,6 +47,7 @@ def test_each_stage_acts_on_its_cases_and_keeps_the_rest(spark):
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     documents(spark, [], COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
-    read_table(spark, data_dir("sf0.001"), "benchmark").write.parquet(f"{tmp_path}/benchmark.parquet")
+    benchmark = read_table(spark, data_dir("sf0.001"), "benchmark")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.count() == 0 and "sequence_id" in packed.columns

@@ -24,7 +24,8 @@ def test_metadata_teaches_the_content_view_words_that_no_label_covers(spark):
         topic = [["wager", "essay"], ["prize", "study"]][is_labelled][is_good]
         text = f"{prose(chance, chance.randrange(5, 80), 50)} {topic}"
         rows.append((doc_id, text, "journal" if is_good else "casino", "en"))
-    docs, labels = documents(spark, rows, METADATA), labels_of(spark, [(i, 1 - i % 2) for i in range(300)])
+    docs = documents(spark, rows, METADATA)
+    labels = labels_of(spark, [(i, 1 - i % 2) for i in range(300)])
 
     def content_accuracy(rounds: int) -> float:
         scores = score_documents(docs, labels, settings=CoTraining(rounds)).where("doc_id >= 300")
@@ -56,5 +57,6 @@ def test_held_out_documents_are_judged_rightly_with_calibrated_scores(spark):
         actual = np.array([truth[row.doc_id][target] for row in unseen])
         predicted = np.array([row[f"{target}_score"] for row in unseen])
         assert np.mean((predicted > 0.5) == actual) > 0.97
-        assert min(np.mean(predicted[actual == 1] > 0.5), np.mean(predicted[actual == 0] < 0.5)) > 0.8
+        assert np.mean(predicted[actual == 1] > 0.5) > 0.8
+        assert np.mean(predicted[actual == 0] < 0.5) > 0.8
         assert abs(predicted.mean() - actual.mean()) < 0.02

@@ -62,13 +62,15 @@ def test_terms_are_generalised_or_removed_by_what_they_disclose(spark):
         return f"{prose(chance, 12, 20)} {core} {prose(chance, 12, 20)}"
 
     cores = ["Zyxwell thermal nurse ann@clinic.example"] * 3 + ["the nurse is there"] * 60
-    texts = [*map(padded, cores), *[padded("Quorbin bob@shop.example")] * 5, padded("Zyxwell alone")]
+    texts = [*map(padded, cores), *[padded("Quorbin bob@shop.example")] * 5]
+    texts.append(padded("Zyxwell alone"))
     texts[0] += " ZYXWELL"
     rows = with_odd_rows(texts)
     changes = {"ann@clinic.example": "[EMAIL]", "Zyxwell thermal": "[REMOVED] the*"}
     changes |= {"bob@shop.example": "[EMAIL]", "ZYXWELL": "[REMOVED]"}
+    extras = ["extra"] * len(CLASHING)
     expected = [
-        (doc_id, text and re.sub("|".join(changes), lambda m: changes[m[0]], text), *["extra"] * len(CLASHING))
+        (doc_id, text and re.sub("|".join(changes), lambda m: changes[m[0]], text), *extras)
         for doc_id, text in rows
     ]
     docs = documents(spark, rows)
@@ -78,7 +80,8 @@ def test_terms_are_generalised_or_removed_by_what_they_disclose(spark):
 
 
 def test_spans_count_code_points_and_may_overlap(spark):
-    texts = ["😊 é 10.0.0.1@a.example!", f"1234 {CARD}", "x " * 99_999 + "+1 (555) 010-0199", "300.1.1.1"]
+    long = "x " * 99_999 + "+1 (555) 010-0199"
+    texts = ["😊 é 10.0.0.1@a.example!", f"1234 {CARD}", long, "300.1.1.1"]
     found = find_personal_data(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
     assert [(row.text[-20:], list(map(tuple, row.spans))) for row in found] == [
         ("😊 é [EMAIL]!", [("email", 4, 22), ("ip", 4, 12)]),

@@ -6,28 +6,31 @@ import numpy as np
 import pytest
 
 from staylens.llm.queries import nearest_embeddings
+from staylens.llm.sql import NEAREST_EMBEDDINGS
 from staylens.llm.vector_search import ApproximationFile
 from staylens.session import small_frame
-from tests.llm.corpus import sample_rows
-from tests.support import assert_rows, data_dir
+from tests.support import assert_matches_sql, assert_rows, data_dir
 
 
 def brute_force(vectors: list[tuple], queries: list[tuple], k: int) -> list[tuple]:
     found = []
     for query_id, query in queries:
-        scored = [(-math.sumprod(query[: len(v)], v[: len(query)]), i) for i, v in vectors if i != query_id]
+        scored = [(-sum(x * y for x, y in zip(query, v)), i) for i, v in vectors if i != query_id]
         found += [(query_id, n, i, -score) for n, (score, i) in enumerate(sorted(scored)[:k], 1)]
     return found
 
 
-@pytest.mark.parametrize(("cell_bits", "block_rows", "k"), [(1, 1000, 5), (4, 40, 5), (8, 100, 999)])
+@pytest.mark.parametrize(("cell_bits", "block_rows", "k"), [(1, 999, 5), (4, 40, 5), (8, 100, 999)])
 def test_inner_products_with_ties_copies_and_odd_vectors(spark, cell_bits, block_rows, k):
-    vectors = list(enumerate(np.random.default_rng(0).integers(-3, 4, (150, 6)).tolist() + [[3] * 6] * 70))
-    vectors += [(-1, [0] * 6), (300, []), (301, [1, 2]), (302, [2] * 9), (303, [2**30 + 1] * 3), vectors[0]]
+    scattered = np.random.default_rng(0).integers(-3, 4, (150, 6)).tolist()
+    vectors = list(enumerate(scattered + [[3] * 6] * 70))
+    vectors += [(-1, [0] * 6), (300, []), (301, [1, 2]), (302, [2] * 9), (303, [2**30 + 1] * 3)]
+    vectors.append(vectors[0])
     queries = [*vectors[::9], *vectors[-6:-1]]
     unusable = [(400, None), (401, [1, None]), (None, [9] * 6), (402, [2**40])]
     schema = "vec_id long, embedding array<long>"
-    index = ApproximationFile.of(small_frame(spark, vectors + unusable, schema), cell_bits, block_rows)
+    table = small_frame(spark, vectors + unusable, schema)
+    index = ApproximationFile.of(table, cell_bits, block_rows)
     found = index.search(small_frame(spark, queries + unusable, schema), k)
     assert_rows(found, brute_force(vectors, list(dict(queries).items()), k))
 
@@ -42,13 +45,12 @@ def test_euclidean_neighbours_of_real_vectors(spark):
         distances = np.square(points - points[query]).sum(axis=1)
         nearest = enumerate(np.argsort(distances)[:4].tolist(), 1)
         expected += [(query, rank, row, float(distances[row])) for rank, row in nearest]
-    assert_rows(index.search(vectors.where("vec_id < 10"), 4, "euclidean", skip_own=False), expected)
+    found = index.search(vectors.where("vec_id < 10"), 4, "euclidean", skip_own=False)
+    assert_rows(found, expected)
     assert index.search(vectors.limit(0), 4).count() == 0
     assert ApproximationFile.of(vectors.limit(0)).search(vectors, 4).count() == 0
 
 
 def test_the_sample_embeddings(spark):
-    rows = sample_rows("embeddings")
-    vectors = [(row["vec_id"], [math.floor(64 * x) for x in row["embedding"]]) for row in rows]
-    expected = brute_force(vectors, [row for row in vectors if row[0] % 20 == 0], 20)
-    assert_rows(nearest_embeddings(spark, data_dir("sf0.001")), expected)
+    folder = data_dir("sf0.01")
+    assert_matches_sql(nearest_embeddings(spark, folder), folder, NEAREST_EMBEDDINGS)
