@@ -95,7 +95,8 @@ def _infer(options: argparse.Namespace) -> None:
 def _intake(options: argparse.Namespace) -> None:
     """Load a folder of delivered CSV files and report what became of every record."""
     spark = build_session()
-    findings = load_delivered_files(spark, options.deliveries, ParquetWarehouse(spark, options.target))
+    target = ParquetWarehouse(spark, options.target)
+    findings = load_delivered_files(spark, options.deliveries, target)
     totals = findings.groupBy("entity", "finding").sum("row_count")
     totals.orderBy("entity", "finding").show(truncate=False)
 

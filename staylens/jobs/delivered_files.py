@@ -1,4 +1,4 @@
-"""Load a folder of delivered CSV files, each with a header of its own, and account for every record.
+"""Load a folder of delivered CSV files, each with its own header, and account for every record.
 
 ::
 
@@ -49,7 +49,8 @@ def load_delivered_files(spark: SparkSession, root: str, warehouse: Warehouse) -
 
 def _load(spark: SparkSession, root: str, entity: str, warehouse: Warehouse) -> DataFrame:
     files, records = _open(spark, f"{root}/{entity}")
-    records = materialise(records.select("file", "index", split_fields(F.col("record")).alias("fields")))
+    fields = split_fields(F.col("record")).alias("fields")
+    records = materialise(records.select("file", "index", fields))
     headers = records.where("index < 0").select("file", *_origin(), F.col("fields").alias("header"))
 
     schema = stored = SCHEMAS[entity]

@@ -18,7 +18,7 @@ class CheckedText:
         fits, date = F.col(OVERLONG).isNull(), F.col("date")
         counts = {
             "too_many_fields": F.count(OVERLONG),
-            "unreadable_numbers": F.coalesce(F.sum(F.when(fits, unreadable_numbers(schema))), F.lit(0)),
+            "unreadable_numbers": F.zeroifnull(F.sum(F.when(fits, unreadable_numbers(schema)))),
         }
         if schema.get("date") == "date":
             counts["malformed_dates"] = F.count_if(fits & ~is_real_date(date) & ~is_marker(date))

@@ -1,8 +1,9 @@
 """Load the exports without a declared schema, keeping each record's place in its file."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from staylens.study import WEATHER_PERIOD, Period
 
 TYPES_TABLE = "inferred_types"
 
+_FILE = ["table_name", "source_city"]
+_TYPES = "table_name string, source_city string, inferred_types string"
 _WIDENING = ("bigint", "double", "string")
 _OVERVIEW: Schema = {**CALENDAR, "avg_temp_in_celsius": "double"}
 
@@ -42,12 +45,12 @@ def load_with_inferred_types(
     """
     spark = files.spark
     reads = [
-        partial(_inspect, spark, table, city, files.path(city, table), list(ENTITIES[table]))
+        partial(_inspect, spark, table, city, files.path(city, table), ENTITIES[table])
         for table in ("listings", "calendar")
         for city in files.cities
     ]
     reads += [
-        partial(_inspect, spark, "weather", file.split("/")[0], f"{files.root}/{file}", [*names.values()])
+        partial(_inspect, spark, "weather", dirname(file), f"{files.root}/{file}", names.values())
         for file, names in WEATHER_FILES.values()
     ]
     exports = run_together(spark, reads)
@@ -56,11 +59,12 @@ def load_with_inferred_types(
         return [export for export in exports if export.table == table]
 
     types = [(export.table, export.city, ",".join(export.types.values())) for export in exports]
+    day = parse_date(F.col("date").cast("string"))
     tables = {
         "listings": _appended(of("listings")).select(POSITION, *LISTING, "source_city"),
-        "calendar": _appended(of("calendar")).withColumn("date", parse_date(F.col("date").cast("string"))),
+        "calendar": _appended(of("calendar")).withColumn("date", day),
         "weather": _weather(of("weather"), weather_period),
-        TYPES_TABLE: small_frame(spark, types, "table_name string, source_city string, inferred_types string"),
+        TYPES_TABLE: small_frame(spark, types, _TYPES),
     }
     stored = run_together(spark, [partial(warehouse.replace, *table) for table in tables.items()])
     return dict(zip(tables, stored, strict=True))
@@ -75,18 +79,18 @@ def record_overview(tables: Mapping[str, DataFrame]) -> DataFrame:
     }
     parts = []
     for name, columns in shown.items():
-        rows = tables[name].select(F.lit(name).alias("table_name"), "source_city", POSITION, *columns)
+        rows = tables[name].withColumn("table_name", F.lit(name)).select(*_FILE, POSITION, *columns)
         own = [column for column in _OVERVIEW if column in rows.columns]
         parts.append(rows.withColumns({c: F.col(c).try_cast(_OVERVIEW[c]) for c in own}))
     # The types have one row per file that the caller named.
-    joined = conform.union_sources(parts).join(F.broadcast(tables[TYPES_TABLE]), ["table_name", "source_city"])
-    return joined.select("table_name", "source_city", POSITION, *_OVERVIEW, "inferred_types")
+    joined = conform.union_sources(parts).join(F.broadcast(tables[TYPES_TABLE]), _FILE)
+    return joined.select(*_FILE, POSITION, *_OVERVIEW, "inferred_types")
 
 
 def _inspect(
-    spark: SparkSession, table: str, city: str, path: str, required: Sequence[str]
+    spark: SparkSession, table: str, city: str, path: str, required: Iterable[str]
 ) -> _Export:
-    text = read_csv_text(spark, path, required=required, numbered=True)
+    text = read_csv_text(spark, path, required=list(required), numbered=True)
     return _Export(table, city, infer_types(text), text)
 
 
@@ -97,7 +101,8 @@ def _appended(exports: Sequence[_Export]) -> DataFrame:
             widest[name] = max(widest.get(name, kind), kind, key=_WIDENING.index)
     texts = (export.text.withColumn("source_city", F.lit(export.city)) for export in exports)
     typed = with_types(conform.union_sources(texts), widest)
-    return typed.select(POSITION, *[named(name) for name in widest if name != "source_city"], "source_city")
+    columns = [named(name) for name in widest if name != "source_city"]
+    return typed.select(POSITION, *columns, "source_city")
 
 
 def _weather(exports: Sequence[_Export], period: Period) -> DataFrame:

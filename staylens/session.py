@@ -126,7 +126,8 @@ def reads_at_most(frame: DataFrame, limit: int) -> bool:
 
 def setting_bytes(spark: SparkSession, key: str) -> int:
     """The value of a setting such as ``10m``."""
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(key).strip().lower()).groups()
+    value = spark.conf.get(key).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", value).groups()
     return int(number) << 10 * "bkmgtp".index(unit)
 
 

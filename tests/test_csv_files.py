@@ -108,7 +108,9 @@ def test_only_records_that_cross_a_split_are_shuffled(spark, file, settings):
 
 
 @pytest.mark.parametrize("split_bytes", ["1g", "6"])
-def test_mixed_line_ends_and_inner_quotes_lose_no_record(spark, file, settings, tmp_path, split_bytes):
+def test_mixed_line_ends_and_inner_quotes_lose_no_record(
+    spark, file, settings, tmp_path, split_bytes
+):
     settings(SPLIT_BYTES, split_bytes)
     parts = {
         'a,b\n1,5" tv\n2,x\n3,y\n': [("1", '5" tv'), ("2", "x"), ("3", "y")],
@@ -125,14 +127,17 @@ def test_mixed_line_ends_and_inner_quotes_lose_no_record(spark, file, settings,
     assert_rows(numbered, [(index, *row) for index, row in enumerate(rows)])
 
 
-@pytest.mark.parametrize(("split_bytes", "batch_rows"), [("1g", "9999"), ("1500", "3"), ("170", "1")])
-def test_generated_files_read_alike_at_every_split_size(spark, file, settings, split_bytes, batch_rows):
+@pytest.mark.parametrize(("split_bytes", "batch_rows"), [("1g", 9999), ("1500", 3), ("170", 1)])
+def test_generated_files_read_alike_at_every_split_size(
+    spark, file, settings, split_bytes, batch_rows
+):
     settings(SPLIT_BYTES, split_bytes)
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
     chance = random.Random(5)
 
     def field() -> str:
-        quoted = chance.choices(['""', ",", "\n", "\r\n", "\r", "x", "é"], k=chance.choice([0, 2, 9]))
+        length = chance.choice([0, 2, 9])
+        quoted = chance.choices(['""', ",", "\n", "\r\n", "\r", "x", "é"], k=length)
         return chance.choice(["", " ", 'a"b', '5""', "c\rd", *[f'"{"".join(quoted)}"'] * 4])
 
     ends = ["\n", "\r\n", "\n\n", "\r\n\r\n\n"]
