@@ -40,7 +40,7 @@ class CoTraining:
     rounds: int = 3
     exchanged: int = 500
     confidence: float = 0.9
-    max_labelled: int = 12_000
+    max_labelled: int = 20_000
     max_features: int = 384
 
 

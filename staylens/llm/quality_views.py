@@ -23,20 +23,23 @@ _CLASS_OF_BYTE = bytes(
     next((n for n, signs in enumerate(_SIGN_CLASSES) if chr(byte) in signs), len(_SIGN_CLASSES))
     for byte in range(256)
 )
+_STEM_BYTES = 6
 _MAX_NEWTON_STEPS = 25
 
 
 def with_views(docs: DataFrame, metadata: Sequence[str]) -> DataFrame:
     """``doc_id, content, metadata``: each view as the bytes of its 32-bit feature numbers.
 
-    The content view is the set of the text's words and runs of signs. The metadata view knows no
-    word. It holds the values of the ``metadata`` columns and the page's shape: its size, its shares
-    of line breaks, blanks, capitals, digits and signs, and how repetitive it is.
+    The content view is the set of the text's words, their stems and its runs of signs. The metadata
+    view knows no word. It holds the values of the ``metadata`` columns and the page's shape: its
+    size, its shares of line breaks, blanks, capitals, digits and signs, and how repetitive it is.
     """
 
     def extract(chunk: pa.RecordBatch) -> Columns:
         words, signs = Words(chunk["text"], AT_PUNCTUATION), Words(chunk["text"], _ONLY_SIGNS)
-        held, _ = value_counts(np.concatenate([_cells(words), _cells(signs)]))
+        stems = words.hashes_up_to(np.minimum(words.starts + _STEM_BYTES, words.ends))
+        cells = _cells(words, words.hashes), _cells(words, stems), _cells(signs, signs.hashes)
+        held, _ = value_counts(np.concatenate(cells))
         bounds = np.searchsorted(held, np.arange(len(chunk) + 1) << _FEATURE_BITS)
         variety = (np.diff(bounds) + 1) / (words.counts + 1)
         values = chunk["values"].flatten().to_numpy().reshape(len(chunk), len(metadata))
@@ -55,9 +58,9 @@ def with_views(docs: DataFrame, metadata: Sequence[str]) -> DataFrame:
     return map_chunks(rows, extract, "doc_id long, content binary, metadata binary")
 
 
-def _cells(words: Words) -> np.ndarray:
+def _cells(words: Words, hashes: np.ndarray) -> np.ndarray:
     """The row and the feature of each word in one number."""
-    features = (words.hashes >> np.uint64(64 - _FEATURE_BITS)).view(np.int64)
+    features = (hashes >> np.uint64(64 - _FEATURE_BITS)).view(np.int64)
     return words.owners.astype(np.int64) << _FEATURE_BITS | features
 
 
