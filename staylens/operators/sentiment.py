@@ -102,8 +102,8 @@ class SentimentScorer:
         )
         compound = compound_score(text, lambda word: F.col("words")[word], self._idioms)
         joined = lookup_join(keyed, entries, "text_key", "left")
-        kept = [F.col("row")[name].alias(name) for name in rows.columns if name != "compound"]
-        return joined.select(*kept, compound.alias("compound"))
+        scored = F.col("row").withField("compound", compound).alias("scored")
+        return joined.select(scored).select("scored.*")
 
 
 def _inline_lookup(vocabulary: DataFrame, max_words: int) -> Lookup | None:
