@@ -12,10 +12,11 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from staylens.llm.arrays import bounds_of, from_binary, ranges
+from staylens.llm.words import span_hashes
 
-CHUNK_BYTES = 8 << 20
-CACHED_WORDS = 1_500_000
-CACHED_BYTES = 48 << 20
+CHUNK_BYTES = 2 << 20
+CACHED_WORDS = 2_000_000
+CACHED_IDS = 10_000_000
 
 _WORDS_PER_CALL = 2000
 _LETTER, _STOP, _SIGN, _BLANK, _BREAK, _OTHER = range(6)
@@ -40,8 +41,8 @@ def default_tokenizer(name: str) -> str:
 class WordCachingTokenizer:
     """Gives the same ids as encoding each whole text without added special tokens.
 
-    Texts are cut where a pre-tokenizer would cut them anyway, and the ids of the parts are kept in
-    a cache of bounded size. A tokenizer for which those cuts matter is given whole texts instead.
+    Texts are cut where a pre-tokenizer would cut them anyway, and a cache of bounded size keeps
+    each part's ids by its hash. A tokenizer for which those cuts matter is given whole texts.
     """
 
     def __init__(self, definition: str, specials_as_text: bool = False):
@@ -79,25 +80,37 @@ class WordCachingTokenizer:
         return np.flatnonzero(cut)
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.large_string())
+        self._hashes, self._entries = np.zeros(0, np.uint64), np.zeros(0, np.int32)
         self._ids, self._bounds = np.zeros(0, "<u4"), np.zeros(1, np.int64)
 
     def _look_up(self, words: pa.Array) -> np.ndarray:
-        """The place of each word in the cache, to which those that are new are added."""
-        if len(self._words) > CACHED_WORDS or self._words.nbytes > CACHED_BYTES:
+        """The cache entry of each distinct word. Those that have none are tokenised and added."""
+        if len(self._hashes) > CACHED_WORDS or len(self._ids) > CACHED_IDS:
             self._forget()
-        known = len(self._words)
-        merged = pa.concat_arrays([self._words, words]).dictionary_encode()
+        data, edges = from_binary(words)
+        hashes = span_hashes(np.pad(data, (0, 8)), edges[:-1], edges[1:])
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[order])
+        is_known = places < len(self._hashes)
+        is_known[is_known] = self._hashes[places[is_known]] == hashes[order[is_known]]
+
+        entries, new = np.empty(len(words), np.int32), order[~is_known]
+        entries[order[is_known]] = self._entries[places[is_known]]
+        entries[new] = len(self._entries) + np.arange(len(new))
+        self._add_ids(words.take(new))
+        self._hashes = np.insert(self._hashes, places[~is_known], hashes[new])
+        self._entries = np.insert(self._entries, places[~is_known], entries[new])
+        return entries
+
+    def _add_ids(self, words: pa.Array) -> None:
         ids, bounds = [self._ids], [self._bounds]
-        for first in range(known, len(merged.dictionary), _WORDS_PER_CALL):
-            new = merged.dictionary[first : first + _WORDS_PER_CALL].to_pylist()
-            encoded = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(new))
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            part = words[first : first + _WORDS_PER_CALL].to_pylist()
+            encoded = self._tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+            lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(part))
             ids.append(np.array(encoded.ids, "<u4"))
             bounds.append(bounds[-1][-1] + np.cumsum(lengths))
-        self._words = merged.dictionary
         self._ids, self._bounds = np.concatenate(ids), np.concatenate(bounds)
-        return merged.indices.to_numpy()[known:]
 
 
 @functools.lru_cache(maxsize=1)

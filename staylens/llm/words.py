@@ -38,6 +38,22 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash each span of the bytes, eight at a time. Eight more bytes must follow the last span."""
+    octets, lengths = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)), ends - starts
+    hashes = mix(octets[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
+    hashes += lengths.view(np.uint64)
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _LONG_WORD_BYTES, 8):
+        left = lengths[longer] - done
+        octet = octets[starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)]
+        hashes[longer] = mix(hashes[longer] * _GOLDEN_RATIO + octet)
+        longer = longer[left > 8]
+    for span in longer:
+        hashes[span] = xxhash.xxh3_64_intdigest(data[starts[span] : ends[span]])
+    return hashes
+
+
 def ngram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """One hash for every ``width`` consecutive hashes."""
     count = max(len(hashes) - width + 1, 0)
@@ -75,20 +91,8 @@ class Words:
         return self.hashes_up_to(self.ends)
 
     def hashes_up_to(self, ends: np.ndarray) -> np.ndarray:
-        """The hash of each word as far as the given byte, read eight bytes at a time."""
-        octets = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
-        starts, lengths = self.starts, ends - self.starts
-        hashes = mix(octets[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
-        hashes += lengths.view(np.uint64)
-        longer = np.flatnonzero(lengths > 8)
-        for done in range(8, _LONG_WORD_BYTES, 8):
-            left = lengths[longer] - done
-            octet = octets[starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)]
-            hashes[longer] = mix(hashes[longer] * _GOLDEN_RATIO + octet)
-            longer = longer[left > 8]
-        for word in longer:
-            hashes[word] = xxhash.xxh3_64_intdigest(self.data[starts[word] : ends[word]])
-        return hashes
+        """The hash of each word as far as the given byte."""
+        return span_hashes(self.data, self.starts, ends)
 
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The hash and the first word of every ``width`` consecutive words of one text."""
