@@ -19,10 +19,11 @@ _DELIVERY, _SNAPSHOT = "delivery", "snapshot"
 class _Entry(NamedTuple):
     number: int
     kind: str
+    attempt: str
     delivery: str
 
     def __str__(self) -> str:
-        return f"{self.number:08}.{self.kind}.{self.delivery}"
+        return f"{self.number:08}.{self.kind}.{self.attempt}.{self.delivery}"
 
 
 @dataclass(frozen=True)
@@ -69,20 +70,21 @@ class DeliveryLog:
         live = self._live()
         if len(live) < 2:
             return []
-        self._commit(self.read(), self._entries(), _SNAPSHOT, uuid.uuid4().hex)
+        self._commit(self.read(), self._entries(), _SNAPSHOT, "_all")
         return list(map(self._folder, live))
 
     def _commit(self, rows: DataFrame, entries: list[_Entry], kind: str, delivery: str) -> _Entry:
-        entry = _Entry(entries[-1].number + 1 if entries else 0, kind, delivery)
-        typed = rows.select(*[F.col(name).cast(kind) for name, kind in self.schema.items()])
-        typed.write.parquet(self._folder(entry), mode="overwrite")
+        number = entries[-1].number + 1 if entries else 0
+        entry = _Entry(number, kind, uuid.uuid4().hex, delivery)
+        typed = rows.select(*[F.col(name).cast(self.schema[name]) for name in self.schema])
+        typed.write.parquet(self._folder(entry))
         filesystem.touch(self.spark, f"{self.path}/committed/{entry}")
         return entry
 
     def _entries(self) -> list[_Entry]:
         names = filesystem.matching_names(self.spark, f"{self.path}/committed/[0-9]*")
-        parts = (name.split(".", 2) for name in names)
-        return sorted(_Entry(int(number), kind, delivery) for number, kind, delivery in parts)
+        parts = (name.split(".", 3) for name in names)
+        return sorted(_Entry(int(number), *rest) for number, *rest in parts)
 
     def _live(self) -> list[_Entry]:
         """The latest snapshot and the deliveries since."""
