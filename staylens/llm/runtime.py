@@ -17,6 +17,7 @@ CHUNK_ROWS = 4096
 
 Columns = dict[str, object]
 
+_PENDING_ROWS = 500_000
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -69,3 +70,32 @@ def map_chunks(
             yield pa.RecordBatch.from_pydict(work(chunk), target)
 
     return frame.mapInArrow(run, schema)
+
+
+def sum_by_key(
+    texts: DataFrame, count: Callable[[pa.RecordBatch], tuple], key: str, total: str
+) -> DataFrame:
+    """Add up the 64-bit keys and counts that ``count`` gives for each chunk of the texts.
+
+    A task adds up its own chunks first, so a frequent key leaves it once and not once per chunk.
+    """
+    prepare_workers(texts.sparkSession)
+    ddl = "key long, count long"
+    schema = arrow_schema(ddl)
+
+    def added_up(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        by_key = pa.Table.from_batches(parts, schema).group_by("key", use_threads=False)
+        sums = by_key.aggregate([("count", "sum")])
+        return pa.table([sums["key"], sums["count_sum"]], schema=schema).to_batches()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = []
+        for chunk in chunks(batches):
+            parts.append(pa.record_batch(list(count(chunk)), schema=schema))
+            if sum(map(len, parts)) > _PENDING_ROWS:
+                yield from added_up(parts)
+                parts = []
+        yield from added_up(parts)
+
+    counted = texts.select("text").mapInArrow(run, ddl)
+    return counted.groupBy(F.col("key").alias(key)).agg(F.sum("count").alias(total))

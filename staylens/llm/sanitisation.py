@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from staylens.llm.arrays import value_counts
 from staylens.llm.bloom import broadcast_filter
 from staylens.llm.identifiers import HINT, Span, canonical, find_identifiers, is_card
-from staylens.llm.runtime import Columns, map_chunks, stored, valid_text
+from staylens.llm.runtime import Columns, map_chunks, stored, sum_by_key, valid_text
 from staylens.llm.words import AT_PUNCTUATION, Words
 from staylens.session import prepare_workers
 
@@ -182,17 +182,16 @@ def _document_frequencies(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """In how many of all documents each term and stem of the pairs occurs."""
     wanted = broadcast_filter(pairs, "form_key")
 
-    def count(chunk: pa.RecordBatch) -> Columns:
+    def count(chunk: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
         words = Words(chunk["text"], AT_PUNCTUATION)
         keys = np.concatenate([words.hashes, _stem_hashes(words)])
         places = wanted.value.candidates(keys)
         coded = pa.array(keys[places].view(np.int64)).dictionary_encode()
         rows = np.tile(words.owners, 2)[places]
         held, _ = value_counts(coded.indices.to_numpy().astype(np.int64) * len(chunk) + rows)
-        return {"form_key": coded.dictionary, "holders": np.bincount(held // len(chunk))}
+        return coded.dictionary, np.bincount(held // len(chunk))
 
-    counted = map_chunks(docs.select("text"), count, "form_key long, holders long")
-    return counted.groupBy("form_key").agg(F.sum("holders").alias("with_form"))
+    return sum_by_key(docs, count, "form_key", "with_form")
 
 
 def _rewrite(text: str, risky: set[str]) -> tuple[str, list[Span]]:
