@@ -73,15 +73,17 @@ class CorpusCounter:
     key_bits: int
 
     @classmethod
-    def sized_for(cls, docs: DataFrame, block_bytes: int | None = None) -> "CorpusCounter":
+    def sized_for(
+        cls, docs: DataFrame, block_bytes: int | None = None, smallest: int = MIN_BLOCK_BYTES
+    ) -> "CorpusCounter":
         """Measure the texts. A task needs about 40 times ``block_bytes`` of memory.
 
         As in a two-pass sort, blocks grow by default with the square root of the corpus, so that
-        a request stays worth its row: 6 MB up to 100 GB of text, and 200 MB at 100 TB.
+        a request stays worth its row: from ``smallest`` to 6 MB at 100 GB and 200 MB at 100 TB.
         """
         size = F.coalesce(F.octet_length("text"), F.lit(0)) + 16
         total = docs.agg(F.sum(size)).first()[0] or 1
-        block_bytes = block_bytes or max(MIN_BLOCK_BYTES, math.isqrt(400 * total))
+        block_bytes = block_bytes or max(smallest, math.isqrt(400 * total))
         blocks = max(math.ceil(total / block_bytes), min(total >> 18, 8))
         return cls(block_bytes, blocks, min(max(total.bit_length() + 18, 48), 64))
 

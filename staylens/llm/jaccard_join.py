@@ -24,6 +24,7 @@ from staylens.llm.corpus_counts import CorpusCounter, Counts, Keys
 from staylens.llm.runtime import Columns, stored
 from staylens.llm.words import AT_WHITESPACE, Words, mix, ngram_hashes
 
+_MIN_BLOCK_BYTES = 3 << 20
 _SIGNATURE_WORDS = 16
 _FINGERPRINT = ["size", "sum_a", "sum_b"]
 _SETS = "doc_id long, size long, sum_a long, sum_b long, prefix array<long>, suffix array<long>"
@@ -69,7 +70,7 @@ class JaccardJoin:
         exact = Fraction(threshold).limit_denominator(10_000)
         docs = docs.select(F.col("doc_id").cast("long"), "text")
         rows = stored(
-            CorpusCounter.sized_for(docs, block_bytes).map_blocks(
+            CorpusCounter.sized_for(docs, block_bytes, _MIN_BLOCK_BYTES).map_blocks(
                 docs, lambda block: _ShingleSets(block, shingle_words, exact), _SETS
             )
         )

@@ -1,5 +1,7 @@
 """Running NumPy and Arrow code on executors, in batches of bounded size."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -32,6 +34,13 @@ def stored(frame: DataFrame) -> DataFrame:
         settings.set(_FREE_SHUFFLES, before)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task and would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def valid_text(column: str = "text") -> Column:
     """A text that Python can decode: null is empty and a malformed byte is U+FFFD."""
     return F.coalesce(F.make_valid_utf8(column), F.lit("")).alias(column)
@@ -52,6 +61,7 @@ def chunks(
         starts = np.flatnonzero(np.diff(before // chunk_bytes, prepend=-1))
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
+    release_memory()
 
 
 def map_chunks(

@@ -15,8 +15,8 @@ from staylens.llm.arrays import bounds_of, from_binary, ranges
 from staylens.llm.words import span_hashes
 
 CHUNK_BYTES = 2 << 20
-CACHED_WORDS = 2_000_000
-CACHED_IDS = 10_000_000
+CACHED_WORDS = 1_200_000
+CACHED_IDS = 6_000_000
 
 _WORDS_PER_CALL = 2000
 _LETTER, _STOP, _SIGN, _BLANK, _BREAK, _OTHER = range(6)
