@@ -10,6 +10,7 @@ Only the few that cross a split boundary are shuffled.
 """
 
 import bisect
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
@@ -38,8 +39,9 @@ _RECORDS = "file string, split long, index long, record string"
 
 @dataclass(frozen=True)
 class CsvRecords:
-    """Rows of ``file, index, record``. ``index`` counts data records from 0; a header has -1."""
+    """The lines as ``file, index, record``. Data records count from 0, and a header has -1."""
 
+    lines: DataFrame
     within_splits: DataFrame
     across_splits: DataFrame | None
 
@@ -50,6 +52,11 @@ class CsvRecords:
 
     def any_header(self) -> str | None:
         """The header of one of the files, found without reading them to their ends."""
+        opening = self.lines.where(F.col("split") == 0).select(F.col("line").cast("string"))
+        first = opening.where(~F.col("line").isin("", "\r")).first()
+        # Leaving a Python task early costs its worker, so a header of one line is taken as it is.
+        if first and not re.fullmatch(_OPENS, first.line):
+            return first.line.removesuffix("\r")
         for part in (self.within_splits, self.across_splits):
             if part is not None and (header := part.where(F.col("index") < 0).first()):
                 return header.record
@@ -95,7 +102,7 @@ def read_records(spark: SparkSession, path: str, in_sequence: bool = False) -> C
         parts = F.sort_array(F.collect_list(F.struct("split", "record"))).getField("record")
         record = F.array_join(parts, "\n").alias("record")
         joined = assembled(crossing=True).groupBy("file", "index").agg(record)
-    return CsvRecords(assembled(crossing=False).drop("split"), joined)
+    return CsvRecords(lines, assembled(crossing=False).drop("split"), joined)
 
 
 def _pinned_split_bytes(spark: SparkSession, path: str) -> int:

@@ -91,6 +91,11 @@ def test_records_are_numbered_across_splits(spark, tmp_path, settings, line_end)
     assert_rows(table, [(i, i, value) for i, value in enumerate(values)])
 
 
+def test_a_header_may_span_lines(file, read_text):
+    table = read_text(file('a,"b\nc"\r\n1,2\n'))
+    assert (table.columns, table.collect()) == (["a", "b\nc"], [("1", "2")])
+
+
 def test_a_large_file_of_single_lines_is_split_without_a_shuffle(spark, file, settings):
     settings(SPLIT_BYTES, "256")
     table = read_csv_text(spark, file("a,b\n" + '1,"$1,250.00"\n' * 200), numbered=True)

@@ -123,6 +123,13 @@ def test_only_a_scan_with_few_splits_is_spread(spark):
     assert "Exchange" not in plan_of(session.spread(spark.range(9, numPartitions=9)))
 
 
+def test_workers_get_the_library_once_and_small_batches(spark):
+    for _ in range(2):
+        session.prepare_workers(spark)
+    assert sum(name.endswith(".zip") for name in spark.sparkContext.listFiles) == 1
+    assert session.setting_bytes(spark, "spark.sql.execution.arrow.maxBytesPerBatch") == 8 << 20
+
+
 def test_scratch_output_goes_to_the_shared_folder(spark):
     assert session.output_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
     assert session.output_folder(spark) != session.output_folder(spark)
