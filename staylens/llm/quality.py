@@ -33,8 +33,9 @@ class CoTraining:
 
     At most ``max_labelled`` labelled documents, chosen by the hash of their id, are used: a quarter
     to calibrate and the rest to fit. In each of the ``rounds`` a view passes on up to
-    ``exchanged`` documents per target, in the proportion of the labelled classes, whose
-    probability is at least ``confidence``. A classifier weighs at most ``max_features`` features.
+    ``exchanged`` documents per target, in the proportion of the labelled classes. Their probability
+    must lie ``confidence`` of the way from that proportion to 1, so a view that only knows which
+    class is commoner teaches nothing. A classifier weighs at most ``max_features`` features.
     """
 
     rounds: int = 3
@@ -111,11 +112,12 @@ def _agreed_labels(labels: DataFrame, targets: Sequence[str]) -> DataFrame:
 
 
 def _quotas(examples: DataFrame, exchanged: int) -> DataFrame:
-    """How many pseudo-labels of each class a view may pass on in a round."""
+    """Each class's share of the labels, and how many of it a view may pass on in a round."""
     share = F.col("count") / F.sum("count").over(Window.partitionBy("target"))
     counts = examples.groupBy("target", "label").count()
-    rows = counts.select("target", "label", F.ceil(share * exchanged)).collect()
-    return small_frame(examples.sparkSession, rows, "target int, label int, quota long")
+    rows = counts.select("target", "label", share, F.ceil(share * exchanged)).collect()
+    schema = "target int, label int, share double, quota long"
+    return small_frame(examples.sparkSession, rows, schema)
 
 
 def _fit(views: DataFrame, examples: DataFrame, max_features: int) -> Classifiers:
@@ -162,16 +164,17 @@ def _pseudo_labels(
     surest_first = Window.partitionBy("target", "view", "label").orderBy(
         F.abs("log_odds").desc(), F.xxhash64("doc_id")
     )
+    share = F.col("share")
     chosen = (
         odds.join(pool, "doc_id", "left_semi")
         .select("doc_id", F.inline(F.array(*lessons)))
         .select("doc_id", "view", F.posexplode("odds").alias("target", "log_odds"))
-        .filter(_probability(F.abs("log_odds")) >= settings.confidence)
         .join(F.broadcast(taken), ["doc_id", "target", "view"], "left_anti")
         .withColumn("label", (F.col("log_odds") > 0).cast("int"))
+        .join(F.broadcast(quotas), ["target", "label"])
+        .filter(_probability(F.abs("log_odds")) >= share + settings.confidence * (1 - share))
         .withColumn("place", F.row_number().over(surest_first))
         .filter(F.col("place") <= settings.exchanged)
-        .join(F.broadcast(quotas), ["target", "label"])
         .filter("place <= quota")
     )
     return [(*row, False) for row in chosen.select("doc_id", "target", "view", "label").collect()]
