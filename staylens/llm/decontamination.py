@@ -8,7 +8,7 @@ stretches of the window's size, on which containment is verified exactly.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.llm.arrays import value_counts
@@ -22,31 +22,49 @@ _SIGHTINGS = (
 )
 
 
-def find_contamination(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    window_words: int = 10,
-    shingle_words: int = 3,
-    containment: float | None = None,
-) -> DataFrame:
+def find_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """For each row of ``docs``, the words that repeat a window of ``benchmark (item_id, text)``.
 
     Words are runs of ASCII letters and digits and of non-ASCII characters, with A-Z in lower case.
-    A window is ``window_words`` consecutive words of an item, or all words of a shorter item. By
-    default it must occur word for word. With a ``containment``, any stretch of its size that holds
-    at least that share of its shingles is a hit, which also finds lightly edited passages.
+    A window is ``window_words`` (10) consecutive words of an item, or all words of a shorter item.
+    By default it must occur word for word. With a ``containment``, any stretch of its size that
+    holds at least that share of its shingles of ``shingle_words`` (3) words is a hit, which also
+    finds lightly edited passages.
 
     The result is ``doc_id, n_words, hit_words`` (positions from 0, ascending), ``item_ids``
     (distinct, ascending) and ``contaminated``. Null and wordless texts have no words and no
     windows. An item without id causes hits but is not listed. A null ``doc_id`` is carried along,
     and repeated rows each get a result. An empty benchmark leaves every document clean.
     """
+    return _contamination(docs, benchmark, **options).drop("row_key")
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+    """The documents, with all their columns, in which ``find_contamination`` finds nothing.
+
+    Each row is judged by its own text, also if it has no ``doc_id`` or shares it with another.
+    """
+    found = _contamination(docs, benchmark, **options)
+    leaked = stored(found.filter("contaminated").select("doc_id", "row_key"))
+    same_row = docs["doc_id"].eqNullSafe(leaked["doc_id"]) & (_row_key(docs) == leaked["row_key"])
+    return docs.join(leaked, same_row, "left_anti")
+
+
+def _row_key(docs: DataFrame) -> Column:
+    return F.xxhash64(docs["doc_id"], docs["text"])
+
+
+def _contamination(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = 10,
+    shingle_words: int = 3,
+    containment: float | None = None,
+) -> DataFrame:
     if containment is not None and not 0 < containment <= 1:
         raise ValueError("containment must be above 0 and at most 1")
     shingle_words = min(shingle_words, window_words)
-    docs = docs.select(
-        F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("row_key")
-    )
+    docs = docs.select(F.col("doc_id").cast("long"), "text", _row_key(docs).alias("row_key"))
     windows = stored(_item_windows(benchmark, window_words, shingle_words))
     widths = sorted(row.width for row in windows.select("width").distinct().collect())
     prefixes = stored(_prefixes(docs, windows, widths, containment or 1.0))
@@ -69,6 +87,7 @@ def find_contamination(
         .join(found, same_row, "left")
         .select(
             "doc_id",
+            "row_key",
             "n_words",
             F.coalesce("hit_words", F.array()).alias("hit_words"),
             F.coalesce("item_ids", F.array()).alias("item_ids"),
@@ -77,16 +96,6 @@ def find_contamination(
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The documents, with all their columns, in which ``find_contamination`` finds nothing.
-
-    Rows that share a ``doc_id``, or that all lack one, go together if one of them is hit.
-    """
-    found = find_contamination(docs, benchmark, **options)
-    leaked = stored(found.filter("contaminated").select("doc_id"))
-    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["doc_id"]), "left_anti")
-
-
 def _item_windows(benchmark: DataFrame, window_words: int, shingle_words: int) -> DataFrame:
     """``item_id, phrase, length, width, shingles`` for each distinct window of each item."""
 

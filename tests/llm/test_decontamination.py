@@ -68,6 +68,15 @@ def test_an_empty_benchmark_leaves_every_document(spark):
     assert (kept.columns, kept.count()) == (docs.columns, docs.count())
 
 
+def test_a_clean_text_stays_although_a_leak_has_the_same_id_or_none(spark):
+    leak = prose(random.Random(6), 12)
+    clean = [(1, "clean"), (1, None), (None, "clean too"), (None, None), (2, "clean")]
+    docs = documents(spark, [*clean, (1, leak), (None, leak), (3, leak), (3, leak)])
+    kept = drop_contaminated(docs, benchmark(spark, [(0, leak)]))
+    assert kept.columns == docs.columns
+    assert_rows(kept.select("doc_id", "text"), clean)
+
+
 def test_the_sample_corpus(spark):
     folder = data_dir("sf0.01")
     assert_matches_sql(benchmark_contamination(spark, folder), folder, BENCHMARK_CONTAMINATION)
