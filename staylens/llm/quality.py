@@ -57,8 +57,9 @@ def score_documents(
     The result is ``doc_id`` and, per target, ``<target>_score`` with the views' own
     ``<target>_content`` and ``<target>_metadata``. A null text is empty, and a null in the metadata
     is a value like any other. Null and conflicting labels are no labels, and labels of absent
-    documents are ignored. Rows with a null id and repeated rows are scored like others. A target
-    without any label scores 0.5 everywhere. An empty table gives no rows.
+    documents are ignored. Rows with a null id and repeated rows are scored like others, but of the
+    rows under one id only one is learned from. A target without any label scores 0.5 everywhere.
+    An empty table gives no rows.
     """
     spark = docs.sparkSession
     views = stored(with_views(docs, metadata))
@@ -133,7 +134,9 @@ def _fit(views: DataFrame, examples: DataFrame, max_features: int) -> Classifier
         return pa.Table.from_pylist([key | asdict(classifier)], schema)
 
     seen = F.when(F.col("view") == VIEWS[0], F.col(VIEWS[0])).otherwise(F.col(VIEWS[1]))
-    rows = views.join(F.broadcast(examples), "doc_id").select(*examples.columns, seen.alias("seen"))
+    # An example counts once however many rows have its id, so the sample bounds the task.
+    by_example = views.join(F.broadcast(examples), "doc_id").groupBy(*examples.columns)
+    rows = by_example.agg(F.min(seen).alias("seen"))
     fitted = rows.groupBy("target", "view").applyInArrow(fit, _FITTED).collect()
     return {(target, view): ViewClassifier(*parameters) for target, view, *parameters in fitted}
 

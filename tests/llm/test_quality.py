@@ -49,6 +49,17 @@ def test_labels_of_one_class_favour_that_class(spark):
     assert [0.5 < row.quality_score <= 1 for row in scores.collect()] == [True] * len(rows)
 
 
+def test_repeating_labelled_rows_changes_no_score(spark):
+    rows = [(n, ["essay", "wager"][n % 2], "web", "en") for n in range(60)]
+    labels = labels_of(spark, [(n, 1 - n % 2) for n in range(60)])
+
+    def scores(rows: list[tuple]):
+        docs = documents(spark, rows, METADATA)
+        return score_documents(docs, labels, settings=CoTraining(rounds=0)).distinct()
+
+    assert_rows(scores(rows + rows[:8:2] * 500), list(map(tuple, scores(rows).collect())))
+
+
 def test_held_out_documents_are_judged_rightly_with_calibrated_scores(spark):
     truth = {row["doc_id"]: row for row in sample_rows("labels", "sf0.1")}
     scores = quality_scores(spark, data_dir("sf0.1")).where("held_out").collect()
