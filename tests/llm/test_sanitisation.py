@@ -5,12 +5,14 @@ import random
 import re
 import time
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from staylens.llm.identifiers import HINT, KINDS, find_identifiers
 from staylens.llm.queries import personal_data
 from staylens.llm.sanitisation import find_personal_data, sanitise
+from staylens.llm.vocabularies import ProtectedNames, Taxonomy
 from tests.llm.corpus import CLASHING, documents, prose, sample_rows, with_odd_rows
 from tests.support import assert_rows, data_dir
 
@@ -79,6 +81,45 @@ def test_terms_are_generalised_or_removed_by_what_they_disclose(spark):
     assert_rows(clean, expected)
 
 
+def test_terms_near_a_protected_name_climb_the_taxonomy_until_they_are_safe(spark):
+    chance = random.Random(13)
+    broader = {
+        "Zorbitol": "zorb remedy",
+        "zorb remedy": "medicine",
+        "aspirin": "medicine",
+        "zorbologist": "health worker",
+        "nurse": "health worker",
+        "quillitis": "Zorb fever",
+    }
+    secret = [
+        "Zorb fever Zorbitol zorbologist quillitis",
+        "quillitis zorbologist zorbitol ZORB-FEVER",
+    ]
+    cores = secret * 2 + ["aspirin and a nurse", "medicine for a fever"] * 30 + ["zorb alone"]
+    texts = [f"{prose(chance, 12, 20)} {core} {prose(chance, 12, 20)}" for core in cores]
+    rows = with_odd_rows(texts)
+    safe = ["[NAME] medicine health worker [REMOVED]", "[REMOVED] health worker medicine [NAME]"]
+    expected = [
+        (doc_id, text and text.replace(secret[0], safe[0]).replace(secret[1], safe[1]))
+        for doc_id, text in rows
+    ]
+    clean = sanitise(documents(spark, rows), protected=["zorb fever"], broader=broader)
+    assert_rows(clean.select("doc_id", "text"), expected)
+
+
+def test_names_match_whole_words_and_may_overlap():
+    names = ProtectedNames(["Ann", "Ann Lee", "Lee Road", "?"])
+    found = names.find("Anna met ANN  lee road, and ann")
+    assert [span[1:] for span in found] == [(9, 17), (14, 22), (28, 31)]
+
+
+def test_a_circular_taxonomy_and_a_bare_string_of_names_are_refused():
+    with pytest.raises(ValueError, match="broader than itself"):
+        Taxonomy({"a": "b", "b": "c", "c": "b"})
+    with pytest.raises(ValueError, match="collection"):
+        ProtectedNames("Ann")
+
+
 def test_spans_count_code_points_and_may_overlap(spark):
     long = "x " * 99_999 + "+1 (555) 010-0199"
     texts = ["😊 é 10.0.0.1@a.example!", f"1234 {CARD}", long, "300.1.1.1"]
