@@ -34,6 +34,8 @@ MISSING_MARKERS = (
 
 _INTEGER = r"\A-?[0-9]+\z"
 _DECIMAL = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
+# A plain decimal with dollar signs and commas anywhere in it.
+_MONEY = r"\A[$,]*+-?[$,]*+[0-9][0-9$,]*+(?:\.[$,]*+[0-9][0-9$,]*+)?\z"
 _SCIENTIFIC = r"\A-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
 _NUMBER = r"(?i)\A *[+-]?(?:(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:e[+-]?[0-9]+)?|inf|infinity) *\z"
 
@@ -90,7 +92,7 @@ def parse_money(text: Column) -> Column:
 
 def is_malformed_price(text: Column) -> Column:
     """Whether a price is given but has no amount. A missing price is not malformed."""
-    return text.isNotNull() & ~is_marker(text) & parse_money(text).isNull()
+    return text.isNotNull() & ~text.rlike(_MONEY) & ~is_marker(text)
 
 
 def is_real_date(text: Column) -> Column:

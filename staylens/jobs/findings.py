@@ -1,11 +1,13 @@
 """Counting what a load cannot read while it loads, and setting broken records aside."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from staylens.functions.parsing import is_malformed_price, is_marker, is_real_date
-from staylens.schemas import Schema
-from staylens.sources.csv_files import OVERLONG, unreadable_numbers, with_types
+from staylens.functions.parsing import is_malformed_price
+from staylens.schemas import Schema, named
+from staylens.sources.csv_files import OVERLONG, typed_columns, without_markers
+
+_GIVEN = "_given_values"
 
 
 class CheckedText:
@@ -15,18 +17,22 @@ class CheckedText:
     """
 
     def __init__(self, text: DataFrame, schema: Schema) -> None:
-        fits, date = F.col(OVERLONG).isNull(), F.col("date")
-        counts = {
-            "too_many_fields": F.count(OVERLONG),
-            "unreadable_numbers": F.zeroifnull(F.sum(F.when(fits, unreadable_numbers(schema)))),
-        }
+        numbers = [name for name, kind in schema.items() if kind not in ("string", "date")]
+        filled = {"unreadable_numbers": _filled(numbers)}
         if schema.get("date") == "date":
-            counts["malformed_dates"] = F.count_if(fits & ~is_real_date(date) & ~is_marker(date))
+            filled["malformed_dates"] = _filled(["date"])
+        # Each value is parsed once. It was unreadable if it was there before and is gone after.
+        given = F.struct(*[count.alias(name) for name, count in filled.items()])
+        typed = without_markers(text).withColumns({**typed_columns(schema), _GIVEN: given})
+
+        fits, counts = F.col(OVERLONG).isNull(), {"too_many_fields": F.count(OVERLONG)}
+        for name, left in filled.items():
+            counts[name] = F.zeroifnull(F.sum(F.when(fits, F.col(_GIVEN)[name] - left)))
         if "price" in schema:
             counts["malformed_prices"] = F.count_if(fits & is_malformed_price(F.col("price")))
         self._text, self._counts = text, Observation()
-        counted = text.observe(self._counts, *[count.alias(name) for name, count in counts.items()])
-        self.rows = with_types(counted.where(fits).drop(OVERLONG), schema)
+        counted = typed.observe(self._counts, *[n.alias(name) for name, n in counts.items()])
+        self.rows = counted.where(fits).drop(OVERLONG, _GIVEN)
 
     def findings(self) -> dict[str, int]:
         return self._counts.get
@@ -36,3 +42,7 @@ class CheckedText:
         found = self._text.where(F.col(OVERLONG).isNotNull()).select(f"{OVERLONG}.*")
         found = found.withColumn("fields", F.to_json("fields"))
         return found if self.findings()["too_many_fields"] else found.limit(0)
+
+
+def _filled(columns: list[str]) -> Column:
+    return sum((named(name).isNotNull().cast("int") for name in columns), F.lit(0))

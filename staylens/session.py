@@ -43,6 +43,8 @@ _SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # A refresh generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Stages with the same code then share one class, which is compiled and warmed up once.
+    "spark.sql.codegen.useIdInClassName": "false",
     # Unlike the default encoding, this one has the statistics that let a scan skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every expression slows down building large plans.

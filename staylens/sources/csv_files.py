@@ -15,7 +15,6 @@ from staylens.functions.csv_text import split_fields
 from staylens.functions.evaluation import computed_once
 from staylens.functions.parsing import (
     MISSING_MARKERS,
-    is_marker,
     parse_date,
     parse_integer,
     parse_number,
@@ -92,19 +91,17 @@ def with_types(
     text: DataFrame, schema: Schema, markers: Sequence[str] = MISSING_MARKERS
 ) -> DataFrame:
     """Give text columns their declared types. Markers and unreadable values become null."""
-    texts = [name for name, kind in text.dtypes if kind == "string"]
-    typed = {name: _convert(named(name), kind) for name, kind in schema.items() if kind != "string"}
-    return missing_to_null(text, texts, markers).withColumns(typed)
-
-
-def unreadable_numbers(schema: Schema) -> Column:
-    """How many of a text row's numbers are given but will not survive ``with_types``."""
-    faults = [
-        (~is_marker(named(name)) & _convert(named(name), kind).isNull()).eqNullSafe(True)
-        for name, kind in schema.items()
-        if kind not in ("string", "date")
-    ]
-    return sum((fault.cast("int") for fault in faults), F.lit(0))
+    return without_markers(text, markers).withColumns(typed_columns(schema))
+
+
+def without_markers(text: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
+    """The rows with null in place of the markers in every text column."""
+    return missing_to_null(text, [name for name, kind in text.dtypes if kind == "string"], markers)
+
+
+def typed_columns(schema: Schema) -> dict[str, Column]:
+    """How each column that does not stay text is read from its text."""
+    return {name: _convert(named(name), kind) for name, kind in schema.items() if kind != "string"}
 
 
 def infer_types(text: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> Schema:

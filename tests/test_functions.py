@@ -1,4 +1,5 @@
 from datetime import date
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,6 +37,12 @@ def test_a_missing_price_is_not_malformed(evaluate):
     assert evaluate(parsing.is_malformed_price, "string", prices) == [False] * 4 + [True]
 
 
+def test_a_price_is_malformed_exactly_if_it_has_no_amount(evaluate):
+    prices = ["".join(signs) for size in range(1, 6) for signs in product("$,-.1\n", repeat=size)]
+    amounts = evaluate(parsing.parse_money, "string", prices)
+    assert evaluate(parsing.is_malformed_price, "string", prices) == [a is None for a in amounts]
+
+
 def test_integers_fit_64_bits_and_have_no_extras(evaluate):
     texts = ["007", "-9223372036854775808", "9223372036854775808", "2.0", " 1", "+1", "1\n"]
     assert evaluate(parsing.parse_integer, "string", texts) == [7, -(2**63)] + [None] * 5
