@@ -6,14 +6,16 @@ at the start of a field; elsewhere it is text, as is a bare CR.
 A task that starts in the middle of a file cannot tell whether it stands inside quotes. So each
 split that another follows is first summarised for both cases, and a running fold of the summaries
 gives every split its true starting state. Records are then assembled where their lines were read.
-Only the few that cross a split boundary are shuffled.
+Only the few that cross a split boundary are shuffled. Files too small to repay that work are one
+split each, and their lines go through the same assembly in a single pass.
 """
 
 import bisect
 import re
+from codecs import BOM_UTF8
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -33,6 +35,10 @@ _OPENS = rf'(?:(?:"{_QUOTED_TEXT}{_CLOSING}|[^",][^,]*)?,)*"{_QUOTED_TEXT}'
 _ENDS_INSIDE = (rf"\A{_OPENS}\z", rf"\A{_QUOTED_TEXT}(?:{_CLOSING},{_OPENS})?\z")
 
 _MIN_PARTITIONS = "spark.sql.files.minPartitionNum"
+_MAX_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+# A file of up to this share of the largest split, 4 MB by default, reaches its task as one value.
+_WHOLE_FILE_SHARE = 1 / 32
+_LINES_PER_RUN = 20_000
 _SUMMARY = "file string, split long, next_split long, inside array<boolean>, records array<long>"
 _RECORDS = "file string, split long, index long, record string"
 
@@ -78,24 +84,25 @@ def read_records(spark: SparkSession, path: str, in_sequence: bool = False) -> C
     """
     prepare_workers(spark)
     scan = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    size, start = F.col("_metadata.file_size"), F.col("_metadata.file_block_start")
-    end = start + F.col("_metadata.file_block_length")
-    lines = scan.select(
-        F.col("value").cast("binary").alias("line"),
-        F.col("_metadata.file_path").alias("file"),
-        start.alias("split"),
-        F.when(end < size, end).alias("next_split"),
-    )
+    text = lines = _with_places(scan, "line")
+    size, is_plain = F.col("_metadata.file_size"), F.col("_metadata.file_name").endswith(".csv")
+    whole_bytes = int(setting_bytes(spark, _MAX_SPLIT_BYTES) * _WHOLE_FILE_SHARE)
+    # Spark applies these filters to the listing. A compressed file's size does not bound its text.
+    if scan.where((size > whole_bytes) | ~is_plain).isEmpty():
+        files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+        text, may_be_split = _with_places(files, "content"), False
+    else:
+        may_be_split = not scan.where(size > _pinned_split_bytes(spark, path)).isEmpty()
     summaries = []
-    if not scan.where(size > _pinned_split_bytes(spark, path)).isEmpty() or in_sequence:
-        followed = lines if in_sequence else lines.where(F.col("next_split").isNotNull())
+    if may_be_split or in_sequence:
+        followed = text if in_sequence else text.where(F.col("next_split").isNotNull())
         # A summary per split is no more than Spark itself keeps to schedule the scan.
         summaries = followed.mapInArrow(_summarise, _SUMMARY).collect()
     starts = _Starts(summaries, in_sequence)
     shared = spark.sparkContext.broadcast(starts)
 
     def assembled(crossing: bool) -> DataFrame:
-        return lines.mapInArrow(lambda rows: _assemble(rows, shared.value, crossing), _RECORDS)
+        return text.mapInArrow(lambda rows: _assemble(rows, shared.value, crossing), _RECORDS)
 
     joined = None
     if starts.cut_records:
@@ -105,6 +112,18 @@ def read_records(spark: SparkSession, path: str, in_sequence: bool = False) -> C
     return CsvRecords(lines, assembled(crossing=False).drop("split"), joined)
 
 
+def _with_places(scan: DataFrame, name: str) -> DataFrame:
+    """The scan's values as bytes called ``name``, with their ``file, split, next_split``."""
+    start = F.col("_metadata.file_block_start")
+    end = start + F.col("_metadata.file_block_length")
+    return scan.select(
+        F.col("value").cast("binary").alias(name),
+        F.col("_metadata.file_path").alias("file"),
+        start.alias("split"),
+        F.when(end < F.col("_metadata.file_size"), end).alias("next_split"),
+    )
+
+
 def _pinned_split_bytes(spark: SparkSession, path: str) -> int:
     """A size up to which Spark leaves the files whole.
 
@@ -115,17 +134,16 @@ def _pinned_split_bytes(spark: SparkSession, path: str) -> int:
     spark.conf.set(_MIN_PARTITIONS, tasks)
     share = filesystem.total_bytes(spark, path) // (2 * int(tasks))
     smallest = max(setting_bytes(spark, "spark.sql.files.openCostInBytes"), share)
-    return min(setting_bytes(spark, "spark.sql.files.maxPartitionBytes"), smallest)
+    return min(setting_bytes(spark, _MAX_SPLIT_BYTES), smallest)
 
 
 class _Lines:
     """Consecutive lines of one split, and what each does to the state of being inside quotes."""
 
-    def __init__(self, rows: pa.RecordBatch):
-        self.place = tuple(rows[name][0].as_py() for name in ("file", "split", "next_split"))
-        self.text = rows["line"].cast(pa.binary())
+    def __init__(self, place: tuple, text: pa.Array):
+        self.place, self.text = place, text
         self._filled = ~_flags(pc.is_in(self.text, pa.array([b"", b"\r"])))
-        self._after = np.array([[False], [True]]).repeat(len(rows), axis=1)
+        self._after = np.array([[False], [True]]).repeat(len(text), axis=1)
         quoted = np.flatnonzero(_flags(pc.match_substring(self.text, '"')))
         for after, pattern in zip(self._after, _ENDS_INSIDE, strict=True):
             after[quoted] = _flags(pc.match_substring_regex(self.text.take(quoted), pattern))
@@ -153,11 +171,24 @@ def _by_split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterat
         for batch in filter(len, batches):
             moved = [pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("file", "split")]
             edges = [0, *np.flatnonzero(_flags(pc.or_(*moved))) + 1, len(batch)]
-            yield from (_Lines(batch[start:end]) for start, end in zip(edges, edges[1:]))
+            for start, end in pairwise(edges):
+                yield from _runs_of(batch[start:end])
 
     return groupby(runs(), attrgetter("place"))
 
 
+def _runs_of(rows: pa.RecordBatch) -> Iterator[_Lines]:
+    """The lines in some rows of one split. A whole ``content`` is cut as Spark would cut it."""
+    place = tuple(rows[name][0].as_py() for name in ("file", "split", "next_split"))
+    if "content" in rows.schema.names:
+        content = rows["content"][0].as_py().removeprefix(BOM_UTF8).removesuffix(b"\n")
+        text = pc.split_pattern(pa.array([content], pa.binary()), b"\n").flatten()
+    else:
+        text = rows["line"].cast(pa.binary())
+    for start in range(0, len(text), _LINES_PER_RUN):
+        yield _Lines(place, text[start : start + _LINES_PER_RUN])
+
+
 def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per split, the state at its end if it starts outside quotes and if it starts inside."""
     for (file, split, next_split), runs in _by_split(batches):

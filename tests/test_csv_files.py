@@ -1,6 +1,7 @@
 """Reading and writing CSV files. The damaged and awkward files are made up for the tests."""
 
 import csv
+import gzip
 import random
 from datetime import date
 
@@ -112,6 +113,27 @@ def test_only_records_that_cross_a_split_are_shuffled(spark, file, settings):
     assert records.all().count() == 1501
 
 
+def test_a_small_file_is_read_by_one_task_although_its_records_span_lines(spark, file):
+    path = file("a,b\n" + "".join(f'{n},"x\n\nz"\n' for n in range(30_000)))
+    records = read_records(spark, path)
+    assert records.across_splits is None
+    assert records.within_splits.rdd.getNumPartitions() == 1
+    table = read_csv_text(spark, path).toArrow()
+    assert table.to_pylist() == [{"a": str(n), "b": "x\n\nz"} for n in range(30_000)]
+
+
+def test_a_compressed_file_is_streamed_by_lines(spark, tmp_path):
+    (tmp_path / "file.csv.gz").write_bytes(gzip.compress(b'a,b\n1,"x\ny"\n'))
+    table = read_csv_text(spark, f"{tmp_path}/file.csv.gz")
+    assert "content#" not in plan_of(table)
+    assert_rows(table, [("1", "x\ny")])
+
+
+def test_an_unclosed_quote_runs_to_the_end_of_the_file(file, read_text):
+    rest = '"' + "x\n" * 400 + "y"
+    assert_rows(read_text(file(f"\ufeffa,b\n1,{rest}\n")), [("1", rest)])
+
+
 @pytest.mark.parametrize("split_bytes", ["1g", "6"])
 def test_mixed_line_ends_and_inner_quotes_lose_no_record(
     spark, file, settings, tmp_path, split_bytes
