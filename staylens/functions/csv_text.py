@@ -12,6 +12,7 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 _BARE = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _FIELD = f"(?:{_QUOTED})?+{_BARE}"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_LEFT_OPEN = rf'\A(?:(?:{_QUOTED}[^,]*+|[^",][^,]*+)?+,)*+"(?:[^"]++|"")*+\z'
 
 
 def split_records(content: Column | str) -> Column:
@@ -24,6 +25,11 @@ def first_record(content: Column | str) -> Column:
     return F.regexp_substr(content, F.lit(_RECORD))
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line that begins a record leaves a quoted field open."""
+    return line.contains('"') & line.rlike(_LEFT_OPEN)
+
+
 def split_fields(record: Column) -> Column:
     """The fields of a record, with their quoting removed and otherwise unchanged."""
     raw = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"((?:{_QUOTED})?+[^,]*+),"), 1)

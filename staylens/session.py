@@ -3,6 +3,7 @@
 import contextlib
 import functools
 import io
+import math
 import re
 import tempfile
 import threading
@@ -27,6 +28,9 @@ from staylens.sources import filesystem
 
 T = TypeVar("T")
 
+# Sorting or grouping this many narrow rows takes about 100 MB.
+ROWS_PER_TASK = 750_000
+
 _MAX_CONCURRENT_ACTIONS = 16
 _SMALL_BYTES_PER_CORE = 8 << 20
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -120,6 +124,18 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores) if is_small else frame
 
 
+def task_count(frame: DataFrame) -> int:
+    """Enough tasks that each gets about ``ROWS_PER_TASK`` rows, or fewer if cores are idle.
+
+    Spark sizes tasks by compressed bytes and never adds shuffle partitions as a table grows. A
+    calendar row is about a byte on disk and a hundred in memory, so its rows are counted instead.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    shares = frame.count() / ROWS_PER_TASK
+    # Less than a quarter of a share does not repay a task of its own.
+    return max(1, math.ceil(shares), min(cores, int(4 * shares)))
+
+
 def reads_at_most(frame: DataFrame, limit: int) -> bool:
     """Whether the files behind ``frame`` hold no more than ``limit`` bytes."""
     sizes = (filesystem.total_bytes(frame.sparkSession, unquote(uri)) for uri in frame.inputFiles())

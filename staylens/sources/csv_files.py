@@ -110,6 +110,8 @@ def infer_types(text: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> Sc
     def narrowest(value: Column) -> Column:
         width = (
             F.when(value.isNull(), 0)
+            # A number starts with a minus or a digit, which is cheaper to see than any pattern.
+            .when(~value.between("-", ":"), 3)
             .when(parse_integer(value).isNotNull(), 1)
             .when(parse_scientific(value).isNotNull(), 2)
             .otherwise(3)

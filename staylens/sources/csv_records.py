@@ -8,6 +8,9 @@ split that another follows is first summarised for both cases, and a running fol
 gives every split its true starting state. Records are then assembled where their lines were read.
 Only the few that cross a split boundary are shuffled. Files too small to repay that work are one
 split each, and their lines go through the same assembly in a single pass.
+
+Where no line of larger files leaves a quote open, there is nothing to assemble. Their lines are
+numbered as Spark reads them and never pass through Python.
 """
 
 import bisect
@@ -22,9 +25,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.functions.csv_text import ends_inside_quotes
+from staylens.functions.evaluation import constant
 from staylens.session import prepare_workers, setting_bytes
 from staylens.sources import filesystem
 
@@ -39,6 +44,9 @@ _MAX_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 # A file of up to this share of the largest split, 4 MB by default, reaches its task as one value.
 _WHOLE_FILE_SHARE = 1 / 32
 _LINES_PER_RUN = 20_000
+_PROBED_LINES = 1_000
+_CHANGED = "%s or the size of its splits changed while it was being read"
+_SPAN = "struct<first: long, last: long, begun: long, earlier: long>"
 _SUMMARY = "file string, split long, next_split long, inside array<boolean>, records array<long>"
 _RECORDS = "file string, split long, index long, record string"
 
@@ -93,6 +101,8 @@ def read_records(spark: SparkSession, path: str, in_sequence: bool = False) -> C
         text, may_be_split = _with_places(files, "content"), False
     else:
         may_be_split = not scan.where(size > _pinned_split_bytes(spark, path)).isEmpty()
+        if (records := _one_per_line(lines, in_sequence)) is not None:
+            return CsvRecords(lines, records, None)
     summaries = []
     if may_be_split or in_sequence:
         followed = text if in_sequence else text.where(F.col("next_split").isNotNull())
@@ -137,6 +147,60 @@ def _pinned_split_bytes(spark: SparkSession, path: str) -> int:
     return min(setting_bytes(spark, _MAX_SPLIT_BYTES), smallest)
 
 
+def _one_per_line(lines: DataFrame, in_sequence: bool) -> DataFrame | None:
+    """The filled lines as ``file, index, record``, or None if any record spans lines."""
+    line, text = F.col("line"), F.col("line").cast("string")
+    is_open = ends_inside_quotes(text)
+    # Files of free text usually show it at once, which spares them the pass over all lines.
+    if any(found for (found,) in lines.select(is_open).take(_PROBED_LINES)):
+        return None
+    filled = lines.where(~text.isin("", "\r")).select(
+        "line",
+        "file",
+        "split",
+        F.xxhash64("file", "split").alias("key"),
+        F.spark_partition_id().alias("task"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+    splits = (
+        filled.groupBy("file", "split", "key", "task")
+        .agg(F.min("row").alias("first"), F.max("row").alias("last"), F.max(is_open).alias("open"))
+        .collect()
+    )
+    if not splits or any(split.open for split in splits):
+        return None
+    without_cr = F.substring(line, 1, F.length(line) - 1).cast("string")
+    record = F.when(text.endswith("\r"), without_cr).otherwise(text)
+    row, span = F.col("row"), F.col("span")
+    number = row - span["first"] + span["begun"]
+    index = F.when(
+        row.between(span["first"], span["last"]),
+        F.when(number > 0, number + span["earlier"]).otherwise(0) - 1,
+    ).otherwise(F.raise_error(F.format_string(_CHANGED, "file")))
+    placed = filled.withColumn("span", _span_of_row(splits, in_sequence))
+    return placed.select("file", index.alias("index"), record.alias("record"))
+
+
+def _span_of_row(splits: list[Row], in_sequence: bool) -> Column:
+    """The ``first`` and ``last`` row of a row's split; null if its task did not read that before.
+
+    ``begun`` counts the file's records ahead of the split, and ``earlier`` the data records in
+    the parts before the file.
+    """
+    tasks = range(max(split.task for split in splits) + 1)
+    keys, spans, earlier = [[] for _ in tasks], [[] for _ in tasks], 0
+    for _, of_file in groupby(sorted(splits), attrgetter("file")):
+        begun = 0
+        for split in of_file:
+            span = {"first": split.first, "last": split.last, "begun": begun, "earlier": earlier}
+            keys[split.task].append(split.key)
+            spans[split.task].append(span)
+            begun += split.last - split.first + 1
+        earlier += begun - 1 if in_sequence else 0
+    place = F.array_position(F.get(constant(keys, "array<array<long>>"), "task"), F.col("key"))
+    return F.get(F.get(constant(spans, f"array<array<{_SPAN}>>"), "task"), place.cast("int") - 1)
+
+
 class _Lines:
     """Consecutive lines of one split, and what each does to the state of being inside quotes."""
 
@@ -220,7 +284,7 @@ class _Starts:
         """The split's first state, and the number of data records in the parts before its file."""
         states, earlier = self._files.get(file, ({0: _State()}, 0))
         if next_split and next_split not in states:
-            raise RuntimeError(f"{file} or the size of its splits changed while it was being read")
+            raise RuntimeError(_CHANGED % file)
         # A split that lies wholly within one line has no summary and leaves the state as it was.
         known = list(states)
         return states[known[bisect.bisect(known, split) - 1]], earlier

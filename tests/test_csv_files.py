@@ -105,6 +105,37 @@ def test_a_large_file_of_single_lines_is_split_without_a_shuffle(spark, file, se
     assert_rows(table, [(index, "1", "$1,250.00") for index in range(200)])
 
 
+@pytest.mark.parametrize("split_bytes", ["200", "4k"], ids=["split", "packed"])
+def test_single_line_records_are_numbered_without_python(
+    spark, file, settings, tmp_path, split_bytes
+):
+    settings(SPLIT_BYTES, split_bytes)
+    settings("spark.sql.files.openCostInBytes", "1")
+    lines = ['"$1,250.00"\n', '5" tv\r\n', '"""a"",b"\n\n', "é\rx\r\n\r\n", '""\n']
+    rows = []
+    for part in range(30):
+        content = '\n"a",b\n' + "".join(f"{part}.{n},{lines[n % 5]}" for n in range(part))
+        file(content, f"parts/{part:02}.csv")
+        rows += parse_by_character(content)[1:]
+    table = read_csv_text(spark, f"{tmp_path}/parts", numbered=True)
+    assert "MapInArrow" not in plan_of(table)
+    assert_rows(table.union(table), [(index, *row) for index, row in enumerate(rows)] * 2)
+
+
+def test_one_late_record_that_spans_lines_stays_whole(spark, file, settings):
+    settings(SPLIT_BYTES, "4k")
+    table = read_csv_text(spark, file("a\n" + "x\n" * 3_000 + '"y\nz"\nx\n'), numbered=True)
+    assert_rows(table, enumerate(["x"] * 3_000 + ["y\nz", "x"]))
+
+
+def test_records_are_never_misnumbered_when_the_splits_change(spark, file, settings):
+    settings(SPLIT_BYTES, "200")
+    table = read_csv_text(spark, file("a\n" + "x\n" * 300), numbered=True)
+    settings(SPLIT_BYTES, "300")
+    with pytest.raises(Exception, match="changed while it was being read"):
+        table.collect()
+
+
 def test_only_records_that_cross_a_split_are_shuffled(spark, file, settings):
     settings(SPLIT_BYTES, "2000")
     records = read_records(spark, file("a,b\n" + '1,"x\ny\nz!"\n' * 1500))
