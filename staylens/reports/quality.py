@@ -12,7 +12,7 @@ from staylens.operators.joins import count_copies, daily_totals, lookup_join
 from staylens.operators.snapshots import booked_rows
 from staylens.operators.weeks import pack_weeks, unpack_weeks
 from staylens.schemas import BOOKED, FREE
-from staylens.session import materialise
+from staylens.session import materialise, task_count
 from staylens.study import CITIES, COMPARISON_PERIOD, WEATHER_PERIOD, Period
 
 
@@ -55,8 +55,11 @@ def key_audit(frame: DataFrame, key: Sequence[str], listings: DataFrame | None =
     """One row that counts null and repeated keys, and rows that point to none of ``listings``."""
     rows = F.col("rows")
     has_null = F.array_contains(F.array(*[F.col(name).isNull() for name in key]), True)
+    # Keys are nearly unique, so counting ahead of the shuffle would hold a whole split in memory.
     tallies = (
-        frame.groupBy(*key)
+        frame.select(*key)
+        .repartition(task_count(frame), *key)
+        .groupBy(*key)
         .agg(F.count("*").alias("rows"))
         .select(rows, has_null.alias("has_null"), F.lit(0).alias("orphans"))
     )
