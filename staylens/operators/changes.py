@@ -3,6 +3,7 @@
 A window over each key's whole history would give a constantly polled key to one task. The scrapes
 are therefore compared within each UTC day, and only one summary per day is compared across days.
 Both functions take one row per key and ``scraped_at``, with a ``state`` that is never null.
+Rows that are already partitioned by their UTC ``scrape_day`` may bring that column along.
 """
 
 from collections.abc import Sequence
@@ -13,13 +14,14 @@ from pyspark.sql import functions as F
 from staylens.functions.measures import utc_day
 
 
-def daily_changes(scrapes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def daily_changes(scrapes: DataFrame, keys: Sequence[str], tasks: int | None = None) -> DataFrame:
     """Per key and ``scrape_day``, its ``changes`` and the ``opening`` and ``closing`` state.
 
     A day opens in the state that the previous one closed in, so a change overnight counts for the
-    day on which it was seen. A key's very first scrape is no change.
+    day on which it was seen. A key's very first scrape is no change. Days are compared in ``tasks``
+    tasks, or else in the session's shuffle partitions.
     """
-    days = _days(_compared_within_day(scrapes, keys), keys)
+    days = _days(_compared_within_day(scrapes, keys), keys, tasks)
     opening = F.coalesce("previous", "first")
     changes = F.col("inner_changes") + (opening != F.col("first")).cast("int")
     return days.select(
@@ -65,11 +67,12 @@ def state_versions(scrapes: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _compared_within_day(scrapes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``scrape_day`` and ``changed``, which is null for the first scrape of a day."""
     in_day = Window.partitionBy(*keys, "scrape_day").orderBy("scraped_at")
-    dated = scrapes.withColumn("scrape_day", utc_day("scraped_at"))
-    return dated.withColumn("changed", F.lag("state").over(in_day) != F.col("state"))
+    if "scrape_day" not in scrapes.columns:
+        scrapes = scrapes.withColumn("scrape_day", utc_day("scraped_at"))
+    return scrapes.withColumn("changed", F.lag("state").over(in_day) != F.col("state"))
 
 
-def _days(compared: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _days(compared: DataFrame, keys: Sequence[str], tasks: int | None = None) -> DataFrame:
     days = compared.groupBy(*keys, "scrape_day").agg(
         F.min_by("state", "scraped_at").alias("first"),
         F.max_by("state", "scraped_at").alias("last"),
@@ -77,5 +80,7 @@ def _days(compared: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.min("scraped_at").alias("first_at"),
         F.min(F.when(F.col("changed"), F.col("scraped_at"))).alias("first_change_at"),
     )
+    if tasks:
+        days = days.repartition(tasks, *keys)
     by_day = Window.partitionBy(*keys).orderBy("scrape_day")
     return days.withColumn("previous", F.lag("last").over(by_day))

@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 _DAYS = 7
 
 
+def week_of(date: str) -> Column:
+    """The week that a date is packed into, as the number of its first day."""
+    day = F.unix_date(date)
+    return day - F.pmod(day, F.lit(_DAYS))
+
+
 def pack_weeks(
     rows: DataFrame,
     aggregate: Callable[[Column], Column],
@@ -25,11 +31,10 @@ def pack_weeks(
     ``aggregate`` must skip nulls and give null for no values, as ``sum`` and ``max`` do. Rows
     without a ``date`` form a week of their own.
     """
-    day = F.unix_date("date")
-    slot = F.pmod(day, F.lit(_DAYS))
+    slot = F.pmod(F.unix_date("date"), F.lit(_DAYS))
     slotted = rows.select(
         "listing_id",
-        (day - slot).alias("week"),
+        week_of("date").alias("week"),
         *by,
         F.zeroifnull(slot).alias("slot"),
         *[value.alias(name) for name, value in values.items()],

@@ -25,8 +25,9 @@ from staylens.operators.snapshots import (
     observations,
     scrape_stamp,
 )
-from staylens.operators.weeks import pack_weeks, unpack_weeks
+from staylens.operators.weeks import pack_weeks, unpack_weeks, week_of
 from staylens.schemas import BOOKED, NEIGHBOURHOOD
+from staylens.session import task_count
 from staylens.study import CITIES, COMPARISON_PERIOD, Period
 
 
@@ -234,14 +235,16 @@ def booking_lead_times(
 ) -> DataFrame:
     """Bookings and cancellations per market, by the whole weeks from seeing them to the night."""
     state = {"state": (F.col("available") == BOOKED).cast("int")}
-    weeks = pack_weeks(observations(calendar), F.max, state, by=["scraped_at"])
-    # This is the shuffle that comparing a day's scrapes needs, made while the rows are packed.
-    scrapes = unpack_weeks(weeks.repartition("listing_id", "week", utc_day("scraped_at")), state)
+    tasks = task_count(calendar)
+    seen = observations(calendar).withColumn("scrape_day", utc_day("scraped_at"))
+    # One shuffle serves both packing the rows and comparing a day's scrapes.
+    dealt = seen.repartition(tasks, "listing_id", week_of("date"), "scrape_day")
+    scrapes = unpack_weeks(pack_weeks(dealt, F.max, state, by=["scrape_day", "scraped_at"]), state)
     lead_weeks = F.floor(F.datediff("date", "scrape_day") / 7).cast("int")
     # Bookings and cancellations alternate, so a day's two ends tell how its changes divide.
     bookings = F.shiftright(F.col("changes") + F.col("closing") - F.col("opening"), 1)
     return (
-        daily_changes(scrapes, [*NIGHT, "week"])
+        daily_changes(scrapes, [*NIGHT, "week"], tasks)
         .where(F.col("changes") > 0)
         .groupBy("listing_id", lead_weeks.alias("lead_weeks"))
         .agg(F.sum(bookings).alias("bookings"), F.sum("changes").alias("changes"))

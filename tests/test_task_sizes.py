@@ -6,7 +6,7 @@ from datetime import date, timedelta
 import pytest
 
 from staylens import session
-from staylens.reports import quality
+from staylens.reports import occupancy, quality
 from tests.support import assert_rows, at, plan_of, raw_table
 
 LISTINGS = range(10)
@@ -48,3 +48,9 @@ def test_keys_are_counted_in_tasks_of_bounded_size(calendar, listings):
     audit = quality.key_audit(calendar, ["listing_id", "date"], listings)
     assert shuffles_by("date", audit) == [TASKS]
     assert_rows(audit, [(280, 0, 140, 140, 2, 28)])
+
+
+def test_scrapes_are_compared_in_tasks_of_bounded_size(calendar, listings):
+    lead_times = occupancy.booking_lead_times(calendar, listings)
+    assert shuffles_by("date|week", lead_times) == [TASKS, TASKS]
+    assert_rows(lead_times, [("Boston", 0, 63, 0), ("Boston", 1, 63, 0)])
