@@ -1,11 +1,14 @@
 """Jobs at the door of the warehouse: they store what can be loaded and set the rest aside."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.operators import deliveries
 from staylens.reports.quality import calendar_with_faults
 from staylens.schemas import CALENDAR, LISTING, Schema
+from staylens.session import run_together
 
 CALENDAR_DELIVERY: Schema = {**CALENDAR, "minimum_nights": "bigint"}
 
@@ -15,18 +18,18 @@ def split_calendar(
 ) -> tuple[DataFrame, DataFrame]:
     """Store and return the loadable calendar rows, and the others with their ``reason``.
 
-    One pass writes both, as ``checked_calendar/status=good`` and ``status=quarantined``, so
-    together they are exactly the input. All values are stored unchanged.
+    They go to ``checked_calendar/status=good`` and ``status=quarantined``, and together they are
+    exactly the input. All values are stored unchanged. Each folder has its own write, because one
+    partitioned write would have every task sort all its rows in memory.
     """
     path = f"{folder}/checked_calendar"
-    checked = calendar_with_faults(calendar, listings)
-    status = F.when(F.col("reason").isNull(), "good").otherwise("quarantined")
-    writer = checked.withColumn("status", status).write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy="status")
-
-    reader = calendar.sparkSession.read.schema(checked.withColumn("status", status).schema)
-    stored, is_good = reader.parquet(path), F.col("status") == "good"
-    return stored.where(is_good).drop("status", "reason"), stored.where(~is_good).drop("status")
+    checked, is_good = calendar_with_faults(calendar, listings), F.col("reason").isNull()
+    writes = [
+        partial(_store, checked.where(is_good).drop("reason"), f"{path}/status=good"),
+        partial(_store, checked.where(~is_good), f"{path}/status=quarantined"),
+    ]
+    good, quarantined = run_together(calendar.sparkSession, writes)
+    return good, quarantined
 
 
 def accept_listing_files(files: DataFrame, folder: str) -> DataFrame:

@@ -38,17 +38,23 @@ def count_copies(listings: DataFrame) -> DataFrame:
     return keyed.groupBy(*keyed.columns).agg(F.count("*").alias("copies"))
 
 
-def lookup_join(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup_join(
+    facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner", tasks: int | None = None
+) -> DataFrame:
     """Inner or left join to a dimension with one row per key, for facts that must stay single rows.
 
     If the dimension is too large to broadcast, the facts of hot and null keys stay where they are
-    and meet a broadcast of just those keys' rows. Only the evenly spread rest is shuffled.
+    and meet a broadcast of just those keys' rows. Only the evenly spread rest is shuffled, into
+    ``tasks`` tasks or else the session's shuffle partitions.
     """
     if _fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
     is_hot = F.col(key).isin(hot_keys(facts, key)) | F.col(key).isNull()
     hot = facts.where(is_hot).join(F.broadcast(dimension.where(is_hot)), key, how)
-    return hot.unionByName(facts.where(~is_hot).join(dimension, key, how))
+    rest = facts.where(~is_hot)
+    if tasks:
+        rest = rest.repartition(tasks, key)
+    return hot.unionByName(rest.join(dimension, key, how))
 
 
 def hot_keys(frame: DataFrame, key: str, limit: int = 2_000) -> list:

@@ -47,7 +47,7 @@ def calendar_with_faults(calendar: DataFrame, listings: DataFrame) -> DataFrame:
         .when(is_malformed_price(F.col("price")), "bad_price")
         .when(F.col("is_orphan"), "unknown_listing")
     )
-    matched = lookup_join(calendar, orphans, "listing_id", "left")
+    matched = lookup_join(calendar, orphans, "listing_id", "left", task_count(calendar))
     return matched.select(*calendar.columns, reason.alias("reason"))
 
 

@@ -3,9 +3,12 @@
 import re
 from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from staylens import session
+from staylens.jobs.intake import split_calendar
 from staylens.reports import occupancy, quality
 from tests.support import assert_rows, at, plan_of, raw_table
 
@@ -54,3 +57,25 @@ def test_scrapes_are_compared_in_tasks_of_bounded_size(calendar, listings):
     lead_times = occupancy.booking_lead_times(calendar, listings)
     assert shuffles_by("date|week", lead_times) == [TASKS, TASKS]
     assert_rows(lead_times, [("Boston", 0, 63, 0), ("Boston", 1, 63, 0)])
+
+
+def test_the_calendar_is_split_without_a_write_that_sorts(
+    calendar, listings, tmp_path, monkeypatch
+):
+    write = DataFrameWriter.parquet
+
+    def unpartitioned(writer, path, **options):
+        assert "partitionBy" not in options
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", unpartitioned)
+    split_calendar(calendar, listings, str(tmp_path))
+    stored = tmp_path / "checked_calendar"
+    assert pq.read_table(stored / "status=good").num_rows == 252
+    quarantined = pq.read_table(stored / "status=quarantined", columns=["listing_id", "reason"])
+    assert_rows(quarantined, [(0, "unknown_listing")] * 28)
+
+
+def test_many_unknown_ids_are_joined_in_tasks_of_bounded_size(calendar, listings, no_broadcast):
+    calendar = session.materialise(calendar)
+    assert shuffles_by("listing_id", quality.calendar_with_faults(calendar, listings))[0] == TASKS
