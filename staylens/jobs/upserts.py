@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from staylens.functions.parsing import parse_money
 from staylens.operators.conform import missing_to_null
 from staylens.operators.snapshots import NIGHT, is_booked, latest_by, observations, scrape_stamp
+from staylens.operators.weeks import week_of
 from staylens.reports import marts
 from staylens.schemas import BOOKED, FREE, LISTING, NEIGHBOURHOOD
+from staylens.session import task_count
 from staylens.sources.delivery_log import DeliveryLog
 
 
@@ -49,7 +51,7 @@ class CurrentCalendar:
     def merge(self, calendar: DataFrame) -> None:
         """The latest scrape wins; of rows scraped together a booked one, then the dearest."""
         priced = observations(calendar).withColumn("amount", parse_money(F.col("price")))
-        self.log.append(_winning_rows(priced))
+        self.log.append(_winning_rows(priced, task_count(calendar)))
 
     def read(self) -> DataFrame:
         return self.log.read()
@@ -98,13 +100,20 @@ class NeighbourhoodBookings:
         return versions.groupBy(*self._KEYS).agg(newest).select(*self._KEYS, "newest.*")
 
 
-def _winning_rows(rows: DataFrame) -> DataFrame:
-    """Two hash aggregates. One over a struct of stamp and amount would sort every row."""
-    stamp = F.col("stamp")
+def _winning_rows(rows: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Two hash aggregates. One over a struct of stamp and amount would sort every row.
+
+    They share one shuffle, into tasks small enough not to spill. It keeps a listing's week
+    together, so that the shuffled and the stored rows compress well.
+    """
+    stamp, week = F.col("stamp"), week_of("date")
     return (
-        rows.groupBy(*NIGHT, scrape_stamp().alias("stamp"))
+        rows.select(*NIGHT, scrape_stamp().alias("stamp"), "amount")
+        .repartition(tasks or task_count(rows), "listing_id", week)
+        .withColumn("week", week)
+        .groupBy(*NIGHT, "week", stamp)
         .agg(F.max("amount").alias("amount"))
-        .groupBy(*NIGHT)
+        .groupBy(*NIGHT, "week")
         .agg(F.max(stamp).alias("stamp"), F.max_by("amount", stamp).alias("amount"))
         .select(
             *NIGHT,

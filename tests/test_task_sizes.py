@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from staylens import session
 from staylens.jobs.intake import split_calendar
+from staylens.jobs.upserts import CurrentCalendar
 from staylens.reports import occupancy, quality
 from tests.support import assert_rows, at, plan_of, raw_table
 
@@ -79,3 +80,12 @@ def test_the_calendar_is_split_without_a_write_that_sorts(
 def test_many_unknown_ids_are_joined_in_tasks_of_bounded_size(calendar, listings, no_broadcast):
     calendar = session.materialise(calendar)
     assert shuffles_by("listing_id", quality.calendar_with_faults(calendar, listings))[0] == TASKS
+
+
+def test_deliveries_are_settled_in_one_shuffle_of_bounded_tasks(spark, calendar, tmp_path):
+    table = CurrentCalendar(spark, str(tmp_path))
+    for flag in SCRAPES:
+        table.merge(calendar.where(calendar.available == flag))
+    assert shuffles_by("listing_id", table.read()) == [TASKS]
+    booked = [(listing, night, "f", None, SCRAPES["f"]) for listing in LISTINGS for night in NIGHTS]
+    assert_rows(table.read(), booked)
