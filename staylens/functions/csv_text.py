@@ -32,11 +32,24 @@ def ends_inside_quotes(line: Column) -> Column:
 
 def split_fields(record: Column) -> Column:
     """The fields of a record, with their quoting removed and otherwise unchanged."""
-    raw = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"((?:{_QUOTED})?+[^,]*+),"), 1)
-    return F.when(record.contains('"'), F.transform(raw, _unquote)).otherwise(F.split(record, ","))
+    unquoted = F.transform(_quoted_fields(record), unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
-def _unquote(field: Column) -> Column:
+def raw_fields(record: Column) -> Column:
+    """The fields of a record, each still to be passed to ``unquote``.
+
+    Spark compiles both, whereas the lambda in ``split_fields`` makes it interpret the whole step.
+    """
+    return F.when(record.contains('"'), _quoted_fields(record)).otherwise(F.split(record, ","))
+
+
+def unquote(field: Column) -> Column:
+    """A field without its quoting, if it has any."""
     inner = F.substring(field, 2, F.length(field) - 2)
     quoted = field.startswith('"') & field.endswith('"')
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def _quoted_fields(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"((?:{_QUOTED})?+[^,]*+),"), 1)

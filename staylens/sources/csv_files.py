@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.functions.csv_text import split_fields
+from staylens.functions.csv_text import raw_fields, split_fields, unquote
 from staylens.functions.evaluation import computed_once
 from staylens.functions.parsing import (
     MISSING_MARKERS,
@@ -71,17 +71,22 @@ def read_csv_text(
         raise MissingInput(f"{path} lacks the columns {absent}")
 
     other_header = F.raise_error(F.format_string("%s has another header", "file"))
-    is_data = F.when(F.col("index") < 0, F.when(fields != F.lit(header), other_header))
+    # These must differ from the columns' expressions: for each one that a filter shares with a
+    # column, Spark doubles the constraints that it derives while planning.
+    names = [unquote(F.try_element_at(fields, F.lit(place + 1))) for place in range(len(header))]
+    differs = (F.size(fields) != len(header)) | (F.array(*names) != F.lit(header))
+    is_data = F.when(F.col("index") < 0, F.when(differs, other_header))
     is_overlong = F.size(fields) > len(header)
-    columns = [F.get(fields, place).alias(name) for place, name in enumerate(header)]
+    columns = [unquote(F.get(fields, place)).alias(name) for place, name in enumerate(header)]
     if keep_overlong:
-        columns.append(F.when(is_overlong, F.struct("file", "index", fields)).alias(OVERLONG))
+        whole = F.struct("file", "index", F.transform(fields, unquote).alias("fields"))
+        columns.append(F.when(is_overlong, whole).alias(OVERLONG))
     else:
         surplus = F.format_string("record %d of %s has too many fields", "index", "file")
         is_data = is_data.when(is_overlong, F.raise_error(surplus))
     return (
         records.all()
-        .withColumn("fields", computed_once(split_fields(record)))
+        .withColumn("fields", computed_once(raw_fields(record)))
         .where(is_data.otherwise(True))
         .select(*([F.col("index").alias(POSITION)] if numbered else []), *columns)
     )

@@ -7,6 +7,7 @@ from datetime import date
 
 import pytest
 
+from staylens.jobs.findings import CheckedText
 from staylens.session import small_frame
 from staylens.sources.csv_files import OVERLONG, read_csv, read_csv_text, write_csv
 from staylens.sources.csv_records import read_records
@@ -215,6 +216,19 @@ def test_a_record_with_too_many_fields_is_never_cut_silently(file, read_text):
     assert_rows(marked, [("1", ["1", "$1", "250.00"]), ("2", None)])
 
 
+def test_fields_are_split_in_compiled_code(file, read_text):
+    table = read_text(file('a,"b"\n"1","x,""y"""\n"2",y,"z,z"\n'), keep_overlong=True)
+    assert "* Generate" in plan_of(table)
+    expected = [("1", 'x,"y"', None), ("2", "y", ["2", "y", "z,z"])]
+    assert_rows(table.select("a", "b", f"{OVERLONG}.fields"), expected)
+
+
+def test_a_wide_file_can_be_filtered(spark, file):
+    names = [f"c{place}" for place in range(40)]
+    table = read_csv_text(spark, file((",".join(names) + "\n") * 2), keep_overlong=True)
+    assert_rows(CheckedText(table, {}).rows, [names])
+
+
 def test_text_that_only_spark_would_take_for_a_number_stays_text(spark, file):
     path = file("flat,size\n1D,1e3\n2F,-2\n12d,0.5\n")
     assert_rows(read_csv(spark, path), [("1D", 1000.0), ("2F", -2.0), ("12d", 0.5)])
